@@ -46,6 +46,11 @@ def from_epoch_ms(ms: Column) -> Column:
     return F.timestamp_millis(F.when(ms.between(-representable, representable), ms))
 
 
+def later_by(instant: Column, duration: timedelta) -> Column:
+    """`instant` plus elapsed time. Adding an interval would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(duration))
+
+
 def period_number(instant: Column, length: timedelta) -> Column:
     """How many whole periods lie between the epoch and `instant`; negative before the epoch."""
     elapsed = F.unix_micros(instant)

@@ -4,26 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from tickloom.functions.columns import finite
 from tickloom.schemas import BOOLEAN, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL = r"\A\s*+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\s*+\z"
 
 
-def once(value: Column) -> Column:
-    """Select `value` so that it is computed once per row.
-
-    The optimizer copies a projected expression into every filter on it, which would parse a
-    document again for each field that is tested. It doesn't move filters through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def parse_document(text: Column, schema: DataType) -> Column:
     """`text` read as `schema`, or null unless it is exactly one well-formed value of that shape.
 
     A field of another type than declared is null and leaves the other fields alone. The result is
-    a generator of exactly one row (see `once`), so select it under a name before using it.
+    a generator of exactly one row, which keeps filters on its fields from parsing the text again.
+    Select it under a name before using it.
 
     `from_json` stops after the first value and ignores what follows. Parsing the text inside an
     envelope makes it read to the end.
@@ -48,5 +41,4 @@ def variant_as(value: Column, json_type: str) -> Column:
 
 def finite_decimal(text: Column) -> Column:
     """Decimal text as a double; null for words, `NaN`, infinities and other notations."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions import formulas
+from tickloom.functions.columns import finite, named
 from tickloom.operators import exponential
 from tickloom.operators.exponential import PRICE, Macd
 from tickloom.operators.series import BORROWED, ROWS_LEFT, Segments, Series
@@ -157,8 +158,7 @@ def add_indicators(
 
     if before or after or shifted:
         known = indicators.ema_columns if resume else []
-        number = F.col(price).cast("double")
-        rows = rows.select(*kept, *known, F.when(F.abs(number) < float("inf"), number).alias(PRICE))
+        rows = rows.select(*kept, *known, finite(F.col(price)).alias(PRICE))
         segments = series.segments(rows, min_rows=before + after + 1)
         needed = [*known, *(each.column for each in shifted.values())]
         rows = _with_neighbours(rows, segments, needed, indicators.ema_periods, before, after)
@@ -217,8 +217,7 @@ def _add_windowed(
     }
     if indicators.ema_periods:
         results.update(exponential.counters(window))
-    named = [value.alias(name) for name, value in results.items()]
-    rows = rows.withColumns(first_level).select(*rows.columns, *named)
+    rows = rows.withColumns(first_level).select(*rows.columns, *named(results))
 
     if indicators.ema_periods:
         rows = exponential.scan(rows, segments, indicators.ema_periods, indicators.macd)

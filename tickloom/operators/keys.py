@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other.
@@ -26,6 +28,6 @@ def newest_per_key(
     This is an aggregate rather than a window, so copies collapse before they are shuffled.
     """
     payload = [name for name in rows.columns if name not in {*key, *version}]
-    extras = [value.alias(name) for name, value in aggregates.items()]
-    newest = rows.groupBy(*key).agg(F.max(F.struct(*version, *payload)).alias("_newest"), *extras)
+    greatest = F.max(F.struct(*version, *payload)).alias("_newest")
+    newest = rows.groupBy(*key).agg(greatest, *named(aggregates))
     return newest.select(*key, "_newest.*", *aggregates).select(*rows.columns, *aggregates)

@@ -11,12 +11,13 @@ row's segment depends only on its own values, so a retried task sends it to the
 """
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named, once
 from tickloom.operators.keys import join_on
 from tickloom.session import materialize
 
@@ -158,12 +159,12 @@ class Running:
             later,
         )
 
-    def over(self, values: Column, partition: list[str], order: list[str]) -> Column:
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate within one window partition."""
         # Only a frame that grows at its end is evaluated incrementally, hence the reversed order.
         direction = F.desc if self.later else F.asc
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return self.aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 @dataclass(frozen=True)
@@ -195,19 +196,21 @@ class Segments:
         """The rows of one segment, in order."""
         return Window.partitionBy(*self.key).orderBy(*self.series.order)
 
-    def assign(self, rows: DataFrame, cut_series_only: bool = False) -> DataFrame:
-        """Add `SEGMENT` by a binary search of the series' cuts, without a shuffle."""
+    def assign(
+        self, rows: DataFrame, cut_series_only: bool = False, place: Column | None = None
+    ) -> DataFrame:
+        """Add the `SEGMENT` of each row, or of another `place`, by a binary search of the cuts."""
         rows = rows.withColumn(SEGMENT, F.lit(0))
         if not self.is_split:
             return rows
         how = "inner" if cut_series_only else "left"
         rows = join_on(rows, F.broadcast(self.cuts), self.series.key, how)
-        rows = rows.withColumn("_place", self.series.place)
+        rows = rows.withColumn("_place", self.series.place if place is None else place)
         for bit in reversed(range(MAX_CUTS.bit_length())):
             step = 1 << bit
             is_past = F.get("_cuts", F.col(SEGMENT) + (step - 1)) <= F.col("_place")
             rows = rows.withColumn(SEGMENT, F.col(SEGMENT) + F.when(is_past, step).otherwise(0))
-        return rows.drop("_cuts", "_place")
+        return rows.drop("_cuts", "_place").withColumn(SEGMENT, once(F.col(SEGMENT)))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle assigned rows once for all the windows that follow."""
@@ -245,8 +248,7 @@ class Segments:
 
         `rows` are shuffled once. If series are cut, they are also scanned for the summaries.
         """
-        order = list(self.series.order)
-        within = {name: each.over(each.value, self.key, order) for name, each in aggregates.items()}
+        within = {name: each.over(self.key, self.series.order) for name, each in aggregates.items()}
         result = self.spread(self.assign(rows)).withColumns(within)
         if self.is_split:
             beyond = F.broadcast(self._other_segments(rows, aggregates))
@@ -259,16 +261,15 @@ class Segments:
 
     def _other_segments(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """One row per segment of a cut series: each aggregate over the segments beyond it."""
-        summaries = [
-            each.summarize(each.value, self.series.place).alias(name)
-            for name, each in aggregates.items()
-        ]
-        beyond = [
-            each.over(F.col(name), list(self.series.key), [SEGMENT]).alias(f"_beyond_{name}")
+        summaries = {
+            name: each.summarize(each.value, self.series.place) for name, each in aggregates.items()
+        }
+        beyond = {
+            f"_beyond_{name}": replace(each, value=F.col(name)).over(self.series.key, [SEGMENT])
             for name, each in aggregates.items()
-        ]
+        }
         assigned = self.assign(rows, cut_series_only=True)
-        return assigned.groupBy(*self.key).agg(*summaries).select(*self.key, *beyond)
+        return assigned.groupBy(*self.key).agg(*named(summaries)).select(*self.key, *named(beyond))
 
 
 POINTS = Series(order=("timestamp", "point_id"))

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
@@ -38,6 +40,14 @@ TRADE = record(
     is_buyer_maker=BOOLEAN,
 )
 ARCHIVED_TRADE = record(TRADE, received_at=TIMESTAMP)
+TIMED_TRADE = record(
+    symbol=STRING,
+    trade_id=LONG,
+    timestamp=TIMESTAMP,
+    price=DOUBLE,
+    quantity=DOUBLE,
+    is_buyer_maker=BOOLEAN,
+)
 
 # A candle's numbers, in the order in which the exchange lists them on a page.
 CANDLE_NUMBERS = record(

@@ -1,6 +1,7 @@
 """The exchange's recorded data: a folder with one Parquet table per kind of record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 
@@ -18,3 +19,8 @@ ARCHIVE_SCHEMAS = {
 def read_archive(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
     return spark.read.schema(ARCHIVE_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+
+
+def stored_row_id() -> Column:
+    """Tells identical rows of `read_archive` apart by where they are stored, alike in every read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
