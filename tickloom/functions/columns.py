@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,22 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add new columns given as SQL.
+
+    For wide projections this is one call into the JVM, where `Column` objects take thousands. A
+    stream pays that for every micro-batch.
+    """
+    if not expressions:
+        return rows
+    return rows.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+
+
 def once(value: Column) -> Column:
     """Select `value` so that it is computed once per row.
 

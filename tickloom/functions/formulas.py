@@ -1,48 +1,50 @@
-"""The row-wise arithmetic of the indicators. Dividing by zero gives null, never an error."""
+"""The row-wise arithmetic of the indicators, as Spark SQL. Dividing by zero gives null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tickloom.functions.clock import utc_date, utc_hour
+from tickloom.functions.clock import DAY, HOUR, micros
 
 SUNDAY, SATURDAY = 1, 7
 CALENDAR_COLUMNS = ("hour_of_day", "day_of_week", "day_of_month", "month", "is_weekend")
 
 
-def flag(condition: Column) -> Column:
+def flag(condition: str) -> str:
     """1 where `condition` holds, 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+    return f"if({condition}, 1, 0)"
 
 
-def percent_of(amount: Column, base: Column) -> Column:
+def percent_of(amount: str, base: str) -> str:
     """`amount` as a percentage of `base`."""
-    return F.try_divide(amount, base) * 100
+    return f"(try_divide({amount}, {base}) * 100)"
 
 
-def momentum(price: Column, earlier: Column) -> Column:
+def momentum(price: str, earlier: str) -> str:
     """Percent change from an earlier price."""
-    return (F.try_divide(price, earlier) - 1) * 100
+    return f"((try_divide({price}, {earlier}) - 1) * 100)"
 
 
-def price_move(before: Column, after: Column, tolerance: float = 0.0) -> Column:
+def price_move(before: str, after: str, tolerance: float = 0.0) -> str:
     """`after - before`, or 0 if either is null or they are within `tolerance`, relatively.
 
     The mean prices of two bars at one price can differ in the last bit. That isn't a move.
     """
-    move = after - before
-    noise = F.greatest(F.abs(before), F.abs(after)) * tolerance
-    return F.when(F.abs(move) > noise, move).otherwise(0.0)
+    noise = f"greatest(abs({before}), abs({after})) * {tolerance}D"
+    return f"if(abs({after} - {before}) > {noise}, {after} - {before}, 0D)"
 
 
-def relative_strength(gains: Column, losses: Column) -> Column:
+def relative_strength(gains: str, losses: str) -> str:
     """RSI from the gains and losses of a stretch; 100 for a stretch without losses."""
-    return F.coalesce(100 - 100 / (1 + F.try_divide(gains, losses)), F.lit(100.0))
-
-
-def calendar_fields(instant: Column) -> dict[str, Column]:
-    """The `CALENDAR_COLUMNS` of an instant, in UTC."""
-    date = utc_date(instant)
-    weekday = F.dayofweek(date)
-    is_weekend = flag(weekday.isin(SATURDAY, SUNDAY))
-    values = (utc_hour(instant), weekday, F.dayofmonth(date), F.month(date), is_weekend)
+    return f"coalesce(100 - 100 / (1 + try_divide({gains}, {losses})), 100D)"
+
+
+def calendar_fields(instant: str) -> dict[str, str]:
+    """The `CALENDAR_COLUMNS` of an instant, in UTC whatever the session's time zone."""
+    tick = f"unix_micros({instant})"
+    time_of_day = f"pmod({tick}, {micros(DAY)})"
+    date = f"date_from_unix_date(int(({tick} - {time_of_day}) div {micros(DAY)}))"
+    values = (
+        f"int({time_of_day} div {micros(HOUR)})",
+        f"dayofweek({date})",
+        f"dayofmonth({date})",
+        f"month({date})",
+        flag(f"dayofweek({date}) IN ({SATURDAY}, {SUNDAY})"),
+    )
     return dict(zip(CALENDAR_COLUMNS, values))

@@ -1,6 +1,7 @@
 """A stored feature table that can be built whole, updated in place and repaired range by range."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,12 +11,15 @@ from tickloom.functions.clock import DAY, EPOCH, utc_date
 from tickloom.operators.features import ALL_FEATURES
 from tickloom.operators.indicators import Indicators, add_indicators, warm_up
 from tickloom.operators.keys import join_on
-from tickloom.operators.revisions import FIRST_CHANGE, STATUS, first_changes, revise
+from tickloom.operators.revisions import FIRST_CHANGE, STATUS, first_changes, revise, rows_to_revise
 from tickloom.operators.series import POINTS, Series
-from tickloom.session import materialize
-from tickloom.sources.logs import Delivery
+from tickloom.session import cached, materialize
+from tickloom.sources.logs import Delivery, Sink
 from tickloom.sources.tables import Table
 
+# Up to this many partitions, reading a few columns of all is cheaper than finding the needed ones.
+_FEW_PARTITIONS = 16
+
 
 class FeatureTable:
     """Rows of `series` with the columns of `indicators`, partitioned by `period` of their time."""
@@ -45,21 +49,28 @@ class FeatureTable:
         """Replace the table with the features of `rows`."""
         self.table.replace(self._stamped(self._from_scratch(rows)))
 
-    def update(self, changes: DataFrame) -> None:
-        """Take in new, late and corrected rows, recomputing only what they can affect."""
-        self.store(materialize(self.revisions(changes), "revised-features"))
+    def update(
+        self, changes: DataFrame, delivery: Delivery | None = None, sink: Sink | None = None
+    ) -> None:
+        """Upsert new, late and corrected rows, and recompute only the rows that they can affect.
+
+        `sink` gets all those rows before the table does, so a delivery that is repeated after a
+        crash starts from the same stored rows.
+        """
+        if self.table.has_applied(delivery):
+            return
+        with ExitStack() as caches:
 
-    def revisions(self, changes: DataFrame) -> DataFrame:
-        """The rows that `changes` would add or recompute, with their status. Nothing is stored."""
-        if not self.table.version:
-            return self._from_scratch(changes)
-        stored = self.table.read(self._partitions_needed_by(changes))
-        return revise(stored, changes, self.indicators, self.series)
+            def held(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
 
-    def store(self, revisions: DataFrame, delivery: Delivery | None = None) -> None:
-        """Upsert the result of `revisions`."""
-        identity = [*self.series.key, *self.series.order]
-        self.table.upsert(self._stamped(revisions), identity, delivery)
+            if self.table.version:
+                revised, kept, partitions = self._revision(changes, held)
+            else:
+                revised, kept, partitions = self._from_scratch(changes), None, None
+            if sink:
+                sink(held(revised).drop(STATUS), delivery)
+            self.table.replace(self._stamped(revised), delivery, partitions, kept)
 
     def rebuild_days(self, rows: DataFrame, start: datetime, end: datetime) -> None:
         """Recompute the days in `[start, end)` from all `rows`, and leave other days alone.
@@ -89,16 +100,42 @@ class FeatureTable:
         featured = add_indicators(rows, self.indicators, series=self.series)
         return featured.withColumn(STATUS, F.lit("new"))
 
+    def _revision(
+        self, changes: DataFrame, held: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The recomputed rows, the other rows of the partitions they lie in, and those partitions.
+
+        The stored rows are only ever joined with one row per series. Those are cached first, so
+        that Spark knows whether they are few enough to broadcast.
+        """
+        series, table = self.series, self.table
+        starts = held(first_changes(changes, series))
+        stored = table.read(self._partitions_needed(starts))
+        inputs = held(rows_to_revise(stored, changes, starts, self.indicators, series))
+
+        # A series is revised from one row to its end, so that row says which stored rows give way.
+        spans = held(
+            inputs.dropna(subset=STATUS)
+            .groupBy(*series.key)
+            .agg(F.min(series.place).alias("_from"), F.collect_set(table.partition).alias("_parts"))
+        )
+        partitions = [name for (name,) in spans.select(F.explode("_parts")).distinct().collect()]
+        beside = join_on(table.read(partitions), spans, series.key, "left")
+        kept = beside.where(F.col("_from").isNull() | (series.place < F.col("_from")))
+        return revise(inputs, self.indicators, series), kept.drop("_from", "_parts"), partitions
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("written_in", F.lit(self.table.version + 1))
 
-    def _partitions_needed_by(self, changes: DataFrame) -> list[str]:
+    def _partitions_needed(self, starts: DataFrame) -> list[str]:
         """Partitions that hold a changed series' later rows, or the few rows before its change.
 
         This keeps the cost of an update from growing with the age of the table.
         """
-        key = self.series.key
-        extents = join_on(self._current_extents(), first_changes(changes, self.series), key)
+        partitions, key = self.table.partitions(), self.series.key
+        if len(partitions) <= _FEW_PARTITIONS:
+            return partitions if starts.count() else []
+        extents = join_on(self._current_extents(), starts, key)
         earlier_rows = F.when(F.col("last_place") < F.col(FIRST_CHANGE), F.col("rows")).otherwise(0)
         backwards = Window.partitionBy(*key).orderBy(F.desc("last_place"))
         nearer_rows = F.sum(earlier_rows).over(backwards) - earlier_rows

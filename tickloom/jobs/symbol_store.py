@@ -1,37 +1,37 @@
 """Trades stored by symbol, so that one market's history can be read on its own."""
 
-import hashlib
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.tables import Table
 
-_NAME_LENGTH = 16
+_SHELVES = 32
 
 
 class SymbolStore:
-    """One folder per symbol, in time order. A busy symbol's folder holds consecutive files.
+    """Trades sorted by symbol and time, in sub-folders that a checksum of the symbol picks.
 
-    Folders are named by a digest of the symbol, which itself stays a column. Partitioning by the
-    symbol directly would merge null with empty, fail on very long symbols and, on some file systems,
-    merge upper with lower case.
+    Reading a symbol lists one sub-folder, in which Parquet's statistics skip the other symbols. A
+    busy symbol fills consecutive files and quiet ones share a file. A folder per symbol would leave
+    a tiny file for each of the long tail, and would merge null with empty symbols.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        folder = F.substring(F.sha2("symbol", 256), 1, _NAME_LENGTH)
-        self.table = Table(spark, path, partition=folder, sorted_by=("timestamp", "trade_id"))
+        shelf = F.crc32("symbol") % _SHELVES
+        self.table = Table(spark, path, shelf, sorted_by=("symbol", "timestamp"))
 
     def replace(self, trades: DataFrame) -> None:
         """Make `trades`, with all their columns, the store's content."""
         self.table.replace(trades)
 
     def read_symbol(self, symbol: str | None) -> DataFrame:
-        """One symbol's trades, without touching the other folders."""
+        """One symbol's trades, without touching the other sub-folders."""
         if symbol is None:
             return self.table.read([Table.UNKNOWN])
-        folder = hashlib.sha256(symbol.encode()).hexdigest()[:_NAME_LENGTH]
-        return self.table.read([folder]).where(F.col("symbol") == symbol)
+        shelf = zlib.crc32(symbol.encode()) % _SHELVES
+        return self.table.read([str(shelf)]).where(F.col("symbol") == symbol)
 
     def inventory(self) -> DataFrame:
         """Per stored symbol: its number of trades, its volume, and its first and last time."""

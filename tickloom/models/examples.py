@@ -7,21 +7,22 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.candles import candle_indicators
 from tickloom.operators.features import ALL_FEATURES, MODEL_INPUTS, MODEL_TARGET, model_inputs
-from tickloom.operators.indicators import Shifted, add_indicators
+from tickloom.operators.indicators import Shifted
 from tickloom.session import materialize
 
 # Percentages are held within this size, so that one freak candle can't steer a linear model.
 _LARGEST_PERCENT = 50
 
 
-def training_rows(prices: DataFrame) -> DataFrame:
-    """The model's inputs and target for each row that has a target.
+def training_rows(candles: DataFrame) -> DataFrame:
+    """The model's inputs and target for each finished candle that has a target.
 
     `due_at` is the time of the row that gave the target. Splitting on it, rather than on the row's
     own time, keeps later prices out of the training side.
     """
-    featured = add_indicators(prices, ALL_FEATURES, shifted={"due_at": Shifted("timestamp", 1)})
+    featured = candle_indicators(candles, ALL_FEATURES, due_at=Shifted(1, "timestamp"))
     labelled = featured.dropna(subset=MODEL_TARGET)
     return labelled.select("symbol", "timestamp", *model_inputs(), MODEL_TARGET, "due_at")
 
@@ -31,9 +32,9 @@ def has_all_inputs() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in MODEL_INPUTS))
 
 
-def complete_examples(prices: DataFrame) -> DataFrame:
+def complete_examples(candles: DataFrame) -> DataFrame:
     """The `training_rows` without a null input, stored for the many passes that fitting takes."""
-    return materialize(training_rows(prices).where(has_all_inputs()), "examples")
+    return materialize(training_rows(candles).where(has_all_inputs()), "examples")
 
 
 def is_due_before(cutoff: datetime) -> Column:

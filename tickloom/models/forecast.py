@@ -18,6 +18,7 @@ from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
 from tickloom.sources.files import Folder, Versions
 
 PREDICTION = "predicted_pct_change"
+WENT_UP = flag(f"{MODEL_TARGET} > 0")
 
 _ESTIMATORS = {
     "linear": LinearRegression,
@@ -59,8 +60,7 @@ class Recipe:
             VectorAssembler(inputCols=list(TERMS), outputCol="_terms", handleInvalid="keep"),
             estimator,
         ]
-        target = F.col(MODEL_TARGET)
-        labelled = examples.withColumn("_label", flag(target > 0) if self.is_classifier else target)
+        labelled = examples.withColumn("_label", F.expr(WENT_UP if self.is_classifier else MODEL_TARGET))
         return Model(self, Pipeline(stages=stages).fit(labelled), train_rows)
 
 

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.operators.indicators import Indicators, add_indicators
+from tickloom.operators.candles import candle_indicators
+from tickloom.operators.indicators import Indicators
 from tickloom.session import materialize
 
 REGIME_FEATURES = ("rsi_14", "volatility_pct_6", "momentum_6")
@@ -17,12 +18,12 @@ _UNSETTLED_SHARE = 0.005
 Centre = Sequence[float]
 
 
-def find_regimes(prices: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
-    """Label each row that has all `REGIME_FEATURES` with a `regime`, numbered by rising momentum.
+def find_regimes(candles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
+    """Label each candle that has all `REGIME_FEATURES` with a `regime`, numbered by rising momentum.
 
     Distances are measured in standard deviations of each feature, over all symbols together.
     """
-    featured = add_indicators(prices, Indicators(rsi=14, volatility=6, momentum=(6,)))
+    featured = candle_indicators(candles, Indicators(rsi=14, volatility=6, momentum=(6,)))
     complete = featured.dropna(subset=REGIME_FEATURES)
     rows = materialize(complete.select("symbol", "timestamp", *REGIME_FEATURES), "regime-features")
     count, *deviations = rows.agg(F.count("*"), *map(F.stddev_samp, REGIME_FEATURES)).first()

@@ -7,7 +7,6 @@ level it starts from, so segments are summed up independently and then chained.
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,14 @@ from pyspark.sql.types import ArrayType
 
 from tickloom.functions.columns import finite
 from tickloom.operators.exponential import smoothing_factor
-from tickloom.operators.series import SEGMENT, Series
+from tickloom.operators.series import PRICE, SEGMENT, Series
 from tickloom.schemas import DOUBLE, LONG, record
 
 # Near its minimum the loss grows by at most about 1.5 times the squared relative error of the
 # factor. Candidates this far apart therefore come within 0.06% of the least loss.
 _GRID_RATIO = 1.04
+# Every step counts in full in the loss. Its echo in later errors is lost in rounding below this.
+_VANISHING_WEIGHT = 1e-20
 
 _PER_FACTOR = ("squares", "cross", "last_level")
 _SUMMARY = record(points=LONG, first_price=DOUBLE, **dict.fromkeys(_PER_FACTOR, ArrayType(DOUBLE)))
@@ -40,22 +41,23 @@ def fit_smoothing(
     """
     least = smoothing_factor(longest_period)
     alphas = np.geomspace(least, 1, math.ceil(math.log(1 / least, _GRID_RATIO)) + 1)
+    powers = (1 - alphas) ** np.arange(math.log(_VANISHING_WEIGHT, 1 - least))[:, None]
     key = list(series.key)
 
     def summarize(segment: pa.Table) -> pa.Table:
         order = [(name, "ascending") for name in series.order]
-        prices = segment.sort_by(order, null_placement="at_start")["_price"].to_numpy()
-        return _one_row(segment.select([*key, SEGMENT]), _segment_summary(prices, alphas))
+        prices = segment.sort_by(order, null_placement="at_start")[PRICE].to_numpy()
+        return _one_row(segment.select([*key, SEGMENT]), _segment_summary(prices, alphas, powers))
 
     def choose(summaries: pa.Table) -> pa.Table:
         return _one_row(summaries.select(key), _best_factor(summaries.sort_by(SEGMENT), alphas))
 
-    priced = rows.select(*key, *series.order, finite(F.col(price)).alias("_price"))
-    priced = priced.dropna(subset="_price")
+    priced = rows.select(*key, *series.order, finite(F.col(price)).alias(PRICE))
+    priced = priced.dropna(subset=PRICE)
     segments = series.segments(priced)
     assigned = segments.spread(segments.assign(priced))
     return (
-        assigned.groupBy(*segments.key)
+        assigned.groupBy(*segments.partition)
         .applyInArrow(summarize, record(assigned.select(*key, SEGMENT).schema, _SUMMARY))
         .groupBy(*key)
         .applyInArrow(choose, record(assigned.select(*key).schema, _FIT))
@@ -70,21 +72,33 @@ def _one_row(group_key: pa.Table, values: dict) -> pa.Table:
     return row
 
 
-def _segment_summary(prices: np.ndarray, alphas: np.ndarray) -> dict:
+def _segment_summary(prices: np.ndarray, alphas: np.ndarray, powers: np.ndarray) -> dict:
     """The errors of a level that starts at the segment's first price, for each factor.
 
+    A row's error is its price step plus `1 - alpha` times the error before. The sum of their
+    squares is therefore a polynomial in `1 - alpha` whose coefficients are the autocovariances of
+    the steps, and one Fourier transform serves all factors.
+
     Starting `gap` lower adds `gap * (1 - alpha) ** t` to the error of row t. `cross` is the sum of
     the errors weighted that way.
     """
-    moves, steps = pd.Series(prices - prices[0]), np.arange(1, len(prices))
-    summary = {name: np.empty(len(alphas)) for name in _PER_FACTOR}
-    for place, alpha in enumerate(alphas):
-        levels = moves.ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        errors = moves.to_numpy()[1:] - levels[:-1]
-        summary["squares"][place] = np.square(errors).sum()
-        summary["cross"][place] = (errors * (1 - alpha) ** steps).sum()
-        summary["last_level"][place] = prices[0] + levels[-1]
-    return {"points": len(prices), "first_price": prices[0], **summary}
+    steps, decay = np.diff(prices, prepend=prices[0]), 1 - alphas
+    padded = 1 << (2 * len(steps)).bit_length()
+    covariances = np.fft.irfft(np.abs(np.fft.rfft(steps, padded)) ** 2)[: len(steps)]
+
+    def weighted(values: np.ndarray) -> np.ndarray:
+        return np.einsum("t,tf->f", values[: len(powers)], powers[: len(values)])
+
+    last_error = weighted(steps[::-1])
+    squares = 2 * weighted(covariances) - covariances[0] - (decay * last_error) ** 2
+    cross = weighted(steps) - decay ** (len(steps) + 1) * last_error
+    return {
+        "points": len(prices),
+        "first_price": prices[0],
+        "squares": squares / (1 - decay**2),
+        "cross": cross / (1 - decay**2),
+        "last_level": prices[-1] - decay * last_error,
+    }
 
 
 def _best_factor(summaries: pa.Table, alphas: np.ndarray) -> dict:

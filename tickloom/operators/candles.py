@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_epoch_ms
+from tickloom.operators.indicators import Indicators, Shifted, add_indicators
 from tickloom.operators.keys import newest_per_key
+from tickloom.operators.series import Series
 from tickloom.schemas import CANDLE
 
 CANDLE_KEY = ("symbol", "open_time")
@@ -39,6 +41,17 @@ def closing_prices(candles: DataFrame) -> DataFrame:
     )
 
 
+def candle_indicators(candles: DataFrame, indicators: Indicators, **shifted: Shifted) -> DataFrame:
+    """The `closing_prices` with the columns of `indicators`, and any `shifted` ones.
+
+    Unless a symbol has too many rows for one task, one shuffle serves both to pick the newest
+    versions and to order the series.
+    """
+    series = Series(bounded=Series().is_short(candles))
+    prices = closing_prices(candles.repartition("symbol") if series.bounded else candles)
+    return add_indicators(prices, indicators, series=series, shifted=shifted)
+
+
 def stitch_pages(page_candles: DataFrame) -> DataFrame:
     """One candle per key from overlapping pages: the last fetched, with its `fetched_at`."""
     newest = newest_per_key(page_candles, CANDLE_KEY, ("fetched_at", "page_id", "position"))

@@ -61,7 +61,7 @@ def add_elapsed_means(
     if segments.is_split:
         timed = _with_other_segments(timed, segments, cycle, reach=max(spans.values()) // cycle)
 
-    window = Window.partitionBy(*segments.key).orderBy("_tick")
+    window = Window.partitionBy(*segments.partition).orderBy("_tick")
 
     def within(span: timedelta, addend: str) -> Column:
         now, then = (

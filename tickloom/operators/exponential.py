@@ -1,28 +1,27 @@
 """Exponential averages: the one indicator that no window frame can express.
 
 Each value depends on the one before it. Spark sorts the rows and numbers them, and a vectorised
-scan runs over each partition, one Arrow batch at a time. A series' whole history counts; nothing
-is cut off.
+scan runs over each partition's prices, one Arrow batch at a time. A series' whole history counts;
+nothing is cut off.
 
 A cut series needs each segment's starting value. The recurrence is linear, so every segment is
 first scanned on its own, and the start that it should have had is added afterwards.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import with_sql
 from tickloom.operators.keys import join_on
-from tickloom.operators.series import ROWS_LEFT, SEGMENT, Segments
+from tickloom.operators.series import PRICE, ROWS_LEFT, SEGMENT, Segments
 from tickloom.schemas import DOUBLE, record
 from tickloom.session import materialize
 
-PRICE = "_price"
 _POSITION = "_position"
 _PRICES_SEEN = "_prices_seen"
 _FIRST_PRICE = "_first_price"
@@ -42,38 +41,37 @@ def smoothing_factor(period: int) -> float:
     return 2 / (period + 1)
 
 
-def counters(window: WindowSpec) -> dict[str, Column]:
-    """The window columns that `scan` needs beside `PRICE`."""
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    return {_POSITION: F.row_number().over(window), _PRICES_SEEN: F.count(PRICE).over(so_far)}
-
-
 def scan(
     rows: DataFrame, segments: Segments, periods: Sequence[int], macd: Macd | None = None
 ) -> DataFrame:
-    """Add `ema_n` for each period and, given `macd`, also `macd_line` and `macd_signal`.
+    """Add `ema_n` of `PRICE` for each period and, given `macd`, `macd_line` and `macd_signal`.
 
-    `rows` must come straight from the segments' window that gave them their `counters`. Where they
-    already have a value in `ema_n`, it stands, and later rows continue from it.
+    Where `rows` already have a value in `ema_n`, it stands, and later rows continue from it. Spark
+    forgets the partitioning here, so any other windows should come first.
     """
     added = [f"ema_{period}" for period in periods] + (["macd_line", "macd_signal"] if macd else [])
-    schema = record(rows.drop(*added).schema, **dict.fromkeys(added, DOUBLE))
-    ordered = rows.sortWithinPartitions(*segments.key, *segments.series.order)
-    return ordered.mapInArrow(partial(_scan_partition, periods=periods, macd=macd), schema)
+
+    @F.arrow_udf(record(**dict.fromkeys(added, DOUBLE)))
+    def exponential_averages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _scan_partition(map(pa.RecordBatch.from_struct_array, batches), periods, macd)
+
+    counters = {
+        _POSITION: f"row_number() OVER ({segments.window})",
+        _PRICES_SEEN: f"count({PRICE}) OVER ({segments.window} ROWS UNBOUNDED PRECEDING)",
+    }
+    given = [name for name in rows.columns if name in (*added, _PAST_SEED)]
+    # A row's result depends on the rows before it. Saying so keeps Spark from moving filters here.
+    averages = exponential_averages.asNondeterministic()(F.struct(PRICE, *counters, *given))
+    scanned = with_sql(rows, counters).withColumn("_averages", averages).drop(*given)
+    return scanned.selectExpr("*", "_averages.*").drop("_averages")
 
 
 def edge_averages(
     numbered: DataFrame, segments: Segments, periods: Sequence[int], before: int, after: int
 ) -> DataFrame:
     """The edge rows of the cut series, with their averages over the whole series."""
-    so_far = segments.window.rowsBetween(Window.unboundedPreceding, 0)
-    prepared = numbered.withColumns(
-        {
-            **counters(segments.window),
-            _FIRST_PRICE: F.first(PRICE, ignorenulls=True).over(so_far),
-            _PAST_SEED: F.col(SEGMENT) > 0,
-        }
-    )
+    first_price = f"first({PRICE}, true) OVER ({segments.window} ROWS UNBOUNDED PRECEDING)"
+    prepared = with_sql(numbered, {_FIRST_PRICE: first_price, _PAST_SEED: f"{SEGMENT} > 0"})
     alone = scan(prepared, segments, periods).where(segments.is_edge(before, after))
     edges = materialize(alone, "edges")
 
@@ -144,11 +142,15 @@ def follow(
 
 def _scan_partition(
     batches: Iterator[pa.RecordBatch], periods: Sequence[int], macd: Macd | None
-) -> Iterator[pa.RecordBatch]:
-    carried = dict.fromkeys(periods, np.nan)
+) -> Iterator[pa.StructArray]:
+    carried, last_position = dict.fromkeys(periods, np.nan), 0
     recent_lines = np.full(macd.signal - 1 if macd else 0, np.nan)
     for batch in filter(len, batches):
         position = batch[_POSITION].to_numpy()
+        if ((np.diff(position, prepend=last_position) != 1) & (position != 1)).any():
+            raise RuntimeError("rows reached the exponential scan out of their window's order")
+        last_position = position[-1]
+
         added = {}
         for period in periods:
             levels = follow(*_targets_and_gains(batch, period), position, carried[period])
@@ -159,10 +161,8 @@ def _scan_partition(
             lines = np.concatenate([recent_lines, added["macd_line"]])
             added["macd_signal"] = _trailing_mean(lines, position, macd.signal)
             recent_lines = lines[len(batch) :]
-        batch = batch.drop_columns([name for name in added if name in batch.schema.names])
-        for name, values in added.items():
-            batch = batch.append_column(name, pa.array(values, from_pandas=True))
-        yield batch
+        columns = [pa.array(values, from_pandas=True) for values in added.values()]
+        yield pa.StructArray.from_arrays(columns, list(added))
 
 
 def _targets_and_gains(batch: pa.RecordBatch, period: int) -> tuple[np.ndarray, np.ndarray]:

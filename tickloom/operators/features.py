@@ -84,16 +84,15 @@ def latest_features(rows: DataFrame, price: str = "price", series: Series = Seri
     Only the exponential averages are computed over the whole history.
     """
     indicators = ALL_FEATURES.without_labels()
-    tails = warm_up(rows, indicators, price, series).withColumn("_exists", F.lit(True))
     featured = add_indicators(
-        tails,
+        warm_up(rows, indicators, price, series),
         indicators,
         price,
         replace(series, bounded=True),
-        shifted={"_has_next": Shifted("_exists", 1)},
+        shifted={"_has_next": Shifted(1)},
         resume=True,
     )
-    return featured.where(F.col("_has_next").isNull()).drop("_exists", "_has_next")
+    return featured.where("NOT _has_next").drop("_has_next")
 
 
 def add_sma(

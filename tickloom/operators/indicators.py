@@ -10,23 +10,18 @@ place in a frame but adds nothing to it.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions import formulas
-from tickloom.functions.columns import finite, named
-from tickloom.operators import exponential
-from tickloom.operators.exponential import PRICE, Macd
-from tickloom.operators.series import BORROWED, ROWS_LEFT, Segments, Series
-from tickloom.schemas import DOUBLE, INT, record
-
-# A moving average is pieced together from a shorter frame's sums if this many pieces will do.
-_MAX_PIECES = 4
+from tickloom.functions.columns import finite, quoted, with_sql
+from tickloom.operators import exponential, rolling
+from tickloom.operators.exponential import Macd
+from tickloom.operators.series import BORROWED, PRICE, Segments, Series
+from tickloom.schemas import DOUBLE, INT, TIMESTAMP, record
 
 
 class Bands(NamedTuple):
@@ -37,10 +32,20 @@ class Bands(NamedTuple):
 
 
 class Shifted(NamedTuple):
-    """The value of `column` in the row `offset` rows later; earlier if the offset is negative."""
+    """Something about the row `offset` rows later, or earlier if the offset is negative.
+
+    Attributes:
+        column: The input column to copy from that row. Without one: whether the row exists.
+    """
 
-    column: str
     offset: int
+    column: str | None = None
+
+    def over(self, window: str) -> str:
+        """The SQL for it."""
+        if self.column is None:
+            return f"lead(true, {self.offset}, false) OVER ({window})"
+        return f"lead({quoted(self.column)}, {self.offset}) OVER ({window})"
 
 
 @dataclass(frozen=True)
@@ -154,20 +159,19 @@ def add_indicators(
     before = max([indicators.lookback, *(-offset for offset in offsets)])
     after = max([indicators.lookahead, *offsets])
     added = [*indicators.columns, *shifted]
-    kept = [name for name in rows.columns if name not in added]
+    kept = [quoted(name) for name in rows.columns if name not in added]
+    calendar = _calendar(rows, series.order[0]) if indicators.calendar else {}
 
+    known = indicators.ema_columns if resume else []
+    rows = rows.withColumn(PRICE, finite(F.col(price))).selectExpr(*kept, *known, PRICE)
     if before or after or shifted:
-        known = indicators.ema_columns if resume else []
-        rows = rows.select(*kept, *known, finite(F.col(price)).alias(PRICE))
         segments = series.segments(rows, min_rows=before + after + 1)
-        needed = [*known, *(each.column for each in shifted.values())]
+        needed = [*known, *(each.column for each in shifted.values() if each.column)]
         rows = _with_neighbours(rows, segments, needed, indicators.ema_periods, before, after)
         rows = _add_windowed(rows, segments, indicators, shifted)
         if segments.is_split:
             rows = rows.where(F.col(BORROWED).isNull())
-    if indicators.calendar:
-        rows = rows.withColumns(formulas.calendar_fields(series.time))
-    return rows.select(*kept, *added)
+    return with_sql(rows, calendar).selectExpr(*kept, *map(quoted, added))
 
 
 def warm_up(
@@ -177,9 +181,19 @@ def warm_up(
 
     That is enough to compute the last row and, with `resume`, any rows that follow.
     """
-    averaged = add_indicators(history, Indicators(ema=tuple(indicators.ema_periods)), price, series)
-    count = indicators.lookback + max(indicators.lookahead, 1)
-    return series.last_rows(averaged, count).drop(ROWS_LEFT)
+    averages = Indicators(ema=tuple(indicators.ema_periods))
+    is_old = Shifted(indicators.lookback + max(indicators.lookahead, 1))
+    averaged = add_indicators(history, averages, price, series, shifted={"_is_old": is_old})
+    return averaged.where("NOT _is_old").drop("_is_old")
+
+
+def _calendar(rows: DataFrame, time: str) -> dict[str, str]:
+    """The calendar columns. Dates and times without a zone are taken as UTC."""
+    instant = quoted(time)
+    if rows.schema[time].dataType != TIMESTAMP:
+        elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {instant}::timestamp_ntz)"
+        instant = f"timestamp_micros({elapsed})"
+    return formulas.calendar_fields(instant)
 
 
 def _with_neighbours(
@@ -206,109 +220,59 @@ def _with_neighbours(
 def _add_windowed(
     rows: DataFrame, segments: Segments, indicators: Indicators, shifted: Mapping[str, Shifted]
 ) -> DataFrame:
-    """Two levels of window functions over one sort, then the exponential scan."""
-    window = segments.window
-    pieces = _mean_pieces(indicators)
-    first_level = _frame_statistics(window, indicators, set(pieces.values()))
-    results = {
-        **_averages_and_bands(window, indicators, pieces),
-        **_changes(window, indicators),
-        **{name: F.lead(each.column, each.offset).over(window) for name, each in shifted.items()},
-    }
-    if indicators.ema_periods:
-        results.update(exponential.counters(window))
-    rows = rows.withColumns(first_level).select(*rows.columns, *named(results))
-
+    """A few levels of window functions over one sort, then the exponential scan."""
+    window, bands = segments.window, indicators.bollinger
+    copied = {name: each.over(window) for name, each in shifted.items()}
+    rows = with_sql(rows, {**_comparisons(window, indicators), **copied})
+    periods = {*indicators.sma, bands.period if bands else None, indicators.volatility} - {None}
+    rows = rolling.add_moments(rows, window, periods)
+    rows = with_sql(rows, _statistics(window, indicators))
     if indicators.ema_periods:
         rows = exponential.scan(rows, segments, indicators.ema_periods, indicators.macd)
-    if indicators.macd:
-        rows = rows.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal"))
-    return rows
-
+    histogram = {"macd_histogram": "macd_line - macd_signal"} if indicators.macd else {}
+    return with_sql(rows, {**histogram, **_labels(indicators)})
 
-def _trailing(window: WindowSpec, period: int) -> WindowSpec:
-    return window.rowsBetween(1 - period, 0)
 
+def _comparisons(window: str, indicators: Indicators) -> dict[str, str]:
+    """The columns that hold the price against that of one other row."""
 
-def _deviation_periods(indicators: Indicators) -> set[int]:
-    bands = indicators.bollinger
-    return {bands.period if bands else None, indicators.volatility} - {None}
+    def earlier(rows: int) -> str:
+        return f"lag({PRICE}, {rows}) OVER ({window})"
 
-
-def _mean_pieces(indicators: Indicators) -> dict[int, int]:
-    """For each period of a mean, the length of the frame whose sums it is pieced together from.
-
-    Spark adds up a sliding frame anew for every row. Three lagged sums of 24 rows give the sum of
-    72 at almost no cost and, unlike a difference of running totals, lose no precision.
-    """
-    frames = _deviation_periods(indicators)
-    periods = {*indicators.sma, *([indicators.bollinger.period] if indicators.bollinger else [])}
-    pieces = {}
-    for period in sorted(periods):
-        fitting = [n for n in frames if period % n == 0 and period <= n * _MAX_PIECES]
-        pieces[period] = max(fitting, default=period)
-        frames.add(pieces[period])
-    return pieces
-
-
-def _frame_statistics(
-    window: WindowSpec, indicators: Indicators, summed_frames: set[int]
-) -> dict[str, Column]:
-    """The first level: aggregates of the price itself."""
-    columns = {}
-    for period in sorted(summed_frames):
-        columns[f"_sum_{period}"] = F.sum(PRICE).over(_trailing(window, period))
-        columns[f"_count_{period}"] = F.count(PRICE).over(_trailing(window, period))
-    for period in sorted(_deviation_periods(indicators)):
-        columns[f"_deviation_{period}"] = F.stddev_samp(PRICE).over(_trailing(window, period))
+    columns = {f"momentum_{n}": formulas.momentum(PRICE, earlier(n)) for n in indicators.momentum}
     if indicators.rsi:
-        previous = F.lag(PRICE).over(window)
-        columns["_move"] = formulas.price_move(previous, F.col(PRICE), indicators.tolerance)
+        move = formulas.price_move(earlier(1), PRICE, indicators.tolerance)
+        columns.update(_gain=f"greatest({move}, 0D)", _loss=f"greatest(-{move}, 0D)")
+    if horizon := indicators.horizon:
+        columns[f"target_price_{horizon}"] = Shifted(horizon, PRICE).over(window)
     return columns
 
 
-def _averages_and_bands(
-    window: WindowSpec, indicators: Indicators, pieces: Mapping[int, int]
-) -> dict[str, Column]:
-    def total(statistic: str, period: int) -> Column:
-        piece = pieces[period]
-        column = F.col(f"_{statistic}_{piece}")
-        earlier = [F.lag(column, back).over(window) for back in range(piece, period, piece)]
-        return reduce(add, (F.coalesce(part, F.lit(0)) for part in [column, *earlier]))
-
-    def mean(period: int) -> Column:
-        return F.try_divide(total("sum", period), total("count", period))
-
-    columns = {f"sma_{period}": mean(period) for period in indicators.sma}
+def _statistics(window: str, indicators: Indicators) -> dict[str, str]:
+    """The columns that sum up a stretch of rows: averages, bands, volatility and RSI."""
+    columns = {f"sma_{period}": rolling.mean(period) for period in indicators.sma}
     if indicators.bollinger:
         period, deviations = indicators.bollinger
-        middle, width = mean(period), F.col(f"_deviation_{period}") * deviations
+        middle, width = rolling.mean(period), f"{rolling.deviation(period)} * {deviations}D"
         columns[f"bb_middle_{period}"] = middle
-        columns[f"bb_upper_{period}"] = middle + width
-        columns[f"bb_lower_{period}"] = middle - width
+        columns[f"bb_upper_{period}"] = f"{middle} + {width}"
+        columns[f"bb_lower_{period}"] = f"{middle} - {width}"
     if period := indicators.volatility:
-        deviation = F.col(f"_deviation_{period}")
-        columns[f"volatility_{period}"] = deviation
-        columns[f"volatility_pct_{period}"] = formulas.percent_of(deviation, F.col(PRICE))
+        columns[f"volatility_{period}"] = rolling.deviation(period)
+        columns[f"volatility_pct_{period}"] = formulas.percent_of(rolling.deviation(period), PRICE)
+    if period := indicators.rsi:
+        over = f"OVER ({window} ROWS {period - 1} PRECEDING)"
+        columns[f"rsi_{period}"] = formulas.relative_strength(f"sum(_gain) {over}", f"sum(_loss) {over}")
     return columns
 
 
-def _changes(window: WindowSpec, indicators: Indicators) -> dict[str, Column]:
-    """The columns that compare prices of different rows: momentum, RSI and labels."""
-    price = F.col(PRICE)
-    columns = {
-        f"momentum_{period}": formulas.momentum(price, F.lag(price, period).over(window))
-        for period in indicators.momentum
+def _labels(indicators: Indicators) -> dict[str, str]:
+    """The percent change to the target price, and its direction."""
+    if not (horizon := indicators.horizon):
+        return {}
+    target = f"target_price_{horizon}"
+    move = formulas.percent_of(formulas.price_move(PRICE, target, indicators.tolerance), PRICE)
+    return {
+        f"target_pct_change_{horizon}": formulas.percent_of(f"{target} - {PRICE}", PRICE),
+        f"target_direction_{horizon}": formulas.flag(f"{move} > 0"),
     }
-    if period := indicators.rsi:
-        move, frame = F.col("_move"), _trailing(window, period)
-        gains = F.sum(F.greatest(move, F.lit(0.0))).over(frame)
-        losses = F.sum(F.greatest(-move, F.lit(0.0))).over(frame)
-        columns[f"rsi_{period}"] = formulas.relative_strength(gains, losses)
-    if horizon := indicators.horizon:
-        target = F.lead(price, horizon).over(window)
-        move = formulas.price_move(price, target, indicators.tolerance)
-        columns[f"target_price_{horizon}"] = target
-        columns[f"target_pct_change_{horizon}"] = formulas.percent_of(target - price, price)
-        columns[f"target_direction_{horizon}"] = formulas.flag(formulas.percent_of(move, price) > 0)
-    return columns

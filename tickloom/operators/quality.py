@@ -127,7 +127,8 @@ def id_gaps(trades: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
     )
     segments = Series(order=("trade_id",)).segments(identified)
-    linked = segments.running(ids, {"_before": Running.latest(F.struct("trade_id", "last_time"))})
+    lower_id = Running.latest(F.struct("trade_id", "first_time", "last_time"))
+    linked = segments.running(ids, {"_before": lower_id})
     first, last = F.col("_before.trade_id") + 1, F.col("trade_id") - 1
     return linked.where(first < F.col("trade_id")).select(
         "symbol",

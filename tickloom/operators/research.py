@@ -1,34 +1,31 @@
 """Studies of how indicators relate to the next price.
 
-Each takes a series of `symbol`, `timestamp` and `price`, and computes only the indicators it uses.
+Each takes the stored candles, and computes only the indicators it uses over the finished ones.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros
 from tickloom.functions.formulas import percent_of
+from tickloom.operators.candles import candle_indicators
 from tickloom.operators.features import AVERAGE_PERIODS, MODEL_TARGET
-from tickloom.operators.indicators import Indicators, Shifted, add_indicators
+from tickloom.operators.indicators import Indicators, Shifted
 
 OVERSOLD, OVERBOUGHT = 30, 70
 # Indicators are rounded to this many decimals before they are compared, so noise can't decide.
 _DECIMALS = 6
 
 
-def outcomes_by_rsi_zone(prices: DataFrame, period: int = 14) -> DataFrame:
+def outcomes_by_rsi_zone(candles: DataFrame, period: int = 14) -> DataFrame:
     """Per symbol and RSI zone: what the next price did. Rows with a partial RSI are left out."""
-    featured = add_indicators(
-        prices,
-        Indicators(rsi=period, horizon=1),
-        shifted={"_period_start": Shifted("timestamp", -period)},
-    )
+    featured = candle_indicators(candles, Indicators(rsi=period, horizon=1), is_warm=Shifted(-period))
     rsi = F.round(f"rsi_{period}", _DECIMALS)
     zone = F.when(rsi < OVERSOLD, "oversold").when(rsi > OVERBOUGHT, "overbought")
     return (
-        featured.dropna(subset=["_period_start", MODEL_TARGET])
+        featured.where(F.col("is_warm") & F.col(MODEL_TARGET).isNotNull())
         .groupBy("symbol", zone.otherwise("neutral").alias("zone"))
         .agg(
             F.count("*").alias("candles"),
@@ -38,9 +35,9 @@ def outcomes_by_rsi_zone(prices: DataFrame, period: int = 14) -> DataFrame:
     )
 
 
-def outcomes_by_calendar(prices: DataFrame) -> DataFrame:
+def outcomes_by_calendar(candles: DataFrame) -> DataFrame:
     """Per UTC weekday and hour, over all symbols: what the next price did."""
-    labelled = add_indicators(prices, Indicators(calendar=True, horizon=1))
+    labelled = candle_indicators(candles, Indicators(calendar=True, horizon=1))
     return (
         labelled.dropna(subset=MODEL_TARGET)
         .groupBy("day_of_week", "hour_of_day")
@@ -54,33 +51,30 @@ def outcomes_by_calendar(prices: DataFrame) -> DataFrame:
     )
 
 
-def baseline_errors(prices: DataFrame) -> DataFrame:
+def baseline_errors(candles: DataFrame) -> DataFrame:
     """Per symbol: the errors, in percent, of the last price and each average as a forecast."""
     averages = Indicators(sma=AVERAGE_PERIODS, ema=AVERAGE_PERIODS, horizon=1)
 
-    def errors(predictor: str) -> Column:
-        error = percent_of(F.col(predictor) - F.col("target_price_1"), F.col("price"))
-        return F.struct(
-            F.lit(predictor).alias("predictor"),
-            F.count("*").alias("forecasts"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
+    def errors(predictor: str) -> str:
+        error = percent_of(f"{predictor} - target_price_1", "price")
+        return (
+            f"struct('{predictor}' AS predictor, count(*) AS forecasts, avg({error}) AS bias, "
+            f"avg(abs({error})) AS mae, sqrt(avg({error} * {error})) AS rmse)"
         )
 
     predictors = ["price", *averages.without_labels().columns]
     return (
-        add_indicators(prices, averages)
+        candle_indicators(candles, averages)
         .dropna(subset=MODEL_TARGET)
         .groupBy("symbol")
-        .agg(F.array(*map(errors, predictors)).alias("_errors"))
+        .agg(F.array(*(F.expr(errors(name)) for name in predictors)).alias("_errors"))
         .select("symbol", F.inline("_errors"))
     )
 
 
-def biggest_movers(prices: DataFrame, places: int = 5) -> DataFrame:
+def biggest_movers(candles: DataFrame, places: int = 5) -> DataFrame:
     """Per time: the symbols that gained and lost most over six rows, with RSI and volatility."""
-    featured = add_indicators(prices, Indicators(rsi=14, volatility=6, momentum=(6,)))
+    featured = candle_indicators(candles, Indicators(rsi=14, volatility=6, momentum=(6,)))
     score = F.round("momentum_6", _DECIMALS)
     ranking = Window.partitionBy("timestamp", "side").orderBy(F.abs(score).desc(), "symbol")
     shown = ["symbol", "price", "momentum_6", "rsi_14", "volatility_pct_6"]
@@ -93,12 +87,10 @@ def biggest_movers(prices: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def step_returns(prices: DataFrame, step: timedelta) -> DataFrame:
+def step_returns(candles: DataFrame, step: timedelta) -> DataFrame:
     """The percent `change` of each row whose previous row lies exactly one `step` earlier."""
-    featured = add_indicators(
-        prices, Indicators(momentum=(1,)), shifted={"_previous": Shifted("timestamp", -1)}
-    )
-    is_one_step = F.unix_micros("timestamp") - F.unix_micros("_previous") == micros(step)
+    featured = candle_indicators(candles, Indicators(momentum=(1,)), since=Shifted(-1, "timestamp"))
+    is_one_step = F.unix_micros("timestamp") - F.unix_micros("since") == micros(step)
     return (
         featured.where(is_one_step)
         .dropna(subset="momentum_1")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.operators.indicators import Indicators, add_indicators
 from tickloom.operators.keys import join_on
 from tickloom.operators.series import ROWS_LEFT, Series
-from tickloom.session import materialize
 
 STATUS = "status"
 FIRST_CHANGE = "_first_change"
@@ -17,18 +16,21 @@ def first_changes(changes: DataFrame, series: Series) -> DataFrame:
     return changes.groupBy(*series.key).agg(F.min(series.place).alias(FIRST_CHANGE))
 
 
-def revise(
-    stored: DataFrame, changes: DataFrame, indicators: Indicators, series: Series
+def rows_to_revise(
+    stored: DataFrame, changes: DataFrame, starts: DataFrame, indicators: Indicators, series: Series
 ) -> DataFrame:
-    """The feature rows that `changes` add or can affect.
+    """The input rows that `changes` add or can affect, and the few earlier ones that those need.
 
     A change takes the place of the stored row at the same place in its series, if there is one, and
-    gets `STATUS` "new". "revisited" are the stored rows after a series' first change, and those just
-    before it, whose labels look at it. Of anything earlier, only the last few rows are used, and the
-    exponential averages continue from their stored values.
+    gets `STATUS` "new". "revisited" are the stored rows after a series' first change, and those
+    just before it, whose labels look at it. The rows before those have no status, and keep their
+    stored exponential averages for the others to continue from.
+
+    Args:
+        starts: The `first_changes` of `changes`.
     """
     identity = [*series.key, *series.order]
-    affected = join_on(stored, first_changes(changes, series), series.key)
+    affected = join_on(stored, starts, series.key)
     is_earlier = series.place < F.col(FIRST_CHANGE)
 
     earlier = affected.where(is_earlier).select(*changes.columns, *indicators.ema_columns)
@@ -40,9 +42,10 @@ def revise(
     later = affected.where(~is_earlier).select(*changes.columns, F.lit("revisited").alias(STATUS))
     not_superseded = join_on(later, changes.select(*identity), identity, "left_anti")
     recomputed = changes.withColumn(STATUS, F.lit("new")).unionByName(not_superseded)
+    return recomputed.unionByName(context, allowMissingColumns=True)
+
 
-    rows = recomputed.unionByName(context, allowMissingColumns=True)
-    if not series.bounded:
-        rows = materialize(rows, "revision")
+def revise(rows: DataFrame, indicators: Indicators, series: Series) -> DataFrame:
+    """The features and `STATUS` of those `rows_to_revise` that have a status."""
     featured = add_indicators(rows, indicators, series=series, resume=True)
-    return featured.dropna(subset=STATUS).select(*changes.columns, *indicators.columns, STATUS)
+    return featured.dropna(subset=STATUS).select(*featured.drop(STATUS).columns, STATUS)

@@ -13,22 +13,25 @@ row's segment depends only on its own values, so a retried task sends it to the
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named, once
+from tickloom.functions.columns import named, once, quoted, with_sql
 from tickloom.operators.keys import join_on
-from tickloom.session import materialize
 
+# Helper columns that the series operators share. None of them appears in a result.
+PRICE = "_price"
 SEGMENT = "_segment"
 ROW = "_row"
 ROWS_LEFT = "_rows_left"
 BORROWED = "_borrowed"
+_TASK = "_task"
 
 # Session setting for the rows per segment. Unset, the size follows the data within this range.
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
-MIN_SEGMENT_ROWS = 50_000
+MIN_SEGMENT_ROWS = 25_000
 MAX_SEGMENT_ROWS = 1_000_000
 # Segments grow rather than exceed this many cuts, which bounds everything that is broadcast here.
 MAX_CUTS = 50_000
@@ -36,6 +39,12 @@ MAX_CUTS = 50_000
 SAMPLES_PER_SEGMENT = 100
 
 
+class _Sizing(NamedTuple):
+    needs_cuts: bool
+    segment_rows: int
+    tasks: int
+
+
 @dataclass(frozen=True)
 class Series:
     """Which rows form a series, and in which order.
@@ -44,8 +53,8 @@ class Series:
         key: Columns that identify a series. Null is a value like any other.
         order: The time column, then whatever breaks ties. Together they must be unique within a
             series. Nulls sort first.
-        bounded: The series can't grow with the volume of data, as with one bar per period, so
-            there is no need to measure or cut it.
+        bounded: No series can be too long for one task, as with one bar per period, so there is
+            no need to measure or cut them.
     """
 
     key: tuple[str, ...] = ("symbol",)
@@ -78,6 +87,10 @@ class Series:
         ranked = rows.withColumn(rank, F.row_number().over(window))
         return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank) - 1)
 
+    def is_short(self, rows: DataFrame) -> bool:
+        """Whether one task can take the longest series in `rows`. Runs a small job."""
+        return not self._measure(rows, min_rows=1).needs_cuts
+
     def segments(self, rows: DataFrame, min_rows: int = 1) -> "Segments":
         """Measure the series in `rows`, which runs a small job, and cut those that are too long.
 
@@ -85,21 +98,26 @@ class Series:
         """
         if self.bounded:
             return Segments(self)
-        lengths = rows.groupBy(*self.key).agg(F.count("*").alias("_length"))
-        total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
-        if not total:
-            return Segments(self)
+        needs_cuts, size, tasks = self._measure(rows, min_rows)
+        if not needs_cuts:
+            return Segments(self, tasks)
+        cuts = self._cuts(rows, size, samples=max(min_rows, SAMPLES_PER_SEGMENT))
+        # At most `MAX_CUTS` places. Holding them fixes them for every later stage and retry.
+        held = cuts.toArrow()
+        most_cuts = max(map(len, held["_cuts"]), default=0)
+        return Segments(self, tasks, rows.sparkSession.createDataFrame(held, cuts.schema), most_cuts)
 
+    def _measure(self, rows: DataFrame, min_rows: int) -> _Sizing:
+        lengths = rows.groupBy(*self.key).agg(F.count("*").alias("_length"))
+        total, longest = lengths.selectExpr("nvl(sum(_length), 0)", "nvl(max(_length), 0)").first()
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        fair_share = min(max(total // (2 * cores), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
-        wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fair_share)))
+        task_rows = min(max(math.ceil(total / (2 * cores)), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
+        wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(task_rows)))
         size = max(wanted, min_rows, SAMPLES_PER_SEGMENT, math.ceil(total / MAX_CUTS))
-        tasks = max(cores, math.ceil(total / max(size, fair_share)))
-        if longest <= size:
-            return Segments(self, tasks=tasks)
-        cuts = self._cuts(rows, size, samples=max(min_rows, SAMPLES_PER_SEGMENT))
-        return Segments(self, materialize(cuts, "cuts"), tasks)
+        tasks = max(cores, math.ceil(total / max(size, task_rows)))
+        # Cutting takes further passes, which don't pay for a series of less than two segments.
+        return _Sizing(longest > 2 * size, size, tasks)
 
     def _cuts(self, rows: DataFrame, size: int, samples: int) -> DataFrame:
         """Per long series, the sorted places at which its second and later segments start."""
@@ -172,19 +190,20 @@ class Segments:
     """A division of series into segments, numbered from 0 in the column `SEGMENT`.
 
     Attributes:
-        cuts: One row per series that is cut, holding at most `MAX_CUTS` places in all. None if
-            every series is one segment.
         tasks: How many tasks the windows should run in. None leaves that to Spark.
+        cuts: One row per series that is cut, holding at most `MAX_CUTS` places in all.
+        most_cuts: The greatest number of cuts in one series.
     """
 
     series: Series
-    cuts: DataFrame | None = None
     tasks: int | None = None
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @property
     def is_split(self) -> bool:
-        """Whether any series may have more than one segment."""
-        return self.cuts is not None
+        """Whether any series has more than one segment."""
+        return self.most_cuts > 0
 
     @property
     def key(self) -> list[str]:
@@ -192,36 +211,48 @@ class Segments:
         return [*self.series.key, SEGMENT] if self.is_split else list(self.series.key)
 
     @property
-    def window(self) -> WindowSpec:
-        """The rows of one segment, in order."""
-        return Window.partitionBy(*self.key).orderBy(*self.series.order)
+    def partition(self) -> list[str]:
+        """The columns by which rows that are `spread` can be windowed without another shuffle."""
+        return [*self.key, _TASK] if self.is_split else self.key
+
+    @property
+    def window(self) -> str:
+        """SQL for the window of one segment's rows, in order."""
+        partition, order = (", ".join(map(quoted, by)) for by in (self.partition, self.series.order))
+        return f"PARTITION BY {partition} ORDER BY {order}"
 
     def assign(
         self, rows: DataFrame, cut_series_only: bool = False, place: Column | None = None
     ) -> DataFrame:
         """Add the `SEGMENT` of each row, or of another `place`, by a binary search of the cuts."""
-        rows = rows.withColumn(SEGMENT, F.lit(0))
         if not self.is_split:
-            return rows
+            return rows.withColumn(SEGMENT, F.lit(0))
         how = "inner" if cut_series_only else "left"
         rows = join_on(rows, F.broadcast(self.cuts), self.series.key, how)
-        rows = rows.withColumn("_place", self.series.place if place is None else place)
-        for bit in reversed(range(MAX_CUTS.bit_length())):
+        place = self.series.place if place is None else place
+        rows = rows.withColumn(SEGMENT, F.lit(0))
+        for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
-            is_past = F.get("_cuts", F.col(SEGMENT) + (step - 1)) <= F.col("_place")
+            is_past = F.get("_cuts", F.col(SEGMENT) + (step - 1)) <= place
             rows = rows.withColumn(SEGMENT, F.col(SEGMENT) + F.when(is_past, step).otherwise(0))
-        return rows.drop("_cuts", "_place").withColumn(SEGMENT, once(F.col(SEGMENT)))
+        return rows.drop("_cuts").withColumn(SEGMENT, once(F.col(SEGMENT)))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle assigned rows once for all the windows that follow."""
-        return rows.repartition(self.tasks, *self.key) if self.tasks else rows
+        """Shuffle assigned rows once for all the windows that follow.
+
+        A series' segments are dealt to consecutive tasks. Hashing them would pile some up.
+        """
+        if not self.is_split:
+            return rows.repartition(self.tasks, *self.key) if self.tasks else rows
+        task = F.pmod(F.hash(*self.series.key).cast("long") + F.col(SEGMENT), F.lit(self.tasks))
+        return rows.withColumn(_TASK, task.cast("int")).repartitionById(self.tasks, _TASK)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """The rows of the cut series, with `ROW` (from 1) and `ROWS_LEFT` within their segment."""
-        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        row = F.row_number().over(self.window)
+        row = f"row_number() OVER ({self.window})"
+        whole = f"{self.window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         assigned = self.spread(self.assign(rows, cut_series_only=True))
-        return assigned.withColumns({ROW: row, ROWS_LEFT: F.count("*").over(whole) - row})
+        return with_sql(assigned, {ROW: row, ROWS_LEFT: f"count(*) OVER ({whole}) - {row}"})
 
     @staticmethod
     def is_edge(before: int, after: int) -> Column:
@@ -240,7 +271,7 @@ class Segments:
             numbered.withColumn(SEGMENT, F.explode(borrowers))
             .where(segment.isNotNull())
             .withColumn(BORROWED, F.lit(True))
-            .drop(ROW, ROWS_LEFT)
+            .drop(ROW, ROWS_LEFT, _TASK)
         )
 
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
@@ -248,7 +279,8 @@ class Segments:
 
         `rows` are shuffled once. If series are cut, they are also scanned for the summaries.
         """
-        within = {name: each.over(self.key, self.series.order) for name, each in aggregates.items()}
+        order = self.series.order
+        within = {name: each.over(self.partition, order) for name, each in aggregates.items()}
         result = self.spread(self.assign(rows)).withColumns(within)
         if self.is_split:
             beyond = F.broadcast(self._other_segments(rows, aggregates))

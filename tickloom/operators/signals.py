@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.exponential import Macd
-from tickloom.operators.features import add_bollinger_bands, add_macd
-from tickloom.operators.indicators import Bands
+from tickloom.operators.features import add_macd
+from tickloom.operators.indicators import Bands, Indicators, Shifted, add_indicators
 from tickloom.operators.series import POINTS, Running
 from tickloom.session import materialize
 
@@ -13,14 +13,6 @@ from tickloom.session import materialize
 NOISE = 1e-9
 
 
-def _with_running(points: DataFrame, derived: DataFrame, **aggregates: Running) -> DataFrame:
-    """Running aggregates over rows derived from `points`, which are cheaper to measure."""
-    segments = POINTS.segments(points)
-    if segments.is_split:
-        derived = materialize(derived, "signals")
-    return segments.running(derived, aggregates)
-
-
 def macd_crossings(points: DataFrame, periods: Macd = Macd()) -> DataFrame:
     """The points at which the MACD line has moved to the other `side` of its signal.
 
@@ -33,7 +25,11 @@ def macd_crossings(points: DataFrame, periods: Macd = Macd()) -> DataFrame:
         .select(*points.columns, side.alias("side"), "macd_line", "macd_signal")
         .dropna(subset="side")
     )
-    compared = _with_running(points, sided, _side_before=Running.latest(F.col("side")))
+    # The points are cheaper to measure than the rows derived from them.
+    segments = POINTS.segments(points)
+    if segments.is_split:
+        sided = materialize(sided, "macd-sides")
+    compared = segments.running(sided, {"_side_before": Running.latest(F.col("side"))})
     return compared.where(F.col("side") != F.col("_side_before")).drop("_side_before")
 
 
@@ -43,23 +39,22 @@ def breakout_runs(points: DataFrame, bands: Bands = Bands()) -> DataFrame:
     margin = F.abs(f"bb_middle_{bands.period}") * NOISE
     is_above = price - F.col(f"bb_upper_{bands.period}") > margin
     is_below = F.col(f"bb_lower_{bands.period}") - price > margin
-    sided = add_bollinger_bands(points, bands, series=POINTS).select(
-        *points.columns, F.when(is_above, "above").when(is_below, "below").alias("side")
+    previous = {"_previous": Shifted(-1, "point_id")}
+    banded = add_indicators(points, Indicators(bollinger=bands), series=POINTS, shifted=previous)
+    sided = banded.withColumn("side", F.when(is_above, "above").when(is_below, "below"))
+    # Few points lie outside, and only those go on.
+    outside = materialize(
+        sided.dropna(subset="side").select(*points.columns, *previous, "side"), "breakouts"
     )
 
-    # The points of one run have in common the last point before them that wasn't on their side.
-    marked = _with_running(
-        points,
-        sided,
-        _not_above=Running.latest(F.when(~side.eqNullSafe("above"), POINTS.place)),
-        _not_below=Running.latest(F.when(~side.eqNullSafe("below"), POINTS.place)),
-    )
-    run = F.when(side == "above", F.col("_not_above")).otherwise(F.col("_not_below"))
+    segments = POINTS.segments(outside)
+    linked = segments.running(outside, {"_last": Running.latest(F.struct("point_id", "side"))})
+    continues = (F.col("_last.point_id") == F.col("_previous")) & (F.col("_last.side") == side)
+    marked = linked.withColumn("_start", F.when(~continues.eqNullSafe(True), POINTS.place))
     return (
-        marked.dropna(subset="side")
-        .groupBy("symbol", "side", run.alias("_run"))
+        segments.running(marked, {"_earlier_start": Running.latest(F.col("_start"))})
+        .groupBy("symbol", "side", F.coalesce("_start", "_earlier_start").alias("_first"))
         .agg(
-            F.min(POINTS.place).alias("_first"),
             F.max("timestamp").alias("end_time"),
             F.count("*").alias("points"),
             F.when(side == "above", F.max(price)).otherwise(F.min(price)).alias("extreme_price"),

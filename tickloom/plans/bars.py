@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.clock import FOUR_HOURS, HOUR, MINUTE
 from tickloom.jobs.bar_loads import LoadedBars
 from tickloom.operators.bars import continue_history, fill_gaps, trade_bars, trade_candles
-from tickloom.plans.inputs import candle_prices
+from tickloom.operators.candles import closing_prices
+from tickloom.plans.inputs import stored_candles
 from tickloom.session import work_folder
 from tickloom.sources.archive import read_archive
 from tickloom.sources.messages import decode_trades
@@ -46,4 +47,5 @@ def bars_late_trade_merge(spark: SparkSession, archive: str, output: str = "") -
 def history_live_series(spark: SparkSession, archive: str) -> DataFrame:
     """One four-hour series per symbol: the candle history, continued by bars of live trades."""
     trades = decode_trades(read_archive(spark, archive, "trade_messages"))
-    return continue_history(candle_prices(spark, archive), trade_bars(trades, FOUR_HOURS))
+    history = closing_prices(stored_candles(spark, archive))
+    return continue_history(history, trade_bars(trades, FOUR_HOURS))

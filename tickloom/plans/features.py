@@ -11,6 +11,7 @@ from tickloom.jobs.recovery import publish_recorded_features
 from tickloom.models.examples import training_rows
 from tickloom.operators.asof import as_of_join
 from tickloom.operators.bars import BAR_KEY, trade_bars
+from tickloom.operators.candles import candle_indicators
 from tickloom.operators.features import (
     ALL_FEATURES,
     BAR_FEATURES,
@@ -18,9 +19,9 @@ from tickloom.operators.features import (
     latest_features,
     model_inputs,
 )
-from tickloom.operators.indicators import Indicators, add_indicators
+from tickloom.operators.indicators import Indicators
 from tickloom.operators.series import BARS, POINTS
-from tickloom.plans.inputs import candle_prices, price_points
+from tickloom.plans.inputs import price_points, stored_candles
 from tickloom.schemas import TRADE
 from tickloom.session import materialize, work_folder
 from tickloom.sources.archive import read_archive, stored_row_id
@@ -36,7 +37,7 @@ def all_features(spark: SparkSession, archive: str) -> DataFrame:
 
 def candle_features(spark: SparkSession, archive: str) -> DataFrame:
     """All indicators and labels over the finished candles, with the close as price."""
-    return add_all_features(candle_prices(spark, archive))
+    return candle_indicators(stored_candles(spark, archive), ALL_FEATURES)
 
 
 def latest_feature_vector(spark: SparkSession, archive: str) -> DataFrame:
@@ -57,7 +58,7 @@ def candle_training_set(spark: SparkSession, archive: str, output: str = "") ->
     """The stored training table: 28 inputs per candle, and the next candle's percent change."""
     path = output or work_folder(spark, "training-set")
     table = Table(spark, path, partition=utc_month(F.col("timestamp")))
-    table.replace(training_rows(candle_prices(spark, archive)).drop("due_at"))
+    table.replace(training_rows(stored_candles(spark, archive)).drop("due_at"))
     return table.read()
 
 
@@ -96,7 +97,7 @@ def features_range_rebuild(
 def trades_with_known_features(spark: SparkSession, archive: str) -> DataFrame:
     """Every trade with indicators of the last candle that had closed when it happened."""
     needed = Indicators(ema=(24,), rsi=14, macd=ALL_FEATURES.macd, bollinger=ALL_FEATURES.bollinger)
-    known = add_indicators(candle_prices(spark, archive), needed).select(
+    known = candle_indicators(stored_candles(spark, archive), needed).select(
         "symbol",
         F.col("timestamp").alias("candle_time"),
         F.col("price").alias("candle_price"),

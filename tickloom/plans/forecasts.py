@@ -9,13 +9,13 @@ from tickloom.functions.clock import DAY, utc
 from tickloom.functions.formulas import flag
 from tickloom.models.evaluation import input_importance, select_model, walk_forward
 from tickloom.models.examples import complete_examples, is_due_before, split_at
-from tickloom.models.forecast import DIRECTION_RECIPE, PREDICTION, RETURN_RECIPE, Model
+from tickloom.models.forecast import DIRECTION_RECIPE, PREDICTION, RETURN_RECIPE, WENT_UP, Model
 from tickloom.models.per_symbol import fit_per_symbol, predict_per_symbol
 from tickloom.models.regimes import find_regimes
 from tickloom.models.smoothing import fit_smoothing
 from tickloom.operators.features import MODEL_TARGET
 from tickloom.operators.series import POINTS
-from tickloom.plans.inputs import candle_prices, price_points
+from tickloom.plans.inputs import price_points, stored_candles
 from tickloom.session import work_folder
 from tickloom.sources.tables import Table
 
@@ -25,7 +25,7 @@ VALIDATION_LENGTH = 10 * DAY
 
 
 def _examples(spark: SparkSession, archive: str) -> DataFrame:
-    return complete_examples(candle_prices(spark, archive))
+    return complete_examples(stored_candles(spark, archive))
 
 
 def return_forecast_model(
@@ -49,9 +49,9 @@ def direction_classifier(
         "symbol",
         "timestamp",
         split_at(test_start),
-        flag(F.col(MODEL_TARGET) > 0).alias("target_direction_1"),
+        F.expr(WENT_UP).alias("target_direction_1"),
         "up_probability",
-        flag(F.col("up_probability") > 0.5).alias("predicted_direction"),
+        F.expr(flag("up_probability > 0.5")).alias("predicted_direction"),
     )
 
 
@@ -94,7 +94,7 @@ def forecast_feature_importance(
 
 def market_regimes(spark: SparkSession, archive: str) -> DataFrame:
     """Each candle's market regime, one of four clusters of RSI, volatility and momentum."""
-    return find_regimes(candle_prices(spark, archive))
+    return find_regimes(stored_candles(spark, archive))
 
 
 def ema_smoothing_fit(spark: SparkSession, archive: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.candles import closing_prices
 from tickloom.operators.trades import tracked_symbols
 from tickloom.sources.archive import read_archive
 
@@ -13,9 +12,9 @@ def price_points(spark: SparkSession, archive: str, *more_columns: str) -> DataF
     return points.select("point_id", "symbol", "timestamp", "price", *more_columns)
 
 
-def candle_prices(spark: SparkSession, archive: str) -> DataFrame:
-    """The closes of the finished candles, one row per symbol and four hours."""
-    return closing_prices(read_archive(spark, archive, "candles"))
+def stored_candles(spark: SparkSession, archive: str) -> DataFrame:
+    """The candle history, with every version that a backfill has fetched."""
+    return read_archive(spark, archive, "candles")
 
 
 def watched_symbols(spark: SparkSession, archive: str) -> DataFrame:

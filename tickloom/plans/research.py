@@ -8,41 +8,41 @@ from tickloom.operators import research
 from tickloom.operators.correlation import column_correlations, correlations_with_tracked
 from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
 from tickloom.operators.profiles import monthly_distributions
-from tickloom.plans.inputs import candle_prices, watched_symbols
+from tickloom.plans.inputs import stored_candles, watched_symbols
 
 
 def rsi_zone_outcomes(spark: SparkSession, archive: str) -> DataFrame:
     """Per symbol: what the next candle did after oversold, neutral and overbought readings."""
-    return research.outcomes_by_rsi_zone(candle_prices(spark, archive))
+    return research.outcomes_by_rsi_zone(stored_candles(spark, archive))
 
 
 def calendar_return_profile(spark: SparkSession, archive: str) -> DataFrame:
     """Next-candle returns by weekday and hour, for judging the calendar features."""
-    return research.outcomes_by_calendar(candle_prices(spark, archive))
+    return research.outcomes_by_calendar(stored_candles(spark, archive))
 
 
 def baseline_forecast_errors(spark: SparkSession, archive: str) -> DataFrame:
     """The errors of the last price and of each moving average: the bar that a model must beat."""
-    return research.baseline_errors(candle_prices(spark, archive))
+    return research.baseline_errors(stored_candles(spark, archive))
 
 
 def top_movers(spark: SparkSession, archive: str) -> DataFrame:
     """The five biggest 24-hour gainers and losers at each candle time."""
-    return research.biggest_movers(candle_prices(spark, archive))
+    return research.biggest_movers(stored_candles(spark, archive))
 
 
 def feature_correlations(spark: SparkSession, archive: str) -> DataFrame:
     """Correlations among the model's inputs and its target, to find useful and redundant inputs."""
-    rows = training_rows(candle_prices(spark, archive))
+    rows = training_rows(stored_candles(spark, archive))
     return column_correlations(rows, [*MODEL_INPUTS, MODEL_TARGET])
 
 
 def feature_distribution_profile(spark: SparkSession, archive: str) -> DataFrame:
     """Each model input month by month, with null counts and quantiles, to spot drift."""
-    return monthly_distributions(training_rows(candle_prices(spark, archive)), MODEL_INPUTS)
+    return monthly_distributions(training_rows(stored_candles(spark, archive)), MODEL_INPUTS)
 
 
 def watchlist_return_correlation(spark: SparkSession, archive: str) -> DataFrame:
     """How closely every symbol's four-hour returns follow those of each tracked symbol."""
-    returns = research.step_returns(candle_prices(spark, archive), FOUR_HOURS)
+    returns = research.step_returns(stored_candles(spark, archive), FOUR_HOURS)
     return correlations_with_tracked(returns, watched_symbols(spark, archive), min_pairs=30)

@@ -8,9 +8,10 @@ from tickloom.jobs.backfill import candle_table
 from tickloom.models.examples import complete_examples, is_due_before
 from tickloom.models.forecast import RETURN_RECIPE
 from tickloom.operators.bars import BAR_KEY
+from tickloom.operators.candles import closing_prices
 from tickloom.operators.keys import newest_per_key
 from tickloom.plans.forecasts import TEST_START
-from tickloom.plans.inputs import candle_prices
+from tickloom.plans.inputs import stored_candles
 from tickloom.schemas import BAR, FORECAST, TIMED_TRADE, record
 from tickloom.sources.archive import read_archive
 from tickloom.sources.logs import OFFSET
@@ -165,7 +166,8 @@ def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataF
 def stream_features_warm_start(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
     """The model's inputs for each live four-hour bar, continuing from the candle history."""
     replay = _trade_topic_replay(spark, archive)
-    inputs, history = replay.log("inputs", MODEL_INPUT_ROW), candle_prices(spark, archive)
+    inputs = replay.log("inputs", MODEL_INPUT_ROW)
+    history = closing_prices(stored_candles(spark, archive))
     replay.play(
         replay.watermark_safe_slices(batches),
         lambda: start_model_inputs(replay.stream, [inputs.append], history, HANDOVER),
@@ -177,8 +179,9 @@ def stream_forecasts(spark: SparkSession, archive: str, batches: int = 2) -> Dat
     """The predictions topic after a saved model has scored each closed live four-hour bar."""
     replay = _trade_topic_replay(spark, archive)
     topic, model_path = replay.topic("predictions"), f"{replay.folder}/model"
-    history = candle_prices(spark, archive)
-    model = RETURN_RECIPE.fit(complete_examples(history).where(is_due_before(TEST_START)))
+    candles = stored_candles(spark, archive)
+    history = closing_prices(candles)
+    model = RETURN_RECIPE.fit(complete_examples(candles).where(is_due_before(TEST_START)))
     model.save(spark, model_path)
     replay.play(
         replay.watermark_safe_slices(batches),

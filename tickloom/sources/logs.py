@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.columns import quoted
 from tickloom.schemas import LONG, record
 from tickloom.session import no_rows
 from tickloom.sources.files import Folder
@@ -15,6 +16,9 @@ from tickloom.sources.files import Folder
 OFFSET = "offset"
 StartPosition = Literal["earliest", "latest"]
 
+# Readers divide files only between row groups, and decoding messages is much work per byte.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Delivery(NamedTuple):
     """Names one write, so that a sink can tell a retry from new rows."""
@@ -55,13 +59,14 @@ class Log:
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add the log's columns of `rows`, unless this delivery has been added before."""
-        writer, sequence = delivery or Delivery(uuid.uuid4().hex)
-        entry = f"{self._ENTRIES}/{writer}-{sequence:09d}"
+        delivery = delivery or Delivery(uuid.uuid4().hex)
+        entry = f"{self._ENTRIES}/{delivery.writer}-{delivery.sequence:09d}"
         if self._folder.exists(entry):
             return
         staged = self._folder.reserve("_staging")
-        offset = F.lit(self.end_offset).cast("long").alias(OFFSET)
-        rows.select(*self.schema.names, offset).write.parquet(self._folder / staged)
+        offset = f"bigint({self.end_offset}) AS {OFFSET}"
+        writer = rows.selectExpr(*map(quoted, self.schema.names), offset).write
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder / staged)
         self._folder.commit(staged, entry)
 
     def read(self) -> DataFrame:

@@ -107,13 +107,18 @@ class Table:
         rows: DataFrame,
         delivery: Delivery | None = None,
         partitions: Iterable[str] | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
-        """Make `rows` the content of the table, or of just the given `partitions`."""
+        """Make `rows` the content of the table, or of just the given `partitions`.
+
+        Args:
+            kept: Further rows, read from those partitions. They are rewritten without a shuffle.
+        """
         if self.has_applied(delivery):
             return
         version = self._current()
         folder = self._folder.reserve("data")
-        written = self._write(rows, folder)
+        written = self._write(rows, kept, folder)
         replaced = set(version.folders) | written if partitions is None else set(partitions)
         if strays := written - replaced:
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
@@ -158,24 +163,24 @@ class Table:
     def _current(self) -> _Version:
         return _Version(**(self._versions.latest() or {}))
 
-    def _write(self, rows: DataFrame, folder: str) -> set[str]:
-        """Write evenly sized files, however uneven the partitions, and name the partitions."""
-        if not self._is_partitioned and not self._sorted_by:
-            rows.write.parquet(self._folder / f"{folder}/part={_WHOLE}")
-            return {_WHOLE}
-        rows = rows.withColumn("part", self.partition)
-        if self._sorted_by:
-            # The input partition as the last key also divides a mass of identical rows.
-            order = ["part", *self._sorted_by]
-            ranged = rows.withColumn("_input", F.spark_partition_id())
-            ranged = ranged.repartitionByRange(*order, "_input").drop("_input")
-            rows = ranged.sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", "part")
+    def _write(self, rows: DataFrame, kept: DataFrame | None, folder: str) -> set[str]:
+        """Write the rows under `folder`, and name the partitions that got any."""
+        rows = self._arranged(rows.withColumn("part", self.partition))
+        if kept is not None:
+            rows = rows.unionByName(kept.withColumn("part", self.partition))
         rows.write.partitionBy("part").parquet(self._folder / folder)
         entries = self._folder.names(folder)
         return {name.removeprefix("part=") for name in entries if name.startswith("part=")}
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled into evenly sized files, however uneven the partitions."""
+        if not self._sorted_by:
+            return rows.hint("rebalance", "part") if self._is_partitioned else rows
+        # The input partition as the last key also divides a mass of identical rows.
+        order = ["part", *self._sorted_by]
+        ranged = rows.withColumn("_input", F.spark_partition_id())
+        return ranged.repartitionByRange(*order, "_input").drop("_input").sortWithinPartitions(*order)
+
     def _discard_own_leftovers(self, version: _Version) -> None:
         """Keep a long-running writer from piling up its own replaced folders."""
         in_use = set(version.folders.values())

@@ -15,7 +15,6 @@ from tickloom.jobs.feature_table import FeatureTable
 from tickloom.operators.features import BAR_FEATURES, MODEL_INPUT_SCHEMA, model_inputs
 from tickloom.operators.indicators import Indicators, Shifted, add_indicators, warm_up
 from tickloom.operators.keys import join_on
-from tickloom.operators.revisions import STATUS
 from tickloom.operators.series import BARS, ROWS_LEFT
 from tickloom.schemas import BAR, STRING, TIMESTAMP, record
 from tickloom.session import cached
@@ -46,12 +45,7 @@ def start_live_features(
     features = FeatureTable(trades.spark, f"{trades.checkpoint}/features", indicators, BARS)
 
     def advance(bars: DataFrame, delivery: Delivery) -> None:
-        if features.table.has_applied(delivery):
-            return
-        # The table is written last, so a repeated batch starts from the same stored rows.
-        with cached(features.revisions(bars)) as revisions:
-            fan_out(sinks)(revisions.drop(STATUS), delivery)
-            features.store(revisions, delivery)
+        features.update(bars, delivery, fan_out(sinks))
 
     return start_revised_bars(trades, [advance], length)
 
@@ -104,7 +98,7 @@ class RollingFeatures:
             active = join_on(tails, bars.select("symbol"), ["symbol"], "left_semi")
             rows = rows.unionByName(active, allowMissingColumns=True)
 
-        is_due = {"_is_due": Shifted("_is_new", indicators.lookahead)}
+        is_due = {"_is_due": Shifted(indicators.lookahead, "_is_new")}
         featured = add_indicators(rows, indicators, series=BARS, shifted=is_due, resume=has_past)
         with cached(featured):
             due = featured.where(F.col("_is_due") & F.col("_is_live"))
