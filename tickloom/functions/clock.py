@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MILLISECOND = timedelta(milliseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 FOUR_HOURS = timedelta(hours=4)
@@ -22,7 +23,7 @@ EPOCH = utc(1970, 1, 1)
 
 def millis(duration: timedelta) -> int:
     """A duration in whole milliseconds."""
-    return duration // timedelta(milliseconds=1)
+    return duration // MILLISECOND
 
 
 def micros(duration: timedelta) -> int:
@@ -47,7 +48,7 @@ def from_epoch_ms(ms: Column) -> Column:
 
 
 def later_by(instant: Column, duration: timedelta) -> Column:
-    """`instant` plus elapsed time. Adding an interval would follow the session's daylight saving."""
+    """`instant` plus elapsed time. An interval would follow the session's daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(duration))
 
 

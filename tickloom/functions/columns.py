@@ -16,19 +16,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named_sql(expressions: Mapping[str, str]) -> list[str]:
+    """The SQL expressions under their names, for `selectExpr`."""
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
+
+
 def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add new columns given as SQL.
 
     For wide projections this is one call into the JVM, where `Column` objects take thousands. A
     stream pays that for every micro-batch.
     """
-    if not expressions:
-        return rows
-    return rows.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+    return rows.selectExpr("*", *named_sql(expressions)) if expressions else rows
 
 
 def once(value: Column) -> Column:
-    """Select `value` so that it is computed once per row.
+    """Select a costly `value` so that it is computed once per row.
 
     The optimizer copies a projected expression into every filter on it, but it doesn't move a
     filter through a generator.
@@ -36,7 +39,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def finite(number: Column) -> Column:
-    """A number as a double; null for NaN and infinities."""
-    double = number.cast("double")
-    return F.when(F.abs(double) < float("inf"), double)
+def with_sql_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Like `with_sql`, for costly columns that are computed `once` whatever filters follow."""
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(named_sql(expressions))})))")

@@ -6,6 +6,11 @@ SUNDAY, SATURDAY = 1, 7
 CALENDAR_COLUMNS = ("hour_of_day", "day_of_week", "day_of_month", "month", "is_weekend")
 
 
+def finite(number: str) -> str:
+    """A number as a double; null for NaN and infinities."""
+    return f"if(abs(double({number})) < double('inf'), double({number}), NULL)"
+
+
 def flag(condition: str) -> str:
     """1 where `condition` holds, 0 where it is false or unknown."""
     return f"if({condition}, 1, 0)"

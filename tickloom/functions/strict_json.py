@@ -1,44 +1,34 @@
 """JSON decoding that takes only well-formed input and never fails a job on the rest."""
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tickloom.functions.columns import finite
+from tickloom.functions.columns import once
+from tickloom.functions.formulas import finite
 from tickloom.schemas import BOOLEAN, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL = r"\A\s*+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\s*+\z"
 
 
-def parse_document(text: Column, schema: DataType) -> Column:
-    """`text` read as `schema`, or null unless it is exactly one well-formed value of that shape.
+def with_document(rows: DataFrame, name: str, text: str, schema: DataType) -> DataFrame:
+    """Add the SQL `text` read as `schema`; null unless it is one well-formed value of that shape.
 
-    A field of another type than declared is null and leaves the other fields alone. The result is
-    a generator of exactly one row, which keeps filters on its fields from parsing the text again.
-    Select it under a name before using it.
+    A field of another type than declared is null and leaves the other fields alone.
 
     `from_json` stops after the first value and ignores what follows. Parsing the text inside an
     envelope makes it read to the end.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        record(values=ArrayType(schema), complete=BOOLEAN),
+        F.expr(f"""concat('{{"found":[', {text}, '],"complete":true}}')"""),
+        record(found=ArrayType(schema), complete=BOOLEAN),
         _STANDARD_JSON,
     )
+    only_value = f"if({name}.complete AND size({name}.found) = 1, get({name}.found, 0), NULL)"
+    return rows.withColumn(name, once(envelope)).withColumn(name, F.expr(only_value))
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["complete"] & (F.size(values) == 1), F.get(values, 0))
 
-    return F.explode(F.transform(F.array(envelope), only_value))
-
-
-def variant_as(value: Column, json_type: str) -> Column:
-    """A variant as `STRING`, `BIGINT` or `BOOLEAN`; null unless it was written as that type."""
-    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(json_type))
-
-
-def finite_decimal(text: Column) -> Column:
-    """Decimal text as a double; null for words, `NaN`, infinities and other notations."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def finite_decimal(text: str) -> str:
+    """SQL for decimal text as a double; null for words, `NaN`, infinities and other notations."""
+    return f"if({text} RLIKE r'{_DECIMAL}', {finite(text)}, NULL)"

@@ -2,46 +2,61 @@
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from datetime import datetime, timedelta
-from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import WEEK
-from tickloom.functions.columns import named
-from tickloom.models.examples import TERMS, is_due_before, terms_of
-from tickloom.models.forecast import PREDICTION, RETURN_RECIPE, Model, Recipe, fit_together
+from tickloom.functions.columns import with_sql
+from tickloom.models.examples import TERMS, cutoffs_passed, is_due_before
+from tickloom.models.forecast import (
+    PREDICTION,
+    RETURN_RECIPE,
+    WEIGHTS,
+    LinearRecipe,
+    Model,
+    Recipe,
+    TreeRecipe,
+)
+from tickloom.models.moments import moments_by
 from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
-from tickloom.session import no_rows
+from tickloom.session import no_rows, small_table
 
+_TREE_SETTINGS = {"minInstancesPerNode": 50, "seed": 1}
 # The first is chosen when there is nothing to validate on.
 CANDIDATES = (
     RETURN_RECIPE,
-    Recipe("linear", {"regParam": 0.001}),
-    Recipe("linear", {"regParam": 1.0}),
-    Recipe("linear", {"regParam": 0.02, "elasticNetParam": 1.0}),
-    Recipe("random_forest", {"numTrees": 20, "maxDepth": 5, "minInstancesPerNode": 50, "seed": 1}),
-    Recipe("boosted_trees", {"maxIter": 10, "maxDepth": 3, "minInstancesPerNode": 50, "seed": 1}),
+    LinearRecipe("ridge", prior_rows=10, shrinkage=0.001),
+    LinearRecipe("ridge", shrinkage=1),
+    LinearRecipe("ridge", shrinkage=20),
+    TreeRecipe("random_forest", {"numTrees": 20, "maxDepth": 5, **_TREE_SETTINGS}),
+    TreeRecipe("boosted_trees", {"maxIter": 10, "maxDepth": 3, **_TREE_SETTINGS}),
 )
 
 _LEADERBOARD = record(
     place=INT,
     kind=STRING,
-    settings=STRING,
+    recipe=STRING,
     train_rows=LONG,
     validation_rows=LONG,
     validation_rmse=DOUBLE,
     is_chosen=BOOLEAN,
     test_rmse=DOUBLE,
 )
-_IMPORTANCE = record(place=INT, feature=STRING, importance=DOUBLE, share=DOUBLE, rmse_increase=DOUBLE)
+_IMPORTANCE = record(
+    place=INT, feature=STRING, importance=DOUBLE, share=DOUBLE, test_rmse_increase=DOUBLE
+)
 
 
-def rmse(prediction: str, truth: str = MODEL_TARGET) -> Column:
-    """The root of the mean squared difference between two columns."""
-    return F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(truth), 2)))
+def rmse(prediction: str) -> Column:
+    """The root of the mean squared difference between a column and the target."""
+    return F.expr(f"sqrt(avg(pow({prediction} - {MODEL_TARGET}, 2)))")
 
 
 def walk_forward(
@@ -49,24 +64,33 @@ def walk_forward(
     first_fold: datetime,
     folds: int,
     length: timedelta = WEEK,
-    recipe: Recipe = RETURN_RECIPE,
+    recipe: LinearRecipe = RETURN_RECIPE,
 ) -> DataFrame:
-    """Predict the examples due in each fold with a model fitted on those due before the fold."""
+    """Predict the examples due in each fold with a model fitted on those due before the fold.
+
+    One pass fits the models of all folds, and a second one predicts.
+    """
     starts = [first_fold + fold * length for fold in range(folds)]
-    models = fit_together([(recipe, examples.where(is_due_before(start))) for start in starts])
+    examples = examples.where(is_due_before(starts[-1] + length))
+    before_last = examples.where(is_due_before(starts[-1]))
+    stretches = moments_by(before_last, cutoffs_passed(starts), recipe.columns)
+    models = [recipe.solve(known) for known in accumulate(stretches[n] for n in range(folds))]
 
-    def forecasts(start: datetime, model: Model) -> DataFrame:
-        in_fold = examples.where(~is_due_before(start) & is_due_before(start + length))
-        return model.predict(in_fold).select(
-            "symbol",
-            "timestamp",
-            F.lit(start.date()).alias("fold_start"),
-            F.lit(model.train_rows).cast("long").alias("train_rows"),
-            MODEL_TARGET,
-            PREDICTION,
-        )
+    def by_fold(values: list[str]) -> str:
+        return f"element_at(array({', '.join(values)}), _fold)"
 
-    return reduce(DataFrame.union, map(forecasts, starts, models))
+    in_folds = examples.where(~is_due_before(first_fold))
+    with_model = with_sql(
+        in_folds.withColumn("_fold", cutoffs_passed(starts)),
+        {
+            "fold_start": by_fold([f"DATE '{start.date()}'" for start in starts]),
+            "train_rows": by_fold([f"{model.train_rows}L" for model in models]),
+            WEIGHTS: by_fold([model.weights_sql for model in models]),
+        },
+    )
+    return with_sql(with_model, {PREDICTION: recipe.prediction}).select(
+        "symbol", "timestamp", "fold_start", "train_rows", MODEL_TARGET, PREDICTION
+    )
 
 
 def select_model(
@@ -81,8 +105,7 @@ def select_model(
     then until `test_start`. Only the winner sees the test examples, to report its error on them.
     """
     known = examples.where(is_due_before(test_start))
-    train = known.where(is_due_before(validation_start))
-    models = fit_together([(recipe, train) for recipe in candidates])
+    models = _fit_all(candidates, known.where(is_due_before(validation_start)))
 
     names = [f"_candidate_{number}" for number in range(len(models))]
     scored = known.where(~is_due_before(validation_start))
@@ -99,7 +122,7 @@ def select_model(
         {
             "place": place,
             "kind": model.recipe.kind,
-            "settings": json.dumps(model.recipe.settings, sort_keys=True),
+            "recipe": json.dumps(asdict(model.recipe)),
             "train_rows": model.train_rows,
             "validation_rows": validation_rows,
             "validation_rmse": error,
@@ -108,38 +131,56 @@ def select_model(
         }
         for place, (error, model) in enumerate(ranking, start=1)
     ]
-    return winner, examples.sparkSession.createDataFrame(leaderboard, _LEADERBOARD)
+    return winner, small_table(examples.sparkSession, leaderboard, _LEADERBOARD)
 
 
-def input_importance(model: Model, examples: DataFrame) -> DataFrame:
-    """Rank the inputs by how far the forecasts move when one input is held at its average.
+def input_importance(
+    examples: DataFrame, test_start: datetime, recipe: LinearRecipe = RETURN_RECIPE
+) -> DataFrame:
+    """Rank the inputs by how far the forecasts move when one is held at its training average.
 
-    `importance` is the root mean square of that move, in percentage points, and `share` its part of
-    all inputs' moves. `rmse_increase` is how much worse the forecasts get. Works for any kind of model.
+    `importance` is the root mean square of that move over the training examples, in percentage
+    points, and `share` its part of all inputs' moves. `test_rmse_increase` is how much worse the
+    forecasts of the later examples get. All of it follows from the moments, so one pass suffices.
     """
-    if model.pipeline is None:
+    is_train = moments_by(examples, is_due_before(test_start), recipe.columns)
+    train, test = is_train[True], is_train[False]
+    if not train.rows:
         return no_rows(examples.sparkSession, _IMPORTANCE)
-    terms = model.with_terms(examples).select(*TERMS, MODEL_TARGET)
-    averages = terms.agg(*named({term: F.avg(term) for term in TERMS})).first()
-    held = {
-        term: F.when(F.col("feature") == name, averages[term]).otherwise(F.col(term))
-        for name in MODEL_INPUTS
-        for term in terms_of(name)
-    }
-    variants = (
-        model.predict_from_terms(terms, "_usual")
-        .withColumn("feature", F.explode(F.lit(list(MODEL_INPUTS))))
-        .withColumns(held)
-    )
-    effects = (
-        model.predict_from_terms(variants, "_without")
-        .groupBy("feature")
-        .agg(
-            rmse("_without", "_usual").alias("importance"),
-            (rmse("_without") - rmse("_usual")).alias("rmse_increase"),
-        )
-    )
-    # One row per input is left, so the windows need no partitions.
-    place = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
-    share = F.try_divide("importance", F.sum("importance").over(Window.partitionBy()))
-    return effects.withColumns({"place": place, "share": share}).select(*_IMPORTANCE.names)
+    weights = np.array(recipe.solve(train).weights)
+
+    def effect_of(name: str) -> np.ndarray:
+        """Weights that give what the input adds to a forecast, beyond its average."""
+        own = weights * [False, *(term.input == name for term in TERMS)]
+        own[0] = -own @ train.means[:-1]
+        return own
+
+    def rmse_increase(name: str) -> float | None:
+        return test.rmse(weights - effect_of(name)) - test.rmse(weights) if test.rows else None
+
+    moves = {name: train.root_mean_square([*effect_of(name), 0]) for name in MODEL_INPUTS}
+    total = sum(moves.values())
+    ranking = [
+        {
+            "place": place,
+            "feature": name,
+            "importance": moves[name],
+            "share": moves[name] / total if total else None,
+            "test_rmse_increase": rmse_increase(name),
+        }
+        for place, name in enumerate(sorted(moves, key=moves.get, reverse=True), start=1)
+    ]
+    return small_table(examples.sparkSession, ranking, _IMPORTANCE)
+
+
+def _fit_all(recipes: Sequence[Recipe], examples: DataFrame) -> list[Model]:
+    """The ridges share one pass. The many short jobs of the tree ensembles overlap."""
+    if any(recipe.is_classifier for recipe in recipes):
+        raise ValueError("candidates must predict the percent change")
+    moments = RETURN_RECIPE.moments(examples)
+
+    def fit(recipe: Recipe) -> Model:
+        return recipe.solve(moments) if isinstance(recipe, LinearRecipe) else recipe.fit(examples)
+
+    with ThreadPoolExecutor(4) as pool:
+        return list(pool.map(fit, recipes))

@@ -1,8 +1,8 @@
 """Training examples, and the terms through which models see their inputs."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from tickloom.operators.candles import candle_indicators
 from tickloom.operators.features import ALL_FEATURES, MODEL_INPUTS, MODEL_TARGET, model_inputs
 from tickloom.operators.indicators import Shifted
-from tickloom.session import materialize
+
+# SQL for whether a row can be trained on or scored.
+HAS_ALL_INPUTS = " AND ".join(f"{name} IS NOT NULL" for name in MODEL_INPUTS)
 
 # Percentages are held within this size, so that one freak candle can't steer a linear model.
 _LARGEST_PERCENT = 50
 
 
+class Term(NamedTuple):
+    """A number made from one model input, given as SQL."""
+
+    input: str
+    sql: str
+
+
 def training_rows(candles: DataFrame) -> DataFrame:
     """The model's inputs and target for each finished candle that has a target.
 
@@ -27,14 +36,9 @@ def training_rows(candles: DataFrame) -> DataFrame:
     return labelled.select("symbol", "timestamp", *model_inputs(), MODEL_TARGET, "due_at")
 
 
-def has_all_inputs() -> Column:
-    """Whether a row can be trained on or scored."""
-    return reduce(and_, (F.col(name).isNotNull() for name in MODEL_INPUTS))
-
-
 def complete_examples(candles: DataFrame) -> DataFrame:
-    """The `training_rows` without a null input, stored for the many passes that fitting takes."""
-    return materialize(training_rows(candles).where(has_all_inputs()), "examples")
+    """The `training_rows` without a null input."""
+    return training_rows(candles).where(HAS_ALL_INPUTS)
 
 
 def is_due_before(cutoff: datetime) -> Column:
@@ -42,13 +46,18 @@ def is_due_before(cutoff: datetime) -> Column:
     return F.col("due_at") < cutoff
 
 
+def cutoffs_passed(cutoffs: Sequence[datetime]) -> Column:
+    """How many of `cutoffs` have passed when an example is due."""
+    return sum((~is_due_before(cutoff)).cast("int") for cutoff in cutoffs)
+
+
 def split_at(cutoff: datetime) -> Column:
     """`train` for examples due before `cutoff`, else `test`."""
     return F.when(is_due_before(cutoff), "train").otherwise("test").alias("split")
 
 
-def terms_of(name: str) -> dict[str, str]:
-    """SQL for the terms made from one input, by their column names.
+def _terms_of(name: str) -> list[str]:
+    """SQL for the terms made from one input.
 
     Most inputs are in their symbol's price units, which span seven orders of magnitude. As
     percentages of the price they mean the same for every symbol and at every price level.
@@ -61,22 +70,20 @@ def terms_of(name: str) -> dict[str, str]:
         return [f"{wave}(2 * pi() * {name} / {length})" for wave in ("sin", "cos")]
 
     if name in ("price", "volume"):
-        terms = [f"asinh({name})"]
-    elif name.startswith(("sma_", "ema_", "bb_")):
-        terms = held(f"try_divide({name}, price) * 100 - 100")
-    elif name.startswith("macd") or name == "volatility_6":
-        terms = held(f"try_divide({name}, price) * 100")
-    elif name == "hour_of_day":
-        terms = on_circle(24)
-    elif name == "day_of_week":
-        terms = on_circle(7)
-    elif name == "rsi_14":
-        terms = [f"{name} / 50 - 1"]
-    elif name in ("momentum_1", "is_weekend"):
-        terms = [f"double({name})"]
-    else:
-        terms = held(name)
-    return {f"_term_{name}_{place}": term for place, term in enumerate(terms)}
-
-
-TERMS = {column: term for name in MODEL_INPUTS for column, term in terms_of(name).items()}
+        return [f"asinh({name})"]
+    if name.startswith(("sma_", "ema_", "bb_")):
+        return held(f"try_divide({name}, price) * 100 - 100")
+    if name.startswith("macd") or name == "volatility_6":
+        return held(f"try_divide({name}, price) * 100")
+    if name == "hour_of_day":
+        return on_circle(24)
+    if name == "day_of_week":
+        return on_circle(7)
+    if name == "rsi_14":
+        return [f"{name} / 50 - 1"]
+    if name in ("momentum_1", "is_weekend"):
+        return [f"double({name})"]
+    return held(name)
+
+
+TERMS = tuple(Term(name, sql) for name in MODEL_INPUTS for sql in _terms_of(name))

@@ -1,130 +1,206 @@
-"""One model for all symbols: fitting, saving, loading and scoring, with Spark ML."""
+"""Forecast models: fitting, scoring, saving and loading.
 
+Linear models are fitted from `Moments` in one pass and scored by a SQL expression, so a stream
+scores its rows without leaving the JVM. Tree ensembles are Spark ML's.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from typing import Literal
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import with_sql
 from tickloom.functions.formulas import flag
-from tickloom.models.examples import TERMS, has_all_inputs
+from tickloom.models.examples import HAS_ALL_INPUTS, TERMS
+from tickloom.models.moments import Moments, moments_by
 from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
 from tickloom.sources.files import Folder, Versions
 
 PREDICTION = "predicted_pct_change"
 WENT_UP = flag(f"{MODEL_TARGET} > 0")
+WEIGHTS = "weights"
 
-_ESTIMATORS = {
-    "linear": LinearRegression,
-    "random_forest": RandomForestRegressor,
-    "boosted_trees": GBTRegressor,
-    "logistic": LogisticRegression,
-}
+_ENSEMBLES = {"random_forest": RandomForestRegressor, "boosted_trees": GBTRegressor}
 
 
 @dataclass(frozen=True)
-class Recipe:
-    """A kind of model, and settings for its Spark ML estimator.
-
-    `logistic` predicts the probability that the next price is higher. `linear`, `random_forest`
-    and `boosted_trees` predict the percent change to it.
+class LinearRecipe:
+    """How to fit a linear model.
+
+    The intercept and the last change are fitted freely, so on its own training rows a `ridge` is
+    never worse than the straight line through that change. All other weights are pulled to zero.
+
+    Attributes:
+        kind: `ridge` predicts the percent change to the next price, and `discriminant` the
+            probability that it is higher.
+        prior_rows: The pull is as strong as this many rows in which a term had no effect.
+        shrinkage: A further pull, as a share of the training rows. Symbols move together, so pooled
+            rows hold less evidence than their number suggests.
     """
 
-    kind: str
-    settings: Mapping[str, float | str] = field(default_factory=dict)
+    kind: Literal["ridge", "discriminant"] = "ridge"
+    prior_rows: float = 1000
+    shrinkage: float = 0.05
 
     @property
     def is_classifier(self) -> bool:
         """Whether the model predicts the direction rather than the change."""
-        return self.kind == "logistic"
+        return self.kind == "discriminant"
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """SQL for the columns of the `Moments` that the model is fitted from."""
+        if self.is_classifier:
+            # The direction depends on a move's sign more than on its size, so sizes are compressed.
+            return ("1", *(f"asinh(2 * ({term.sql}))" for term in TERMS), WENT_UP)
+        return ("1", *(term.sql for term in TERMS), MODEL_TARGET)
+
+    @property
+    def prediction(self) -> str:
+        """SQL for the prediction from a row's inputs and its array of `WEIGHTS`."""
+        terms = enumerate(self.columns[:-1])
+        score = " + ".join(f"{WEIGHTS}[{place}] * ({term})" for place, term in terms)
+        value = f"1 / (1 + exp(-({score})))" if self.is_classifier else score
+        return f"if({HAS_ALL_INPUTS}, {value}, NULL)"
+
+    def moments(self, examples: DataFrame) -> Moments:
+        """All that the fit needs to know of `examples`."""
+        return moments_by(examples, F.lit(0), self.columns)[0]
+
+    def solve(self, moments: Moments) -> "LinearModel":
+        """The model for the rows that gave `moments`. Without any, it predicts null."""
+        if not moments.rows:
+            return LinearModel(self, 0, None)
+        is_pulled = np.array([False, *(term.input != "momentum_1" for term in TERMS)])
+        pull = self.prior_rows + self.shrinkage * moments.rows
+        weights = moments.ridge_weights(is_pulled * pull)
+        if self.is_classifier:
+            weights = moments.log_odds_weights(weights)
+        return LinearModel(self, moments.rows, weights.tolist())
+
+    def fit(self, examples: DataFrame) -> "LinearModel":
+        """Fit on all of `examples`."""
+        return self.solve(self.moments(examples))
+
 
-    def fit(self, examples: DataFrame) -> "Model":
-        """Fit on all of `examples`. Without any, the model predicts null."""
+@dataclass(frozen=True)
+class TreeRecipe:
+    """A kind of tree ensemble for the percent change, and settings for its Spark ML estimator."""
+
+    kind: Literal["random_forest", "boosted_trees"]
+    settings: Mapping[str, float | str] = field(default_factory=dict)
+    is_classifier = False
+
+    def fit(self, examples: DataFrame) -> "TreeModel":
+        """Fit on all of `examples`, in many passes. Without any, the model predicts null."""
         train_rows = examples.count()
         if not train_rows:
-            return Model(self, None, train_rows)
-        # The direction depends on a move's sign more than on its size, so sizes are compressed.
-        shape = "asinh(2 * ({}))" if self.is_classifier else "{}"
-        terms = ", ".join(f"{shape.format(term)} AS {name}" for name, term in TERMS.items())
-        estimator = _ESTIMATORS[self.kind](
-            featuresCol="_terms", labelCol="_label", predictionCol="_prediction", **self.settings
+            return TreeModel(self, 0, None)
+        estimator = _ENSEMBLES[self.kind](
+            featuresCol="_terms", labelCol=MODEL_TARGET, predictionCol="_score", **self.settings
         )
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
-            VectorAssembler(inputCols=list(TERMS), outputCol="_terms", handleInvalid="keep"),
-            estimator,
-        ]
-        labelled = examples.withColumn("_label", F.expr(WENT_UP if self.is_classifier else MODEL_TARGET))
-        return Model(self, Pipeline(stages=stages).fit(labelled), train_rows)
+        return TreeModel(self, train_rows, PipelineModel([estimator.fit(_with_vector(examples))]))
 
 
-RETURN_RECIPE = Recipe("linear", {"regParam": 0.05})
-DIRECTION_RECIPE = Recipe("logistic", {"regParam": 0.01, "tol": 1e-4})
+Recipe = LinearRecipe | TreeRecipe
 
-
-def fit_together(fits: Sequence[tuple[Recipe, DataFrame]], at_once: int = 4) -> list["Model"]:
-    """Fit each recipe on its examples, overlapping the many short jobs that a fit consists of."""
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(Recipe.fit, *zip(*fits)))
+RETURN_RECIPE = LinearRecipe("ridge")
+DIRECTION_RECIPE = LinearRecipe("discriminant")
 
 
 @dataclass(frozen=True)
-class Model:
-    """A fitted recipe. Its pipeline makes the terms, assembles them and predicts."""
+class Model(ABC):
+    """A fitted recipe."""
 
     recipe: Recipe
-    pipeline: PipelineModel | None
     train_rows: int
 
+    @abstractmethod
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the prediction for each row of model inputs; null where an input is null."""
-        if self.pipeline is None:
-            return rows.withColumn(name, F.lit(None).cast("double"))
-        predicted = self.predict_from_terms(self.with_terms(rows), name)
-        return predicted.select(*rows.columns, F.when(has_all_inputs(), F.col(name)).alias(name))
-
-    def with_terms(self, rows: DataFrame) -> DataFrame:
-        """The first half of `predict`: add the columns of `TERMS`."""
-        return self.pipeline.stages[0].transform(rows)
-
-    def predict_from_terms(self, rows: DataFrame, name: str) -> DataFrame:
-        """The second half of `predict`."""
-        is_classifier = self.recipe.is_classifier
-        result = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("_prediction")
-        scored = PipelineModel(self.pipeline.stages[1:]).transform(rows)
-        return scored.select(*rows.columns, result.alias(name))
+
+    @abstractmethod
+    def _store(self, spark: SparkSession, folder: Folder) -> dict:
+        """Write what doesn't fit on the model's card, and give the card's entries for the fit."""
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add this model, with its ordered input names, as the newest one in a model folder."""
         folder = Folder(spark, path)
-        stored = folder.reserve("pipelines") if self.pipeline else None
-        if stored:
-            self.pipeline.write().session(spark).save(folder / stored)
         card = {
             "inputs": MODEL_INPUTS,
             "target": MODEL_TARGET,
             "recipe": asdict(self.recipe),
             "train_rows": self.train_rows,
-            "pipeline": stored,
+            **self._store(spark, folder),
         }
         versions = Versions(folder)
         versions.add(versions.count + 1, card)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Model":
-        """The newest model in a model folder. Refuses one that was trained on other inputs."""
-        folder = Folder(spark, path)
-        card = Versions(folder).latest()
-        if card is None:
-            raise FileNotFoundError(f"no model has been saved to {path}")
-        if tuple(card["inputs"]) != MODEL_INPUTS:
-            raise ValueError(f"the model in {path} expects other inputs: {card['inputs']}")
-        stored = card["pipeline"]
-        pipeline = PipelineModel.read().session(spark).load(folder / stored) if stored else None
-        return cls(Recipe(**card["recipe"]), pipeline, card["train_rows"])
+
+@dataclass(frozen=True)
+class LinearModel(Model):
+    """One weight for the constant and one for each term."""
+
+    weights: Sequence[float] | None
+
+    @property
+    def weights_sql(self) -> str:
+        """The weights as a SQL array."""
+        if self.weights is None:
+            return "CAST(NULL AS array<double>)"
+        return "array(" + ", ".join(f"{weight!r}D" for weight in self.weights) + ")"
+
+    def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
+        weighted = with_sql(rows, {WEIGHTS: self.weights_sql})
+        return with_sql(weighted, {name: self.recipe.prediction}).drop(WEIGHTS)
+
+    def _store(self, spark: SparkSession, folder: Folder) -> dict:
+        return {"weights": self.weights}
+
+
+@dataclass(frozen=True)
+class TreeModel(Model):
+    """A Spark ML ensemble over the terms."""
+
+    trees: PipelineModel | None
+
+    def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
+        if self.trees is None:
+            return with_sql(rows, {name: "double(NULL)"})
+        scored = self.trees.transform(_with_vector(rows))
+        checked = with_sql(scored, {name: f"if({HAS_ALL_INPUTS}, _score, NULL)"})
+        return checked.drop("_terms", "_score")
+
+    def _store(self, spark: SparkSession, folder: Folder) -> dict:
+        if self.trees is None:
+            return {"trees": None}
+        name = folder.reserve("trees")
+        self.trees.write().session(spark).save(folder / name)
+        return {"trees": name}
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The newest model in a model folder. Refuses one that was trained on other inputs."""
+    folder = Folder(spark, path)
+    card = Versions(folder).latest()
+    if card is None:
+        raise FileNotFoundError(f"no model has been saved to {path}")
+    if tuple(card["inputs"]) != MODEL_INPUTS:
+        raise ValueError(f"the model in {path} expects other inputs: {card['inputs']}")
+    if "weights" in card:
+        return LinearModel(LinearRecipe(**card["recipe"]), card["train_rows"], card["weights"])
+    trees = card["trees"] and PipelineModel.read().session(spark).load(folder / card["trees"])
+    return TreeModel(TreeRecipe(**card["recipe"]), card["train_rows"], trees)
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    """A vector can't hold nulls. The rows that get zeros in their place are never predicted."""
+    terms = ", ".join(f"nvl({term.sql}, 0D)" for term in TERMS)
+    return rows.withColumn("_terms", array_to_vector(F.expr(f"array({terms})")))

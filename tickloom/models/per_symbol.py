@@ -1,82 +1,41 @@
 """A separate ridge regression for every symbol, all fitted in one pass.
 
-No task gathers a symbol's examples. Each sums up the cross products of the rows it happens to read,
-and only those small matrices are shuffled and solved.
+No task gathers a symbol's examples: only their `Moments` are shuffled and solved.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.models.examples import TERMS, terms_of
-from tickloom.models.forecast import PREDICTION
-from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
+from tickloom.functions.columns import with_sql
+from tickloom.models.forecast import PREDICTION, WEIGHTS, LinearRecipe
+from tickloom.models.moments import GROUP, PRODUCTS, Moments, partial_products
+from tickloom.operators.features import MODEL_INPUTS
 from tickloom.schemas import DOUBLE, LONG, STRING, record
 
 MIN_TRAIN_ROWS = 40
+SYMBOL_RECIPE = LinearRecipe("ridge", shrinkage=0)
 
-# The intercept and the last change are fitted freely. With a few hundred rows per symbol, every
-# other weight is pulled to zero as if this many more rows had shown its term to have no effect.
-_PRIOR_ROWS = 1000
-_FREE_TERMS = ("_intercept", *terms_of("momentum_1"))
-_DESIGN = {"_intercept": "1D", **TERMS}
-# Terms that barely vary within a symbol are penalised as if they had this variance.
-_LEAST_VARIANCE = 0.01
-
-_PARTIAL_SUMS = record(symbol=STRING, products=ArrayType(DOUBLE))
-_FITTED = record(symbol=STRING, train_rows=LONG, weights=ArrayType(DOUBLE))
+_FITTED = record(symbol=STRING, train_rows=LONG, **{WEIGHTS: ArrayType(DOUBLE)})
 
 
 def fit_per_symbol(examples: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """One row per symbol: its `train_rows`, its `weights` if it has enough, and the `inputs`."""
 
-    def solve(partial_sums: pd.DataFrame) -> pd.DataFrame:
-        products = sum(partial_sums["products"]).reshape(len(_DESIGN), -1)
-        train_rows = round(products[0, 0])
-        weights = _ridge_weights(products) if train_rows >= min_rows else None
-        return pd.DataFrame([[partial_sums["symbol"].iat[0], train_rows, weights]])
+    def solve(partial_sums: pa.Table) -> pa.Table:
+        moments = Moments.of_cells(sum(partial_sums[PRODUCTS].to_numpy()))
+        weights = SYMBOL_RECIPE.solve(moments).weights if moments.rows >= min_rows else None
+        fit = [[moments.rows], pa.array([weights], pa.list_(pa.float64()))]
+        return pa.table([partial_sums[GROUP][:1], *fit], names=_FITTED.names)
 
-    design = examples.selectExpr(
-        "symbol", *(f"{term} AS {name}" for name, term in _DESIGN.items()), MODEL_TARGET
-    )
-    partial_sums = design.mapInPandas(_sum_products, _PARTIAL_SUMS)
-    models = partial_sums.groupBy("symbol").applyInPandas(solve, _FITTED)
+    partial_sums = partial_products(examples, F.col("symbol"), SYMBOL_RECIPE.columns)
+    models = partial_sums.groupBy(GROUP).applyInArrow(solve, _FITTED)
     return models.withColumn("inputs", F.lit(list(MODEL_INPUTS)))
 
 
 def predict_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add `train_rows` and the prediction of each row's own model; null for symbols without one."""
-    weighted = " + ".join(f"weights[{i}] * ({term})" for i, term in enumerate(_DESIGN.values()))
-    return rows.join(models, "symbol", "left").select(
-        *rows.columns,
-        F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
-        F.expr(weighted).alias(PREDICTION),
-    )
-
-
-def _sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per symbol in this task, the products of each term with each term and with the target."""
-    totals = defaultdict(float)
-    for batch in batches:
-        numbers = batch.drop(columns="symbol").to_numpy(float)
-        for symbol, places in batch.groupby("symbol").indices.items():
-            own = numbers[places]
-            totals[symbol] += (own[:, :-1].T @ own).ravel()
-    if totals:
-        yield pd.DataFrame({"symbol": list(totals), "products": list(totals.values())})
-
-
-def _ridge_weights(products: np.ndarray) -> np.ndarray:
-    gram, with_target = products[:, :-1], products[:, -1]
-    rows = gram[0, 0]
-    variance = np.diag(gram) / rows - (gram[0] / rows) ** 2
-    is_free = np.isin(list(_DESIGN), _FREE_TERMS)
-    system = gram + np.diag(np.where(is_free, 0, _PRIOR_ROWS * np.maximum(variance, _LEAST_VARIANCE)))
-    # Least squares on the equilibrated system also copes with a flat series, where it is singular.
-    scale = 1 / np.sqrt(np.where(np.diag(system) > 0, np.diag(system), 1))
-    return scale * np.linalg.lstsq(system * np.outer(scale, scale), with_target * scale)[0]
+    with_model = rows.join(models.select(*_FITTED.names), "symbol", "left")
+    predicted = with_sql(with_model, {PREDICTION: SYMBOL_RECIPE.prediction})
+    return predicted.fillna({"train_rows": 0}).drop(WEIGHTS)

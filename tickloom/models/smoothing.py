@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.columns import finite
+from tickloom.functions.columns import quoted
+from tickloom.functions.formulas import finite
 from tickloom.operators.exponential import smoothing_factor
 from tickloom.operators.series import PRICE, SEGMENT, Series
 from tickloom.schemas import DOUBLE, LONG, record
@@ -52,7 +53,7 @@ def fit_smoothing(
     def choose(summaries: pa.Table) -> pa.Table:
         return _one_row(summaries.select(key), _best_factor(summaries.sort_by(SEGMENT), alphas))
 
-    priced = rows.select(*key, *series.order, finite(F.col(price)).alias(PRICE))
+    priced = rows.select(*key, *series.order, F.expr(finite(quoted(price))).alias(PRICE))
     priced = priced.dropna(subset=PRICE)
     segments = series.segments(priced)
     assigned = segments.spread(segments.assign(priced))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, micros, period_number
-from tickloom.functions.columns import finite, named
+from tickloom.functions.columns import named, quoted
+from tickloom.functions.formulas import finite
 from tickloom.operators.series import BORROWED, SEGMENT, Running, Segments, Series
 from tickloom.session import materialize
 
@@ -54,7 +55,7 @@ def add_elapsed_means(
             "_tick": tick,
             "_cycle": period_number(series.time, cycle),
             "_phase": F.pmod(tick, F.lit(micros(cycle))),
-            **_addends(F.when(tick.isNotNull(), finite(F.col(price)))),
+            **_addends(F.when(tick.isNotNull(), F.expr(finite(quoted(price))))),
         }
     )
     segments = replace(series, order=("_phase", *series.order)).segments(timed)

@@ -70,7 +70,7 @@ _FEATURE_OF_INPUT = {
 
 def model_inputs() -> list[Column]:
     """Selects `MODEL_INPUTS` from rows that have price, volume and the standard features."""
-    return [F.col(_FEATURE_OF_INPUT.get(name, name)).alias(name) for name in MODEL_INPUTS]
+    return [F.expr(f"{_FEATURE_OF_INPUT.get(name, name)} AS {name}") for name in MODEL_INPUTS]
 
 
 def add_all_features(rows: DataFrame, price: str = "price", series: Series = Series()) -> DataFrame:

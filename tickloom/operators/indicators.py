@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions import formulas
-from tickloom.functions.columns import finite, quoted, with_sql
+from tickloom.functions.columns import quoted, with_sql
 from tickloom.operators import exponential, rolling
 from tickloom.operators.exponential import Macd
 from tickloom.operators.series import BORROWED, PRICE, Segments, Series
@@ -62,6 +62,7 @@ class Indicators:
         volatility: Period of the sample standard deviation, also as a percentage of the price.
         momentum: Distances in rows for percent changes.
         horizon: How many rows ahead the labels look: price, percent change and direction.
+        strict_direction: The direction is null rather than 0 where the change is unknown.
         tolerance: For RSI and direction, prices this close, relatively, count as equal.
     """
 
@@ -74,6 +75,7 @@ class Indicators:
     volatility: int | None = None
     momentum: tuple[int, ...] = ()
     horizon: int | None = None
+    strict_direction: bool = False
     tolerance: float = 0.0
 
     def __post_init__(self) -> None:
@@ -162,16 +164,17 @@ def add_indicators(
     kept = [quoted(name) for name in rows.columns if name not in added]
     calendar = _calendar(rows, series.order[0]) if indicators.calendar else {}
 
-    known = indicators.ema_columns if resume else []
-    rows = rows.withColumn(PRICE, finite(F.col(price))).selectExpr(*kept, *known, PRICE)
     if before or after or shifted:
+        known = indicators.ema_columns if resume else []
+        rows = rows.selectExpr(*kept, *known, f"{formulas.finite(quoted(price))} AS {PRICE}")
         segments = series.segments(rows, min_rows=before + after + 1)
         needed = [*known, *(each.column for each in shifted.values() if each.column)]
         rows = _with_neighbours(rows, segments, needed, indicators.ema_periods, before, after)
         rows = _add_windowed(rows, segments, indicators, shifted)
         if segments.is_split:
-            rows = rows.where(F.col(BORROWED).isNull())
-    return with_sql(rows, calendar).selectExpr(*kept, *map(quoted, added))
+            rows = rows.where(F.isnull(BORROWED))
+    results = (f"{calendar.get(name, quoted(name))} AS {quoted(name)}" for name in added)
+    return rows.selectExpr(*kept, *results)
 
 
 def warm_up(
@@ -191,8 +194,8 @@ def _calendar(rows: DataFrame, time: str) -> dict[str, str]:
     """The calendar columns. Dates and times without a zone are taken as UTC."""
     instant = quoted(time)
     if rows.schema[time].dataType != TIMESTAMP:
-        elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {instant}::timestamp_ntz)"
-        instant = f"timestamp_micros({elapsed})"
+        since_epoch = f"TIMESTAMP_NTZ '1970-01-01', {instant}::timestamp_ntz"
+        instant = f"timestamp_micros(timestampdiff(MICROSECOND, {since_epoch}))"
     return formulas.calendar_fields(instant)
 
 
@@ -262,7 +265,8 @@ def _statistics(window: str, indicators: Indicators) -> dict[str, str]:
         columns[f"volatility_pct_{period}"] = formulas.percent_of(rolling.deviation(period), PRICE)
     if period := indicators.rsi:
         over = f"OVER ({window} ROWS {period - 1} PRECEDING)"
-        columns[f"rsi_{period}"] = formulas.relative_strength(f"sum(_gain) {over}", f"sum(_loss) {over}")
+        gains, losses = f"sum(_gain) {over}", f"sum(_loss) {over}"
+        columns[f"rsi_{period}"] = formulas.relative_strength(gains, losses)
     return columns
 
 
@@ -271,8 +275,9 @@ def _labels(indicators: Indicators) -> dict[str, str]:
     if not (horizon := indicators.horizon):
         return {}
     target = f"target_price_{horizon}"
+    change = formulas.percent_of(f"{target} - {PRICE}", PRICE)
     move = formulas.percent_of(formulas.price_move(PRICE, target, indicators.tolerance), PRICE)
-    return {
-        f"target_pct_change_{horizon}": formulas.percent_of(f"{target} - {PRICE}", PRICE),
-        f"target_direction_{horizon}": formulas.flag(f"{move} > 0"),
-    }
+    direction = formulas.flag(f"{move} > 0")
+    if indicators.strict_direction:
+        direction = f"if({change} IS NULL, NULL, {direction})"
+    return {f"target_pct_change_{horizon}": change, f"target_direction_{horizon}": direction}

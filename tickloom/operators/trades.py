@@ -45,7 +45,7 @@ def first_deliveries(trades: DataFrame) -> DataFrame:
     values = F.struct(*_TRADE_VALUES)
     matched = (
         trades.where(is_identified)
-        .groupBy("symbol", "trade_id")
+        .groupBy("trade_id", "symbol")
         .agg(
             F.min(F.struct("received_at", *nulls_last)).alias("_first"),
             F.count("*").alias("deliveries"),

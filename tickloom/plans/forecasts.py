@@ -9,14 +9,20 @@ from tickloom.functions.clock import DAY, utc
 from tickloom.functions.formulas import flag
 from tickloom.models.evaluation import input_importance, select_model, walk_forward
 from tickloom.models.examples import complete_examples, is_due_before, split_at
-from tickloom.models.forecast import DIRECTION_RECIPE, PREDICTION, RETURN_RECIPE, WENT_UP, Model
+from tickloom.models.forecast import (
+    DIRECTION_RECIPE,
+    PREDICTION,
+    RETURN_RECIPE,
+    WENT_UP,
+    load_model,
+)
 from tickloom.models.per_symbol import fit_per_symbol, predict_per_symbol
 from tickloom.models.regimes import find_regimes
 from tickloom.models.smoothing import fit_smoothing
 from tickloom.operators.features import MODEL_TARGET
 from tickloom.operators.series import POINTS
 from tickloom.plans.inputs import price_points, stored_candles
-from tickloom.session import work_folder
+from tickloom.session import materialize, work_folder
 from tickloom.sources.tables import Table
 
 # Examples whose target candle opens from here on are held out.
@@ -25,16 +31,17 @@ VALIDATION_LENGTH = 10 * DAY
 
 
 def _examples(spark: SparkSession, archive: str) -> DataFrame:
-    return complete_examples(stored_candles(spark, archive))
+    """The examples, stored because they are read both to fit and to predict."""
+    return materialize(complete_examples(stored_candles(spark, archive)), "examples")
 
 
 def return_forecast_model(
     spark: SparkSession, archive: str, output: str = "", test_start: datetime = TEST_START
 ) -> DataFrame:
-    """Forecasts of the next four-hour change by one model for all symbols, saved and loaded back."""
+    """Forecasts of the next four-hour change by one model for all symbols, saved and reloaded."""
     examples, path = _examples(spark, archive), output or work_folder(spark, "return-model")
     RETURN_RECIPE.fit(examples.where(is_due_before(test_start))).save(spark, path)
-    predicted = Model.load(spark, path).predict(examples)
+    predicted = load_model(spark, path).predict(examples)
     return predicted.select("symbol", "timestamp", split_at(test_start), MODEL_TARGET, PREDICTION)
 
 
@@ -88,8 +95,7 @@ def forecast_feature_importance(
     spark: SparkSession, archive: str, test_start: datetime = TEST_START
 ) -> DataFrame:
     """The 28 inputs, ranked by how much the forecast model relies on them."""
-    examples = _examples(spark, archive)
-    return input_importance(RETURN_RECIPE.fit(examples.where(is_due_before(test_start))), examples)
+    return input_importance(complete_examples(stored_candles(spark, archive)), test_start)
 
 
 def market_regimes(spark: SparkSession, archive: str) -> DataFrame:

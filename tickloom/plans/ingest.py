@@ -29,7 +29,7 @@ def feed_to_trade_topic(spark: SparkSession, archive: str, batches: int = 2) ->
     replay = Replay(read_archive(spark, archive, "feed_frames"), "received_at")
     topic, quarantine = replay.topic("trades"), replay.log("quarantine", REJECTED_FRAME)
     replay.play_with_restart(
-        replay.even_slices(batches), lambda: start_feed(replay.stream, topic, quarantine)
+        replay.slices(batches), lambda: start_feed(replay.stream, topic, quarantine)
     )
     return decode(topic.read(), TRADE).select("message_key", *TRADE.names)
 
@@ -63,7 +63,7 @@ def ingest_backfill_then_live(
     )
     pages = read_archive(spark, archive, "candle_pages")
     replay.play(
-        replay.even_slices(batches), lambda: ingest.start(pages, BACKFILL_END, backfill=backfill)
+        replay.slices(batches), lambda: ingest.start(pages, BACKFILL_END, backfill=backfill)
     )
     return ingest.report()
 

@@ -16,7 +16,7 @@ from tickloom.schemas import BAR, FORECAST, TIMED_TRADE, record
 from tickloom.sources.archive import read_archive
 from tickloom.sources.logs import OFFSET
 from tickloom.sources.topics import decode, latest_records, topic_sink
-from tickloom.streaming.bars import LATE_TRADE, BarTable, start_closed_bars, start_revised_bars
+from tickloom.streaming.bars import BarTable, start_closed_bars, start_revised_bars
 from tickloom.streaming.features import (
     BAR_LABELS,
     FEATURE_ROW,
@@ -28,8 +28,9 @@ from tickloom.streaming.features import (
     start_model_inputs,
 )
 from tickloom.streaming.forecasts import start_forecasts
-from tickloom.streaming.ingest import start_candle_upsert, start_trade_dedup
+from tickloom.streaming.ingest import start_candle_upsert
 from tickloom.streaming.replay import Replay
+from tickloom.streaming.trades import LATE_TRADE, start_trade_dedup
 
 # Where the candle history ends and live bars take over.
 HANDOVER = utc(2024, 4, 1)
@@ -46,7 +47,7 @@ def stream_bars_update(spark: SparkSession, archive: str, batches: int = 2) -> D
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
     replay.play(
-        replay.even_slices(batches), lambda: start_revised_bars(replay.stream, [bars.deliver])
+        replay.slices(batches), lambda: start_revised_bars(replay.stream, [bars.deliver])
     )
     return bars.read()
 
@@ -56,7 +57,7 @@ def stream_bars_sliding(spark: SparkSession, archive: str, batches: int = 2) ->
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
     replay.play(
-        replay.even_slices(batches),
+        replay.slices(batches),
         lambda: start_revised_bars(replay.stream, [bars.deliver], FOUR_HOURS, slide=HOUR),
     )
     return bars.read()
@@ -67,7 +68,7 @@ def stream_bars_closed(spark: SparkSession, archive: str, batches: int = 2) -> D
     replay = _trade_topic_replay(spark, archive)
     bars, late = replay.log("bars", BAR), replay.log("late", LATE_TRADE)
     replay.play(
-        replay.watermark_safe_slices(batches),
+        replay.slices(batches),
         lambda: start_closed_bars(replay.stream, [bars.append], late=late.append),
     )
     return bars.read().drop(OFFSET)
@@ -78,7 +79,7 @@ def stream_two_sinks(spark: SparkSession, archive: str, batches: int = 2) -> Dat
     replay = _trade_topic_replay(spark, archive)
     topic, debug = replay.topic("bars"), replay.log("debug", BAR)
     replay.play(
-        replay.even_slices(batches),
+        replay.slices(batches),
         lambda: start_revised_bars(replay.stream, [topic_sink(topic), debug.append], FOUR_HOURS),
     )
     on_topic = latest_records(topic, BAR, BAR_KEY).select(F.lit("topic").alias("sink"), *BAR.names)
@@ -90,7 +91,7 @@ def stream_from_latest(spark: SparkSession, archive: str) -> DataFrame:
     """The bars of a stream that skipped the topic's past, stopped, and resumed without a gap."""
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
-    past, while_running, while_down = replay.slices([utc(2024, 4, 5), utc(2024, 4, 10)])
+    past, while_running, while_down = replay.slices_at([utc(2024, 4, 5), utc(2024, 4, 10)])
     for waiting, arriving in ((past, [while_running]), (while_down, [])):
         replay.stream.source.append(waiting)
         replay.play(arriving, lambda: start_revised_bars(replay.stream, [bars.deliver]))
@@ -102,7 +103,7 @@ def stream_trade_dedup(spark: SparkSession, archive: str, batches: int = 2) -> D
     replay = _trade_topic_replay(spark, archive)
     trades = replay.log("trades", TIMED_TRADE)
     replay.play_with_restart(
-        replay.watermark_safe_slices(batches),
+        replay.slices(batches),
         lambda: start_trade_dedup(replay.stream, trades.append),
     )
     return trades.read().drop(OFFSET)
@@ -113,7 +114,7 @@ def stream_candle_upsert(spark: SparkSession, archive: str, batches: int = 3) ->
     replay = Replay(read_archive(spark, archive, "candles"), "fetched_at")
     table = candle_table(spark, f"{replay.folder}/candles")
     replay.play_with_restart(
-        replay.even_slices(batches), lambda: start_candle_upsert(replay.stream, table)
+        replay.slices(batches), lambda: start_candle_upsert(replay.stream, table)
     )
     return table.read()
 
@@ -123,7 +124,7 @@ def live_feature_stream(spark: SparkSession, archive: str, batches: int = 2) ->
     replay = _trade_topic_replay(spark, archive)
     topic, debug = replay.topic("features"), replay.log("debug", FEATURE_ROW)
     sinks = [topic_sink(topic, in_order_of="window_start"), debug.append]
-    replay.play(replay.even_slices(batches), lambda: start_live_features(replay.stream, sinks))
+    replay.play(replay.slices(batches), lambda: start_live_features(replay.stream, sinks))
     return latest_records(topic, FEATURE_ROW, BAR_KEY).drop("message_key")
 
 
@@ -133,7 +134,7 @@ def stream_provisional_features(spark: SparkSession, archive: str, batches: int
     log = replay.log("provisional", _INDICATOR_ROW)
     sinks = [provisional_only(log.append)]
     replay.play(
-        replay.even_slices(batches),
+        replay.slices(batches),
         lambda: start_live_features(replay.stream, sinks, indicators=FINAL_FEATURES),
     )
     return log.read().select(F.col(OFFSET).alias("batch"), *_INDICATOR_ROW.names)
@@ -145,7 +146,7 @@ def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) ->
     topic = replay.topic("features")
     sinks = [topic_sink(topic, in_order_of="window_start")]
     replay.play_with_restart(
-        replay.watermark_safe_slices(batches), lambda: start_final_features(replay.stream, sinks)
+        replay.slices(batches), lambda: start_final_features(replay.stream, sinks)
     )
     return decode(topic.read(), _INDICATOR_ROW).select(*_INDICATOR_ROW.names)
 
@@ -155,7 +156,7 @@ def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataF
     replay = _trade_topic_replay(spark, archive)
     labels = replay.log("labels", record(BAR, BAR_LABELS.schema))
     replay.play(
-        replay.watermark_safe_slices(batches),
+        replay.slices(batches),
         lambda: start_final_features(
             replay.stream, [labels.append], FOUR_HOURS, indicators=BAR_LABELS
         ),
@@ -169,7 +170,7 @@ def stream_features_warm_start(spark: SparkSession, archive: str, batches: int =
     inputs = replay.log("inputs", MODEL_INPUT_ROW)
     history = closing_prices(stored_candles(spark, archive))
     replay.play(
-        replay.watermark_safe_slices(batches),
+        replay.slices(batches),
         lambda: start_model_inputs(replay.stream, [inputs.append], history, HANDOVER),
     )
     return inputs.read().drop(OFFSET)
@@ -184,7 +185,7 @@ def stream_forecasts(spark: SparkSession, archive: str, batches: int = 2) -> Dat
     model = RETURN_RECIPE.fit(complete_examples(candles).where(is_due_before(TEST_START)))
     model.save(spark, model_path)
     replay.play(
-        replay.watermark_safe_slices(batches),
+        replay.slices(batches),
         lambda: start_forecasts(replay.stream, topic, model_path, history, HANDOVER),
     )
     return decode(topic.read(), FORECAST).select(*FORECAST.names)

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame. Handed over through Arrow, they need no Python worker to read."""
+    columns = {name: [row[name] for row in rows] for name in schema.names}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,29 +1,51 @@
 """The exchange's live feed: raw text frames, most of which are trade events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
-from tickloom.functions.strict_json import finite_decimal, parse_document, variant_as
-from tickloom.schemas import FEED_FRAME, STRING, TRADE, record
+from tickloom.functions.columns import with_sql, with_sql_once
+from tickloom.functions.strict_json import finite_decimal, with_document
+from tickloom.schemas import BOOLEAN, FEED_FRAME, LONG, STRING, TRADE, record
 
 REJECTED_FRAME = record(FEED_FRAME, bad_field=STRING)
 
-# The keys of a trade event and what they hold. Case matters: `E` and `M` are other keys.
+# The key under which a trade event holds each field. Case matters: `E` and `M` are other keys.
 _EVENT_KEYS = {
-    "e": "event_type",
-    "s": "symbol",
-    "p": "price",
-    "q": "quantity",
-    "T": "timestamp",
-    "t": "trade_id",
-    "m": "is_buyer_maker",
+    "event_type": "e",
+    "symbol": "s",
+    "price": "p",
+    "quantity": "q",
+    "timestamp": "T",
+    "trade_id": "t",
+    "is_buyer_maker": "m",
 }
-# Text is enough for these. The others are variants, which tell JSON types, null and absence apart.
-_TEXT_KEYS = ("e", "p", "q")
-_EVENT = record(**{key: STRING if key in _TEXT_KEYS else VariantType() for key in _EVENT_KEYS})
-# Spark resolves names regardless of case, so `T` and `t` are renamed by position before use.
-_NAMED_EVENT = record(**{_EVENT_KEYS[field.name]: field.dataType for field in _EVENT})
+_NULLABLE_FIELDS = record(timestamp=LONG, trade_id=LONG, is_buyer_maker=BOOLEAN)
+_TEXT_FIELDS = record(event_type=STRING, symbol=STRING, price=STRING, quantity=STRING)
+_EVENT = record(_TEXT_FIELDS, _NULLABLE_FIELDS)
+
+# `_EVENT` reads any JSON value as text, and gives null for absent and mistyped fields too. Variants
+# tell those cases apart but take four times as long, so only frames that leave a doubt are read
+# again that way. No JSON value but a string begins with a capital letter.
+_AS_WRITTEN = record(**dict.fromkeys(["symbol", *_NULLABLE_FIELDS.names], VariantType()))
+_LEAVES_DOUBT = " OR ".join(
+    ["left(_event.symbol, 1) NOT BETWEEN 'A' AND 'Z'"]
+    + [f"_event.{name} IS NULL" for name in _NULLABLE_FIELDS.names]
+)
+
+_TRADE_FIELDS = {
+    "symbol": "if(schema_of_variant(_written.symbol) <> 'STRING', NULL, lower(_event.symbol))",
+    "price": finite_decimal("_event.price"),
+    "quantity": finite_decimal("_event.quantity"),
+    **{name: f"_event.{name}" for name in _NULLABLE_FIELDS.names},
+}
+_KIND = """CASE
+    WHEN nvl(payload, '') = '' THEN 'empty'
+    WHEN _event IS NULL THEN 'malformed'
+    WHEN _event.event_type IS NULL THEN 'control'
+    WHEN _event.event_type <> 'trade' THEN 'other_event'
+    WHEN bad_field IS NOT NULL THEN 'rejected'
+    ELSE 'accepted' END"""
 
 
 def classify_frames(frames: DataFrame) -> DataFrame:
@@ -31,48 +53,37 @@ def classify_frames(frames: DataFrame) -> DataFrame:
 
     The kind is the first that applies: `empty`, `malformed` (not one JSON object), `control` (no
     event type), `other_event`, `rejected` (a trade with an unusable field) or `accepted`. A trade
-    needs a symbol and a finite price and quantity. Its time, id and side may be null but not absent.
-    Works on batches and streams.
+    needs a symbol and a finite price and quantity. Its time, id and side may be null but not
+    absent. Works on batches and streams.
     """
-    event = F.col("_event")
-    parsed = frames.select("*", parse_document(F.col("payload"), _EVENT).alias("_event"))
-    typed = parsed.withColumn("_event", event.cast(_NAMED_EVENT)).withColumns(
-        {
-            "symbol": F.lower(variant_as(event["symbol"], "STRING")),
-            "price": finite_decimal(event["price"]),
-            "quantity": finite_decimal(event["quantity"]),
-            "timestamp": variant_as(event["timestamp"], "BIGINT"),
-            "trade_id": variant_as(event["trade_id"], "BIGINT"),
-            "is_buyer_maker": variant_as(event["is_buyer_maker"], "BOOLEAN"),
-        }
-    )
-
-    def is_unusable(name: str) -> Column:
-        if name in ("symbol", "price", "quantity"):
-            return F.col(name).isNull()
-        return F.col(name).isNull() & ~F.is_variant_null(event[name])
-
-    first_unusable = F.coalesce(*(F.when(is_unusable(name), name) for name in TRADE.names))
-    kind = (
-        F.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
-        .when(event.isNull(), "malformed")
-        .when(event["event_type"].isNull(), "control")
-        .when(event["event_type"] != "trade", "other_event")
-        .when(F.col("bad_field").isNotNull(), "rejected")
-        .otherwise("accepted")
-    )
-    return (
-        typed.withColumn("bad_field", F.when(event["event_type"] == "trade", first_unusable))
-        .withColumn("kind", kind)
-        .drop("_event")
-    )
+    is_trade = "_event.event_type = 'trade'"
+    doubtful_payload = f"if({is_trade} AND ({_LEAVES_DOUBT}), payload, NULL)"
+    parsed = _with_event(frames, "_event", "payload", _EVENT)
+    parsed = _with_event(parsed, "_written", doubtful_payload, _AS_WRITTEN)
+
+    faults = " ".join(f"WHEN {_is_unusable(name)} THEN '{name}'" for name in TRADE.names)
+    bad_field = f"if({is_trade}, CASE {faults} END, NULL)"
+    checked = with_sql(with_sql_once(parsed, _TRADE_FIELDS), {"bad_field": bad_field})
+    return with_sql(checked, {"kind": _KIND}).drop("_event", "_written")
 
 
 def accepted_trades(classified: DataFrame) -> DataFrame:
     """The typed trades of the accepted frames."""
-    return classified.where(F.col("kind") == "accepted").select(*TRADE.names)
+    return classified.where("kind = 'accepted'").select(*TRADE.names)
 
 
 def rejected_frames(classified: DataFrame) -> DataFrame:
     """The trade frames that can't be used, each with the first field at fault."""
-    return classified.where(F.col("kind") == "rejected").select(*REJECTED_FRAME.names)
+    return classified.where("kind = 'rejected'").select(*REJECTED_FRAME.names)
+
+
+def _with_event(frames: DataFrame, name: str, text: str, fields: StructType) -> DataFrame:
+    keyed = record(**{_EVENT_KEYS[field.name]: field.dataType for field in fields})
+    # Spark resolves names regardless of case, so `T` and `t` are renamed by position before use.
+    return with_document(frames, name, text, keyed).withColumn(name, F.col(name).cast(fields))
+
+
+def _is_unusable(field: str) -> str:
+    if field in _NULLABLE_FIELDS.names:
+        return f"{field} IS NULL AND NOT is_variant_null(_written.{field})"
+    return f"{field} IS NULL"

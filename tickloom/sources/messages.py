@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, from_epoch_ms, micros
-from tickloom.functions.strict_json import parse_document
+from tickloom.functions.strict_json import with_document
 from tickloom.schemas import TRADE
 
 ALLOWED_DELAY = 10 * MINUTE
@@ -18,11 +18,10 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     No message is dropped. A missing or mistyped field is null, and a value that isn't one JSON
     object gives six nulls. Works on batches and streams.
     """
-    trade = parse_document(F.col("value").cast("string"), TRADE).alias("_trade")
-    key = F.make_valid_utf8(F.col("key").cast("string")).alias("message_key")
+    key = "make_valid_utf8(string(key)) AS message_key"
     return (
-        messages.select("*", trade)
-        .select(*messages.columns, key, "_trade.*")
+        with_document(messages, "_trade", "string(value)", TRADE)
+        .selectExpr("* EXCEPT (_trade)", key, "_trade.*")
         .withColumn("timestamp", from_epoch_ms(F.col("timestamp")))
     )
 

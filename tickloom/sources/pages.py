@@ -1,18 +1,28 @@
 """Backfill pages: the exchange's answers, each normally a JSON array of positional candles."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
-from tickloom.functions.strict_json import finite_decimal, parse_document
+from tickloom.functions.columns import with_sql, with_sql_once
+from tickloom.functions.strict_json import finite_decimal, with_document
 from tickloom.schemas import CANDLE, CANDLE_NUMBERS, DOUBLE, INT, LONG, STRING, record
 
 CANDLE_INTERVAL = "4h"
+# The most candles that the exchange puts on one page.
+PAGE_SIZE = 1000
 REJECTED_PAGE_PART = record(page_id=LONG, position=INT, reason=STRING, content=STRING)
 
+_PAGE_FACTS = {
+    "outcome": """CASE
+        WHEN _error IS NOT NULL THEN 'error'
+        WHEN _elements IS NULL THEN 'unreadable'
+        WHEN size(_elements) > 0 THEN 'candles'
+        ELSE 'end' END""",
+    "error_code": "_error.code",
+    "_unread_body": "if(_elements IS NULL, body, NULL)",
+}
+
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per element of a page, or one row with a null `position` if it has none.
@@ -21,45 +31,21 @@ def page_elements(pages: DataFrame) -> DataFrame:
     `error_code`) or `unreadable`. `is_candle` marks elements that begin with eleven usable numbers,
     which are unpacked into columns. `content` keeps the text of whatever isn't a candle.
     """
-    body, elements = F.col("body"), F.col("_elements")
-    parsed = pages.select("*", parse_document(body, ArrayType(VariantType())).alias("_elements"))
-    error = parse_document(F.when(elements.isNull(), body), record(code=LONG)).alias("_error")
-    outcome = (
-        F.when(F.col("_error").isNotNull(), "error")
-        .when(elements.isNull(), "unreadable")
-        .when(F.size(elements) > 0, "candles")
-        .otherwise("end")
-    )
-    page_columns = ["page_id", "symbol", "start_time", "fetched_at"]
-    classified = parsed.select("*", error).select(
-        *page_columns,
-        outcome.alias("outcome"),
-        F.col("_error.code").alias("error_code"),
-        F.when(elements.isNull(), body).alias("content"),
-        elements,
+    parsed = with_document(pages, "_elements", "body", ArrayType(VariantType()))
+    parsed = with_document(parsed, "_error", _PAGE_FACTS["_unread_body"], record(code=LONG))
+    elements = with_sql(parsed, _PAGE_FACTS).select(
+        *("page_id", "symbol", "start_time", "fetched_at", *_PAGE_FACTS),
+        F.posexplode_outer("_elements").alias("position", "_element"),
     )
 
-    element = F.col("_element")
-    is_candle = reduce(and_, (F.col(name).isNotNull() for name in CANDLE_NUMBERS.names))
-    return (
-        classified.select("*", F.posexplode_outer(elements).alias("position", "_element"))
-        .drop("_elements")
-        .withColumn("_values", element.try_cast("array<string>"))
-        .select("*", F.inline(F.array(_candle_numbers(F.col("_values")))))
-        .withColumn("is_candle", is_candle)
-        .withColumn("content", F.when(~is_candle, F.coalesce(F.to_json(element), "content")))
-        .drop("_element", "_values")
-    )
-
-
-def _candle_numbers(values: Column) -> Column:
-    """A struct of `CANDLE_NUMBERS` from their texts; null where one is missing or unusable."""
-    numbers = []
-    for place, field in enumerate(CANDLE_NUMBERS):
-        text = F.get(values, place)
-        number = finite_decimal(text) if field.dataType == DOUBLE else text.try_cast(field.dataType)
-        numbers.append(number.alias(field.name))
-    return F.struct(*numbers)
+    texts = with_sql(elements, {"_texts": "try_cast(_element AS array<string>)"})
+    is_candle = " AND ".join(f"{name} IS NOT NULL" for name in CANDLE_NUMBERS.names)
+    verdict = {
+        "is_candle": is_candle,
+        "content": f"if({is_candle}, NULL, coalesce(to_json(_element), _unread_body))",
+    }
+    numbers = with_sql_once(texts, _candle_numbers("_texts"))
+    return with_sql(numbers, verdict).drop("_element", "_texts", "_unread_body")
 
 
 def page_candles(elements: DataFrame) -> DataFrame:
@@ -73,6 +59,16 @@ def page_candles(elements: DataFrame) -> DataFrame:
 
 def rejected_parts(elements: DataFrame) -> DataFrame:
     """The pages that couldn't be read and the elements that were skipped."""
-    reason = F.when(F.col("outcome") == "candles", "bad_element").otherwise(F.col("outcome"))
-    rejected = elements.where(~F.col("is_candle") & (F.col("outcome") != "end"))
-    return rejected.withColumn("reason", reason).select(*REJECTED_PAGE_PART.names)
+    rejected = elements.where("NOT is_candle AND outcome <> 'end'")
+    reason = {"reason": "if(outcome = 'candles', 'bad_element', outcome)"}
+    return with_sql(rejected, reason).select(*REJECTED_PAGE_PART.names)
+
+
+def _candle_numbers(texts: str) -> dict[str, str]:
+    """SQL for `CANDLE_NUMBERS` from an array of texts; null where one is missing or unusable."""
+    numbers = {}
+    for place, field in enumerate(CANDLE_NUMBERS):
+        text = f"get({texts}, {place})"
+        whole_number = f"try_cast({text} AS {field.dataType.simpleString()})"
+        numbers[field.name] = finite_decimal(text) if field.dataType == DOUBLE else whole_number
+    return numbers

@@ -6,15 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, interval_text, utc_date
+from tickloom.functions.clock import MINUTE, utc_date
 from tickloom.operators.bars import BAR_KEY, trade_bars
-from tickloom.schemas import BAR, TIMED_TRADE, TIMESTAMP, record
+from tickloom.schemas import BAR
 from tickloom.sources.logs import Delivery, Sink
-from tickloom.sources.messages import ALLOWED_DELAY, decode_trades, is_on_time
+from tickloom.sources.messages import ALLOWED_DELAY, decode_trades
 from tickloom.sources.tables import Table
 from tickloom.streaming.runtime import Job, StreamSettings, fan_out
-
-LATE_TRADE = record(TIMED_TRADE, appended_at=TIMESTAMP)
+from tickloom.streaming.trades import late_trades, on_time_trades
 
 
 class BarTable(Table):
@@ -37,8 +36,8 @@ def start_revised_bars(
 ) -> Job:
     """After each batch, send the new and changed bars to all `sinks`.
 
-    No trade is too late, so the state keeps three numbers for every bar there has been. On a cluster,
-    give such a stream Spark's RocksDB state store.
+    No trade is too late, so the state keeps three numbers for every bar there has been. On a
+    cluster, give such a stream Spark's RocksDB state store.
     """
     bars = trade_bars(decode_trades(trades.read()), length, slide)
     return Job(trades.run("revised-bars", bars, "update", fan_out(sinks)))
@@ -51,15 +50,12 @@ def start_closed_bars(
     delay: timedelta = ALLOWED_DELAY,
     late: Sink | None = None,
 ) -> Job:
-    """Send each bar to all `sinks` once, when trades have moved `delay` past its end, and forget it.
+    """Send each bar to all `sinks` once, when trades are `delay` past its end, and forget it.
 
     Trades that took longer than `delay` to reach the broker count for no bar. They go to `late`.
     """
-    decoded = decode_trades(trades.read())
-    on_time = decoded.where(is_on_time(delay)).select("symbol", "timestamp", "price", "quantity")
-    bars = trade_bars(on_time.withWatermark("timestamp", interval_text(delay)), length)
+    bars = trade_bars(on_time_trades(trades, delay), length)
     queries = [trades.run("closed-bars", bars, "append", fan_out(sinks))]
     if late:
-        overdue = decoded.where(~is_on_time(delay)).select(*LATE_TRADE.names)
-        queries.append(trades.run("late-trades", overdue, "append", late))
+        queries.append(trades.run("late-trades", late_trades(trades, delay), "append", late))
     return Job(*queries)

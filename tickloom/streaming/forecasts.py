@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FOUR_HOURS, later_by
-from tickloom.models.examples import has_all_inputs
-from tickloom.models.forecast import PREDICTION, Model
+from tickloom.models.examples import HAS_ALL_INPUTS
+from tickloom.models.forecast import PREDICTION, Model, load_model
 from tickloom.schemas import FORECAST
 from tickloom.sources.logs import Delivery
 from tickloom.sources.topics import Topic, topic_sink
@@ -16,10 +16,10 @@ from tickloom.streaming.runtime import Job, StreamSettings
 
 
 def forecast_rows(inputs: DataFrame, model: Model) -> DataFrame:
-    """The forecast for the bar after each row of model inputs. Rows with a null input aren't scored."""
+    """The forecast for the bar after each row of inputs. Rows with a null input aren't scored."""
     derived = {
         "forecast_for": later_by(F.col("timestamp"), FOUR_HOURS),
-        "is_scored": has_all_inputs(),
+        "is_scored": F.expr(HAS_ALL_INPUTS),
         "predicted_price": F.col("price") * (1 + F.col(PREDICTION) / 100),
     }
     return model.predict(inputs).withColumns(derived).select(*FORECAST.names)
@@ -29,7 +29,7 @@ def start_forecasts(
     trades: StreamSettings, topic: Topic, model_path: str, history: DataFrame, handover: datetime
 ) -> Job:
     """Publish one forecast per closed bar. The model is loaded once, before the stream starts."""
-    model = Model.load(trades.spark, model_path)
+    model = load_model(trades.spark, model_path)
     if model.recipe.is_classifier:
         raise ValueError(f"the model in {model_path} predicts directions, not percent changes")
     publish = topic_sink(topic, in_order_of="timestamp")

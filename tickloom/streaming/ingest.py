@@ -1,20 +1,18 @@
 """Ingest: the exchange's raw output becomes typed messages, and those become clean records."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import interval_text
 from tickloom.jobs.backfill import backfill_candles
 from tickloom.operators.candles import CANDLE_KEY, CANDLE_VERSION
 from tickloom.operators.keys import newest_per_key
 from tickloom.operators.trades import only_tracked
-from tickloom.schemas import CANDLE, STORED_CANDLE, TIMED_TRADE, TRADE
+from tickloom.schemas import CANDLE, STORED_CANDLE, TRADE
 from tickloom.sources.feed import REJECTED_FRAME, accepted_trades, classify_frames, rejected_frames
 from tickloom.sources.logs import Delivery, Log, Sink
-from tickloom.sources.messages import ALLOWED_DELAY, decode_trades, is_on_time
 from tickloom.sources.pages import REJECTED_PAGE_PART
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic, decode, encode
@@ -78,21 +76,6 @@ class Ingest:
         return history.union(received("trades", decode(self.trade_topic.read(), TRADE), "timestamp"))
 
 
-def start_trade_dedup(trades: StreamSettings, sink: Sink, delay: timedelta = ALLOWED_DELAY) -> Job:
-    """Pass each on-time trade on once. A trade is forgotten when no copy can be on time any more."""
-    # Spark drops a row that lies exactly on the watermark, which an on-time trade may.
-    memory = interval_text(delay + timedelta(milliseconds=1))
-    unique = (
-        decode_trades(trades.read())
-        .where(is_on_time(delay))
-        .dropna(subset=["symbol", "trade_id"])
-        .select(*TIMED_TRADE.names)
-        .withWatermark("timestamp", memory)
-        .dropDuplicates(["symbol", "trade_id", "timestamp"])
-    )
-    return Job(trades.run("trade-dedup", unique, "append", sink))
-
-
 def start_candle_upsert(candles: StreamSettings, table: Table) -> Job:
     """Keep each candle's newest version in `table`, in whatever order the versions arrive."""
 

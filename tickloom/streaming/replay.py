@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import EPOCH, micros
+from tickloom.functions.clock import EPOCH
 from tickloom.session import work_folder
 from tickloom.sources.logs import Log
-from tickloom.sources.messages import ALLOWED_DELAY, decode_trades, is_on_time
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.runtime import Job, StreamSettings
 
@@ -18,6 +17,9 @@ from tickloom.streaming.runtime import Job, StreamSettings
 class Replay:
     """A recording, and a fresh work folder in which a job can follow it as if it were live.
 
+    Args:
+        arrival: The recording's column that says when each row arrived. It is never null.
+
     Attributes:
         stream: The settings to start the job with. Its source is empty until slices are played.
     """
@@ -26,8 +28,12 @@ class Replay:
         self._spark = recording.sparkSession
         self._recording = recording
         self._arrival = F.col(arrival)
+        ticks = recording.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+        self._first, self._last = (EPOCH + timedelta(microseconds=tick or 0) for tick in ticks)
         self.folder = work_folder(self._spark, "replay")
-        self.stream = StreamSettings(self.log("source", recording.schema), f"{self.folder}/state")
+        self.stream = StreamSettings(
+            self.log("source", recording.schema), f"{self.folder}/state", ends_at=self._last
+        )
 
     def log(self, name: str, schema: StructType) -> Log:
         """A log in the work folder."""
@@ -37,7 +43,7 @@ class Replay:
         """A topic in the work folder."""
         return FolderTopic(self._spark, f"{self.folder}/{name}")
 
-    def slices(self, cuts: Sequence[datetime]) -> list[DataFrame]:
+    def slices_at(self, cuts: Sequence[datetime]) -> list[DataFrame]:
         """The whole recording, divided at the rising `cuts` by when its rows arrived."""
         slices, rest = [], self._recording
         for cut in cuts:
@@ -45,24 +51,10 @@ class Replay:
             rest = rest.where(self._arrival >= cut)
         return [*slices, rest]
 
-    def even_slices(self, count: int) -> list[DataFrame]:
+    def slices(self, count: int) -> list[DataFrame]:
         """The whole recording in `count` stretches of equal length."""
-        return self.slices(self._even_cuts(count))
-
-    def watermark_safe_slices(self, count: int, delay: timedelta = ALLOWED_DELAY) -> list[DataFrame]:
-        """`even_slices` of a trade topic, joined where a watermark would pass trades still to come.
-
-        That happens only after a trade that is stamped later than the broker took it.
-        """
-        cuts, time, arrival = self._even_cuts(count), F.unix_micros("timestamp"), self._arrival
-        if not cuts:
-            return self.slices(cuts)
-        overtakes = [
-            F.max(F.when(arrival < cut, time)) - micros(delay) > F.min(F.when(arrival >= cut, time))
-            for cut in cuts
-        ]
-        verdicts = decode_trades(self._recording).where(is_on_time(delay)).agg(*overtakes).first()
-        return self.slices([cut for cut, is_unsafe in zip(cuts, verdicts) if not is_unsafe])
+        length = (self._last - self._first) / count
+        return self.slices_at([self._first + part * length for part in range(1, count)])
 
     def play(self, slices: Sequence[DataFrame], start_job: Callable[[], Job]) -> None:
         """Start the job, give it one slice at a time, and stop it when it has caught up."""
@@ -77,11 +69,3 @@ class Replay:
         halfway = len(slices) // 2
         self.play(slices[:halfway], start_job)
         self.play(slices[halfway:], start_job)
-
-    def _even_cuts(self, count: int) -> list[datetime]:
-        tick = F.unix_micros(self._arrival)
-        first, last = self._recording.agg(F.min(tick), F.max(tick)).first()
-        if first is None:
-            return []
-        ticks = (first + (last - first) * part // count for part in range(1, count))
-        return [EPOCH + timedelta(microseconds=each) for each in ticks]

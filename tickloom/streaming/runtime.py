@@ -9,7 +9,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,14 @@ class StreamSettings:
             there resumes, whatever `start` says.
         start: Where in the source the very first run begins.
         every: Time between micro-batches; by default one follows the other.
+        ends_at: When the last message was appended, if the source is a finished recording.
     """
 
     source: Topic | Log
     checkpoint: str
     start: StartPosition = "latest"
     every: timedelta = timedelta(0)
+    ends_at: datetime | None = None
 
     @property
     def spark(self) -> SparkSession:
