@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ WEEK = timedelta(weeks=1)
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> datetime:
     """An instant given by its UTC calendar fields."""
-    return datetime(year, month, day, hour, minute, tzinfo=timezone.utc)
+    return datetime(year, month, day, hour, minute, tzinfo=UTC)
 
 
 EPOCH = utc(1970, 1, 1)
@@ -59,11 +59,6 @@ def period_number(instant: Column, length: timedelta) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, period), period)
 
 
-def utc_hour(instant: Column) -> Column:
-    """The hour of the UTC day, from 0 to 23."""
-    return F.pmod(period_number(instant, HOUR), F.lit(24)).cast("int")
-
-
 def utc_date(instant: Column) -> Column:
     """The UTC date."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))

@@ -28,7 +28,7 @@ _STORED_BAR = record(
 
 
 class LoadedBars:
-    """Bars stored by day as sums and counts, so a late trade corrects a bar without the old trades."""
+    """Bars stored by day as sums and counts, which a late trade can correct without the others."""
 
     def __init__(self, spark: SparkSession, path: str, length: timedelta = MINUTE):
         if DAY % length:

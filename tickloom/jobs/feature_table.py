@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, EPOCH, utc_date
+from tickloom.functions.columns import named
 from tickloom.operators.features import ALL_FEATURES
 from tickloom.operators.indicators import Indicators, add_indicators, warm_up
 from tickloom.operators.keys import join_on
@@ -22,7 +23,12 @@ _FEW_PARTITIONS = 16
 
 
 class FeatureTable:
-    """Rows of `series` with the columns of `indicators`, partitioned by `period` of their time."""
+    """Rows of `series` with the columns of `indicators`, partitioned by `period` of their time.
+
+    Args:
+        state_only: Store no indicators but the exponential averages, which is all that later
+            updates need. For a stream whose sinks get the whole rows.
+    """
 
     def __init__(
         self,
@@ -31,11 +37,13 @@ class FeatureTable:
         indicators: Indicators = ALL_FEATURES,
         series: Series = POINTS,
         period: Callable[[Column], Column] = utc_date,
+        state_only: bool = False,
     ):
         self.indicators = indicators
         self.series = series
         self.table = Table(spark, f"{path}/rows", partition=period(series.time))
         self._is_daily = period is utc_date
+        self._left_out = set(indicators.columns) - set(indicators.ema_columns) if state_only else ()
         self._extents = Table(spark, f"{path}/extents")
 
     def read(self, with_status: bool = False) -> DataFrame:
@@ -114,18 +122,15 @@ class FeatureTable:
         inputs = held(rows_to_revise(stored, changes, starts, self.indicators, series))
 
         # A series is revised from one row to its end, so that row says which stored rows give way.
-        spans = held(
-            inputs.dropna(subset=STATUS)
-            .groupBy(*series.key)
-            .agg(F.min(series.place).alias("_from"), F.collect_set(table.partition).alias("_parts"))
-        )
+        span = {"_from": F.min(series.place), "_parts": F.collect_set(table.partition)}
+        spans = held(inputs.dropna(subset=STATUS).groupBy(*series.key).agg(*named(span)))
         partitions = [name for (name,) in spans.select(F.explode("_parts")).distinct().collect()]
         beside = join_on(table.read(partitions), spans, series.key, "left")
         kept = beside.where(F.col("_from").isNull() | (series.place < F.col("_from")))
         return revise(inputs, self.indicators, series), kept.drop("_from", "_parts"), partitions
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("written_in", F.lit(self.table.version + 1))
+        return rows.drop(*self._left_out).withColumn("written_in", F.lit(self.table.version + 1))
 
     def _partitions_needed(self, starts: DataFrame) -> list[str]:
         """Partitions that hold a changed series' later rows, or the few rows before its change.
@@ -144,7 +149,7 @@ class FeatureTable:
         return [name for (name,) in needed.select("partition").distinct().collect()]
 
     def _current_extents(self) -> DataFrame:
-        """Per series and partition, its number of rows and its last place. Recounts what changed."""
+        """Per series and partition, its row count and its last place. Recounts what changed."""
         counted_version = self._extents.last_applied("rows")
         if counted_version < self.table.version:
             changed = self.table.partitions(written_after=counted_version)

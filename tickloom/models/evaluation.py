@@ -115,6 +115,8 @@ def select_model(
 
     ranking = sorted(zip(errors, models), key=lambda entry: entry[0] or 0.0)
     winner = ranking[0][1].recipe.fit(known)
+    if not winner.train_rows:
+        return winner, no_rows(examples.sparkSession, _LEADERBOARD)
     tested = winner.predict(examples.where(~is_due_before(test_start)))
     (test_error,) = tested.agg(rmse(PREDICTION)).first()
 

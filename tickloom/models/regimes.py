@@ -19,7 +19,7 @@ Centre = Sequence[float]
 
 
 def find_regimes(candles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
-    """Label each candle that has all `REGIME_FEATURES` with a `regime`, numbered by rising momentum.
+    """Give each candle that has all `REGIME_FEATURES` a `regime`, numbered by rising momentum.
 
     Distances are measured in standard deviations of each feature, over all symbols together.
     """
@@ -57,7 +57,7 @@ def _nearest(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
 def _settle(
     rows: DataFrame, point: Sequence[Column], centres: list[Centre], regimes: int
 ) -> tuple[list[Centre], list[Row]]:
-    """Check the fitted centres, and refine them until no regime is empty and the grouping is stable.
+    """Refine the fitted centres until no regime is empty and the grouping is stable.
 
     Spark's k-means stops on how far centres move and may return fewer than it was asked for.
     """

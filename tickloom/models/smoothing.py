@@ -1,7 +1,7 @@
 """Per series, the smoothing factor with which an exponential average best forecasts the next price.
 
-All candidate factors are tried in one pass. A segment's squared error is a quadratic function of the
-level it starts from, so segments are summed up independently and then chained.
+All candidate factors are tried in one pass. A segment's squared error is a quadratic function of
+the level it starts from, so segments are summed up independently and then chained.
 """
 
 import math
@@ -36,7 +36,7 @@ def fit_smoothing(
     longest_period: int = 72,
     min_points: int = 30,
 ) -> DataFrame:
-    """Per series with `min_points` prices: the best `alpha`, its `rmse`, and that of the last price.
+    """Per series with `min_points` prices: the best `alpha`, its `rmse`, and the last price's.
 
     The level starts at the first price and moves by `alpha` times each later forecast error.
     """

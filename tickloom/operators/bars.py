@@ -1,8 +1,8 @@
 """Bars: trades summed up per symbol and window of time.
 
 Windows are aligned with midnight UTC and hold their start but not their end. Trades without a
-timestamp belong to no window. Every aggregate is combined within tasks before the shuffle, so a busy
-symbol costs the shuffle no more than a quiet one.
+timestamp belong to no window. Every aggregate is combined within tasks before the shuffle, so a
+busy symbol costs the shuffle no more than a quiet one.
 """
 
 import math
@@ -130,7 +130,8 @@ def fill_gaps(bars: DataFrame, length: timedelta) -> DataFrame:
         }
     )
     is_filled = slot > start
-    return spans.withColumn("_slot", F.explode(F.sequence(start, "_last_slot", F.lit(step)))).select(
+    slots = F.sequence(start, "_last_slot", F.lit(step))
+    return spans.withColumn("_slot", F.explode(slots)).select(
         "symbol",
         F.timestamp_millis(slot).alias("window_start"),
         F.timestamp_millis(slot + step).alias("window_end"),

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import from_epoch_ms
+from tickloom.functions.clock import FOUR_HOURS, from_epoch_ms, millis
 from tickloom.operators.indicators import Indicators, Shifted, add_indicators
 from tickloom.operators.keys import newest_per_key
 from tickloom.operators.series import Series
 from tickloom.schemas import CANDLE
 
+CANDLE_MS = millis(FOUR_HOURS)
 CANDLE_KEY = ("symbol", "open_time")
 CANDLE_VERSION = ("fetched_at", "record_id")
 
@@ -47,9 +48,11 @@ def candle_indicators(candles: DataFrame, indicators: Indicators, **shifted: Shi
     Unless a symbol has too many rows for one task, one shuffle serves both to pick the newest
     versions and to order the series.
     """
-    series = Series(bounded=Series().is_short(candles))
-    prices = closing_prices(candles.repartition("symbol") if series.bounded else candles)
-    return add_indicators(prices, indicators, series=series, shifted=shifted)
+    sizing = Series().measure(candles)
+    if not sizing.needs_cuts:
+        candles = candles.repartition(sizing.tasks, "symbol")
+    series = Series(bounded=not sizing.needs_cuts)
+    return add_indicators(closing_prices(candles), indicators, series=series, shifted=shifted)
 
 
 def stitch_pages(page_candles: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def _segment_starts(edges: DataFrame, segments: Segments, periods: Sequence[int]
         first_price = _floats(ends[_FIRST_PRICE])
         starts = ends.select(key)
         for period in periods:
-            # A whole segment acts like one row that pulls the average `gain` of the way to `target`.
+            # A segment acts like one row that pulls the average `gain` of the way to `target`.
             own = _floats(ends[f"ema_{period}"])
             gain = 1 - (1 - smoothing_factor(period)) ** _floats(ends[_PRICES_SEEN])
             target = first_price + (own - first_price) / np.where(gain > 0, gain, np.nan)
@@ -180,7 +180,7 @@ def _targets_and_gains(batch: pa.RecordBatch, period: int) -> tuple[np.ndarray,
 
 
 def _trailing_mean(values: np.ndarray, position: np.ndarray, length: int) -> np.ndarray:
-    """Means over `length` rows of one series. `values` begins `length - 1` rows before the batch."""
+    """Means over `length` rows of a series. `values` begins `length - 1` rows before the batch."""
     total, count = np.zeros(len(position)), np.zeros(len(position))
     for back in range(length):
         earlier = values[length - 1 - back : len(values) - back]

@@ -37,7 +37,7 @@ def daily_quantiles(trades: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def delay_quantiles(trades: DataFrame, allowed: timedelta, rank_error: float = 0.0001) -> DataFrame:
-    """Per UTC day of arrival: how many milliseconds trades took, and how many exceeded `allowed`."""
+    """Per UTC day of arrival: the milliseconds that trades took, and how many took too long."""
     delay = F.unix_millis("received_at") - F.col("timestamp")
     levels = {"delay_p50": 0.5, "delay_p95": 0.95, "delay_p99": 0.99}
     return (

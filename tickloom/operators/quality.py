@@ -1,20 +1,17 @@
 """Checks on the feed, the topics and the candle history, before anything is built on them."""
 
-from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FOUR_HOURS, epoch_ms, from_epoch_ms, millis
-from tickloom.operators.candles import finished_candles, is_closed
+from tickloom.functions.clock import from_epoch_ms, utc_date
+from tickloom.operators.candles import CANDLE_MS, finished_candles
 from tickloom.operators.series import Running, Series
 from tickloom.schemas import STORED_CANDLE
 from tickloom.session import materialize
 
-CANDLE_MS = millis(FOUR_HOURS)
-
 
 def frames_by_kind(classified: DataFrame) -> DataFrame:
     """How many frames of each kind every connection received, and from when to when."""
@@ -25,6 +22,14 @@ def frames_by_kind(classified: DataFrame) -> DataFrame:
     )
 
 
+def faults_by_field(rejected: DataFrame) -> DataFrame:
+    """Per UTC day and field at fault: how many trade frames were rejected, and the first one."""
+    day = utc_date(F.col("received_at")).alias("received_date")
+    return rejected.groupBy(day, "bad_field").agg(
+        F.count("*").alias("frames"), F.min("frame_id").alias("first_frame_id")
+    )
+
+
 def partition_health(decoded: DataFrame) -> DataFrame:
     """Per partition of the trade topic: its load and its broken, mis-keyed and overtaken messages.
 
@@ -74,13 +79,14 @@ def broken_rules(candles: DataFrame) -> DataFrame:
     volume, worth = F.col("volume"), F.col("quote_asset_volume")
     taker_volume = F.col("taker_buy_base_asset_volume")
     taker_worth = F.col("taker_buy_quote_asset_volume")
+    least_amount = F.least("number_of_trades", volume, worth, taker_volume, taker_worth)
     length = F.col("close_time").cast("decimal(20, 0)") - F.col("open_time") + 1
     rules = {
         "missing_value": reduce(or_, map(F.isnull, STORED_CANDLE.names)),
         "not_positive": F.least("open", "high", "low", "close") <= 0,
         "price_order": (F.col("high") < F.greatest("open", "close", "low"))
         | (F.col("low") > F.least("open", "close")),
-        "negative_amount": F.least("number_of_trades", volume, worth, taker_volume, taker_worth) < 0,
+        "negative_amount": least_amount < 0,
         "taker_excess": (taker_volume > volume) | (taker_worth > worth),
         "off_grid": F.col("open_time") % CANDLE_MS != 0,
         "wrong_length": length != CANDLE_MS,
@@ -93,53 +99,6 @@ def broken_rules(candles: DataFrame) -> DataFrame:
     )
 
 
-def history_gaps(
-    candles: DataFrame, tracked: DataFrame, start: datetime, end: datetime
-) -> DataFrame:
-    """Runs of four-hour slots in `[start, end)` for which a symbol has no finished candle.
-
-    Covers the symbols that have candles and the tracked ones.
-    """
-    first_slot, end_slot = (-(-epoch_ms(edge) // CANDLE_MS) * CANDLE_MS for edge in (start, end))
-    open_time, slot = F.col("open_time"), F.col("_slot")
-    on_grid = (open_time >= first_slot) & (open_time < end_slot) & (open_time % CANDLE_MS == 0)
-    held = candles.where(on_grid & is_closed()).select("symbol", open_time.alias("_slot"))
-    # Every symbol "holds" the slot after the range, which closes its trailing run.
-    stops = candles.select("symbol").union(tracked).withColumn("_slot", F.lit(end_slot))
-
-    # After `distinct`, a symbol has at most one row per slot of the range.
-    window = Window.partitionBy("symbol").orderBy("_slot")
-    run_start = F.coalesce(F.lag(slot).over(window) + CANDLE_MS, F.lit(first_slot))
-    missing = ((slot - F.col("start_time")) / CANDLE_MS).cast("long")
-    return (
-        held.union(stops)
-        .distinct()
-        .withColumn("start_time", run_start)
-        .where(missing > 0)
-        .select("symbol", "start_time", (slot - CANDLE_MS).alias("end_time"), missing.alias("missing"))
-    )
-
-
-def id_gaps(trades: DataFrame) -> DataFrame:
-    """Ranges of trade ids that are missing between two of a symbol's trades, and when they fell."""
-    identified = trades.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    ids = identified.groupBy("symbol", "trade_id").agg(
-        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
-    )
-    segments = Series(order=("trade_id",)).segments(identified)
-    lower_id = Running.latest(F.struct("trade_id", "first_time", "last_time"))
-    linked = segments.running(ids, {"_before": lower_id})
-    first, last = F.col("_before.trade_id") + 1, F.col("trade_id") - 1
-    return linked.where(first < F.col("trade_id")).select(
-        "symbol",
-        first.alias("first_missing"),
-        last.alias("last_missing"),
-        F.try_subtract(F.col("trade_id"), first).alias("missing"),
-        F.col("_before.last_time").alias("time_before"),
-        F.col("first_time").alias("time_after"),
-    )
-
-
 def reconcile(bars: DataFrame, candles: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Bars of captured trades beside the exchange's finished candles of the same stretch of time.
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros
 from tickloom.functions.formulas import percent_of
-from tickloom.operators.candles import candle_indicators
-from tickloom.operators.features import AVERAGE_PERIODS, MODEL_TARGET
-from tickloom.operators.indicators import Indicators, Shifted
+from tickloom.operators.candles import candle_indicators, closing_prices
+from tickloom.operators.features import AVERAGE_PERIODS, BAR_FEATURES, MODEL_TARGET
+from tickloom.operators.indicators import Indicators, Shifted, add_indicators
+from tickloom.operators.series import BARS
 
 OVERSOLD, OVERBOUGHT = 30, 70
 # Indicators are rounded to this many decimals before they are compared, so noise can't decide.
@@ -21,7 +22,8 @@ _DECIMALS = 6
 
 def outcomes_by_rsi_zone(candles: DataFrame, period: int = 14) -> DataFrame:
     """Per symbol and RSI zone: what the next price did. Rows with a partial RSI are left out."""
-    featured = candle_indicators(candles, Indicators(rsi=period, horizon=1), is_warm=Shifted(-period))
+    indicators = Indicators(rsi=period, horizon=1)
+    featured = candle_indicators(candles, indicators, is_warm=Shifted(-period))
     rsi = F.round(f"rsi_{period}", _DECIMALS)
     zone = F.when(rsi < OVERSOLD, "oversold").when(rsi > OVERBOUGHT, "overbought")
     return (
@@ -96,3 +98,35 @@ def step_returns(candles: DataFrame, step: timedelta) -> DataFrame:
         .dropna(subset="momentum_1")
         .select("symbol", "timestamp", F.col("momentum_1").alias("change"))
     )
+
+
+def bar_input_skew(candles: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per unit-free model input: how it differs when computed from bars instead of candles.
+
+    Models learn from closing prices but score live bars, whose prices are means and so smoother.
+    Both versions are computed over the times at which a symbol has a bar and a finished candle.
+    """
+    indicators = Indicators(
+        rsi=14, volatility=6, momentum=BAR_FEATURES.momentum, tolerance=BAR_FEATURES.tolerance
+    )
+    inputs = [name for name in indicators.columns if name != "volatility_6"]
+    closes = closing_prices(candles).selectExpr(
+        "symbol", "timestamp AS window_start", "price AS close"
+    )
+    paired = closes.join(bars, ["symbol", "window_start"])
+    from_closes = add_indicators(paired, indicators, "close", BARS)
+    renamed = from_closes.withColumnsRenamed({name: f"candle_{name}" for name in inputs})
+    versions = ", ".join(f"'{name}', candle_{name}, {name}" for name in inputs)
+    return (
+        add_indicators(renamed, indicators, "price", BARS)
+        .selectExpr(f"stack({len(inputs)}, {versions}) AS (feature, candle, bar)")
+        .dropna()
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.expr("avg(bar - candle)").alias("bias"),
+            F.expr("avg(abs(bar - candle))").alias("mean_distance"),
+            F.stddev_samp("candle").alias("candle_stddev"),
+            F.stddev_samp("bar").alias("bar_stddev"),
+        )
+    )

@@ -39,7 +39,9 @@ MAX_CUTS = 50_000
 SAMPLES_PER_SEGMENT = 100
 
 
-class _Sizing(NamedTuple):
+class Sizing(NamedTuple):
+    """Whether a series is too long for one task, and into what the work should be divided."""
+
     needs_cuts: bool
     segment_rows: int
     tasks: int
@@ -87,10 +89,6 @@ class Series:
         ranked = rows.withColumn(rank, F.row_number().over(window))
         return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank) - 1)
 
-    def is_short(self, rows: DataFrame) -> bool:
-        """Whether one task can take the longest series in `rows`. Runs a small job."""
-        return not self._measure(rows, min_rows=1).needs_cuts
-
     def segments(self, rows: DataFrame, min_rows: int = 1) -> "Segments":
         """Measure the series in `rows`, which runs a small job, and cut those that are too long.
 
@@ -98,16 +96,18 @@ class Series:
         """
         if self.bounded:
             return Segments(self)
-        needs_cuts, size, tasks = self._measure(rows, min_rows)
+        needs_cuts, size, tasks = self.measure(rows, min_rows)
         if not needs_cuts:
             return Segments(self, tasks)
         cuts = self._cuts(rows, size, samples=max(min_rows, SAMPLES_PER_SEGMENT))
         # At most `MAX_CUTS` places. Holding them fixes them for every later stage and retry.
         held = cuts.toArrow()
         most_cuts = max(map(len, held["_cuts"]), default=0)
-        return Segments(self, tasks, rows.sparkSession.createDataFrame(held, cuts.schema), most_cuts)
+        fixed = rows.sparkSession.createDataFrame(held, cuts.schema)
+        return Segments(self, tasks, fixed, most_cuts)
 
-    def _measure(self, rows: DataFrame, min_rows: int) -> _Sizing:
+    def measure(self, rows: DataFrame, min_rows: int = 1) -> Sizing:
+        """Count the series' rows, in a job that reads nothing but their keys."""
         lengths = rows.groupBy(*self.key).agg(F.count("*").alias("_length"))
         total, longest = lengths.selectExpr("nvl(sum(_length), 0)", "nvl(max(_length), 0)").first()
         spark = rows.sparkSession
@@ -117,18 +117,18 @@ class Series:
         size = max(wanted, min_rows, SAMPLES_PER_SEGMENT, math.ceil(total / MAX_CUTS))
         tasks = max(cores, math.ceil(total / max(size, task_rows)))
         # Cutting takes further passes, which don't pay for a series of less than two segments.
-        return _Sizing(longest > 2 * size, size, tasks)
+        return Sizing(longest > 2 * size, size, tasks)
 
     def _cuts(self, rows: DataFrame, size: int, samples: int) -> DataFrame:
         """Per long series, the sorted places at which its second and later segments start."""
         columns = [*self.key, *self.order]
         is_sampled = F.pmod(F.xxhash64(*columns), F.lit(math.ceil(size / samples))) == 0
-        earlier_samples = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.order)) - 1
+        in_order = Window.partitionBy(*self.key).orderBy(*self.order)
         return (
             rows.select(*columns)
             .where(is_sampled)
             .distinct()
-            .withColumn(ROW, earlier_samples)
+            .withColumn(ROW, F.row_number().over(in_order) - 1)
             .where((F.col(ROW) > 0) & (F.col(ROW) % samples == 0))
             .groupBy(*self.key)
             .agg(F.sort_array(F.collect_list(self.place)).alias("_cuts"))
@@ -218,7 +218,8 @@ class Segments:
     @property
     def window(self) -> str:
         """SQL for the window of one segment's rows, in order."""
-        partition, order = (", ".join(map(quoted, by)) for by in (self.partition, self.series.order))
+        partition = ", ".join(map(quoted, self.partition))
+        order = ", ".join(map(quoted, self.series.order))
         return f"PARTITION BY {partition} ORDER BY {order}"
 
     def assign(

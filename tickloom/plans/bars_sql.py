@@ -19,7 +19,8 @@ SELECT symbol, open_time,
     sum(if(NOT is_buyer_maker, quantity, 0)) AS taker_buy_base_asset_volume,
     sum(if(NOT is_buyer_maker, price * quantity, 0)) AS taker_buy_quote_asset_volume,
     '4h' AS "interval"
-FROM (SELECT *, floor(timestamp / {FOUR_HOURS_MS})::BIGINT * {FOUR_HOURS_MS} AS open_time FROM trades)
+FROM (SELECT *, floor(timestamp / {FOUR_HOURS_MS})::BIGINT * {FOUR_HOURS_MS} AS open_time
+      FROM trades)
 WHERE timestamp IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
 GROUP BY symbol, open_time
 """
@@ -27,14 +28,17 @@ GROUP BY symbol, open_time
 BARS_GAP_FILLED = f"""
 WITH bars AS ({BARS_4H}),
 grid AS (
-    SELECT symbol, unnest(generate_series(min(window_start), max(window_start), INTERVAL 4 HOUR)) AS start
+    SELECT symbol,
+        unnest(generate_series(min(window_start), max(window_start), INTERVAL 4 HOUR)) AS start
     FROM bars GROUP BY symbol)
 SELECT grid.symbol, start AS window_start, start + INTERVAL 4 HOUR AS window_end,
     if(bars.window_start IS NULL,
-       last_value(price IGNORE NULLS) OVER (PARTITION BY grid.symbol ORDER BY start), price) AS price,
+       last_value(price IGNORE NULLS) OVER (PARTITION BY grid.symbol ORDER BY start),
+       price) AS price,
     if(bars.window_start IS NULL, 0, volume) AS volume,
     bars.window_start IS NULL AS is_filled
-FROM grid LEFT JOIN bars ON bars.symbol IS NOT DISTINCT FROM grid.symbol AND bars.window_start = start
+FROM grid
+LEFT JOIN bars ON bars.symbol IS NOT DISTINCT FROM grid.symbol AND bars.window_start = start
 """
 
 BARS_LATE_TRADE_MERGE = f"""

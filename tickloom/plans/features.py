@@ -88,7 +88,7 @@ def features_range_rebuild(
     start: datetime = utc(2024, 3, 1),
     end: datetime = utc(2024, 3, 8),
 ) -> DataFrame:
-    """The days from `start` to `end` of a feature table, rebuilt with warm-up from earlier points."""
+    """A feature table's days from `start` to `end`, rebuilt with warm-up from earlier points."""
     features = FeatureTable(spark, output or work_folder(spark, "features"))
     features.rebuild_days(price_points(spark, archive, "volume"), start, end)
     return features.read().where((F.col("timestamp") >= start) & (F.col("timestamp") < end))

@@ -14,7 +14,8 @@ FEED_REPLAY_TO_FEATURES = sql.bar_features_of(sql.bars_of(FEED_TO_TRADE_TOPIC, s
 
 LATEST_FEATURE_VECTOR = f"""
 SELECT symbol, point_id, timestamp, {sql.MODEL_INPUT_COLUMNS} FROM ({ALL_FEATURES})
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC NULLS LAST, point_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY symbol ORDER BY timestamp DESC NULLS LAST, point_id DESC) = 1
 """
 
 CANDLE_TRAINING_SET = f"""

@@ -13,7 +13,7 @@ from tickloom.plans.inputs import watched_symbols
 from tickloom.schemas import CANDLE, TRADE
 from tickloom.session import work_folder
 from tickloom.sources.archive import read_archive
-from tickloom.sources.feed import REJECTED_FRAME
+from tickloom.sources.feed import REJECTED_FRAME, accepted_trades, classify_frames
 from tickloom.sources.logs import Log
 from tickloom.sources.messages import decode_trades
 from tickloom.sources.pages import REJECTED_PAGE_PART, page_candles, page_elements
@@ -41,7 +41,7 @@ def candle_backfill_to_topic(
     end: datetime = BACKFILL_END,
     months: int = 3,
 ) -> DataFrame:
-    """The history topic after the fetched pages have been stitched into three months of candles."""
+    """The history topic after the fetched pages are stitched into three months of candles."""
     folder = output or work_folder(spark, "backfill")
     topic = FolderTopic(spark, f"{folder}/history")
     quarantine = Log(spark, f"{folder}/quarantine", REJECTED_PAGE_PART)
@@ -69,7 +69,7 @@ def ingest_backfill_then_live(
 
 
 def candle_history_upsert(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """The stored candle history after refetched pages are merged in, with each candle's outcome."""
+    """The stored candle history after refetched pages are merged in, with each one's outcome."""
     history = CandleHistory(spark, output or work_folder(spark, "candle-history"))
     if not history.table.version:
         history.store(candles_dedup(spark, archive))
@@ -77,6 +77,12 @@ def candle_history_upsert(spark: SparkSession, archive: str, output: str = "") -
     return history.read()
 
 
+def feed_trades_decode(spark: SparkSession, archive: str) -> DataFrame:
+    """The recorded feed's usable trades in the shape of the trade archive, ready to extend it."""
+    frames = classify_frames(read_archive(spark, archive, "feed_frames"))
+    return accepted_trades(frames, "received_at")
+
+
 def trade_messages_parse(spark: SparkSession, archive: str) -> DataFrame:
     """Every message of the trade topic as a typed row; broken fields and messages give nulls."""
     decoded = decode_trades(read_archive(spark, archive, "trade_messages"))
@@ -112,7 +118,7 @@ def trades_encode_messages(spark: SparkSession, archive: str, output: str = "")
 
 
 def trades_write_by_symbol(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """What a store with one time-ordered folder per symbol holds once the archive is written to it."""
+    """What a store laid out by symbol and time holds once the archive is written to it."""
     store = SymbolStore(spark, output or work_folder(spark, "trades-by-symbol"))
     store.replace(read_archive(spark, archive, "trades"))
     return store.inventory()

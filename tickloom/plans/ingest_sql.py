@@ -8,6 +8,11 @@ SELECT symbol AS message_key, symbol, price, quantity, timestamp, trade_id, is_b
 FROM ({sql.CLASSIFIED_FRAMES}) WHERE kind = 'accepted'
 """
 
+FEED_TRADES_DECODE = f"""
+SELECT symbol, price, quantity, timestamp, trade_id, is_buyer_maker, received_at
+FROM ({sql.CLASSIFIED_FRAMES}) WHERE kind = 'accepted'
+"""
+
 TRADE_MESSAGES_PARSE = f"""
 SELECT log_partition, log_offset, decode(key) AS message_key, symbol, price, quantity,
     epoch_ms(timestamp) AS timestamp, trade_id, is_buyer_maker
@@ -77,7 +82,8 @@ QUALIFY row_number() OVER (candle ORDER BY fetched_at DESC, is_incoming) = 1
 
 TRADES_DEDUP = f"""
 SELECT *, count(*) OVER trade AS deliveries,
-    count(DISTINCT struct_pack(price, quantity, timestamp, is_buyer_maker)) OVER trade > 1 AS conflicting
+    count(DISTINCT struct_pack(price, quantity, timestamp, is_buyer_maker)) OVER trade > 1
+        AS conflicting
 FROM {sql.TRADES} WHERE symbol IS NOT NULL AND trade_id IS NOT NULL
 WINDOW trade AS (PARTITION BY symbol, trade_id)
 QUALIFY row_number() OVER (trade ORDER BY received_at, timestamp NULLS LAST, price NULLS LAST,
@@ -91,3 +97,9 @@ SELECT symbol, upper(symbol) AS request_symbol, * EXCLUDE (symbol)
 FROM (SELECT * REPLACE (lower(trim(symbol, ' ')) AS symbol) FROM {sql.TRADES})
 WHERE symbol IN ({sql.TRACKED})
 """
+
+TRADES_WRITE_BY_SYMBOL = """
+SELECT symbol, count(*) AS trades, sum(quantity) AS volume,
+    min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM trades GROUP BY symbol
+"""

@@ -1,7 +1,7 @@
 """DuckDB SQL that the statements in the other `*_sql` modules share.
 
-Those statements say in the plainest way what each query returns, over views named like the archive's
-tables. The tests compare the Spark results with them. Instants come out as UTC without a zone.
+Those statements say in the plainest way what each query returns, over views named like the
+archive's tables. The tests compare the Spark results with them. Instants are UTC without a zone.
 """
 
 MINUTE_MS = 60_000
@@ -28,7 +28,9 @@ def in_utc(table: str, column: str) -> str:
 TRADES = in_utc("trades", "received_at")
 POINTS = f"SELECT point_id, symbol, timestamp, price FROM {in_utc('price_points', 'timestamp')}"
 POINTS_WITH_VOLUME = f"SELECT * EXCLUDE (received_at) FROM {in_utc('price_points', 'timestamp')}"
-TRACKED = "SELECT DISTINCT lower(trim(symbol, ' ')) AS symbol FROM watchlist WHERE trim(symbol) <> ''"
+TRACKED = """
+SELECT DISTINCT lower(trim(symbol, ' ')) AS symbol FROM watchlist WHERE trim(symbol) <> ''
+"""
 
 NEWEST_CANDLES = f"""
 SELECT *, count(*) OVER (PARTITION BY symbol, open_time) AS versions,
@@ -46,7 +48,8 @@ FROM ({NEWEST_CANDLES}) WHERE is_closed
 
 def json_of_type(text: str, kind: str) -> str:
     """`text` as JSON if it is a well-formed `OBJECT` or `ARRAY`, else null."""
-    return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = '{kind}', {text}::JSON, NULL) END"
+    of_kind = f"if(json_type({text}) = '{kind}', {text}::JSON, NULL)"
+    return f"CASE WHEN json_valid({text}) THEN {of_kind} END"
 
 
 def bare(document: str, key: str, sql_type: str) -> str:
@@ -63,12 +66,12 @@ def decimal(text: str) -> str:
     """Finite decimal text as a double, else null."""
     pattern = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 def integer(text: str, sql_type: str) -> str:
     """The text of a whole number as `sql_type`, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, '\s*[+-]?\d+\s*') THEN try_cast({text} AS {sql_type}) END"
+    return rf"if(regexp_full_match({text}, '\s*[+-]?\d+\s*'), try_cast({text} AS {sql_type}), NULL)"
 
 
 DECODED_MESSAGES = f"""
@@ -83,16 +86,22 @@ FROM (SELECT *, {json_of_type("text", "OBJECT")} AS document
       FROM (SELECT *, try(decode(value)) AS text FROM trade_messages))
 """
 
+BAD_FIELD = """CASE
+    WHEN json_type(event, '$.s') IS DISTINCT FROM 'VARCHAR' THEN 'symbol'
+    WHEN price IS NULL THEN 'price'
+    WHEN quantity IS NULL THEN 'quantity'
+    WHEN timestamp IS NULL AND json_type(event, '$.T') IS DISTINCT FROM 'NULL' THEN 'timestamp'
+    WHEN trade_id IS NULL AND json_type(event, '$.t') IS DISTINCT FROM 'NULL' THEN 'trade_id'
+    WHEN is_buyer_maker IS NULL AND json_type(event, '$.m') IS DISTINCT FROM 'NULL'
+        THEN 'is_buyer_maker' END"""
+
 CLASSIFIED_FRAMES = f"""
 SELECT *, CASE
     WHEN coalesce(payload, '') = '' THEN 'empty'
     WHEN event IS NULL THEN 'malformed'
     WHEN (event ->> '$.e') IS NULL THEN 'control'
     WHEN (event ->> '$.e') <> 'trade' THEN 'other_event'
-    WHEN json_type(event, '$.s') = 'VARCHAR' AND price IS NOT NULL AND quantity IS NOT NULL
-        AND (timestamp IS NOT NULL OR json_type(event, '$.T') = 'NULL')
-        AND (trade_id IS NOT NULL OR json_type(event, '$.t') = 'NULL')
-        AND json_type(event, '$.m') IN ('BOOLEAN', 'NULL') THEN 'accepted'
+    WHEN {BAD_FIELD} IS NULL THEN 'accepted'
     ELSE 'rejected' END AS kind
 FROM (
     SELECT *, lower(event ->> '$.s') AS symbol,
@@ -142,7 +151,8 @@ def with_exponential_averages(numbered_rows: str, periods: tuple[int, ...]) -> s
     first = ", ".join(f"price AS ema_{n}" for n in periods)
     following = ", ".join(
         f"""CASE WHEN r.place <= {n} THEN r.mean_so_far
-            ELSE coalesce(2 / {n + 1} * r.price + (1 - 2 / {n + 1}) * ema_{n}, ema_{n}, r.price) END"""
+            ELSE coalesce(2 / {n + 1} * r.price + (1 - 2 / {n + 1}) * ema_{n},
+                ema_{n}, r.price) END"""
         for n in periods
     )
     return f"""(

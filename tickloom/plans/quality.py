@@ -5,22 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import FOUR_HOURS, utc
-from tickloom.operators import profiles, quality
+from tickloom.operators import gaps, profiles, quality
 from tickloom.operators.bars import trade_bars
 from tickloom.plans.inputs import watched_symbols
 from tickloom.sources.archive import read_archive
-from tickloom.sources.feed import classify_frames
+from tickloom.sources.feed import classify_frames, rejected_frames
 from tickloom.sources.messages import ALLOWED_DELAY, decode_trades
-from tickloom.sources.pages import page_elements
+from tickloom.sources.pages import PAGE_SIZE, page_elements
+
+# The three months of history that should be complete.
+HISTORY_START, HISTORY_END = utc(2024, 1, 2), utc(2024, 4, 1)
 
 
 def feed_frame_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Per connection: its accepted and rejected trades, other events, control frames and garbage."""
+    """Per connection: accepted and rejected trades, other events, control frames and garbage."""
     return quality.frames_by_kind(classify_frames(read_archive(spark, archive, "feed_frames")))
 
 
+def feed_reject_reasons(spark: SparkSession, archive: str) -> DataFrame:
+    """Why trade frames were rejected each day, to notice when the exchange changes a field."""
+    frames = classify_frames(read_archive(spark, archive, "feed_frames"))
+    return quality.faults_by_field(rejected_frames(frames))
+
+
 def trade_topic_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Per partition of the trade topic: load, broken messages, wrong keys and trades out of order."""
+    """Per partition of the trade topic: load, broken messages, wrong keys and overtaken trades."""
     return quality.partition_health(decode_trades(read_archive(spark, archive, "trade_messages")))
 
 
@@ -35,19 +44,27 @@ def candle_validation(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def candle_history_gaps(
-    spark: SparkSession,
-    archive: str,
-    start: datetime = utc(2024, 1, 2),
-    end: datetime = utc(2024, 4, 1),
+    spark: SparkSession, archive: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
 ) -> DataFrame:
     """The stretches of the history that are missing or unfinished, and so need fetching again."""
     candles = read_archive(spark, archive, "candles")
-    return quality.history_gaps(candles, watched_symbols(spark, archive), start, end)
+    return gaps.history_gaps(candles, watched_symbols(spark, archive), start, end)
+
+
+def backfill_requests(
+    spark: SparkSession,
+    archive: str,
+    start: datetime = HISTORY_START,
+    end: datetime = HISTORY_END,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The page requests that would complete the history, instead of fetching all of it again."""
+    return gaps.page_requests(candle_history_gaps(spark, archive, start, end), start, page_size)
 
 
 def trade_id_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """Trades lost in reconnects, found from the gaps in each symbol's trade ids."""
-    return quality.id_gaps(read_archive(spark, archive, "trades"))
+    return gaps.id_gaps(read_archive(spark, archive, "trades"))
 
 
 def bars_candle_reconciliation(spark: SparkSession, archive: str) -> DataFrame:

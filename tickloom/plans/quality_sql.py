@@ -11,6 +11,12 @@ SELECT connection_id, kind, count(*) AS frames,
 FROM ({sql.CLASSIFIED_FRAMES}) GROUP BY connection_id, kind
 """
 
+FEED_REJECT_REASONS = f"""
+SELECT received_at::DATE AS received_date, {sql.BAD_FIELD} AS bad_field,
+    count(*) AS frames, min(frame_id) AS first_frame_id
+FROM ({sql.CLASSIFIED_FRAMES}) WHERE kind = 'rejected' GROUP BY ALL
+"""
+
 TRADE_TOPIC_AUDIT = f"""
 SELECT log_partition, count(*) AS messages,
     sum(coalesce(octet_length(value), 0))::BIGINT AS value_bytes,
@@ -55,19 +61,30 @@ CANDLE_VALIDATION = "\nUNION ALL\n".join(
     for rule, is_broken in _CANDLE_RULES.items()
 )
 
+_FIRST_SLOT = "epoch_ms(TIMESTAMP '2024-01-02')"
+_MISSING_SLOTS = f"""
+SELECT symbol,
+    unnest(range({_FIRST_SLOT}, epoch_ms(TIMESTAMP '2024-04-01'), {FOUR_HOURS_MS})) AS slot
+FROM (SELECT symbol FROM candles UNION {sql.TRACKED})
+EXCEPT
+SELECT symbol, open_time FROM candles WHERE close_time * 1000 < epoch_us(fetched_at)
+"""
+
 CANDLE_HISTORY_GAPS = f"""
 SELECT symbol, min(slot) AS start_time, max(slot) AS end_time, count(*) AS missing
 FROM (
     SELECT *, slot - {FOUR_HOURS_MS} * row_number() OVER (PARTITION BY symbol ORDER BY slot) AS run
-    FROM (
-        SELECT symbol, unnest(range(epoch_ms(TIMESTAMP '2024-01-02'),
-            epoch_ms(TIMESTAMP '2024-04-01'), {FOUR_HOURS_MS})) AS slot
-        FROM (SELECT symbol FROM candles UNION {sql.TRACKED})
-        EXCEPT
-        SELECT symbol, open_time FROM candles WHERE close_time * 1000 < epoch_us(fetched_at)))
+    FROM ({_MISSING_SLOTS}))
 GROUP BY symbol, run
 """
 
+BACKFILL_REQUESTS = f"""
+SELECT symbol, upper(symbol) AS request_symbol,
+    min(slot) AS start_time, max(slot) AS end_time, count(*) AS missing
+FROM ({_MISSING_SLOTS})
+GROUP BY symbol, (slot - {_FIRST_SLOT}) // {1000 * FOUR_HOURS_MS}
+"""
+
 TRADE_ID_GAPS = """
 SELECT symbol, lag(trade_id) OVER ids + 1 AS first_missing, trade_id - 1 AS last_missing,
     trade_id - lag(trade_id) OVER ids - 1 AS missing,

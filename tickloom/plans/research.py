@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.clock import FOUR_HOURS
 from tickloom.models.examples import training_rows
 from tickloom.operators import research
+from tickloom.operators.bars import trade_bars
 from tickloom.operators.correlation import column_correlations, correlations_with_tracked
 from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
 from tickloom.operators.profiles import monthly_distributions
 from tickloom.plans.inputs import stored_candles, watched_symbols
+from tickloom.sources.archive import read_archive
 
 
 def rsi_zone_outcomes(spark: SparkSession, archive: str) -> DataFrame:
@@ -46,3 +48,9 @@ def watchlist_return_correlation(spark: SparkSession, archive: str) -> DataFrame
     """How closely every symbol's four-hour returns follow those of each tracked symbol."""
     returns = research.step_returns(stored_candles(spark, archive), FOUR_HOURS)
     return correlations_with_tracked(returns, watched_symbols(spark, archive), min_pairs=30)
+
+
+def live_input_skew(spark: SparkSession, archive: str) -> DataFrame:
+    """How far inputs from mean-price bars lie from the inputs from closes that models learn on."""
+    bars = trade_bars(read_archive(spark, archive, "trades"), FOUR_HOURS)
+    return research.bar_input_skew(stored_candles(spark, archive), bars)

@@ -1,14 +1,17 @@
 """What the exact queries in `research` return, in DuckDB SQL."""
 
 from tickloom.plans import inputs_sql as sql
+from tickloom.plans.bars_sql import BARS_4H
 from tickloom.plans.features_sql import CANDLE_FEATURES, CANDLE_TRAINING_SET
 
 RSI_ZONE_OUTCOMES = f"""
 SELECT symbol,
     CASE WHEN round(rsi_14, 6) < 30 THEN 'oversold' WHEN round(rsi_14, 6) > 70 THEN 'overbought'
         ELSE 'neutral' END AS zone,
-    count(*) AS candles, avg(target_pct_change_1) AS mean_change, avg(target_direction_1) AS up_share
-FROM (FROM ({CANDLE_FEATURES}) QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp) > 14)
+    count(*) AS candles, avg(target_pct_change_1) AS mean_change,
+    avg(target_direction_1) AS up_share
+FROM (FROM ({CANDLE_FEATURES})
+      QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp) > 14)
 WHERE target_pct_change_1 IS NOT NULL
 GROUP BY ALL
 """
@@ -57,8 +60,8 @@ GROUP BY column_a, column_b
 WATCHLIST_RETURN_CORRELATION = f"""
 WITH changes AS (
     SELECT symbol, timestamp, momentum_1 AS change FROM ({CANDLE_FEATURES})
-    QUALIFY change IS NOT NULL
-        AND timestamp - INTERVAL 4 HOUR = lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp))
+    QUALIFY change IS NOT NULL AND timestamp - INTERVAL 4 HOUR
+        = lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp))
 SELECT t.symbol AS tracked_symbol, o.symbol, count(*) AS pairs,
     if(min(t.change) < max(t.change) AND min(o.change) < max(o.change),
        corr(o.change, t.change), NULL) AS correlation,
@@ -68,3 +71,28 @@ WHERE t.symbol IN ({sql.TRACKED})
 GROUP BY t.symbol, o.symbol
 HAVING count(*) >= 30
 """
+
+
+def _unit_free_inputs(side: str) -> str:
+    prices = f"""
+    SELECT c.symbol, timestamp, {side}.price FROM ({sql.CANDLE_PRICES}) c
+    JOIN ({BARS_4H}) b ON b.symbol = c.symbol AND window_start = timestamp
+    """
+    return f"""(
+    FROM (
+        SELECT * EXCLUDE (volatility_6) FROM (
+            SELECT symbol, timestamp, {sql.rsi_column(14, 1e-12)}, {sql.volatility_columns(6)},
+                {sql.momentum_columns((1, 3, 6, 12))}
+            FROM {sql.numbered(prices, "timestamp")}))
+    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (symbol, timestamp)))))
+    """
+
+
+LIVE_INPUT_SKEW = f"""
+SELECT feature, count(*) AS pairs, avg(bar.value - candle.value) AS bias,
+    avg(abs(bar.value - candle.value)) AS mean_distance,
+    stddev_samp(candle.value) AS candle_stddev, stddev_samp(bar.value) AS bar_stddev
+FROM {_unit_free_inputs("c")} candle
+JOIN {_unit_free_inputs("b")} bar USING (symbol, timestamp, feature)
+GROUP BY feature
+"""

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the recorded topics in `batches` steps; results don't depend on those."""
+"""The streaming jobs, run over the recorded topics as if those arrived in `batches` steps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tickloom.streaming.features import (
     BAR_LABELS,
     FEATURE_ROW,
     FINAL_FEATURES,
+    INDICATOR_ROW,
     MODEL_INPUT_ROW,
     provisional_only,
     start_final_features,
@@ -35,8 +36,6 @@ from tickloom.streaming.trades import LATE_TRADE, start_trade_dedup
 # Where the candle history ends and live bars take over.
 HANDOVER = utc(2024, 4, 1)
 
-_INDICATOR_ROW = record(BAR, FINAL_FEATURES.schema)
-
 
 def _trade_topic_replay(spark: SparkSession, archive: str) -> Replay:
     return Replay(read_archive(spark, archive, "trade_messages"), "appended_at")
@@ -129,15 +128,15 @@ def live_feature_stream(spark: SparkSession, archive: str, batches: int = 2) ->
 
 
 def stream_provisional_features(spark: SparkSession, archive: str, batches: int = 3) -> DataFrame:
-    """Every indicator row that was sent while its bar was still open, with the number of its batch."""
+    """Every indicator row that was sent while its bar was still open, with its batch's number."""
     replay = _trade_topic_replay(spark, archive)
-    log = replay.log("provisional", _INDICATOR_ROW)
+    log = replay.log("provisional", INDICATOR_ROW)
     sinks = [provisional_only(log.append)]
     replay.play(
         replay.slices(batches),
         lambda: start_live_features(replay.stream, sinks, indicators=FINAL_FEATURES),
     )
-    return log.read().select(F.col(OFFSET).alias("batch"), *_INDICATOR_ROW.names)
+    return log.read().select(F.col(OFFSET).alias("batch"), *INDICATOR_ROW.names)
 
 
 def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
@@ -148,7 +147,7 @@ def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) ->
     replay.play_with_restart(
         replay.slices(batches), lambda: start_final_features(replay.stream, sinks)
     )
-    return decode(topic.read(), _INDICATOR_ROW).select(*_INDICATOR_ROW.names)
+    return decode(topic.read(), INDICATOR_ROW).select(*INDICATOR_ROW.names)
 
 
 def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:

@@ -22,5 +22,5 @@ def read_archive(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stored_row_id() -> Column:
-    """Tells identical rows of `read_archive` apart by where they are stored, alike in every read."""
+    """Tells identical rows of `read_archive` apart by where they lie, alike in every read."""
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")

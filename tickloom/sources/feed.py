@@ -67,9 +67,9 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     return with_sql(checked, {"kind": _KIND}).drop("_event", "_written")
 
 
-def accepted_trades(classified: DataFrame) -> DataFrame:
+def accepted_trades(classified: DataFrame, *frame_columns: str) -> DataFrame:
     """The typed trades of the accepted frames."""
-    return classified.where("kind = 'accepted'").select(*TRADE.names)
+    return classified.where("kind = 'accepted'").select(*TRADE.names, *frame_columns)
 
 
 def rejected_frames(classified: DataFrame) -> DataFrame:

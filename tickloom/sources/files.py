@@ -35,8 +35,9 @@ class Folder:
         return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
 
     def names(self, name: str) -> list[str]:
-        """The entries of a folder."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]
+        """The entries of a folder; none if it is missing."""
+        entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def reserve(self, parent: str) -> str:
         """A new name under `parent` that no other run can have used."""
@@ -83,11 +84,15 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._seen = folder.count("versions")
 
     @property
     def count(self) -> int:
         """How many there are, which is also the number of the latest."""
-        return self._folder.count("versions")
+        # A stream commits with every batch, so listing them all would take ever longer.
+        while self._folder.exists(self._name(self._seen + 1)):
+            self._seen += 1
+        return self._seen
 
     def latest(self) -> Any:
         """The newest document; None if there is none."""

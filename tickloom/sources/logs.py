@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,7 @@ class Log:
         return reader.parquet(self._folder / self._ENTRIES)
 
     def stream(self, checkpoint: str, start: StartPosition = "latest") -> DataFrame:
-        """Follow the log. The first start's position is kept in `checkpoint` and holds for good."""
+        """Follow the log. The first start's position is kept in `checkpoint`, for good."""
         if start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
         memory = Folder(self.spark, checkpoint)
@@ -89,3 +90,16 @@ class Log:
         reader = self.spark.readStream.schema(self._stored_schema)
         rows = reader.option("recursiveFileLookup", True).parquet(self._folder / self._ENTRIES)
         return rows.where(F.col(OFFSET) >= first_offset)
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """A folder into which another program moves finished Parquet files."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def stream(self, checkpoint: str, start: StartPosition = "earliest") -> DataFrame:
+        """Follow the folder. Files have no position, so a first start reads all that are there."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)

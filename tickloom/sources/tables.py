@@ -96,6 +96,12 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that earlier runs left behind. They may go once no reader or writer is active."""
+        in_use = set(self._current().folders.values())
+        folders = (f"data/{name}" for name in self._folder.names("data"))
+        return sorted(self._folder / folder for folder in folders if folder not in in_use)
+
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
         if not self.version:
@@ -178,8 +184,9 @@ class Table:
             return rows.hint("rebalance", "part") if self._is_partitioned else rows
         # The input partition as the last key also divides a mass of identical rows.
         order = ["part", *self._sorted_by]
-        ranged = rows.withColumn("_input", F.spark_partition_id())
-        return ranged.repartitionByRange(*order, "_input").drop("_input").sortWithinPartitions(*order)
+        tagged = rows.withColumn("_input", F.spark_partition_id())
+        ranged = tagged.repartitionByRange(*order, "_input").drop("_input")
+        return ranged.sortWithinPartitions(*order)
 
     def _discard_own_leftovers(self, version: _Version) -> None:
         """Keep a long-running writer from piling up its own replaced folders."""

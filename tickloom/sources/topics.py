@@ -49,7 +49,7 @@ class KafkaTopic:
         return records.select("key", "value", F.col("timestamp").alias("appended_at"), OFFSET)
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        """Send rows of `key` and `value`. Those without a key share a partition, to stay ordered."""
+        """Send rows of `key` and `value`. Keyless ones share a partition, to stay ordered."""
         routed = messages.withColumn("partition", F.when(F.col("key").isNull(), 0))
         routed.write.format("kafka").options(**self._options(topic=self.name)).save()
 

@@ -7,7 +7,7 @@ bars goes through the batch indicators together with the stored rows that preced
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FOUR_HOURS, MINUTE, later_by
@@ -28,6 +28,7 @@ FINAL_FEATURES = BAR_FEATURES.without_labels()
 BAR_LABELS = Indicators(horizon=1, tolerance=BAR_FEATURES.tolerance)
 
 FEATURE_ROW = record(BAR, BAR_FEATURES.schema)
+INDICATOR_ROW = record(BAR, FINAL_FEATURES.schema)
 MODEL_INPUT_ROW = record(record(symbol=STRING, timestamp=TIMESTAMP), MODEL_INPUT_SCHEMA)
 
 
@@ -42,7 +43,8 @@ def start_live_features(
     A row is sent as soon as its bar has a trade, and again whenever later input can change it. The
     last version of each row equals a batch computation over all trades.
     """
-    features = FeatureTable(trades.spark, f"{trades.checkpoint}/features", indicators, BARS)
+    path = f"{trades.checkpoint}/features"
+    features = FeatureTable(trades.spark, path, indicators, BARS, state_only=True)
 
     def advance(bars: DataFrame, delivery: Delivery) -> None:
         features.update(bars, delivery, fan_out(sinks))
@@ -72,8 +74,8 @@ class RollingFeatures:
     `indicators` has labels, when the bar that they look at has closed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, indicators: Indicators, sink: Sink):
-        self._tails = Table(spark, path)
+    def __init__(self, stream: StreamSettings, indicators: Indicators, sink: Sink):
+        self._tails = Table(stream.spark, f"{stream.checkpoint}/tails")
         self._indicators = indicators
         self._sink = sink
 
@@ -94,8 +96,10 @@ class RollingFeatures:
         indicators, has_past = self._indicators, bool(self._tails.version)
         rows = bars.withColumns({"_is_live": F.lit(True), "_is_new": F.lit(True)})
         if has_past:
-            tails = self._tails.read()
-            active = join_on(tails, bars.select("symbol"), ["symbol"], "left_semi")
+            active, idle = (
+                join_on(self._tails.read(), bars.select("symbol"), ["symbol"], how)
+                for how in ("left_semi", "left_anti")
+            )
             rows = rows.unionByName(active, allowMissingColumns=True)
 
         is_due = {"_is_due": Shifted(indicators.lookahead, "_is_new")}
@@ -106,9 +110,7 @@ class RollingFeatures:
 
             kept = BARS.last_rows(featured, indicators.lookback + indicators.lookahead)
             kept = self._remembered(kept.drop(ROWS_LEFT))
-            if has_past:
-                kept = kept.unionByName(join_on(tails, bars.select("symbol"), ["symbol"], "left_anti"))
-            self._tails.replace(kept, delivery)
+            self._tails.replace(kept.unionByName(idle) if has_past else kept, delivery)
 
     def _remembered(self, rows: DataFrame) -> DataFrame:
         return rows.select(*BAR.names, "_is_live", *self._indicators.ema_columns)
@@ -125,7 +127,7 @@ def start_final_features(
 
     With `BAR_LABELS` or other labels, a bar waits until the symbol's next bar has closed.
     """
-    rolling = RollingFeatures(trades.spark, f"{trades.checkpoint}/tails", indicators, fan_out(sinks))
+    rolling = RollingFeatures(trades, indicators, fan_out(sinks))
     return start_closed_bars(trades, [rolling.deliver], length, delay)
 
 
@@ -150,6 +152,6 @@ def start_model_inputs(
     def from_handover(bars: DataFrame, delivery: Delivery) -> None:
         rolling.deliver(bars.where(F.col("window_start") >= handover), delivery)
 
-    rolling = RollingFeatures(trades.spark, f"{trades.checkpoint}/tails", FINAL_FEATURES, as_inputs)
+    rolling = RollingFeatures(trades, FINAL_FEATURES, as_inputs)
     rolling.start_from(history.where(F.col("timestamp") < handover), length)
     return start_closed_bars(trades, [from_handover], length, delay)

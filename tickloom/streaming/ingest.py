@@ -12,7 +12,7 @@ from tickloom.operators.keys import newest_per_key
 from tickloom.operators.trades import only_tracked
 from tickloom.schemas import CANDLE, STORED_CANDLE, TRADE
 from tickloom.sources.feed import REJECTED_FRAME, accepted_trades, classify_frames, rejected_frames
-from tickloom.sources.logs import Delivery, Log, Sink
+from tickloom.sources.logs import Delivery, Log
 from tickloom.sources.pages import REJECTED_PAGE_PART
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic, decode, encode
@@ -73,7 +73,8 @@ class Ingest:
             return listed.select(F.lit(name).alias("topic"), "*")
 
         history = received("history", decode(self.history_topic.read(), CANDLE), "open_time")
-        return history.union(received("trades", decode(self.trade_topic.read(), TRADE), "timestamp"))
+        trades = received("trades", decode(self.trade_topic.read(), TRADE), "timestamp")
+        return history.union(trades)
 
 
 def start_candle_upsert(candles: StreamSettings, table: Table) -> Job:

@@ -6,10 +6,13 @@ it skip it. Several sinks fed by one stream therefore end up in agreement.
 """
 
 import logging
+import signal
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from threading import Event
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import interval_text
 from tickloom.session import cached, no_rows
 from tickloom.sources.files import Folder
-from tickloom.sources.logs import Delivery, Log, Sink, StartPosition
+from tickloom.sources.logs import Delivery, DropFolder, Log, Sink, StartPosition
 from tickloom.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
+Source = Topic | Log | DropFolder
+
 _POLL_SECONDS = 0.05
 
 
@@ -31,7 +36,7 @@ class StreamSettings:
     """What every streaming job needs to know.
 
     Attributes:
-        source: The topic or log to follow.
+        source: The topic or folder to follow.
         checkpoint: A shared folder for the job's position and state. A job that finds its own
             there resumes, whatever `start` says.
         start: Where in the source the very first run begins.
@@ -39,7 +44,7 @@ class StreamSettings:
         ends_at: When the last message was appended, if the source is a finished recording.
     """
 
-    source: Topic | Log
+    source: Source
     checkpoint: str
     start: StartPosition = "latest"
     every: timedelta = timedelta(0)
@@ -62,13 +67,20 @@ class StreamSettings:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # A batch belongs to the stream's own session, which has adaptive execution turned off.
+            # The union moves it to the job's.
             with cached(no_rows(spark, batch.schema).union(batch)) as held:
-                if held.count():
+                if count := held.count():
                     query_id = Folder(spark, location).read_json("metadata")["id"]
                     sink(held, Delivery(query_id, batch_id))
+                    logger.info("%s: delivered batch %d of %d rows", name, batch_id, count)
 
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", location)
-        return writer.trigger(processingTime=interval_text(self.every)).foreachBatch(on_batch).start()
+        return (
+            rows.writeStream.outputMode(mode)
+            .option("checkpointLocation", location)
+            .trigger(processingTime=interval_text(self.every))
+            .foreachBatch(on_batch)
+            .start()
+        )
 
 
 def fan_out(sinks: Sequence[Sink]) -> Sink:
@@ -106,13 +118,15 @@ class Job:
             query.processAllAvailable()
 
     def run_until_interrupted(self) -> None:
-        """Keep running until Ctrl-C or a failure, which is raised. Either stops all queries."""
-        with self:
-            try:
-                while not any(query.awaitTermination(1) for query in self.queries):
-                    pass
-            except KeyboardInterrupt:
-                logger.info("Interrupted; delivering what has been read")
+        """Keep running until SIGINT, SIGTERM or a failure, which is raised. Then stop all queries.
+
+        Only the main thread can wait for signals.
+        """
+        with _interruption() as interrupted, self:
+            while not interrupted.is_set():
+                if any(query.awaitTermination(1) for query in self.queries):
+                    return
+            logger.info("Interrupted; delivering what has been read")
 
     def stop(self, patience: timedelta = timedelta(minutes=5)) -> None:
         """Let each query deliver what it has read, then stop it.
@@ -121,16 +135,32 @@ class Job:
         """
         deadline = time.monotonic() + patience.total_seconds()
         for query in self.queries:
-            finished = _last_batch(query)
-            while _is_busy(query) and _last_batch(query) == finished and time.monotonic() < deadline:
+            finished = _last_progress(query)
+            while _is_busy(query, since=finished) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
 
 
-def _is_busy(query: StreamingQuery) -> bool:
-    return query.isActive and query.status["isDataAvailable"]
+@contextmanager
+def _interruption() -> Iterator[Event]:
+    """An event that a signal sets. PySpark's own handler would cancel the running batch instead."""
+    interrupted = Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: interrupted.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield interrupted
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
+def _is_busy(query: StreamingQuery, since: str | None) -> bool:
+    """Whether the query is still at the batch that it began after the given progress report."""
+    return query.isActive and query.status["isDataAvailable"] and _last_progress(query) == since
 
 
-def _last_batch(query: StreamingQuery) -> int | None:
+def _last_progress(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
-    return progress.batchId if progress else None
+    return progress.timestamp if progress else None
