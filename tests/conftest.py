@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_archive import write_odd_archive
 from tickloom.operators.series import SEGMENT_ROWS_SETTING
 from tickloom.session import build_session
 
@@ -14,10 +15,13 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose odd time zone and tiny Arrow batches must not show in any result."""
     settings = {
         "spark.driver.memory": "4g",
+        # The tests' jobs end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
@@ -35,9 +39,15 @@ def archive() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_archive() -> str:
-    """The smallest sample archive."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small archive in which every table holds nulls, repeats, ties and broken records."""
+    return write_odd_archive(tmp_path_factory.mktemp("odd-archive"))
+
+
+@pytest.fixture(params=["archive", "odd_archive"])
+def any_archive(request: pytest.FixtureRequest) -> str:
+    """Runs a test twice: on the sample archive and on the odd one."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

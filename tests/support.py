@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,9 @@ from tickloom.sources.archive import ARCHIVE_SCHEMAS
 def statement_of(query: Query) -> str | None:
     """The SQL beside a query that says what it returns, if there is any."""
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if not find_spec(module):
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 def run_sql(archive: str, statement: str, **tables: DataFrame) -> pa.Table:
@@ -26,7 +29,8 @@ def run_sql(archive: str, statement: str, **tables: DataFrame) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in ARCHIVE_SCHEMAS:
             path = Path(archive) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         for name, rows in tables.items():
             connection.register(name, as_arrow(rows))
         return connection.sql(statement).to_arrow_table()
@@ -73,12 +77,19 @@ def _first_difference(actual: pa.Table, expected: pa.Table, name: str) -> str:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
     chosen = columns or rows.columns
-    return [tuple(row) for row in rows.select(*chosen).orderBy(*chosen).collect()]
+    order = [(name, "ascending") for name in chosen]
+    ordered = rows.select(*chosen).toArrow().sort_by(order, null_placement="at_start")
+    return [tuple(row.values()) for row in ordered.to_pylist()]
 
 
 def values(rows: DataFrame, column: str, order: Sequence[str] = ("point_id",)) -> list:
     """One column's values in the order of other columns."""
-    return [row[column] for row in rows.orderBy(*order).collect()]
+    return [row[-1] for row in tuples(rows, *order, column)]
+
+
+def frame_of(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """Rows as a pandas frame."""
+    return as_arrow(rows).to_pandas()
 
 
 def physical_plan(rows: DataFrame) -> str:

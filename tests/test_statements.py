@@ -2,10 +2,12 @@
 
 import pytest
 
+from tests.records import write_archive
 from tests.support import assert_same_rows, run_sql, statement_of
 from tickloom.plans.catalog import all_queries
 
-STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 # The queries that take another path once a series is too long for one task.
 CUTTING = (
     "sma",
@@ -29,15 +31,31 @@ CUTTING = (
     "trade_id_gaps",
     "rsi_zone_outcomes",
 )
+# One row for all dates together, and one for each pair of 29 columns.
+ROWS_WITHOUT_DATA = {"distinct_trades_estimate": 1, "feature_correlations": 406}
+
+
+def assert_as_stated(spark, archive, name):
+    query = QUERIES[name]
+    assert_same_rows(query(spark, archive), run_sql(archive, statement_of(query)))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_statement_says(spark, archive, name):
-    query = STATED[name]
-    assert_same_rows(query(spark, archive), run_sql(archive, statement_of(query)))
+    assert_as_stated(spark, archive, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_odd_rows_are_treated_as_the_statement_says(spark, odd_archive, name):
+    assert_as_stated(spark, odd_archive, name)
 
 
 @pytest.mark.parametrize("name", CUTTING)
 def test_cutting_series_changes_no_result(spark, archive, short_segments, name):
-    query = STATED[name]
-    assert_same_rows(query(spark, archive), run_sql(archive, statement_of(query)))
+    assert_as_stated(spark, archive, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_archive_is_no_error(spark, tmp_path, name):
+    result = QUERIES[name](spark, write_archive(tmp_path))
+    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
