@@ -59,7 +59,8 @@ def _trades(random: Random) -> Iterator[dict]:
         time = utc(2024, 3, 8) + random.randrange(60) * HOUR - random.randrange(2) * MILLISECOND
         arrival = time + random.choice([*DELAYS, -HOUR])
         known_time = random.choice([None, *[time] * 9])
-        row = trade(random.choice(SYMBOLS), known_time, received_at=arrival, **_trade_fields(random))
+        symbol, fields = random.choice(SYMBOLS), _trade_fields(random)
+        row = trade(symbol, known_time, received_at=arrival, **fields)
         yield from [row] * random.choice([1, 1, 1, 3])
 
 

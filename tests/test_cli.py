@@ -12,12 +12,20 @@ from tickloom import cli
 from tickloom.functions.clock import FOUR_HOURS, utc
 from tickloom.plans.catalog import all_queries
 from tickloom.schemas import CANDLE, FORECAST, TRADE
+from tickloom.session import LIVE_SETTINGS
 from tickloom.sources.logs import Log
 from tickloom.sources.topics import FolderTopic, decode, encode
 from tickloom.streaming.features import FEATURE_ROW, INDICATOR_ROW
 from tickloom.streaming.runtime import console_sink
 
 
+@pytest.fixture
+def live_settings(setting):
+    """A live command changes the shared session. This undoes that after the test."""
+    for name, value in LIVE_SETTINGS.items():
+        setting(name, value)
+
+
 def run_until_caught_up(spark, command):
     options = cli.build_parser().parse_args(command.split())
     with options.start_job(spark, options) as job:
@@ -90,6 +98,7 @@ def test_frames_become_trades_then_features_and_forecasts(spark, odd_archive, tm
 
 
 @pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM], ids=lambda each: each.name)
+@pytest.mark.usefixtures("live_settings")
 def test_signal_lets_the_running_batch_finish(spark, tmp_path, monkeypatch, capsys, number):
     def interrupted_console(rows, delivery):
         signal.raise_signal(number)

@@ -92,8 +92,8 @@ def test_broken_field_of_a_message_leaves_the_others(spark):
 
 def test_bad_element_is_set_aside_without_harming_its_neighbours(spark):
     good = element(NOON)
-    pages = [page([good[:10], good, json.dumps(good), [0.5, *good[1:]], good]), page("<p>"), page([])]
-    elements = page_elements(table(spark, "candle_pages", pages))
+    mixed = [good[:10], good, json.dumps(good), [0.5, *good[1:]], good]
+    elements = page_elements(table(spark, "candle_pages", map(page, (mixed, "<p>", []))))
 
     assert tuples(page_candles(elements), "position", "symbol", "close") == [
         (1, "aaa", 10.0),

@@ -118,7 +118,8 @@ def test_resuming_from_a_warm_up_equals_one_computation(spark, any_segments):
 
 def test_any_table_can_be_a_series(spark):
     days = [date(2024, 3, day) for day in (1, 2, 3)]
-    records = [(venue, 1, day, day.day * size) for venue, size in (("x", 2), ("y", 4)) for day in days]
+    sizes = {"x": 2, "y": 4}
+    records = [(venue, 1, day, day.day * sizes[venue]) for venue in sizes for day in days]
     rows = spark.createDataFrame(records, "venue string, pair int, day date, `last price` int")
     result = features.add_all_features(rows, "last price", Series(("venue", "pair"), ("day",)))
     assert values(result, "sma_3", ["venue", "day"]) == [2, 3, 4, 4, 6, 8]

@@ -5,10 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples, values
+from tests.support import frame_of, tuples, values
 from tickloom.operators import series
 from tickloom.operators.asof import as_of_join
-from tickloom.operators.series import SEGMENT_ROWS_SETTING, Running, Series
+from tickloom.operators.series import BORROWED, SEGMENT, SEGMENT_ROWS_SETTING, Running, Series
 
 BY_TIME_AND_ID = Series(order=("time", "id"))
 
@@ -31,6 +31,18 @@ def test_no_task_gets_a_whole_busy_series(skewed, setting):
     assert len(busy_loads) == segments.tasks and max(busy_loads) < 8_000
 
 
+def test_segments_borrow_enough_rows_but_not_many(skewed, setting):
+    setting(SEGMENT_ROWS_SETTING, "2000")
+    segments = BY_TIME_AND_ID.segments(skewed, before=20, after=3)
+    rows = frame_of(segments.overlapping(skewed).where("symbol IS NULL"))
+    assert sorted(rows.id[rows[BORROWED].isna()]) == list(range(0, 60_000, 3))
+    assert len(rows) < 20_000 * 1.15
+    for _, segment in rows.groupby(SEGMENT):
+        own = segment.id[segment[BORROWED].isna()]
+        needed = range(max(own.min() - 3 * 20, 0), min(own.max() + 3 * 3 + 1, 60_000), 3)
+        assert set(needed) <= set(segment.id)
+
+
 def test_short_series_are_not_cut(skewed):
     assert not BY_TIME_AND_ID.segments(skewed).is_split
 
@@ -64,10 +76,9 @@ def test_running_aggregates_reach_across_segments(spark, any_segments):
 
 
 def test_as_of_join_never_looks_ahead(spark, any_segments):
-    moments = [("aaa", 9), ("aaa", 10), ("aaa", None), ("bbb", 50), (None, 50), *[("aaa", 99)] * 600]
-    events = spark.createDataFrame(
-        [(place, *moment) for place, moment in enumerate(moments)], "id long, symbol string, at long"
-    )
+    few = [("aaa", 9), ("aaa", 10), ("aaa", None), ("bbb", 50), (None, 50)]
+    numbered = [(place, *event) for place, event in enumerate(few + [("aaa", 99)] * 600)]
+    events = spark.createDataFrame(numbered, "id long, symbol string, at long")
     states = spark.createDataFrame(
         [("aaa", 10, "first"), ("aaa", 20, None), ("aaa", 100, "future"), (None, 0, "keyless")],
         "symbol string, since long, state string",

@@ -4,9 +4,8 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.records import NOON, event, frame, message, table, write_archive
+from tests.records import NOON, event, frame, message, point, table, write_archive
 from tests.support import as_arrow, assert_same_rows, run_sql, statement_of, tuples
 from tickloom.functions.clock import DAY, HOUR, MILLISECOND, MINUTE
 from tickloom.operators.bars import BAR_KEY, trade_bars
@@ -20,7 +19,7 @@ from tickloom.sources.feed import REJECTED_FRAME
 from tickloom.sources.logs import OFFSET, Log
 from tickloom.sources.messages import decode_trades
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.bars import start_closed_bars, start_revised_bars
+from tickloom.streaming.bars import BarTable, start_closed_bars, start_revised_bars
 from tickloom.streaming.features import (
     BAR_LABELS,
     FEATURE_ROW,
@@ -82,6 +81,14 @@ def test_only_new_and_changed_bars_are_sent(trades):
     assert sent.batches == [[(NOON, 1.0), (NOON + MINUTE, 2.0)], [(NOON, 2.0)]]
 
 
+def test_bar_table_is_current_after_every_batch(spark, tmp_path, trades):
+    bars = BarTable(spark, f"{tmp_path}/bars", settle_every=2)
+    with start_revised_bars(trades, [bars.deliver, bars.deliver]) as job:
+        for step in range(5):
+            send(trades, job, at(0, float(step)), message(None, NOON + step % 3 * DAY))
+            assert_same_rows(bars.read(), trade_bars(decode_trades(trades.source.read())))
+
+
 def test_closed_bar_is_sent_once_and_forgotten(trades):
     sent, late = Recorder("window_start", "price"), Recorder("price")
     with start_closed_bars(trades, [sent], late=late) as job:
@@ -140,10 +147,8 @@ def test_label_waits_for_the_next_bar_across_a_restart(trades):
 
 
 def test_restart_does_not_apply_the_history_again(spark, trades):
-    past = spark.range(1).select(
-        F.lit("aaa").alias("symbol"), F.lit(NOON - DAY).alias("timestamp"), F.lit(1.0).alias("price")
-    )
-    history, sent = past.withColumn("volume", F.lit(1.0)), Recorder("sma_72")
+    history = table(spark, "price_points", [point("aaa", NOON - DAY, 1.0)])
+    sent = Recorder("sma_72")
     for messages in ([at(0, 3.0), at(300, 8.0)], [at(600)]):
         with start_model_inputs(trades, [sent], history, handover=NOON) as job:
             send(trades, job, *messages)

@@ -13,7 +13,7 @@ from tickloom.functions.clock import MINUTE
 from tickloom.operators.candles import closing_prices
 from tickloom.operators.trades import tracked_symbols
 from tickloom.plans.catalog import Query, all_queries
-from tickloom.session import build_session, small_table
+from tickloom.session import LIVE_SETTINGS, build_session, small_table
 from tickloom.sources.logs import DropFolder, Log
 from tickloom.sources.topics import open_topic, topic_sink
 from tickloom.streaming.features import (
@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = query(build_session(master=options.master), options.archive, **parameters)
         _present(result, options.result)
     else:
-        options.start_job(build_session(master=options.master), options).run_until_interrupted()
+        spark = build_session(f"tickloom-{options.command}", options.master, LIVE_SETTINGS)
+        options.start_job(spark, options).run_until_interrupted()
 
 
 def build_parser() -> argparse.ArgumentParser:

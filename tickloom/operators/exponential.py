@@ -5,7 +5,7 @@ scan runs over each partition's prices, one Arrow batch at a time. A series' who
 nothing is cut off.
 
 A cut series needs each segment's starting value. The recurrence is linear, so every segment is
-first scanned on its own, and the start that it should have had is added afterwards.
+first scanned on its own and summed up in one row, and chaining those rows gives the starts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,16 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import with_sql
-from tickloom.operators.keys import join_on
-from tickloom.operators.series import PRICE, ROWS_LEFT, SEGMENT, Segments
+from tickloom.functions.columns import named, with_sql
+from tickloom.operators.series import BORROWED, PRICE, SEGMENT, Segments
 from tickloom.schemas import DOUBLE, record
-from tickloom.session import materialize
 
 _POSITION = "_position"
 _PRICES_SEEN = "_prices_seen"
 _FIRST_PRICE = "_first_price"
-_PAST_SEED = "_past_seed"
 
 
 class Macd(NamedTuple):
@@ -59,56 +56,49 @@ def scan(
         _POSITION: f"row_number() OVER ({segments.window})",
         _PRICES_SEEN: f"count({PRICE}) OVER ({segments.window} ROWS UNBOUNDED PRECEDING)",
     }
-    given = [name for name in rows.columns if name in (*added, _PAST_SEED)]
+    resumed = [name for name in added if name in rows.columns]
+    inputs = F.struct(PRICE, *counters, *resumed, *([SEGMENT] if segments.is_split else []))
     # A row's result depends on the rows before it. Saying so keeps Spark from moving filters here.
-    averages = exponential_averages.asNondeterministic()(F.struct(PRICE, *counters, *given))
-    scanned = with_sql(rows, counters).withColumn("_averages", averages).drop(*given)
-    return scanned.selectExpr("*", "_averages.*").drop("_averages")
+    averages = exponential_averages.asNondeterministic()(inputs)
+    scanned = with_sql(rows, counters).withColumn("_averages", averages)
+    return scanned.selectExpr(f"* EXCEPT ({', '.join(['_averages', *resumed])})", "_averages.*")
 
 
-def edge_averages(
-    numbered: DataFrame, segments: Segments, periods: Sequence[int], before: int, after: int
-) -> DataFrame:
-    """The edge rows of the cut series, with their averages over the whole series."""
-    first_price = f"first({PRICE}, true) OVER ({segments.window} ROWS UNBOUNDED PRECEDING)"
-    prepared = with_sql(numbered, {_FIRST_PRICE: first_price, _PAST_SEED: f"{SEGMENT} > 0"})
-    alone = scan(prepared, segments, periods).where(segments.is_edge(before, after))
-    edges = materialize(alone, "edges")
-
-    corrected = {}
-    for period in periods:
-        own, start = F.col(f"ema_{period}"), F.col(f"_start_{period}")
-        left_of_start = F.pow(F.lit(1 - smoothing_factor(period)), _PRICES_SEEN)
-        continued = own + left_of_start * (start - F.col(_FIRST_PRICE))
-        corrected[f"ema_{period}"] = F.coalesce(continued, own, start)
-    joined = join_on(edges, _segment_starts(edges, segments, periods), segments.key)
-    return joined.withColumns(corrected).select(*dict.fromkeys([*numbered.columns, *corrected]))
-
-
-def _segment_starts(edges: DataFrame, segments: Segments, periods: Sequence[int]) -> DataFrame:
-    """Per segment, each average just before its first row. Reads one row per segment."""
-    key = segments.key
-
-    def chain(ends: pa.Table) -> pa.Table:
-        ends = ends.sort_by(SEGMENT)
-        position = np.arange(len(ends)) + 1
-        first_price = _floats(ends[_FIRST_PRICE])
-        starts = ends.select(key)
-        for period in periods:
-            # A segment acts like one row that pulls the average `gain` of the way to `target`.
-            own = _floats(ends[f"ema_{period}"])
-            gain = 1 - (1 - smoothing_factor(period)) ** _floats(ends[_PRICES_SEEN])
-            target = first_price + (own - first_price) / np.where(gain > 0, gain, np.nan)
-            has_value = ~np.isnan(own)
-            opens_series = has_value & (np.cumsum(has_value) == 1)
-            levels = follow(np.where(opens_series, own, target), gain, position)
-            shifted = np.concatenate([[np.nan], levels[:-1]])
-            starts = starts.append_column(f"_start_{period}", pa.array(shifted, from_pandas=True))
-        return starts
-
-    schema = record(edges.select(*key).schema, **{f"_start_{n}": DOUBLE for n in periods})
-    ends = edges.where(F.col(ROWS_LEFT) == 0)
-    return ends.groupBy(*segments.series.key).applyInArrow(chain, schema)
+def starting_rows(rows: DataFrame, segments: Segments, periods: Sequence[int]) -> DataFrame:
+    """For each later segment, a row with the averages just before its `overlapping` rows.
+
+    Such a row has no place, so it sorts first and the `scan` of its segment continues from it.
+    Only the prices of the cut series are shuffled for this, and they shrink to a row per segment.
+    """
+    stretches, columns = segments.at_first_copies(), [f"ema_{period}" for period in periods]
+    key = list(segments.series.key)
+
+    def chain(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by(SEGMENT)
+        levels = [pa.array(_chained(summaries, period), from_pandas=True) for period in periods]
+        identity = summaries.select([*key, SEGMENT])
+        return pa.table([*identity.columns, *levels], names=[*identity.column_names, *columns])
+
+    alone = scan(stretches.spread(stretches.assign(rows, cut_series_only=True)), stretches, periods)
+    summary = {
+        _FIRST_PRICE: F.expr(f"min_by({PRICE}, {_POSITION}) FILTER (WHERE {PRICE} IS NOT NULL)"),
+        _PRICES_SEEN: F.count(PRICE),
+        **{name: F.max_by(name, _POSITION) for name in columns},
+    }
+    ends = alone.groupBy(*segments.key).agg(*named(summary))
+    starts = ends.groupBy(*key).applyInArrow(chain, ends.select(*segments.key, *columns).schema)
+    return starts.withColumns({SEGMENT: F.col(SEGMENT) + 1, BORROWED: F.lit(True)})
+
+
+def _chained(summaries: pa.Table, period: int) -> np.ndarray:
+    """The average over the whole series at the end of each stretch, from those over each alone."""
+    # A stretch acts like one row that pulls the average `gain` of the way to `target`.
+    own, first_price = _floats(summaries[f"ema_{period}"]), _floats(summaries[_FIRST_PRICE])
+    gain = 1 - (1 - smoothing_factor(period)) ** _floats(summaries[_PRICES_SEEN])
+    target = first_price + (own - first_price) / np.where(gain > 0, gain, np.nan)
+    has_value = ~np.isnan(own)
+    opens_series = has_value & (np.cumsum(has_value) == 1)
+    return follow(np.where(opens_series, own, target), gain, np.arange(len(own)) + 1)
 
 
 def follow(
@@ -169,8 +159,8 @@ def _targets_and_gains(batch: pa.RecordBatch, period: int) -> tuple[np.ndarray,
     """In a series' first `period` rows, a gain of 1/k makes the level the mean of k prices."""
     target = _floats(batch[PRICE])
     is_seed = batch[_POSITION].to_numpy() <= period
-    if _PAST_SEED in batch.schema.names:
-        is_seed &= ~batch[_PAST_SEED].to_numpy(zero_copy_only=False)
+    if SEGMENT in batch.schema.names:
+        is_seed &= batch[SEGMENT].to_numpy() == 0
     prices_seen = np.maximum(batch[_PRICES_SEEN].to_numpy(), 1)
     gain = np.where(is_seed, 1 / prices_seen, smoothing_factor(period))
     if f"ema_{period}" not in batch.schema.names:

@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions import formulas
@@ -167,12 +166,11 @@ def add_indicators(
     if before or after or shifted:
         known = indicators.ema_columns if resume else []
         rows = rows.selectExpr(*kept, *known, f"{formulas.finite(quoted(price))} AS {PRICE}")
-        segments = series.segments(rows, min_rows=before + after + 1)
-        needed = [*known, *(each.column for each in shifted.values() if each.column)]
-        rows = _with_neighbours(rows, segments, needed, indicators.ema_periods, before, after)
+        segments = series.segments(rows, before, after)
+        rows = _by_segment(rows, segments, indicators.ema_periods)
         rows = _add_windowed(rows, segments, indicators, shifted)
         if segments.is_split:
-            rows = rows.where(F.isnull(BORROWED))
+            rows = rows.where(f"NOT {BORROWED}")
     results = (f"{calendar.get(name, quoted(name))} AS {quoted(name)}" for name in added)
     return rows.selectExpr(*kept, *results)
 
@@ -199,25 +197,15 @@ def _calendar(rows: DataFrame, time: str) -> dict[str, str]:
     return formulas.calendar_fields(instant)
 
 
-def _with_neighbours(
-    rows: DataFrame,
-    segments: Segments,
-    needed: list[str],
-    ema_periods: list[int],
-    before: int,
-    after: int,
-) -> DataFrame:
-    """Rows shuffled by segment, along with the rows that each segment borrows."""
+def _by_segment(rows: DataFrame, segments: Segments, ema_periods: list[int]) -> DataFrame:
+    """Rows shuffled by segment, along with what each segment borrows from the others."""
     if not segments.is_split:
         return segments.spread(rows)
-    series = segments.series
-    edges = segments.numbered(
-        rows.select(*dict.fromkeys([*series.key, *series.order, PRICE, *needed]))
-    )
+    assigned = segments.overlapping(rows)
     if ema_periods:
-        edges = exponential.edge_averages(edges, segments, ema_periods, before, after)
-    borrowed = segments.lend(edges, before, after)
-    return segments.spread(segments.assign(rows).unionByName(borrowed, allowMissingColumns=True))
+        starts = exponential.starting_rows(rows, segments, ema_periods)
+        assigned = assigned.unionByName(starts, allowMissingColumns=True)
+    return segments.spread(assigned)
 
 
 def _add_windowed(

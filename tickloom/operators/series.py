@@ -3,8 +3,8 @@
 A window partitioned by symbol sends all of a symbol's rows to one task. `Series.segments` measures
 the series first and cuts the long ones into consecutive *segments* of about equal size. Windows
 are partitioned by series and segment, and the little that a segment needs from the others is
-handed over: its neighbours' edge rows for frames of fixed length (`Segments.lend`), or one
-summary per segment for running aggregates (`Segments.running`).
+handed over: copies of the rows next to it for frames of fixed length (`Segments.overlapping`), or
+one summary per segment for running aggregates (`Segments.running`).
 
 Cuts are values of the whole sort key, so they also divide a burst of rows with one timestamp. A
 row's segment depends only on its own values, so a retried task sends it to the same place.
@@ -18,15 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named, once, quoted, with_sql
+from tickloom.functions.columns import named, once, quoted
 from tickloom.operators.keys import join_on
 
 # Helper columns that the series operators share. None of them appears in a result.
 PRICE = "_price"
 SEGMENT = "_segment"
-ROW = "_row"
-ROWS_LEFT = "_rows_left"
 BORROWED = "_borrowed"
+ROWS_LEFT = "_rows_left"
+_ROW = "_row"
 _TASK = "_task"
 
 # Session setting for the rows per segment. Unset, the size follows the data within this range.
@@ -35,8 +35,10 @@ MIN_SEGMENT_ROWS = 25_000
 MAX_SEGMENT_ROWS = 1_000_000
 # Segments grow rather than exceed this many cuts, which bounds everything that is broadcast here.
 MAX_CUTS = 50_000
-# Sampled rows per segment. Segment sizes then vary by about a tenth.
-SAMPLES_PER_SEGMENT = 100
+# Cuts are chosen among sampled rows. With this many per segment, sizes vary by about a tenth.
+_LEAST_SAMPLES = 100
+# Copies from the neighbours add about this share to a segment.
+_OVERLAP = 0.1
 
 
 class Sizing(NamedTuple):
@@ -75,63 +77,76 @@ class Series:
 
     def last_rows(self, rows: DataFrame, count: int) -> DataFrame:
         """Each series' last `count` rows, with `ROWS_LEFT` telling how many follow each."""
-        return self._leading_rows(rows, count, [F.desc(name) for name in self.order], ROWS_LEFT)
+        return self._leading_rows(rows, count, F.desc).withColumnRenamed(_ROW, ROWS_LEFT)
 
     def first_rows(self, rows: DataFrame, count: int) -> DataFrame:
         """Each series' first `count` rows."""
-        return self._leading_rows(rows, count, [F.asc(name) for name in self.order], ROW).drop(ROW)
+        return self._leading_rows(rows, count, F.asc).drop(_ROW)
 
-    def _leading_rows(
-        self, rows: DataFrame, count: int, order: list[Column], rank: str
-    ) -> DataFrame:
-        # Spark applies a limit on the rank before the shuffle too, so no series is gathered whole.
-        window = Window.partitionBy(*self.key).orderBy(*order)
-        ranked = rows.withColumn(rank, F.row_number().over(window))
-        return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank) - 1)
+    def measure(self, rows: DataFrame, min_rows: int = 1) -> Sizing:
+        """Count the series' rows, in a job that reads nothing but their keys."""
+        lengths = rows.groupBy(*self.key).agg(F.count("*").alias("_length"))
+        total, longest = lengths.selectExpr("nvl(sum(_length), 0)", "nvl(max(_length), 0)").first()
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        task_rows = min(max(math.ceil(total / (2 * cores)), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
+        wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(task_rows)))
+        size = max(wanted, min_rows, _LEAST_SAMPLES, math.ceil(total / MAX_CUTS))
+        tasks = max(cores, math.ceil(total / max(size, task_rows)))
+        # Cutting takes further passes, which don't pay for a series of less than two segments.
+        return Sizing(longest > 2 * size, size, tasks)
 
-    def segments(self, rows: DataFrame, min_rows: int = 1) -> "Segments":
-        """Measure the series in `rows`, which runs a small job, and cut those that are too long.
+    def segments(self, rows: DataFrame, before: int = 0, after: int = 0) -> "Segments":
+        """Measure the series in `rows`, and cut those that are too long.
 
-        Every segment but a series' last holds at least `min_rows` rows.
+        Args:
+            before: How many earlier rows each segment must be able to borrow.
+            after: How many later ones.
         """
         if self.bounded:
             return Segments(self)
-        needs_cuts, size, tasks = self.measure(rows, min_rows)
+        needs_cuts, size, tasks = self.measure(rows, min_rows=2 * (before + after + 1))
         if not needs_cuts:
             return Segments(self, tasks)
-        cuts = self._cuts(rows, size, samples=max(min_rows, SAMPLES_PER_SEGMENT))
-        # At most `MAX_CUTS` places. Holding them fixes them for every later stage and retry.
+        cuts = self._cuts(rows, size, before, after)
+        # At most `MAX_CUTS` of them. Holding them fixes them for every later stage and retry.
         held = cuts.toArrow()
         most_cuts = max(map(len, held["_cuts"]), default=0)
         fixed = rows.sparkSession.createDataFrame(held, cuts.schema)
         return Segments(self, tasks, fixed, most_cuts)
 
-    def measure(self, rows: DataFrame, min_rows: int = 1) -> Sizing:
-        """Count the series' rows, in a job that reads nothing but their keys."""
-        lengths = rows.groupBy(*self.key).agg(F.count("*").alias("_length"))
-        total, longest = lengths.selectExpr("nvl(sum(_length), 0)", "nvl(max(_length), 0)").first()
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        task_rows = min(max(math.ceil(total / (2 * cores)), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
-        wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(task_rows)))
-        size = max(wanted, min_rows, SAMPLES_PER_SEGMENT, math.ceil(total / MAX_CUTS))
-        tasks = max(cores, math.ceil(total / max(size, task_rows)))
-        # Cutting takes further passes, which don't pay for a series of less than two segments.
-        return Sizing(longest > 2 * size, size, tasks)
+    def _leading_rows(
+        self, rows: DataFrame, count: int, direction: Callable[[str], Column]
+    ) -> DataFrame:
+        # Spark applies a limit on the rank before the shuffle too, so no series is gathered whole.
+        window = Window.partitionBy(*self.key).orderBy(*map(direction, self.order))
+        ranked = rows.withColumn(_ROW, F.row_number().over(window))
+        return ranked.where(F.col(_ROW) <= count).withColumn(_ROW, F.col(_ROW) - 1)
 
-    def _cuts(self, rows: DataFrame, size: int, samples: int) -> DataFrame:
-        """Per long series, the sorted places at which its second and later segments start."""
+    def _cuts(self, rows: DataFrame, size: int, before: int, after: int) -> DataFrame:
+        """Per long series: where its later segments start, and where the rows around those end.
+
+        Samples are rows themselves. So at least n rows lie between a cut and the nth sample from
+        it, and the rows to copy can be told without ever sorting the series whole.
+        """
+        least_samples = max(_LEAST_SAMPLES, math.ceil((before + after) / _OVERLAP))
+        one_in = max(size // least_samples, 1)
         columns = [*self.key, *self.order]
-        is_sampled = F.pmod(F.xxhash64(*columns), F.lit(math.ceil(size / samples))) == 0
         in_order = Window.partitionBy(*self.key).orderBy(*self.order)
+        cut = {
+            "_cuts": self.place,
+            "_copied_from": F.lag(self.place, before).over(in_order),
+            "_copied_until": F.lead(self.place, after).over(in_order),
+        }
         return (
             rows.select(*columns)
-            .where(is_sampled)
+            .where(F.pmod(F.xxhash64(*columns), F.lit(one_in)) == 0)
             .distinct()
-            .withColumn(ROW, F.row_number().over(in_order) - 1)
-            .where((F.col(ROW) > 0) & (F.col(ROW) % samples == 0))
+            .withColumns({**cut, _ROW: F.row_number().over(in_order) - 1})
+            .where(f"{_ROW} > 0 AND {_ROW} % {math.ceil(size / one_in)} = 0")
             .groupBy(*self.key)
-            .agg(F.sort_array(F.collect_list(self.place)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct(*cut))).alias("_sorted"))
+            .select(*self.key, *(f"_sorted.{name}" for name in cut))
         )
 
 
@@ -191,7 +206,7 @@ class Segments:
 
     Attributes:
         tasks: How many tasks the windows should run in. None leaves that to Spark.
-        cuts: One row per series that is cut, holding at most `MAX_CUTS` places in all.
+        cuts: One row per series that is cut, holding at most `MAX_CUTS` cuts in all.
         most_cuts: The greatest number of cuts in one series.
     """
 
@@ -225,18 +240,29 @@ class Segments:
     def assign(
         self, rows: DataFrame, cut_series_only: bool = False, place: Column | None = None
     ) -> DataFrame:
-        """Add the `SEGMENT` of each row, or of another `place`, by a binary search of the cuts."""
+        """Add the `SEGMENT` of each row, or that of another `place`."""
         if not self.is_split:
             return rows.withColumn(SEGMENT, F.lit(0))
-        how = "inner" if cut_series_only else "left"
-        rows = join_on(rows, F.broadcast(self.cuts), self.series.key, how)
         place = self.series.place if place is None else place
-        rows = rows.withColumn(SEGMENT, F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            step = 1 << bit
-            is_past = F.get("_cuts", F.col(SEGMENT) + (step - 1)) <= place
-            rows = rows.withColumn(SEGMENT, F.col(SEGMENT) + F.when(is_past, step).otherwise(0))
-        return rows.drop("_cuts").withColumn(SEGMENT, once(F.col(SEGMENT)))
+        located = self._located(rows, place, "inner" if cut_series_only else "left")
+        return located.select(*map(quoted, rows.columns), once(F.col(SEGMENT)).alias(SEGMENT))
+
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """Like `assign` on split series, plus copies, marked `BORROWED`, for the neighbours."""
+        next_one = f"if(_place >= get(_copied_from, {SEGMENT}), {SEGMENT} + 1, -1)"
+        previous_one = f"if(_place >= get(_copied_until, {SEGMENT} - 1), -1, {SEGMENT} - 1)"
+        takers = f"posexplode(array({SEGMENT}, {next_one}, {previous_one})) AS (_copy, _taker)"
+        columns = list(map(quoted, rows.columns))
+        return (
+            self._located(rows, self.series.place, "left")
+            .selectExpr(*columns, takers)
+            .where("_taker >= 0")
+            .selectExpr(*columns, f"_taker AS {SEGMENT}", f"_copy > 0 AS {BORROWED}")
+        )
+
+    def at_first_copies(self) -> "Segments":
+        """The division in which each segment starts where its `overlapping` rows do."""
+        return replace(self, cuts=self.cuts.withColumn("_cuts", F.col("_copied_from")))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle assigned rows once for all the windows that follow.
@@ -248,33 +274,6 @@ class Segments:
         task = F.pmod(F.hash(*self.series.key).cast("long") + F.col(SEGMENT), F.lit(self.tasks))
         return rows.withColumn(_TASK, task.cast("int")).repartitionById(self.tasks, _TASK)
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """The rows of the cut series, with `ROW` (from 1) and `ROWS_LEFT` within their segment."""
-        row = f"row_number() OVER ({self.window})"
-        whole = f"{self.window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        assigned = self.spread(self.assign(rows, cut_series_only=True))
-        return with_sql(assigned, {ROW: row, ROWS_LEFT: f"count(*) OVER ({whole}) - {row}"})
-
-    @staticmethod
-    def is_edge(before: int, after: int) -> Column:
-        """Whether a neighbouring segment needs a numbered row."""
-        return (F.col(ROWS_LEFT) < before) | (F.col(ROW) <= after)
-
-    @staticmethod
-    def lend(numbered: DataFrame, before: int, after: int) -> DataFrame:
-        """Copies, marked `BORROWED`, of the `before` and `after` rows around each segment."""
-        segment = F.col(SEGMENT)
-        borrowers = F.array(
-            F.when(F.col(ROWS_LEFT) < before, segment + 1),
-            F.when((F.col(ROW) <= after) & (segment > 0), segment - 1),
-        )
-        return (
-            numbered.withColumn(SEGMENT, F.explode(borrowers))
-            .where(segment.isNotNull())
-            .withColumn(BORROWED, F.lit(True))
-            .drop(ROW, ROWS_LEFT, _TASK)
-        )
-
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """Add a column for each running aggregate over the whole series.
 
@@ -292,6 +291,16 @@ class Segments:
             result = join_on(result, beyond, self.key, "left").withColumns(whole)
         return result.select(*rows.columns, *aggregates)
 
+    def _located(self, rows: DataFrame, place: Column, how: str) -> DataFrame:
+        """Rows beside their series' cuts, with the `SEGMENT` that a binary search finds."""
+        rows = join_on(rows, F.broadcast(self.cuts), self.series.key, how)
+        rows = rows.withColumns({"_place": place, SEGMENT: F.lit(0)})
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            step = 1 << bit
+            is_past = f"get(_cuts, {SEGMENT} + {step - 1}) <= _place"
+            rows = rows.withColumn(SEGMENT, F.expr(f"{SEGMENT} + if({is_past}, {step}, 0)"))
+        return rows
+
     def _other_segments(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """One row per segment of a cut series: each aggregate over the segments beyond it."""
         summaries = {

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.sources.files import Folder
 
 ARCHIVE_SCHEMAS = {
     "trades": schemas.ARCHIVED_TRADE,
@@ -15,10 +16,20 @@ ARCHIVE_SCHEMAS = {
     "watchlist": schemas.WATCHLIST_ENTRY,
 }
 
+# Decoding JSON costs far more than shuffling it. Below these bytes per core, a table of JSON may
+# have too few row groups to give every core one, and is then worth spreading unless it is tiny.
+_SPREAD_BELOW = {"trade_messages": 4 << 20, "feed_frames": 4 << 20, "candle_pages": 128 << 20}
+_TINY_BYTES = 512 << 10
+
 
 def read_archive(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(ARCHIVE_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    name, cores = f"{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.schema(ARCHIVE_SCHEMAS[table]).parquet(f"{folder}/{name}")
+    limit = _SPREAD_BELOW.get(table)
+    if limit and _TINY_BYTES < Folder(spark, folder).size(name) < limit * cores:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def stored_row_id() -> Column:

@@ -34,6 +34,10 @@ class Folder:
         """How many entries a folder has; 0 if it is missing."""
         return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names(self, name: str) -> list[str]:
         """The entries of a folder; none if it is missing."""
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []

@@ -25,7 +25,13 @@ _GRACE_VERSIONS = 10
 
 @dataclass
 class _Version:
-    """What a table consists of after one commit."""
+    """What a table consists of after one commit.
+
+    Attributes:
+        folders: Per partition, the folder that holds it.
+        written_in: Per partition, the version that wrote it.
+        applied: Per writer, the sequence number of its last delivery.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -33,6 +39,19 @@ class _Version:
     written_in: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
+    def advance(
+        self, schema: StructType, gone: set[str], new: dict[str, str], delivery: Delivery | None
+    ) -> None:
+        """Become the next version: without the partitions that are `gone`, with the `new` ones."""
+        self.number += 1
+        self.schema = schema.toNullable().jsonValue()
+        for name in gone & self.folders.keys():
+            del self.folders[name], self.written_in[name]
+        self.folders.update(new)
+        self.written_in.update(dict.fromkeys(new, self.number))
+        if delivery:
+            self.applied[delivery.writer] = delivery.sequence
+
 
 class Table:
     """A stored table with one writer at a time.
@@ -129,14 +148,7 @@ class Table:
         if strays := written - replaced:
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
 
-        version.number += 1
-        version.schema = rows.schema.toNullable().jsonValue()
-        for name in replaced & version.folders.keys():
-            del version.folders[name], version.written_in[name]
-        version.folders.update(dict.fromkeys(written, folder))
-        version.written_in.update(dict.fromkeys(written, version.number))
-        if delivery:
-            version.applied[delivery.writer] = delivery.sequence
+        version.advance(rows.schema, replaced, dict.fromkeys(written, folder), delivery)
         self._versions.add(version.number, asdict(version))
         self._last_use_of_own_folders[folder] = version.number
         self._discard_own_leftovers(version)

@@ -8,24 +8,49 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, utc_date
 from tickloom.operators.bars import BAR_KEY, trade_bars
-from tickloom.schemas import BAR
+from tickloom.operators.keys import join_on, newest_per_key
+from tickloom.schemas import BAR, INT, record
+from tickloom.session import no_rows
 from tickloom.sources.logs import Delivery, Sink
 from tickloom.sources.messages import ALLOWED_DELAY, decode_trades
 from tickloom.sources.tables import Table
 from tickloom.streaming.runtime import Job, StreamSettings, fan_out
 from tickloom.streaming.trades import late_trades, on_time_trades
 
+_RECENT_BAR = record(BAR, batch=INT)
 
-class BarTable(Table):
-    """The latest version of every bar, stored by day. `deliver` is its sink."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition=utc_date(F.col("window_start")))
-        self.create(BAR)
+class BarTable:
+    """The latest version of every bar, stored by day. `deliver` is its sink.
+
+    Late trades touch many days, and rewriting those for every batch would soon be most of the work.
+    So a batch is only added to a side table, and every `settle_every` batches those are merged in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, settle_every: int = 30):
+        self._settle_every = settle_every
+        self._settled = Table(spark, f"{path}/settled", partition=utc_date(F.col("window_start")))
+        self._recent = Table(spark, f"{path}/recent", partition=F.col("batch"))
+        self._settled.create(BAR)
+        self._recent.create(_RECENT_BAR)
 
     def deliver(self, bars: DataFrame, delivery: Delivery) -> None:
         """Let `bars` supersede their stored versions."""
-        self.upsert(bars, BAR_KEY, delivery)
+        batch = self._recent.version + 1
+        self._recent.replace(bars.withColumn("batch", F.lit(batch)), delivery, [str(batch)])
+        if len(self._recent.partitions()) >= self._settle_every:
+            # A stop between these steps leaves the same bars in both tables, which does no harm.
+            self._settled.upsert(self._recent_bars(), BAR_KEY)
+            self._recent.replace(no_rows(bars.sparkSession, _RECENT_BAR))
+
+    def read(self) -> DataFrame:
+        """Every bar once, as of the last batch."""
+        recent = self._recent_bars()
+        unchanged = join_on(self._settled.read(), recent.select(*BAR_KEY), BAR_KEY, "left_anti")
+        return unchanged.unionByName(recent)
+
+    def _recent_bars(self) -> DataFrame:
+        return newest_per_key(self._recent.read(), BAR_KEY, ["batch"]).drop("batch")
 
 
 def start_revised_bars(
@@ -36,8 +61,8 @@ def start_revised_bars(
 ) -> Job:
     """After each batch, send the new and changed bars to all `sinks`.
 
-    No trade is too late, so the state keeps three numbers for every bar there has been. On a
-    cluster, give such a stream Spark's RocksDB state store.
+    No trade is too late, so the state keeps three numbers for every bar there has been. Run
+    such a stream in a session with `LIVE_SETTINGS`.
     """
     bars = trade_bars(decode_trades(trades.read()), length, slide)
     return Job(trades.run("revised-bars", bars, "update", fan_out(sinks)))
