@@ -23,8 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
-        # Without Hadoop's native library, every local checkpoint file costs several processes.
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
     }

@@ -6,13 +6,14 @@ import signal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.records import NOON, arrow_table, event, frame, table, trade
+from tests.records import NOON, arrow_table, element, event, frame, page, table, trade
 from tests.support import tuples
 from tickloom import cli
 from tickloom.functions.clock import FOUR_HOURS, utc
 from tickloom.plans.catalog import all_queries
-from tickloom.schemas import CANDLE, FORECAST, TRADE
+from tickloom.schemas import FORECAST, TRADE
 from tickloom.session import LIVE_SETTINGS
+from tickloom.sources.archive import read_archive
 from tickloom.sources.logs import Log
 from tickloom.sources.topics import FolderTopic, decode, encode
 from tickloom.streaming.features import FEATURE_ROW, INDICATOR_ROW
@@ -26,8 +27,9 @@ def live_settings(setting):
         setting(name, value)
 
 
-def run_until_caught_up(spark, command):
-    options = cli.build_parser().parse_args(command.split())
+def run_until_caught_up(spark, command, folder):
+    words = command.split()
+    options = cli.build_parser().parse_args([*words, "--checkpoint", f"{folder}/state/{words[0]}"])
     with options.start_job(spark, options) as job:
         job.catch_up()
 
@@ -58,19 +60,26 @@ def test_wrong_parameter_is_a_usage_error(assignment):
         cli.main(["run", "ingest_backfill_then_live", "anywhere", "--set", assignment])
 
 
-def test_frames_become_trades_then_features_and_forecasts(spark, odd_archive, tmp_path):
+def test_raw_input_becomes_candles_features_and_forecasts(spark, tmp_path):
     times = [NOON + step * FOUR_HOURS for step in range(4)]
-    frames = [frame(event(time, s=symbol), time) for time in times for symbol in ("FLAT", "OTHER")]
+    frames = [frame(event(time, s=symbol), time) for time in times for symbol in ("AAA", "OTHER")]
+    past = [element(NOON - step * FOUR_HOURS, 10.0 + step % 3) for step in range(1, 121)]
+    pages = [page(past), page(past, "OTHER")]
     (tmp_path / "frames").mkdir()
     pq.write_table(arrow_table("feed_frames", frames), tmp_path / "frames" / "first.parquet")
+    pq.write_table(arrow_table("candle_pages", pages), tmp_path / "pages")
+
+    history = f"--history-topic {tmp_path}/history"
+    candles = f"--candles {tmp_path}/archive/candles.parquet"
     run_until_caught_up(
         spark,
-        f"""ingest --frames {tmp_path}/frames --pages {odd_archive}/candle_pages.parquet
-        --symbols Flat --end 2024-04-17 --trade-topic {tmp_path}/trades --checkpoint {tmp_path}/one
-        --history-topic {tmp_path}/history --quarantine {tmp_path}/quarantine""",
+        f"""ingest --frames {tmp_path}/frames --pages {tmp_path}/pages --end 2024-04-17 {history}
+        --symbols Aaa --trade-topic {tmp_path}/trades --quarantine {tmp_path}/quarantine""",
+        tmp_path,
     )
-    history = decode(FolderTopic(spark, f"{tmp_path}/history").read(), CANDLE)
-    assert tuples(history.groupBy("symbol").count()) == [("flat", 20)]
+    run_until_caught_up(spark, f"history {history} {candles} --start earliest", tmp_path)
+    stored = read_archive(spark, f"{tmp_path}/archive", "candles")
+    assert tuples(stored.groupBy("symbol").count()) == [("aaa", 120)]
 
     # The topic stamped these old trades with today's time, which would make them all late.
     timely = FolderTopic(spark, f"{tmp_path}/timely")
@@ -81,17 +90,19 @@ def test_frames_become_trades_then_features_and_forecasts(spark, odd_archive, tm
 
     run_until_caught_up(
         spark,
-        f"""features {source} --feature-topic {tmp_path}/features --checkpoint {tmp_path}/two
+        f"""features {source} --feature-topic {tmp_path}/features
         --final --minutes 5 --debug {tmp_path}/debug""",
+        tmp_path,
     )
     debug = Log(spark, f"{tmp_path}/debug", INDICATOR_ROW).read()
     assert tuples(debug, "window_start", "ema_3") == [(time, 10.5) for time in times[:3]]
 
-    cli.main(f"run return_forecast_model {odd_archive} --set output={tmp_path}/model".split())
+    cli.main(f"run return_forecast_model {tmp_path}/archive --set output={tmp_path}/model".split())
     run_until_caught_up(
         spark,
-        f"""forecast {source} --forecast-topic {tmp_path}/forecasts --checkpoint {tmp_path}/three
-        --model {tmp_path}/model --candles {odd_archive}/candles.parquet --handover 2024-04-02""",
+        f"""forecast {source} --forecast-topic {tmp_path}/forecasts {candles}
+        --model {tmp_path}/model --handover 2024-04-02T12:00""",
+        tmp_path,
     )
     forecasts = decode(FolderTopic(spark, f"{tmp_path}/forecasts").read(), FORECAST)
     assert tuples(forecasts, "forecast_for", "is_scored") == [(time, True) for time in times[1:3]]

@@ -78,7 +78,7 @@ def test_broken_field_of_a_message_leaves_the_others(spark):
         message(timestamp=2**62, is_buyer_maker={"nested": [1]}),
         raw_message(b'{"quantity": 2e0, "symbol": [1, 2], "Price": 3}'),
         raw_message(message()["value"][:-1]),
-        raw_message(b"\xff\xfe"),
+        raw_message('{"symbol": "é", "price": 1}'.encode("latin-1")),
     ]
     decoded = decode_trades(table(spark, "trade_messages", messages))
     assert tuples(decoded, "log_offset", *TRADE.names) == [

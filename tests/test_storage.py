@@ -1,4 +1,4 @@
-"""Tables, logs and topics: writes are whole, happen once, and harm nothing that was there."""
+"""Tables and logs: writes are whole, happen once, and harm nothing that was there."""
 
 from pathlib import Path
 
@@ -11,7 +11,6 @@ from tickloom.session import materialize
 from tickloom.sources.files import Folder, Versions
 from tickloom.sources.logs import Delivery, Log
 from tickloom.sources.tables import Table
-from tickloom.sources.topics import FolderTopic, KafkaTopic, open_topic
 
 
 def rows_of(spark, *rows):
@@ -69,6 +68,13 @@ def test_writer_removes_only_its_own_replaced_folders(spark, stored, tmp_path):
         Folder(spark, str(tmp_path)).discard(f"data/{of_earlier_run.name}")
 
 
+def test_table_is_not_created_over_plain_parquet_files(spark, tmp_path):
+    rows = rows_of(spark, (1, "a", 1))
+    rows.write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(FileExistsError, match="would hide"):
+        Table(spark, f"{tmp_path}/plain").create(rows.schema)
+
+
 def test_second_writer_of_a_version_fails(spark, tmp_path):
     first, second = (Versions(Folder(spark, str(tmp_path))) for _ in range(2))
     first.add(1, "first")
@@ -89,12 +95,6 @@ def test_log_takes_a_delivery_whole_and_once(spark, tmp_path):
     assert tuples(log.read(), "name", "offset") == [("a", 0), ("a", 1)]
 
 
-def test_location_decides_the_kind_of_topic(spark, tmp_path):
-    topic = open_topic(spark, "kafka://one:9092,two:9092/trades?maxOffsetsPerTrigger=5")
-    assert topic == KafkaTopic(spark, "one:9092,two:9092", "trades", {"maxOffsetsPerTrigger": "5"})
-    assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
-
-
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.functions.clock import MINUTE
+from tickloom.jobs.backfill import candle_table
 from tickloom.operators.candles import closing_prices
 from tickloom.operators.trades import tracked_symbols
 from tickloom.plans.catalog import Query, all_queries
 from tickloom.session import LIVE_SETTINGS, build_session, small_table
+from tickloom.sources.archive import read_records
 from tickloom.sources.logs import DropFolder, Log
 from tickloom.sources.topics import open_topic, topic_sink
 from tickloom.streaming.features import (
@@ -23,7 +25,7 @@ from tickloom.streaming.features import (
     start_live_features,
 )
 from tickloom.streaming.forecasts import start_forecasts
-from tickloom.streaming.ingest import Ingest
+from tickloom.streaming.ingest import Ingest, start_history_consumer
 from tickloom.streaming.runtime import Job, Source, StreamSettings, console_sink
 
 _TOPIC = "kafka://host:port/name, or a folder"
@@ -76,13 +78,18 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--trade-topic", required=True, help=_TOPIC)
     ingest.add_argument("--history-topic", required=True, help=_TOPIC)
     ingest.add_argument("--quarantine", required=True, help="folder for unusable input")
-    history = ingest.add_mutually_exclusive_group(required=True)
-    history.add_argument("--pages", help="Parquet table of the fetched backfill pages")
-    history.add_argument("--no-backfill", dest="backfill", action="store_false")
+    backfill = ingest.add_mutually_exclusive_group(required=True)
+    backfill.add_argument("--pages", help="Parquet table of the fetched backfill pages")
+    backfill.add_argument("--no-backfill", dest="backfill", action="store_false")
     ingest.add_argument("--end", type=instant, help="end of the backfill; by default now")
     ingest.add_argument("--months", type=int, default=3, help="its length, in months of 30 days")
     ingest.set_defaults(start_job=_start_ingest)
 
+    history = commands.add_parser("history", parents=[live], help="keep the candle table current")
+    history.add_argument("--history-topic", required=True, help=_TOPIC)
+    history.add_argument("--candles", required=True, help="folder of the candle table")
+    history.set_defaults(start_job=_start_history)
+
     features = commands.add_parser("features", parents=[live], help="publish live indicators")
     features.add_argument("--trade-topic", required=True, help=_TOPIC)
     features.add_argument("--feature-topic", required=True, help=_TOPIC)
@@ -148,10 +155,15 @@ def _start_ingest(spark: SparkSession, options: argparse.Namespace) -> Job:
         quarantine=options.quarantine,
         tracked=tracked_symbols(small_table(spark, listed, schemas.record(symbol=schemas.STRING))),
     )
-    pages = options.pages and spark.read.schema(schemas.CANDLE_PAGE).parquet(options.pages)
+    pages = options.pages and read_records(spark, options.pages, schemas.CANDLE_PAGE)
     return ingest.start(pages, options.end or datetime.now(UTC), options.months, options.backfill)
 
 
+def _start_history(spark: SparkSession, options: argparse.Namespace) -> Job:
+    messages = _stream(open_topic(spark, options.history_topic), options)
+    return start_history_consumer(messages, candle_table(spark, options.candles))
+
+
 def _start_features(spark: SparkSession, options: argparse.Namespace) -> Job:
     sinks = [topic_sink(open_topic(spark, options.feature_topic), in_order_of="window_start")]
     if options.debug == "console":
@@ -167,5 +179,5 @@ def _start_features(spark: SparkSession, options: argparse.Namespace) -> Job:
 def _start_forecasts(spark: SparkSession, options: argparse.Namespace) -> Job:
     trades = _stream(open_topic(spark, options.trade_topic), options)
     topic = open_topic(spark, options.forecast_topic)
-    history = closing_prices(spark.read.schema(schemas.STORED_CANDLE).parquet(options.candles))
+    history = closing_prices(read_records(spark, options.candles, schemas.STORED_CANDLE))
     return start_forecasts(trades, topic, options.model, history, options.handover)

@@ -59,7 +59,8 @@ def _settle(
 ) -> tuple[list[Centre], list[Row]]:
     """Refine the fitted centres until no regime is empty and the grouping is stable.
 
-    Spark's k-means stops on how far centres move and may return fewer than it was asked for.
+    Spark's k-means stops on how far centres move and may return fewer than it was asked for. Each
+    step here lowers the summed squared distances, so the loop ends, usually at its first check.
     """
     while True:
         own, coordinates = _nearest(point, centres), F.array(*point)

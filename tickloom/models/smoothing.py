@@ -105,12 +105,13 @@ def _segment_summary(prices: np.ndarray, alphas: np.ndarray, powers: np.ndarray)
 def _best_factor(summaries: pa.Table, alphas: np.ndarray) -> dict:
     decay = 1 - alphas
     level, squares, points = summaries["first_price"][0].as_py(), 0.0, 0
-    for segment in summaries.select(_SUMMARY.names).to_pandas().itertuples():
-        gap, left = segment.first_price - level, decay**segment.points
+    per_segment = zip(*(summaries[name].to_numpy() for name in _SUMMARY.names))
+    for count, first_price, own_squares, cross, last_level in per_segment:
+        gap, left = first_price - level, decay**count
         gap_weight = (1 - left**2) / (1 - decay**2)
-        squares += segment.squares + 2 * gap * segment.cross + gap**2 * gap_weight
-        level = segment.last_level - gap * left
-        points += segment.points
+        squares += own_squares + 2 * gap * cross + gap**2 * gap_weight
+        level = last_level - gap * left
+        points += count
     losses = np.sqrt(np.maximum(squares, 0) / max(points - 1, 1))
     best = losses.argmin()
     return {"points": points, "alpha": alphas[best], "rmse": losses[best], "naive_rmse": losses[-1]}

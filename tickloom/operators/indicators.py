@@ -107,6 +107,11 @@ class Indicators:
         """How many later rows a row depends on."""
         return self.horizon or 0
 
+    @property
+    def is_old(self) -> Shifted:
+        """Whether so many rows follow a row that neither the last one nor any to come needs it."""
+        return Shifted(self.lookback + max(self.lookahead, 1))
+
     @property
     def columns(self) -> list[str]:
         """Names of the added columns, in order."""
@@ -183,8 +188,8 @@ def warm_up(
     That is enough to compute the last row and, with `resume`, any rows that follow.
     """
     averages = Indicators(ema=tuple(indicators.ema_periods))
-    is_old = Shifted(indicators.lookback + max(indicators.lookahead, 1))
-    averaged = add_indicators(history, averages, price, series, shifted={"_is_old": is_old})
+    is_old = {"_is_old": indicators.is_old}
+    averaged = add_indicators(history, averages, price, series, shifted=is_old)
     return averaged.where("NOT _is_old").drop("_is_old")
 
 

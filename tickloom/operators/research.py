@@ -103,7 +103,7 @@ def step_returns(candles: DataFrame, step: timedelta) -> DataFrame:
 def bar_input_skew(candles: DataFrame, bars: DataFrame) -> DataFrame:
     """Per unit-free model input: how it differs when computed from bars instead of candles.
 
-    Models learn from closing prices but score live bars, whose prices are means and so smoother.
+    Models learn from closing prices but score live bars, whose prices are means of captured trades.
     Both versions are computed over the times at which a symbol has a bar and a finished candle.
     """
     indicators = Indicators(

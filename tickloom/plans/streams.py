@@ -1,5 +1,7 @@
 """The streaming jobs, run over the recorded topics as if those arrived in `batches` steps."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,11 +88,16 @@ def stream_two_sinks(spark: SparkSession, archive: str, batches: int = 2) -> Dat
     return on_topic.union(in_debug)
 
 
-def stream_from_latest(spark: SparkSession, archive: str) -> DataFrame:
+def stream_from_latest(
+    spark: SparkSession,
+    archive: str,
+    started: datetime = utc(2024, 4, 5),
+    stopped: datetime = utc(2024, 4, 10),
+) -> DataFrame:
     """The bars of a stream that skipped the topic's past, stopped, and resumed without a gap."""
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
-    past, while_running, while_down = replay.slices_at([utc(2024, 4, 5), utc(2024, 4, 10)])
+    past, while_running, while_down = replay.slices_at([started, stopped])
     for waiting, arriving in ((past, [while_running]), (while_down, [])):
         replay.stream.source.append(waiting)
         replay.play(arriving, lambda: start_revised_bars(replay.stream, [bars.deliver]))
@@ -163,28 +170,36 @@ def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataF
     return labels.read().select("symbol", "window_start", "price", *BAR_LABELS.columns)
 
 
-def stream_features_warm_start(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
+def stream_features_warm_start(
+    spark: SparkSession, archive: str, batches: int = 2, handover: datetime = HANDOVER
+) -> DataFrame:
     """The model's inputs for each live four-hour bar, continuing from the candle history."""
     replay = _trade_topic_replay(spark, archive)
     inputs = replay.log("inputs", MODEL_INPUT_ROW)
     history = closing_prices(stored_candles(spark, archive))
     replay.play(
         replay.slices(batches),
-        lambda: start_model_inputs(replay.stream, [inputs.append], history, HANDOVER),
+        lambda: start_model_inputs(replay.stream, [inputs.append], history, handover),
     )
     return inputs.read().drop(OFFSET)
 
 
-def stream_forecasts(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
+def stream_forecasts(
+    spark: SparkSession,
+    archive: str,
+    batches: int = 2,
+    handover: datetime = HANDOVER,
+    test_start: datetime = TEST_START,
+) -> DataFrame:
     """The predictions topic after a saved model has scored each closed live four-hour bar."""
     replay = _trade_topic_replay(spark, archive)
     topic, model_path = replay.topic("predictions"), f"{replay.folder}/model"
     candles = stored_candles(spark, archive)
     history = closing_prices(candles)
-    model = RETURN_RECIPE.fit(complete_examples(candles).where(is_due_before(TEST_START)))
+    model = RETURN_RECIPE.fit(complete_examples(candles).where(is_due_before(test_start)))
     model.save(spark, model_path)
     replay.play(
         replay.slices(batches),
-        lambda: start_forecasts(replay.stream, topic, model_path, history, HANDOVER),
+        lambda: start_forecasts(replay.stream, topic, model_path, history, handover),
     )
     return decode(topic.read(), FORECAST).select(*FORECAST.names)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.sources.files import Folder
+from tickloom.sources.tables import Table
 
 ARCHIVE_SCHEMAS = {
     "trades": schemas.ARCHIVED_TRADE,
@@ -23,15 +25,23 @@ _TINY_BYTES = 512 << 10
 
 
 def read_archive(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
+    """Read `<folder>/<table>.parquet` with its declared schema."""
     name, cores = f"{table}.parquet", spark.sparkContext.defaultParallelism
-    rows = spark.read.schema(ARCHIVE_SCHEMAS[table]).parquet(f"{folder}/{name}")
+    rows = read_records(spark, f"{folder}/{name}", ARCHIVE_SCHEMAS[table])
     limit = _SPREAD_BELOW.get(table)
     if limit and _TINY_BYTES < Folder(spark, folder).size(name) < limit * cores:
         return rows.repartition(cores, rows.columns[0])
     return rows
 
 
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet file, a folder of them, or a `Table` that one of the jobs keeps."""
+    table = Table(spark, path)
+    if table.version:
+        return table.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored_row_id() -> Column:
     """Tells identical rows of `read_archive` apart by where they lie, alike in every read."""
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")

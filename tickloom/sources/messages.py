@@ -16,11 +16,11 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     """Add `message_key` and the six trade fields, with `timestamp` as an instant.
 
     No message is dropped. A missing or mistyped field is null, and a value that isn't one JSON
-    object gives six nulls. Works on batches and streams.
+    object in UTF-8 gives six nulls. Works on batches and streams.
     """
     key = "make_valid_utf8(string(key)) AS message_key"
     return (
-        with_document(messages, "_trade", "string(value)", TRADE)
+        with_document(messages, "_trade", "try_validate_utf8(string(value))", TRADE)
         .selectExpr("* EXCEPT (_trade)", key, "_trade.*")
         .withColumn("timestamp", from_epoch_ms(F.col("timestamp")))
     )

@@ -124,6 +124,8 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
         if not self.version:
+            if any(name.endswith(".parquet") or "=" in name for name in self._folder.names(".")):
+                raise FileExistsError(f"{self._folder.path} holds files that a table would hide")
             empty = _Version(number=1, schema=schema.jsonValue())
             self._versions.add(empty.number, asdict(empty))
 

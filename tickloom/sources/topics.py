@@ -15,6 +15,7 @@ from tickloom.operators.keys import newest_per_key
 from tickloom.schemas import MESSAGE
 from tickloom.sources.logs import OFFSET, Delivery, Log, Sink, StartPosition
 
+KAFKA_FORMAT = "kafka"
 _JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
 
@@ -51,17 +52,18 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Send rows of `key` and `value`. Keyless ones share a partition, to stay ordered."""
         routed = messages.withColumn("partition", F.when(F.col("key").isNull(), 0))
-        routed.write.format("kafka").options(**self._options(topic=self.name)).save()
+        writer = routed.write.format(KAFKA_FORMAT).mode("append")
+        writer.options(**self._options(topic=self.name)).save()
 
     def read(self) -> DataFrame:
         """Everything that the topic retains."""
-        reader = self.spark.read.format("kafka").options(**self._options(subscribe=self.name))
+        reader = self.spark.read.format(KAFKA_FORMAT).options(**self._options(subscribe=self.name))
         return self._messages(reader.load())
 
     def stream(self, checkpoint: str, start: StartPosition = "latest") -> DataFrame:
         """Follow the topic. Spark itself lets the offsets in a checkpoint override `start`."""
         options = self._options(subscribe=self.name, startingOffsets=start)
-        return self._messages(self.spark.readStream.format("kafka").options(**options).load())
+        return self._messages(self.spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
 
 Topic = FolderTopic | KafkaTopic
@@ -83,13 +85,14 @@ def encode(rows: DataFrame) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Undo `encode`: the fields of `schema`, after `message_key`, `message_value` and `OFFSET`."""
+def decode(messages: DataFrame, schema: StructType, *kept: str) -> DataFrame:
+    """Undo `encode`: `message_key`, `message_value`, `OFFSET`, `kept` and the `schema`'s fields."""
     text = F.col("value").cast("string")
     return messages.select(
         F.col("key").cast("string").alias("message_key"),
         text.alias("message_value"),
         OFFSET,
+        *kept,
         F.inline(F.array(F.from_json(text, schema, _JSON_OPTIONS))),
     )
 

@@ -15,7 +15,7 @@ from tickloom.jobs.feature_table import FeatureTable
 from tickloom.operators.features import BAR_FEATURES, MODEL_INPUT_SCHEMA, model_inputs
 from tickloom.operators.indicators import Indicators, Shifted, add_indicators, warm_up
 from tickloom.operators.keys import join_on
-from tickloom.operators.series import BARS, ROWS_LEFT
+from tickloom.operators.series import BARS
 from tickloom.schemas import BAR, STRING, TIMESTAMP, record
 from tickloom.session import cached
 from tickloom.sources.logs import Delivery, Sink
@@ -102,14 +102,12 @@ class RollingFeatures:
             )
             rows = rows.unionByName(active, allowMissingColumns=True)
 
-        is_due = {"_is_due": Shifted(indicators.lookahead, "_is_new")}
-        featured = add_indicators(rows, indicators, series=BARS, shifted=is_due, resume=has_past)
+        flags = {"_is_due": Shifted(indicators.lookahead, "_is_new"), "_is_old": indicators.is_old}
+        featured = add_indicators(rows, indicators, series=BARS, shifted=flags, resume=has_past)
         with cached(featured):
-            due = featured.where(F.col("_is_due") & F.col("_is_live"))
+            due = featured.where("_is_due AND _is_live")
             self._sink(due.select(*BAR.names, *indicators.columns), delivery)
-
-            kept = BARS.last_rows(featured, indicators.lookback + indicators.lookahead)
-            kept = self._remembered(kept.drop(ROWS_LEFT))
+            kept = self._remembered(featured.where("NOT _is_old"))
             self._tails.replace(kept.unionByName(idle) if has_past else kept, delivery)
 
     def _remembered(self, rows: DataFrame) -> DataFrame:

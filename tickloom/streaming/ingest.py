@@ -12,7 +12,7 @@ from tickloom.operators.keys import newest_per_key
 from tickloom.operators.trades import only_tracked
 from tickloom.schemas import CANDLE, STORED_CANDLE, TRADE
 from tickloom.sources.feed import REJECTED_FRAME, accepted_trades, classify_frames, rejected_frames
-from tickloom.sources.logs import Delivery, Log
+from tickloom.sources.logs import OFFSET, Delivery, Log
 from tickloom.sources.pages import REJECTED_PAGE_PART
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic, decode, encode
@@ -78,8 +78,24 @@ class Ingest:
 
 
 def start_candle_upsert(candles: StreamSettings, table: Table) -> Job:
-    """Keep each candle's newest version in `table`, in whatever order the versions arrive."""
+    """Keep each candle's newest version in `table`, in whatever order the versions arrive.
 
+    The source holds typed `STORED_CANDLE` rows.
+    """
+    return _start_upsert(candles, candles.read(), table)
+
+
+def start_history_consumer(history: StreamSettings, table: Table) -> Job:
+    """Like `start_candle_upsert`, from the messages of the history topic.
+
+    Those don't say when a candle was fetched, so the time of its publication stands in.
+    """
+    records = decode(history.read(), CANDLE, "appended_at")
+    versions = records.withColumnsRenamed({OFFSET: "record_id", "appended_at": "fetched_at"})
+    return _start_upsert(history, versions, table)
+
+
+def _start_upsert(stream: StreamSettings, versions: DataFrame, table: Table) -> Job:
     def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return newest_per_key(stored.unionByName(arrived), CANDLE_KEY, CANDLE_VERSION)
 
@@ -87,5 +103,4 @@ def start_candle_upsert(candles: StreamSettings, table: Table) -> Job:
         table.merge(arrived, keep_newest, delivery)
 
     table.create(STORED_CANDLE)
-    versions = candles.read().select(*STORED_CANDLE.names)
-    return Job(candles.run("candle-upsert", versions, "append", merge))
+    return Job(stream.run("candle-upsert", versions.select(*STORED_CANDLE.names), "append", merge))
