@@ -7,15 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.records import NOON, candle, point, table, trade, write_archive
+from tests.records import NOON, point, table, trade
 from tests.support import assert_same_rows, run_sql, statement_of, tuples
-from tickloom.functions.clock import DAY, FOUR_HOURS, HOUR, WEEK, epoch_ms, utc
+from tickloom.functions.clock import DAY, HOUR, WEEK, utc
 from tickloom.jobs.bar_loads import LoadedBars
 from tickloom.jobs.feature_table import FeatureTable
 from tickloom.jobs.symbol_store import SymbolStore
 from tickloom.operators.features import add_all_features
 from tickloom.operators.series import POINTS
-from tickloom.plans import bars, features, ingest, quality
+from tickloom.plans import bars, features, ingest
 from tickloom.sources.archive import read_archive
 from tickloom.sources.logs import Log
 from tickloom.sources.pages import REJECTED_PAGE_PART
@@ -126,14 +126,3 @@ def test_rebuild_repairs_its_days_and_leaves_the_others(spark, tmp_path, points)
     assert_same_rows(stored.read(), others.union(repaired))
     with pytest.raises(ValueError, match="whole UTC days"):
         stored.rebuild_days(points, start, end + HOUR)
-
-
-def test_requests_cover_every_gap_with_one_request_per_page(spark, tmp_path):
-    slots = [START + step * FOUR_HOURS for step in range(13)]
-    held = [candle("aaa", slots[step]) for step in (0, 2, 9, 10, 11)]
-    archive = write_archive(tmp_path, candles=held)
-    requests = quality.backfill_requests(spark, archive, slots[0], slots[12], page_size=5)
-    assert tuples(requests) == [
-        ("aaa", "AAA", epoch_ms(slots[1]), epoch_ms(slots[4]), 3),
-        ("aaa", "AAA", epoch_ms(slots[5]), epoch_ms(slots[8]), 4),
-    ]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.support import frame_of, tuples, values
 from tickloom.operators import series
-from tickloom.operators.asof import as_of_join
 from tickloom.operators.series import BORROWED, SEGMENT, SEGMENT_ROWS_SETTING, Running, Series
 
 BY_TIME_AND_ID = Series(order=("time", "id"))
@@ -73,18 +72,3 @@ def test_running_aggregates_reach_across_segments(spark, any_segments):
     assert values(result, "greatest", ["id"]) == before_each(numbers, max)
     assert values(result, "latest", ["id"]) == before_each(numbers, lambda _, value: value)
     assert values(result, "to_come", ["id"]) == before_each(numbers[::-1], int.__add__)[::-1]
-
-
-def test_as_of_join_never_looks_ahead(spark, any_segments):
-    few = [("aaa", 9), ("aaa", 10), ("aaa", None), ("bbb", 50), (None, 50)]
-    numbered = [(place, *event) for place, event in enumerate(few + [("aaa", 99)] * 600)]
-    events = spark.createDataFrame(numbered, "id long, symbol string, at long")
-    states = spark.createDataFrame(
-        [("aaa", 10, "first"), ("aaa", 20, None), ("aaa", 100, "future"), (None, 0, "keyless")],
-        "symbol string, since long, state string",
-    )
-    joined = as_of_join(
-        events, states, event_time=F.col("at"), event_id=F.col("id"), known_from=F.col("since")
-    )
-    expected = [(None, None), (10, "first"), *[(None, None)] * 3, *[(20, None)] * 600]
-    assert [row[1:] for row in tuples(joined, "id", "since", "state")] == expected

@@ -4,6 +4,7 @@ import pytest
 
 from tests.records import write_archive
 from tests.support import assert_same_rows, run_sql, statement_of
+from tickloom.operators.asof import LOOKUP_ROWS_SETTING
 from tickloom.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -51,7 +52,8 @@ def test_odd_rows_are_treated_as_the_statement_says(spark, odd_archive, name):
 
 
 @pytest.mark.parametrize("name", CUTTING)
-def test_cutting_series_changes_no_result(spark, archive, short_segments, name):
+def test_cutting_series_changes_no_result(spark, archive, short_segments, setting, name):
+    setting(LOOKUP_ROWS_SETTING, "0")
     assert_as_stated(spark, archive, name)
 
 

@@ -10,6 +10,7 @@ from tickloom.functions.columns import named
 from tickloom.functions.symbols import request_spelling
 from tickloom.operators.candles import CANDLE_MS, is_closed
 from tickloom.operators.series import Running, Series
+from tickloom.session import materialize
 
 
 def history_gaps(
@@ -65,21 +66,50 @@ def page_requests(gaps: DataFrame, start: datetime, page_size: int) -> DataFrame
 
 def id_gaps(trades: DataFrame) -> DataFrame:
     """Ranges of trade ids that are missing between two of a symbol's trades, and when they fell."""
-    identified = trades.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    ids = identified.groupBy("symbol", "trade_id").agg(
-        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    identified = trades.dropna(subset=["symbol", "trade_id"])
+    gaps = _distant_neighbours(identified)
+    both_ends = gaps.withColumn("trade_id", F.explode(F.array("low", "high")))
+    # Once stored, the ends have a known size, by which Spark decides whether to broadcast them.
+    return (
+        identified.join(materialize(both_ends, "gap-ends"), ["symbol", "trade_id"])
+        .groupBy("symbol", "low", "high")
+        .agg(
+            F.expr("max(timestamp) FILTER (WHERE trade_id = low) AS time_before"),
+            F.expr("min(timestamp) FILTER (WHERE trade_id = high) AS time_after"),
+        )
+        .selectExpr(
+            "symbol",
+            "low + 1 AS first_missing",
+            "high - 1 AS last_missing",
+            "try_subtract(high - 1, low) AS missing",
+            "time_before",
+            "time_after",
+        )
     )
-    segments = Series(order=("trade_id",)).segments(identified)
-    lower_id = Running.latest(F.struct("trade_id", "first_time", "last_time"))
-    linked = segments.running(ids, {"_before": lower_id})
-    first, last = F.col("_before.trade_id") + 1, F.col("trade_id") - 1
-    return linked.where(first < F.col("trade_id")).select(
-        "symbol",
-        first.alias("first_missing"),
-        last.alias("last_missing"),
-        F.try_subtract(F.col("trade_id"), first).alias("missing"),
-        F.col("_before.last_time").alias("time_before"),
-        F.col("first_time").alias("time_after"),
+
+
+def _distant_neighbours(trades: DataFrame) -> DataFrame:
+    """Each two neighbouring ids of a symbol, `low` and `high`, that differ by more than 1.
+
+    Tasks pack the ids into masks with one bit for each of a block of 64. Ids are mostly
+    consecutive, so only a fraction of the rows is left to shuffle and sort.
+    """
+
+    def highest_id(mask: str) -> str:
+        return f"block + (length(bin({mask})) - 1)"
+
+    by_block = trades.groupBy("symbol", F.expr("trade_id & ~63 AS block"))
+    blocks = materialize(by_block.agg(F.expr("bit_or(1L << int(trade_id & 63)) AS mask")), "blocks")
+    before = {"before_block": Running.greatest(F.expr(highest_id("mask")))}
+    linked = Series(order=("block",)).segments(blocks).running(blocks, before)
+
+    run_starts = "filter(sequence(0, 63), bit -> bit_get(mask & ~(mask << 1), bit) = 1)"
+    lower_ids = "mask & ~(-1L << bit)"
+    low = f"if({lower_ids} = 0, before_block, {highest_id(lower_ids)})"
+    return (
+        linked.selectExpr("*", f"explode({run_starts}) AS bit")
+        .selectExpr("symbol", f"{low} AS low", "block + bit AS high")
+        .where("low + 1 < high")
     )
 
 

@@ -153,6 +153,9 @@ def add_indicators(
 ) -> DataFrame:
     """Add the columns of `indicators` to every row, replacing columns of the same names.
 
+    Unless the series are `bounded`, this call measures them, so `rows` are read more than once.
+    Store them first if they are costly to make.
+
     Args:
         price: The numeric column to compute on. NaN and infinities count as missing.
         series: The key and order of the series. Long series are spread over several tasks.

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FOUR_HOURS, millis, utc, utc_month, utc_week
+from tickloom.functions.clock import FOUR_HOURS, utc, utc_month, utc_week
 from tickloom.jobs.feature_table import FeatureTable
 from tickloom.jobs.recovery import publish_recorded_features
 from tickloom.models.examples import training_rows
 from tickloom.operators.asof import as_of_join
 from tickloom.operators.bars import BAR_KEY, trade_bars
-from tickloom.operators.candles import candle_indicators
+from tickloom.operators.candles import CANDLE_MS, candle_indicators
 from tickloom.operators.features import (
     ALL_FEATURES,
     BAR_FEATURES,
@@ -109,5 +109,6 @@ def trades_with_known_features(spark: SparkSession, archive: str) -> DataFrame:
         materialize(known, "known-features"),
         event_time=F.col("timestamp"),
         event_id=F.col("row_id"),
-        known_from=F.unix_millis("candle_time") + millis(FOUR_HOURS),
+        known_from=F.unix_millis("candle_time") + CANDLE_MS,
+        period=CANDLE_MS,
     ).drop("row_id")
