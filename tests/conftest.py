@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_archive import write_odd_archive
 from tickloom.operators.series import SEGMENT_ROWS_SETTING
-from tickloom.session import build_session
+from tickloom.session import build_session, overridden
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -52,16 +53,9 @@ def any_archive(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Sets session settings that are otherwise unset, for one test."""
-    names = []
-
-    def apply(name: str, value: str) -> None:
-        names.append(name)
-        spark.conf.set(name, value)
-
-    yield apply
-    for name in names:
-        spark.conf.unset(name)
+    """Changes session settings for one test."""
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overridden(spark, name, value))
 
 
 @pytest.fixture

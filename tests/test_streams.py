@@ -1,6 +1,7 @@
 """What streams send batch by batch, and how they bear late trades, restarts and crashes."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -60,9 +61,9 @@ def send(trades, job, *messages):
     job.catch_up()
 
 
-def state_rows(job):
+def state_of(job):
     reports = [report for report in job.queries[0].recentProgress if report.stateOperators]
-    return reports[-1].stateOperators[0].numRowsTotal
+    return reports[-1].stateOperators[0]
 
 
 @pytest.mark.parametrize(
@@ -81,6 +82,14 @@ def test_only_new_and_changed_bars_are_sent(trades):
     assert sent.batches == [[(NOON, 1.0), (NOON + MINUTE, 2.0)], [(NOON, 2.0)]]
 
 
+def test_state_partitions_are_the_streams_own(spark, trades):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    with start_revised_bars(replace(trades, state_partitions=3), []) as job:
+        send(trades, job, at(0))
+        assert state_of(job).numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_bar_table_is_current_after_every_batch(spark, tmp_path, trades):
     bars = BarTable(spark, f"{tmp_path}/bars", settle_every=2)
     with start_revised_bars(trades, [bars.deliver, bars.deliver]) as job:
@@ -96,7 +105,7 @@ def test_closed_bar_is_sent_once_and_forgotten(trades):
         send(trades, job, at(0, 3.0, late=10 * MINUTE), at(0, 9.0, late=10 * MINUTE + MILLISECOND))
         assert sent.batches == []
         send(trades, job, at(11))
-        assert state_rows(job) == 2
+        assert state_of(job).numRowsTotal == 2
     assert (sent.batches, late.batches) == ([[(NOON, 2.0)]], [[(9.0,)]])
 
 
@@ -122,7 +131,7 @@ def test_repeats_are_dropped_across_restarts_and_then_forgotten(trades):
     with start_trade_dedup(trades, sent) as job:
         send(trades, job, *(at(0, trade_id=number, late=10 * MINUTE) for number in (1, 3)))
         send(trades, job, at(30, trade_id=4))
-        assert state_rows(job) == 1
+        assert state_of(job).numRowsTotal == 1
     assert sent.batches == [[(1,), (2,)], [(3,)], [(4,)]]
 
 

@@ -71,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--checkpoint", required=True, help="shared folder for position and state")
     live.add_argument("--start", choices=("latest", "earliest"), default="latest")
     live.add_argument("--every", type=float, default=0, help="seconds between micro-batches")
+    live.add_argument("--state-partitions", type=int, help="fixed at the first start")
 
     ingest = commands.add_parser("ingest", parents=[live], help="backfill, then follow the feed")
     ingest.add_argument("--frames", required=True, help="folder in which feed frames arrive")
@@ -143,7 +144,7 @@ def _present(result: DataFrame, folder: str | None) -> None:
 
 def _stream(source: Source, options: argparse.Namespace) -> StreamSettings:
     every = timedelta(seconds=options.every)
-    return StreamSettings(source, options.checkpoint, options.start, every)
+    return StreamSettings(source, options.checkpoint, options.start, every, options.state_partitions)
 
 
 def _start_ingest(spark: SparkSession, options: argparse.Namespace) -> Job:

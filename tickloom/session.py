@@ -82,6 +82,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int | None) -> Iterator[None]:
+    """Give a session setting another value inside the block, unless that value is None."""
+    usual = spark.conf.get(setting, None)
+    if value is not None:
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, usual)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Their lineage stays, so lost blocks are recomputed."""

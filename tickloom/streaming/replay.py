@@ -32,7 +32,11 @@ class Replay:
         self._first, self._last = (EPOCH + timedelta(microseconds=tick or 0) for tick in ticks)
         self.folder = work_folder(self._spark, "replay")
         self.stream = StreamSettings(
-            self.log("source", recording.schema), f"{self.folder}/state", ends_at=self._last
+            source=self.log("source", recording.schema),
+            checkpoint=f"{self.folder}/state",
+            # State partitions are never merged, and each has a cost in every batch.
+            state_partitions=self._spark.sparkContext.defaultParallelism,
+            ends_at=self._last,
         )
 
     def log(self, name: str, schema: StructType) -> Log:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import interval_text
-from tickloom.session import cached, no_rows
+from tickloom.session import cached, no_rows, overridden
 from tickloom.sources.files import Folder
 from tickloom.sources.logs import Delivery, DropFolder, Log, Sink, StartPosition
 from tickloom.sources.topics import Topic
@@ -41,6 +41,8 @@ class StreamSettings:
             there resumes, whatever `start` says.
         start: Where in the source the very first run begins.
         every: Time between micro-batches; by default one follows the other.
+        state_partitions: Into how many parts the state is divided at the very first run, and from
+            then on. By default `spark.sql.shuffle.partitions`.
         ends_at: When the last message was appended, if the source is a finished recording.
     """
 
@@ -48,6 +50,7 @@ class StreamSettings:
     checkpoint: str
     start: StartPosition = "latest"
     every: timedelta = timedelta(0)
+    state_partitions: int | None = None
     ends_at: datetime | None = None
 
     @property
@@ -74,13 +77,15 @@ class StreamSettings:
                     sink(held, Delivery(query_id, batch_id))
                     logger.info("%s: delivered batch %d of %d rows", name, batch_id, count)
 
-        return (
+        writer = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", location)
             .trigger(processingTime=interval_text(self.every))
             .foreachBatch(on_batch)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with overridden(spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return writer.start()
 
 
 def fan_out(sinks: Sequence[Sink]) -> Sink:
