@@ -1,6 +1,7 @@
 """The command line, from listing the queries to running the live jobs one after the other."""
 
 import json
+import re
 import signal
 
 import pyarrow.parquet as pq
@@ -41,6 +42,14 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_described_defaults_are_valid_parameters(capsys):
+    for name, query in all_queries().items():
+        cli.main(["describe", name])
+        assignments = re.findall(r"^--set (\S+)$", capsys.readouterr().out, re.MULTILINE)
+        parameters = cli.query_parameters(query, assignments)
+        assert tuple(parameters.values()) == (query.__defaults__ or ())
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, odd_archive, tmp_path):
     parameters = "--set start=2024-01-01 --set end=2024-01-02T01:00+01:00 --set page_size=4"
     cli.main(f"run backfill_requests {odd_archive} --result {tmp_path}/out {parameters}".split())

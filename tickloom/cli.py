@@ -39,8 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tickloom").setLevel(logging.INFO)
 
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:30}{_summary(query)}" for name, query in all_queries().items()))
+    elif options.command == "describe":
+        query = all_queries()[options.query]
+        defaults = (f"--set {each.name}={_as_text(each.default)}" for each in _parameters_of(query))
+        print(inspect.getdoc(query), "", *defaults, sep="\n")
     elif options.command == "run":
         query = all_queries()[options.query]
         try:
@@ -60,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the queries and say what each returns")
+    describe = commands.add_parser("describe", help="explain a query and its parameters")
+    describe.add_argument("query", choices=all_queries(), metavar="query")
 
     run = commands.add_parser("run", help="run a query over an archive")
     run.add_argument("query", choices=all_queries(), metavar="query")
@@ -118,8 +123,7 @@ def instant(text: str) -> datetime:
 def query_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """`NAME=VALUE` texts as keyword arguments, of the types that the query declares."""
     readers = {str: str, int: int, bool: _switch, datetime: instant}
-    optional = list(inspect.signature(query).parameters.values())[2:]
-    known = {each.name: readers[each.annotation] for each in optional}
+    known = {each.name: readers[each.annotation] for each in _parameters_of(query)}
     parameters = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -129,6 +133,19 @@ def query_parameters(query: Query, assignments: Sequence[str]) -> dict[str, obje
     return parameters
 
 
+def _parameters_of(query: Query) -> list[inspect.Parameter]:
+    """Those after the session and the archive."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _summary(query: Query) -> str:
+    return inspect.getdoc(query).splitlines()[0]
+
+
+def _as_text(value: object) -> str:
+    return value.isoformat() if isinstance(value, datetime) else str(value).lower()
+
+
 def _switch(text: str) -> bool:
     if text not in ("true", "false"):
         raise ValueError(f"expected true or false, not {text!r}")
@@ -143,8 +160,8 @@ def _present(result: DataFrame, folder: str | None) -> None:
 
 
 def _stream(source: Source, options: argparse.Namespace) -> StreamSettings:
-    every = timedelta(seconds=options.every)
-    return StreamSettings(source, options.checkpoint, options.start, every, options.state_partitions)
+    every, partitions = timedelta(seconds=options.every), options.state_partitions
+    return StreamSettings(source, options.checkpoint, options.start, every, partitions)
 
 
 def _start_ingest(spark: SparkSession, options: argparse.Namespace) -> Job:

@@ -36,8 +36,16 @@ BAR_FEATURES = replace(ALL_FEATURES, tolerance=1e-12)
 MODEL_INPUTS = (
     "price",
     "volume",
-    *(f"sma_{period}" for period in AVERAGE_PERIODS),
-    *(f"ema_{period}" for period in AVERAGE_PERIODS),
+    "sma_3",
+    "sma_6",
+    "sma_12",
+    "sma_24",
+    "sma_72",
+    "ema_3",
+    "ema_6",
+    "ema_12",
+    "ema_24",
+    "ema_72",
     "rsi_14",
     "bb_upper",
     "bb_lower",
@@ -47,7 +55,10 @@ MODEL_INPUTS = (
     "macd_hist",
     "volatility_6",
     "volatility_pct_6",
-    *(f"momentum_{period}" for period in ALL_FEATURES.momentum),
+    "momentum_1",
+    "momentum_3",
+    "momentum_6",
+    "momentum_12",
     "hour_of_day",
     "day_of_week",
     "is_weekend",

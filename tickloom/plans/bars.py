@@ -13,39 +13,61 @@ from tickloom.sources.messages import decode_trades
 
 
 def bars_1m(spark: SparkSession, archive: str) -> DataFrame:
-    """One-minute bars of mean price and traded volume."""
+    """Each symbol's mean price and total volume in every minute in which it traded.
+
+    All trades with a time count, the late and repeated ones too. The mean isn't weighted by size.
+    """
     return trade_bars(read_archive(spark, archive, "trades"), MINUTE)
 
 
 def bars_4h(spark: SparkSession, archive: str) -> DataFrame:
-    """Four-hour bars, the period that forecasts are made for."""
+    """Like `bars_1m`, for the four-hour periods of the exchange's candles and of the forecasts."""
     return trade_bars(read_archive(spark, archive, "trades"), FOUR_HOURS)
 
 
 def bars_sliding(spark: SparkSession, archive: str) -> DataFrame:
-    """Overlapping four-hour bars that advance every hour."""
+    """A four-hour bar for every full hour, to follow a period before its own bar is complete.
+
+    Each trade counts in four bars. Those that start at a multiple of four hours equal `bars_4h`.
+    """
     return trade_bars(read_archive(spark, archive, "trades"), FOUR_HOURS, slide=HOUR)
 
 
 def bars_ohlcv(spark: SparkSession, archive: str) -> DataFrame:
-    """Four-hour candles from trades, in the same shape as the exchange's own."""
+    """Four-hour candles from trades, in the same shape as the exchange's own.
+
+    They can stand in where fetched candles are missing. Only trades with a time, price and quantity
+    count. Among trades of one millisecond, the id and then the price decide which opens and closes.
+    """
     return trade_candles(read_archive(spark, archive, "trades"))
 
 
 def bars_gap_filled(spark: SparkSession, archive: str) -> DataFrame:
-    """Four-hour bars on a grid without gaps, so that rows stand for fixed spans of time."""
+    """Four-hour bars on a grid without gaps, so that rows stand for fixed spans of time.
+
+    Each symbol's grid runs from its first bar to its last. An added bar has `is_filled`, no volume
+    and the last price known before it.
+    """
     return fill_gaps(bars_4h(spark, archive), FOUR_HOURS)
 
 
 def bars_late_trade_merge(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """A stored table of one-minute bars, built from one load per week in which trades arrived."""
+    """A stored table of one-minute bars, built from one load per week in which trades arrived.
+
+    Late trades correct old bars without the earlier loads being read again, so prices and volumes
+    end up as in `bars_1m`. Loads that `output` already holds are skipped.
+    """
     bars = LoadedBars(spark, output or work_folder(spark, "loaded-bars"))
     bars.apply_weekly(read_archive(spark, archive, "trades"))
     return bars.read()
 
 
 def history_live_series(spark: SparkSession, archive: str) -> DataFrame:
-    """One four-hour series per symbol: the candle history, continued by bars of live trades."""
+    """One four-hour series per symbol: the candle history, continued by bars of live trades.
+
+    Where both exist, the finished candle wins, since the exchange saw every trade. `source` says
+    which one a row is.
+    """
     trades = decode_trades(read_archive(spark, archive, "trade_messages"))
     history = closing_prices(stored_candles(spark, archive))
     return continue_history(history, trade_bars(trades, FOUR_HOURS))

@@ -31,23 +31,38 @@ from tickloom.streaming.features import FEATURE_ROW
 
 
 def all_features(spark: SparkSession, archive: str) -> DataFrame:
-    """Every price point with all 33 calendar, indicator and label columns."""
+    """Every price point with all 33 calendar, indicator and label columns.
+
+    These are the queries of `indicators` in one pass, with the periods of `ALL_FEATURES`. Only the
+    three `target_` columns depend on later points.
+    """
     return add_all_features(price_points(spark, archive, "volume"), series=POINTS)
 
 
 def candle_features(spark: SparkSession, archive: str) -> DataFrame:
-    """All indicators and labels over the finished candles, with the close as price."""
+    """The standard features of each symbol's closing prices, one row per finished candle.
+
+    A candle counts in its last fetched version, and only if its period was over by then. Missing
+    candles aren't filled in.
+    """
     return candle_indicators(stored_candles(spark, archive), ALL_FEATURES)
 
 
 def latest_feature_vector(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's current 28 model inputs, ready for scoring."""
+    """The 28 model inputs at each symbol's last point: what a forecast made now would see.
+
+    Inputs that can't be computed yet are null.
+    """
     latest = latest_features(price_points(spark, archive, "volume"), series=POINTS)
     return latest.select("symbol", "point_id", "timestamp", *model_inputs())
 
 
 def trade_features_4h(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """A stored table of the trade archive's four-hour bars with all indicators and labels."""
+    """A stored table of the trade archive's four-hour bars with all indicators and labels.
+
+    The table is partitioned by week, and each run replaces it. A label refers to the symbol's next
+    bar, however much later that is.
+    """
     path = output or work_folder(spark, "bar-features")
     features = FeatureTable(spark, path, BAR_FEATURES, BARS, period=utc_week)
     features.build(trade_bars(read_archive(spark, archive, "trades"), FOUR_HOURS))
@@ -55,7 +70,11 @@ def trade_features_4h(spark: SparkSession, archive: str, output: str = "") -> Da
 
 
 def candle_training_set(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """The stored training table: 28 inputs per candle, and the next candle's percent change."""
+    """The stored training table: 28 inputs per candle, and the next candle's percent change.
+
+    Candles whose next change is unknown are left out, while null inputs stay. The table is
+    partitioned by month, and each run replaces it.
+    """
     path = output or work_folder(spark, "training-set")
     table = Table(spark, path, partition=utc_month(F.col("timestamp")))
     table.replace(training_rows(stored_candles(spark, archive)).drop("due_at"))
@@ -63,7 +82,11 @@ def candle_training_set(spark: SparkSession, archive: str, output: str = "") ->
 
 
 def feed_replay_to_features(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """Feature messages made in one batch from the recorded feed, as after an outage."""
+    """Feature messages made in one batch from the recorded feed, as after an outage.
+
+    One message per symbol and minute, equal to the last one that the live ingest and the live
+    feature stream would have sent. Running again on the same frames publishes nothing.
+    """
     topic = FolderTopic(spark, output or work_folder(spark, "recovered-features"))
     publish_recorded_features(read_archive(spark, archive, "feed_frames"), topic)
     return latest_records(topic, FEATURE_ROW, BAR_KEY).drop("message_key")
@@ -72,7 +95,12 @@ def feed_replay_to_features(spark: SparkSession, archive: str, output: str = "")
 def features_incremental_update(
     spark: SparkSession, archive: str, output: str = "", cutoff: datetime = utc(2024, 3, 25)
 ) -> DataFrame:
-    """A feature table of the points received before `cutoff`, then updated with all the others."""
+    """A feature table of the points received before `cutoff`, then updated with all the others.
+
+    The rows equal `all_features`. Their `status` is `new` for the added points, `revisited` for the
+    stored ones that were recomputed, which lie after or just before a new one, and `kept`
+    otherwise.
+    """
     features = FeatureTable(spark, output or work_folder(spark, "features"), period=utc_week)
     points = price_points(spark, archive, "volume", "received_at")
     is_early = F.col("received_at") < cutoff
@@ -88,14 +116,22 @@ def features_range_rebuild(
     start: datetime = utc(2024, 3, 1),
     end: datetime = utc(2024, 3, 8),
 ) -> DataFrame:
-    """A feature table's days from `start` to `end`, rebuilt with warm-up from earlier points."""
+    """A feature table's days from `start` to `end`, rebuilt with warm-up from earlier points.
+
+    This repairs a damaged range without touching the other days of `output`. The rows equal those
+    of `all_features`: averages don't restart, and the last labels look beyond the range.
+    """
     features = FeatureTable(spark, output or work_folder(spark, "features"))
     features.rebuild_days(price_points(spark, archive, "volume"), start, end)
     return features.read().where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
 
 
 def trades_with_known_features(spark: SparkSession, archive: str) -> DataFrame:
-    """Every trade with indicators of the last candle that had closed when it happened."""
+    """Every trade with indicators of the last candle that had closed when it happened.
+
+    A trade never sees the candle that it falls into, so the result is safe for backtests. Without
+    such a candle, the added columns are null.
+    """
     needed = Indicators(ema=(24,), rsi=14, macd=ALL_FEATURES.macd, bollinger=ALL_FEATURES.bollinger)
     known = candle_indicators(stored_candles(spark, archive), needed).select(
         "symbol",

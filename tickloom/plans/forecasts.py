@@ -38,7 +38,11 @@ def _examples(spark: SparkSession, archive: str) -> DataFrame:
 def return_forecast_model(
     spark: SparkSession, archive: str, output: str = "", test_start: datetime = TEST_START
 ) -> DataFrame:
-    """Forecasts of the next four-hour change by one model for all symbols, saved and reloaded."""
+    """Forecasts of the next four-hour change by one model for all symbols, saved and reloaded.
+
+    One row per candle that has all inputs and a target. The model, a ridge regression, sees only
+    the `train` split: the candles whose next one opens before `test_start`.
+    """
     examples, path = _examples(spark, archive), output or work_folder(spark, "return-model")
     RETURN_RECIPE.fit(examples.where(is_due_before(test_start))).save(spark, path)
     predicted = load_model(spark, path).predict(examples)
@@ -48,7 +52,10 @@ def return_forecast_model(
 def direction_classifier(
     spark: SparkSession, archive: str, output: str = "", test_start: datetime = TEST_START
 ) -> DataFrame:
-    """The probability, by a saved classifier, that the next candle closes higher."""
+    """The probability, by a saved classifier, that the next candle closes higher.
+
+    The rows and splits are those of `return_forecast_model`. The model is a linear discriminant.
+    """
     examples = _examples(spark, archive)
     model = DIRECTION_RECIPE.fit(examples.where(is_due_before(test_start)))
     model.save(spark, output or work_folder(spark, "direction-model"))
@@ -65,7 +72,11 @@ def direction_classifier(
 def per_symbol_forecast_models(
     spark: SparkSession, archive: str, output: str = "", test_start: datetime = TEST_START
 ) -> DataFrame:
-    """Forecasts by a separate model for each symbol with enough history, saved in one table."""
+    """Forecasts by a separate model for each symbol with enough history, saved in one table.
+
+    The rows and splits are those of `return_forecast_model`. A symbol with fewer than 40 training
+    rows gets no model and null forecasts.
+    """
     examples = _examples(spark, archive)
     models = Table(spark, output or work_folder(spark, "symbol-models"))
     models.replace(fit_per_symbol(examples.where(is_due_before(test_start))))
@@ -77,14 +88,22 @@ def per_symbol_forecast_models(
 def walk_forward_forecasts(
     spark: SparkSession, archive: str, first_fold: datetime = utc(2024, 3, 4), folds: int = 4
 ) -> DataFrame:
-    """An out-of-sample record: the model is refitted weekly and predicts only the week after."""
+    """An out-of-sample record: the model is refitted weekly and predicts only the week after.
+
+    This is how the model would have done in service. One row per candle whose next one opens in a
+    fold.
+    """
     return walk_forward(_examples(spark, archive), first_fold, folds)
 
 
 def forecast_model_selection(
     spark: SparkSession, archive: str, output: str = "", test_start: datetime = TEST_START
 ) -> DataFrame:
-    """Kinds and settings of the forecast model, ranked on later candles. The winner is saved."""
+    """Kinds and settings of the forecast model, ranked on later candles. The winner is saved.
+
+    One row per candidate: ridge regressions of several strengths, and tree ensembles. They are
+    ranked on the ten days before `test_start`, and only the winner is tried on the days after.
+    """
     validation_start = test_start - VALIDATION_LENGTH
     winner, ranking = select_model(_examples(spark, archive), validation_start, test_start)
     winner.save(spark, output or work_folder(spark, "selected-model"))
@@ -94,15 +113,26 @@ def forecast_model_selection(
 def forecast_feature_importance(
     spark: SparkSession, archive: str, test_start: datetime = TEST_START
 ) -> DataFrame:
-    """The 28 inputs, ranked by how much the forecast model relies on them."""
+    """The 28 inputs, ranked by how far the forecasts move without each.
+
+    The model is that of `return_forecast_model`. An input whose `test_rmse_increase` is negative
+    did harm on the later candles.
+    """
     return input_importance(complete_examples(stored_candles(spark, archive)), test_start)
 
 
 def market_regimes(spark: SparkSession, archive: str) -> DataFrame:
-    """Each candle's market regime, one of four clusters of RSI, volatility and momentum."""
+    """Each candle's market regime, one of four clusters of RSI, volatility and momentum.
+
+    One grouping serves all symbols. Regime 0 has the lowest mean momentum and regime 3 the highest.
+    """
     return find_regimes(stored_candles(spark, archive))
 
 
 def ema_smoothing_fit(spark: SparkSession, archive: str) -> DataFrame:
-    """Per symbol: the smoothing factor whose exponential average best forecasts the next price."""
+    """Per symbol: the smoothing factor whose exponential average best forecasts the next price.
+
+    An `alpha` near 1 says that smoothing is no better than the last price, whose error is
+    `naive_rmse`. A series needs 30 prices.
+    """
     return fit_smoothing(price_points(spark, archive), series=POINTS)

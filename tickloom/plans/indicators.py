@@ -1,4 +1,8 @@
-"""Single indicators, and the signals read from them, over the sampled price series."""
+"""Single indicators, and the signals read from them, over the sampled price series.
+
+Indicators add columns to every point, repeated ones included. A series is one symbol, spelled
+exactly so, in order of time and then `point_id`; points without a time come first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,22 +18,35 @@ def sma(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def ema(spark: SparkSession, archive: str) -> DataFrame:
-    """Exponential moving averages of 3, 6, 12, 24 and 72 points, started from the simple ones."""
+    """Exponential moving averages of 3, 6, 12, 24 and 72 points, started from the simple ones.
+
+    A point without a price keeps the average where it was.
+    """
     return features.add_ema(price_points(spark, archive), series=POINTS)
 
 
 def bollinger_bands(spark: SparkSession, archive: str) -> DataFrame:
-    """The mean of the last 20 points, plus and minus two standard deviations."""
+    """The mean of the last 20 points, plus and minus two standard deviations.
+
+    The deviation is a sample's, so the outer bands are null until there are two prices.
+    """
     return features.add_bollinger_bands(price_points(spark, archive), series=POINTS)
 
 
 def rsi(spark: SparkSession, archive: str) -> DataFrame:
-    """The relative strength index over 14 points."""
+    """The relative strength index over 14 points.
+
+    It is the gains' share of all price moves, from 0 to 100, and 100 wherever nothing was lost.
+    """
     return features.add_rsi(price_points(spark, archive), series=POINTS)
 
 
 def macd(spark: SparkSession, archive: str) -> DataFrame:
-    """MACD line, signal and histogram, with periods 12, 26 and 9."""
+    """The gap between the 12- and 26-point exponential averages, as a measure of trend.
+
+    `macd_signal` is the plain mean of that line over 9 points, and `macd_histogram` the line's lead
+    over it.
+    """
     return features.add_macd(price_points(spark, archive), series=POINTS)
 
 
@@ -39,30 +56,50 @@ def volatility(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def momentum(spark: SparkSession, archive: str) -> DataFrame:
-    """Percent changes against 1, 3 and 6 points earlier."""
+    """Percent changes against 1, 3 and 6 points earlier.
+
+    A change is null if either price is missing or the earlier one is 0.
+    """
     return features.add_momentum(price_points(spark, archive), series=POINTS)
 
 
 def prediction_targets(spark: SparkSession, archive: str) -> DataFrame:
-    """Each point's label: the next price, the percent change to it and its direction."""
+    """Each point's label: the next price, the percent change to it and its direction.
+
+    The direction is 1 for a rise and otherwise 0, also at the end of a series.
+    """
     return features.add_targets(price_points(spark, archive), series=POINTS)
 
 
 def time_features(spark: SparkSession, archive: str) -> DataFrame:
-    """Each point's UTC hour, weekday, day, month and weekend flag."""
+    """Each point's UTC hour, weekday, day, month and weekend flag.
+
+    Weekdays run from 1 for Sunday to 7 for Saturday.
+    """
     return features.add_calendar(price_points(spark, archive).drop("price"))
 
 
 def sma_by_elapsed_time(spark: SparkSession, archive: str) -> DataFrame:
-    """Moving averages over the last 12, 24 and 48 hours and the last 4 and 12 days."""
+    """Moving averages over the last 12, 24 and 48 hours and the last 4 and 12 days.
+
+    Where points are unevenly spaced, a number of rows is no fixed span of time, and these take the
+    place of `sma`. Points of equal time count for each other.
+    """
     return add_elapsed_means(price_points(spark, archive), series=POINTS)
 
 
 def macd_crossovers(spark: SparkSession, archive: str) -> DataFrame:
-    """The points at which a symbol's MACD line crosses its signal."""
+    """The points at which a symbol's MACD line crosses its signal.
+
+    `side` is `bullish` when the line has moved above the signal and `bearish` when below. A series'
+    first side is no crossing.
+    """
     return signals.macd_crossings(price_points(spark, archive))
 
 
 def bollinger_breakout_runs(spark: SparkSession, archive: str) -> DataFrame:
-    """The stretches in which a symbol's price stays outside its Bollinger bands."""
+    """One row per run of points that are all above, or all below, their Bollinger bands.
+
+    It has the run's first point, its times, its length and its most extreme price.
+    """
     return signals.breakout_runs(price_points(spark, archive))

@@ -25,7 +25,11 @@ BACKFILL_END = utc(2024, 4, 17)
 
 
 def feed_to_trade_topic(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """The trade topic after the live ingest has followed the recorded feed, with one restart."""
+    """The trade topic after the live ingest has followed the recorded feed, with one restart.
+
+    One row per accepted frame, late and repeated trades included. Trade frames with an unusable
+    field go to a quarantine, so that one bad frame neither stops the feed nor vanishes.
+    """
     replay = Replay(read_archive(spark, archive, "feed_frames"), "received_at")
     topic, quarantine = replay.topic("trades"), replay.log("quarantine", REJECTED_FRAME)
     replay.play_with_restart(
@@ -41,7 +45,11 @@ def candle_backfill_to_topic(
     end: datetime = BACKFILL_END,
     months: int = 3,
 ) -> DataFrame:
-    """The history topic after the fetched pages are stitched into three months of candles."""
+    """The history topic after the fetched pages are stitched into three months of candles.
+
+    One row per symbol and `open_time` from `months` of 30 days before `end` up to `end`, in its
+    last fetched version, finished or not. Unreadable pages and elements go to a quarantine.
+    """
     folder = output or work_folder(spark, "backfill")
     topic = FolderTopic(spark, f"{folder}/history")
     quarantine = Log(spark, f"{folder}/quarantine", REJECTED_PAGE_PART)
@@ -52,7 +60,11 @@ def candle_backfill_to_topic(
 def ingest_backfill_then_live(
     spark: SparkSession, archive: str, batches: int = 2, backfill: bool = True
 ) -> DataFrame:
-    """What each topic received per tracked symbol from a backfill followed by the live feed."""
+    """What each topic received per tracked symbol from a backfill followed by the live feed.
+
+    One row per topic and watchlist symbol, so a symbol for which nothing came shows up with 0
+    messages. The history is complete before the first live trade is published.
+    """
     replay = Replay(read_archive(spark, archive, "feed_frames"), "received_at")
     ingest = Ingest(
         frames=replay.stream,
@@ -69,7 +81,12 @@ def ingest_backfill_then_live(
 
 
 def candle_history_upsert(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """The stored candle history after refetched pages are merged in, with each one's outcome."""
+    """The stored candle history after refetched pages are merged in, with each one's outcome.
+
+    A new candle is `inserted`. One fetched later than its stored version is `updated` or, if no
+    number differs, `confirmed`. All others are `kept`. An `output` without a history starts from
+    the archive's candles.
+    """
     history = CandleHistory(spark, output or work_folder(spark, "candle-history"))
     if not history.table.version:
         history.store(candles_dedup(spark, archive))
@@ -78,47 +95,78 @@ def candle_history_upsert(spark: SparkSession, archive: str, output: str = "") -
 
 
 def feed_trades_decode(spark: SparkSession, archive: str) -> DataFrame:
-    """The recorded feed's usable trades in the shape of the trade archive, ready to extend it."""
+    """The recorded feed's usable trades in the shape of the trade archive, ready to extend it.
+
+    One row per frame that the live ingest would accept, with the symbol in lower case.
+    """
     frames = classify_frames(read_archive(spark, archive, "feed_frames"))
     return accepted_trades(frames, "received_at")
 
 
 def trade_messages_parse(spark: SparkSession, archive: str) -> DataFrame:
-    """Every message of the trade topic as a typed row; broken fields and messages give nulls."""
+    """Every message of the trade topic as a typed row; broken fields and messages give nulls.
+
+    Nothing is dropped, so each row can be traced to its partition and offset. This is the decoding
+    that all streams start from.
+    """
     decoded = decode_trades(read_archive(spark, archive, "trade_messages"))
     return decoded.select("log_partition", "log_offset", "message_key", *TRADE.names)
 
 
 def candle_pages_decode(spark: SparkSession, archive: str) -> DataFrame:
-    """Every usable candle on the backfill pages as a typed row."""
+    """Every usable candle on the backfill pages as a typed row.
+
+    One row per page and `position`, so a candle that several runs fetched appears once for each.
+    Only the body counts: a cut-off answer gives no rows, whatever its HTTP status.
+    """
     return page_candles(page_elements(read_archive(spark, archive, "candle_pages")))
 
 
 def candles_dedup(spark: SparkSession, archive: str) -> DataFrame:
-    """Each stored candle's newest version, how many versions it has and whether it is closed."""
+    """Each stored candle's newest version, how many versions it has and whether it is closed.
+
+    Every restart of the backfill fetches the same candles again. The last fetch wins whole, and the
+    greater `record_id` breaks a tie.
+    """
     return newest_candles(read_archive(spark, archive, "candles"))
 
 
 def trades_dedup(spark: SparkSession, archive: str) -> DataFrame:
-    """Each archived trade's first delivery, flagged if its deliveries disagree."""
+    """Each archived trade's first delivery, flagged if its deliveries disagree.
+
+    Redeliveries inflate volumes, and `conflicting` ones point to a faulty producer. A trade is a
+    symbol and an id; rows that lack either all stay.
+    """
     return first_deliveries(read_archive(spark, archive, "trades"))
 
 
 def trades_watchlist_filter(spark: SparkSession, archive: str) -> DataFrame:
-    """The trades of tracked symbols, with the spellings for records and for requests."""
+    """The archived trades of the symbols on the watchlist.
+
+    The list is typed by hand, so case and padding are ignored on both sides. `symbol` comes out as
+    records spell it, and `request_symbol` as the exchange wants it.
+    """
     watchlist = read_archive(spark, archive, "watchlist")
     return watched_trades(read_archive(spark, archive, "trades"), watchlist)
 
 
 def trades_encode_messages(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """The trade archive published as keyed JSON messages, read back with their decoded fields."""
+    """The trade archive published as keyed JSON messages, read back with their decoded fields.
+
+    This feeds archived trades to the live jobs. Every row becomes one message and loses no digit;
+    null fields are left out. Each run appends to the topic.
+    """
     topic = FolderTopic(spark, output or work_folder(spark, "trade-messages"))
     topic.publish(encode(read_archive(spark, archive, "trades").select(*TRADE.names)))
     return decode(topic.read(), TRADE).select("message_key", "message_value", *TRADE.names)
 
 
 def trades_write_by_symbol(spark: SparkSession, archive: str, output: str = "") -> DataFrame:
-    """What a store laid out by symbol and time holds once the archive is written to it."""
+    """What a store laid out by symbol and time holds once the archive is written to it.
+
+    One row per symbol, counted from the written files. `SymbolStore.read_symbol` then reads one
+    market without scanning the others.
+    """
     store = SymbolStore(spark, output or work_folder(spark, "trades-by-symbol"))
     store.replace(read_archive(spark, archive, "trades"))
     return store.inventory()

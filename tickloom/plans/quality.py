@@ -18,35 +18,56 @@ HISTORY_START, HISTORY_END = utc(2024, 1, 2), utc(2024, 4, 1)
 
 
 def feed_frame_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Per connection: accepted and rejected trades, other events, control frames and garbage."""
+    """Per connection: accepted and rejected trades, other events, control frames and garbage.
+
+    Every frame is counted under exactly one `kind`, so the counts add up to the recording.
+    """
     return quality.frames_by_kind(classify_frames(read_archive(spark, archive, "feed_frames")))
 
 
 def feed_reject_reasons(spark: SparkSession, archive: str) -> DataFrame:
-    """Why trade frames were rejected each day, to notice when the exchange changes a field."""
+    """Why trade frames were rejected each day, to notice when the exchange changes a field.
+
+    One row per day and first field at fault, with a frame to look at.
+    """
     frames = classify_frames(read_archive(spark, archive, "feed_frames"))
     return quality.faults_by_field(rejected_frames(frames))
 
 
 def trade_topic_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Per partition of the trade topic: load, broken messages, wrong keys and overtaken trades."""
+    """Per partition of the trade topic: load, broken messages, wrong keys and overtaken trades.
+
+    A wrong key sends a symbol's trades to several partitions, which loses their order.
+    """
     return quality.partition_health(decode_trades(read_archive(spark, archive, "trade_messages")))
 
 
 def candle_page_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """What each backfill answer was, and where paging should go on after it."""
+    """What each backfill answer was, and where paging should go on after it.
+
+    `next_start` lies just after the page's last usable candle. It is the page's own start if that
+    must be asked for again, and null once the history has ended.
+    """
     return quality.page_outcomes(page_elements(read_archive(spark, archive, "candle_pages")))
 
 
 def candle_validation(spark: SparkSession, archive: str) -> DataFrame:
-    """The stored candles that can't be right, with each rule that they break."""
+    """One row per stored candle and sanity rule that it breaks.
+
+    The rules cover missing values, prices that aren't positive or out of order, impossible volumes,
+    and times off the four-hour grid. Every version of a candle is checked.
+    """
     return quality.broken_rules(read_archive(spark, archive, "candles"))
 
 
 def candle_history_gaps(
     spark: SparkSession, archive: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
 ) -> DataFrame:
-    """The stretches of the history that are missing or unfinished, and so need fetching again."""
+    """The stretches of the history that are missing or unfinished, and so need fetching again.
+
+    One row per symbol and run of four-hour slots from `start` until `end`. A watchlist symbol
+    without any candle has one run over the whole range.
+    """
     candles = read_archive(spark, archive, "candles")
     return gaps.history_gaps(candles, watched_symbols(spark, archive), start, end)
 
@@ -58,31 +79,53 @@ def backfill_requests(
     end: datetime = HISTORY_END,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The page requests that would complete the history, instead of fetching all of it again."""
+    """The page requests that would complete the history, instead of fetching all of it again.
+
+    One row per request, with the range to ask for and the number of candles that it should add.
+    """
     return gaps.page_requests(candle_history_gaps(spark, archive, start, end), start, page_size)
 
 
 def trade_id_gaps(spark: SparkSession, archive: str) -> DataFrame:
-    """Trades lost in reconnects, found from the gaps in each symbol's trade ids."""
+    """The ranges of trade ids that the archive lacks, which is what a reconnect leaves behind.
+
+    The exchange numbers each symbol's trades consecutively. `time_before` and `time_after` are
+    those of the trades around a gap.
+    """
     return gaps.id_gaps(read_archive(spark, archive, "trades"))
 
 
 def bars_candle_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
-    """Where bars of captured trades and the exchange's own candles agree and disagree."""
+    """Where bars of captured trades and the exchange's own candles agree and disagree.
+
+    One row per symbol and four-hour period that has either. A low `volume_share` means lost trades,
+    and a mean price `outside` the candle's range means wrong ones.
+    """
     bars = trade_bars(read_archive(spark, archive, "trades"), FOUR_HOURS)
     return quality.reconcile(bars, read_archive(spark, archive, "candles"))
 
 
 def trade_quantiles_daily(spark: SparkSession, archive: str) -> DataFrame:
-    """Daily quantiles of price and trade size per symbol, as a robust check on mean-price bars."""
+    """Daily quantiles of each symbol's prices and trade sizes, which a few wild trades can't move.
+
+    They come from sketches: each is an actual value whose rank is off by at most 0.1%.
+    """
     return profiles.daily_quantiles(read_archive(spark, archive, "trades"))
 
 
 def trade_delay_quantiles(spark: SparkSession, archive: str) -> DataFrame:
-    """How late trades arrive each day, for choosing the delay that streams should allow."""
+    """How late trades arrive each day, for choosing the delay that streams should allow.
+
+    Delays are in milliseconds. The counts and the maximum are exact, and the quantiles' ranks are
+    off by at most 0.01%.
+    """
     return profiles.delay_quantiles(read_archive(spark, archive, "trades"), ALLOWED_DELAY)
 
 
 def distinct_trades_estimate(spark: SparkSession, archive: str) -> DataFrame:
-    """Deliveries against estimated distinct trades, to see when redeliveries inflate volumes."""
+    """Per day: how many trade records there are, and about how many distinct trades and symbols.
+
+    The excess is redeliveries, which bars count as volume. The row with a null date covers all
+    days. The estimates have a standard error of about 0.6%.
+    """
     return profiles.distinct_counts(read_archive(spark, archive, "trades"))

@@ -14,43 +14,69 @@ from tickloom.sources.archive import read_archive
 
 
 def rsi_zone_outcomes(spark: SparkSession, archive: str) -> DataFrame:
-    """Per symbol: what the next candle did after oversold, neutral and overbought readings."""
+    """Whether extreme RSI readings foretell anything: the next candle's change per symbol and zone.
+
+    Below 30 is `oversold` and above 70 `overbought`. Each symbol's first 14 candles are left out.
+    """
     return research.outcomes_by_rsi_zone(stored_candles(spark, archive))
 
 
 def calendar_return_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """Next-candle returns by weekday and hour, for judging the calendar features."""
+    """Whether the time of the week matters: the next candle's change per UTC weekday and hour.
+
+    All symbols are pooled, and each candle weighs the same.
+    """
     return research.outcomes_by_calendar(stored_candles(spark, archive))
 
 
 def baseline_forecast_errors(spark: SparkSession, archive: str) -> DataFrame:
-    """The errors of the last price and of each moving average: the bar that a model must beat."""
+    """How well the last price and each moving average forecast the next close, without any model.
+
+    One row per symbol and `predictor`, with bias, mean absolute error and RMSE in percentage
+    points.
+    """
     return research.baseline_errors(stored_candles(spark, archive))
 
 
 def top_movers(spark: SparkSession, archive: str) -> DataFrame:
-    """The five biggest 24-hour gainers and losers at each candle time."""
+    """For every candle time: the five symbols that rose, and fell, most over six candles.
+
+    Equal changes are ranked by symbol. RSI and volatility are shown for context.
+    """
     return research.biggest_movers(stored_candles(spark, archive))
 
 
 def feature_correlations(spark: SparkSession, archive: str) -> DataFrame:
-    """Correlations among the model's inputs and its target, to find useful and redundant inputs."""
+    """Correlations among the model's inputs and its target, to find useful and redundant inputs.
+
+    One row for each two of the training set's 29 numbers, over the candles that have both.
+    """
     rows = training_rows(stored_candles(spark, archive))
     return column_correlations(rows, [*MODEL_INPUTS, MODEL_TARGET])
 
 
 def feature_distribution_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """Each model input month by month, with null counts and quantiles, to spot drift."""
+    """How each model input was distributed in each month. A shift there calls for retraining.
+
+    The counts are exact, and the quantiles' ranks are off by at most 0.1%.
+    """
     return monthly_distributions(training_rows(stored_candles(spark, archive)), MODEL_INPUTS)
 
 
 def watchlist_return_correlation(spark: SparkSession, archive: str) -> DataFrame:
-    """How closely every symbol's four-hour returns follow those of each tracked symbol."""
+    """Correlation and beta of each symbol's four-hour changes against each watchlist symbol's.
+
+    Changes across a gap in the history are left out, and a pair needs 30 times in common.
+    """
     returns = research.step_returns(stored_candles(spark, archive), FOUR_HOURS)
     return correlations_with_tracked(returns, watched_symbols(spark, archive), min_pairs=30)
 
 
 def live_input_skew(spark: SparkSession, archive: str) -> DataFrame:
-    """How far inputs from mean-price bars lie from the inputs from closes that models learn on."""
+    """How far inputs from mean-price bars lie from the inputs from closes that models learn on.
+
+    One row per input that has no unit. Large distances warn that a model will do worse live than in
+    its tests.
+    """
     bars = trade_bars(read_archive(spark, archive, "trades"), FOUR_HOURS)
     return research.bar_input_skew(stored_candles(spark, archive), bars)

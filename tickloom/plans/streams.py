@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the recorded topics as if those arrived in `batches` steps."""
+"""The streaming jobs, run over the recorded topics as if those arrived in `batches` steps.
+
+Each query runs its job to the end of the recording, and returns what the job's sink then holds.
+"""
 
 from datetime import datetime
 
@@ -44,7 +47,10 @@ def _trade_topic_replay(spark: SparkSession, archive: str) -> Replay:
 
 
 def stream_bars_update(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """A live table of one-minute bars, each revised whenever a trade for it arrives."""
+    """A live table of one-minute bars, each revised whenever a trade for it arrives.
+
+    No trade is too late, so the final table equals a batch aggregate of the whole topic.
+    """
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
     replay.play(
@@ -54,7 +60,10 @@ def stream_bars_update(spark: SparkSession, archive: str, batches: int = 2) -> D
 
 
 def stream_bars_sliding(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """A live table of overlapping four-hour bars that advance every hour."""
+    """Like `stream_bars_update`, with a four-hour bar for every full hour.
+
+    The whole table, unfinished bars included, can be read after every batch.
+    """
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
     replay.play(
@@ -65,7 +74,11 @@ def stream_bars_sliding(spark: SparkSession, archive: str, batches: int = 2) ->
 
 
 def stream_bars_closed(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """One-minute bars appended once, when final; trades over ten minutes late are set aside."""
+    """One-minute bars appended once, when final; trades over ten minutes late are set aside.
+
+    A bar is final once any symbol has an on-time trade ten minutes past its end. That suits readers
+    who can't take revisions, and keeps the state small.
+    """
     replay = _trade_topic_replay(spark, archive)
     bars, late = replay.log("bars", BAR), replay.log("late", LATE_TRADE)
     replay.play(
@@ -76,7 +89,11 @@ def stream_bars_closed(spark: SparkSession, archive: str, batches: int = 2) -> D
 
 
 def stream_two_sinks(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """The last version of each four-hour bar in a topic and a debug table fed by one stream."""
+    """The last version of each four-hour bar in a topic and a debug table fed by one stream.
+
+    `sink` says where a row was read. Both get every batch under the same name, so they agree even
+    after a crash between the two writes.
+    """
     replay = _trade_topic_replay(spark, archive)
     topic, debug = replay.topic("bars"), replay.log("debug", BAR)
     replay.play(
@@ -94,7 +111,11 @@ def stream_from_latest(
     started: datetime = utc(2024, 4, 5),
     stopped: datetime = utc(2024, 4, 10),
 ) -> DataFrame:
-    """The bars of a stream that skipped the topic's past, stopped, and resumed without a gap."""
+    """The bars of a stream that skipped the topic's past, stopped, and resumed without a gap.
+
+    The stream is first started at `started` and goes down at `stopped`. Its checkpoint then
+    outranks the start position, so every message from `started` on counts once.
+    """
     replay = _trade_topic_replay(spark, archive)
     bars = BarTable(spark, f"{replay.folder}/bars")
     past, while_running, while_down = replay.slices_at([started, stopped])
@@ -105,7 +126,11 @@ def stream_from_latest(
 
 
 def stream_trade_dedup(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """Each on-time live trade once, despite redeliveries and a restart."""
+    """Each on-time live trade once, despite redeliveries and a restart.
+
+    Deliveries are one trade if symbol, id and time agree. Messages that lack one of these, or came
+    over ten minutes late, are left out.
+    """
     replay = _trade_topic_replay(spark, archive)
     trades = replay.log("trades", TIMED_TRADE)
     replay.play_with_restart(
@@ -116,7 +141,11 @@ def stream_trade_dedup(spark: SparkSession, archive: str, batches: int = 2) -> D
 
 
 def stream_candle_upsert(spark: SparkSession, archive: str, batches: int = 3) -> DataFrame:
-    """A table with each candle's newest version, kept up from a stream of all its versions."""
+    """A table with each candle's newest version, kept up from a stream of all its versions.
+
+    Versions are ranked by when they were fetched, so an old one that arrives late overwrites
+    nothing.
+    """
     replay = Replay(read_archive(spark, archive, "candles"), "fetched_at")
     table = candle_table(spark, f"{replay.folder}/candles")
     replay.play_with_restart(
@@ -126,7 +155,11 @@ def stream_candle_upsert(spark: SparkSession, archive: str, batches: int = 3) ->
 
 
 def live_feature_stream(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """The feature topic's last message per one-minute bar, with all indicators and labels."""
+    """The feature topic's last message per one-minute bar, with all indicators and labels.
+
+    A row is sent to the topic and to a debug log as soon as its bar has a trade, and again whenever
+    later trades can change it. In the end it equals a batch computation over all trades.
+    """
     replay = _trade_topic_replay(spark, archive)
     topic, debug = replay.topic("features"), replay.log("debug", FEATURE_ROW)
     sinks = [topic_sink(topic, in_order_of="window_start"), debug.append]
@@ -135,7 +168,11 @@ def live_feature_stream(spark: SparkSession, archive: str, batches: int = 2) ->
 
 
 def stream_provisional_features(spark: SparkSession, archive: str, batches: int = 3) -> DataFrame:
-    """Every indicator row that was sent while its bar was still open, with its batch's number."""
+    """Every indicator row that was sent while its bar was still open, with its batch's number.
+
+    This shows how far early readings are from the final ones. Unlike the other streams' results, it
+    depends on `batches`: each batch gives one version of the bars that it leaves open.
+    """
     replay = _trade_topic_replay(spark, archive)
     log = replay.log("provisional", INDICATOR_ROW)
     sinks = [provisional_only(log.append)]
@@ -147,7 +184,11 @@ def stream_provisional_features(spark: SparkSession, archive: str, batches: int
 
 
 def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """Final indicators, published once per closed one-minute bar across a stop and restart."""
+    """Final indicators, published once per closed one-minute bar across a stop and restart.
+
+    The bars are those of `stream_bars_closed`. Averages carry on across the restart, and there are
+    no labels, as those would need revising.
+    """
     replay = _trade_topic_replay(spark, archive)
     topic = replay.topic("features")
     sinks = [topic_sink(topic, in_order_of="window_start")]
@@ -158,7 +199,11 @@ def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) ->
 
 
 def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
-    """Each live four-hour bar's label, sent as soon as the symbol's next bar has closed."""
+    """Each live four-hour bar's label, sent as soon as the symbol's next bar has closed.
+
+    These are the outcomes that live forecasts can be scored against. A symbol's last closed bar is
+    still waiting and gives no row.
+    """
     replay = _trade_topic_replay(spark, archive)
     labels = replay.log("labels", record(BAR, BAR_LABELS.schema))
     replay.play(
@@ -173,7 +218,11 @@ def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataF
 def stream_features_warm_start(
     spark: SparkSession, archive: str, batches: int = 2, handover: datetime = HANDOVER
 ) -> DataFrame:
-    """The model's inputs for each live four-hour bar, continuing from the candle history."""
+    """The model's inputs for each live four-hour bar, continuing from the candle history.
+
+    One row per closed bar from `handover` on. Starting cold, the 72-bar averages would be off for
+    twelve days or more.
+    """
     replay = _trade_topic_replay(spark, archive)
     inputs = replay.log("inputs", MODEL_INPUT_ROW)
     history = closing_prices(stored_candles(spark, archive))
@@ -191,7 +240,11 @@ def stream_forecasts(
     handover: datetime = HANDOVER,
     test_start: datetime = TEST_START,
 ) -> DataFrame:
-    """The predictions topic after a saved model has scored each closed live four-hour bar."""
+    """The predictions topic after a saved model has scored each closed live four-hour bar.
+
+    The model is that of `return_forecast_model`, and the inputs are those of
+    `stream_features_warm_start`. A bar with a null input is published with `is_scored` false.
+    """
     replay = _trade_topic_replay(spark, archive)
     topic, model_path = replay.topic("predictions"), f"{replay.folder}/model"
     candles = stored_candles(spark, archive)
