@@ -34,10 +34,10 @@ def test_segments_borrow_enough_rows_but_not_many(skewed, setting):
     setting(SEGMENT_ROWS_SETTING, "2000")
     segments = BY_TIME_AND_ID.segments(skewed, before=20, after=3)
     rows = frame_of(segments.overlapping(skewed).where("symbol IS NULL"))
-    assert sorted(rows.id[rows[BORROWED].isna()]) == list(range(0, 60_000, 3))
+    assert sorted(rows.id[~rows[BORROWED]]) == list(range(0, 60_000, 3))
     assert len(rows) < 20_000 * 1.15
     for _, segment in rows.groupby(SEGMENT):
-        own = segment.id[segment[BORROWED].isna()]
+        own = segment.id[~segment[BORROWED]]
         needed = range(max(own.min() - 3 * 20, 0), min(own.max() + 3 * 3 + 1, 60_000), 3)
         assert set(needed) <= set(segment.id)
 

@@ -77,7 +77,7 @@ def add_elapsed_means(
 
     result = segments.spread(timed).withColumns({name: mean(span) for name, span in spans.items()})
     if segments.is_split:
-        result = result.where(F.col(BORROWED).isNull())
+        result = result.where(~F.col(BORROWED))
     return result.select(*rows.columns, *spans)
 
 
@@ -106,7 +106,7 @@ def _with_other_segments(
     homed = segments.assign(timed, place=instant).withColumnRenamed(SEGMENT, "_home")
     is_away = F.col("_home") != F.col(SEGMENT)
     own = segments.assign(homed).withColumns(
-        {name: F.when(~is_away, F.col(name)) for name in _ADDENDS}
+        {name: F.when(~is_away, F.col(name)) for name in _ADDENDS} | {BORROWED: F.lit(False)}
     )
 
     cells = materialize(

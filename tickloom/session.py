@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark keeps the plans of past queries in memory even without its web page.
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.sql.session.timeZone": "UTC",
     # Window frames cost far more CPU per byte than the default partition size assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -30,6 +33,10 @@ LIVE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Streams cache their batches from several threads.
+_CACHING = Lock()
+
 
 def build_session(
     app_name: str = "tickloom",
@@ -100,10 +107,9 @@ def overridden(spark: SparkSession, setting: str, value: str | int | None) -> It
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Their lineage stays, so lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
+    # Otherwise even a tiny cached result keeps all shuffle partitions, and each becomes a file.
+    with _CACHING, overridden(rows.sparkSession, _ADAPTIVE_CACHE, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
