@@ -66,6 +66,14 @@ def state_of(job):
     return reports[-1].stateOperators[0]
 
 
+def assert_as_in_batch(log, trades):
+    """The last version of each logged row equals the one computed from all trades at once."""
+    latest = newest_per_key(log.read(), BAR_KEY, [OFFSET]).drop(OFFSET)
+    bars = trade_bars(decode_trades(trades.source.read()))
+    in_batch = add_indicators(bars, BAR_FEATURES, series=BARS).select(*log.schema.names)
+    assert_same_rows(latest, in_batch.join(latest, list(BAR_KEY), "left_semi"))
+
+
 @pytest.mark.parametrize(
     "query", [streams.stream_bars_closed, streams.live_feature_stream, streams.live_feature_restart]
 )
@@ -186,10 +194,19 @@ def test_crash_between_two_sinks_loses_and_doubles_nothing(
 
     assert_same_rows(first.read(), second.read())
     assert first.read().count() == messages_sent
-    latest = newest_per_key(first.read(), BAR_KEY, [OFFSET]).drop(OFFSET)
-    bars = trade_bars(decode_trades(trades.source.read()))
-    in_batch = add_indicators(bars, BAR_FEATURES, series=BARS).select(*row.names)
-    assert_same_rows(latest, in_batch.join(latest, list(BAR_KEY), "left_semi"))
+    assert_as_in_batch(first, trades)
+
+
+def test_blocks_lost_during_a_batch_are_recomputed(spark, tmp_path, trades):
+    def lose_cached_blocks(rows, delivery):
+        spark.catalog.clearCache()
+
+    log = Log(spark, f"{tmp_path}/features", FEATURE_ROW)
+    with start_live_features(trades, [lose_cached_blocks, log.append]) as job:
+        send(trades, job, at(0, 1.0), at(1, 4.0))
+        send(trades, job, at(1, 7.0), at(2, 5.0))
+    assert tuples(log.read(), OFFSET, "volume") == [(0, 1), (0, 1), (1, 1), (1, 1), (1, 2)]
+    assert_as_in_batch(log, trades)
 
 
 def test_rejected_frames_are_quarantined_with_their_text(spark, tmp_path):

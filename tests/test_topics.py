@@ -8,16 +8,21 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
-from tests.support import assert_same_rows
+from tests.records import table, trade
+from tests.support import assert_same_rows, tuples
 from tickloom.sources import topics
 from tickloom.sources.topics import FolderTopic, KafkaTopic, latest_records, open_topic, topic_sink
+from tickloom.streaming.bars import BarTable, start_revised_bars
+from tickloom.streaming.runtime import StreamSettings
 
 
 def stand_in_connector():
@@ -39,6 +44,21 @@ def stand_in_connector():
             for offset, record in enumerate(sorted(records, key=lambda record: record[-1])):
                 yield *record, offset
 
+    class FollowedRecords(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.records = Records(options, options["subscribe"])
+            self.skips_past = options["startingOffsets"] == "latest"
+
+        def initialOffset(self):
+            return {"offset": len(list(self.records.read(None))) if self.skips_past else 0}
+
+        def read(self, start):
+            records = list(self.records.read(None))
+            return iter(records[start["offset"] :]), {"offset": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.records.read(None))[start["offset"] : end["offset"]])
+
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, partition int, timestamp timestamp, offset long"
@@ -46,12 +66,23 @@ def stand_in_connector():
         def reader(self, schema):
             return Records(self.options, self.options["subscribe"])
 
+        def simpleStreamReader(self, schema):
+            return FollowedRecords(self.options)
+
         def writer(self, schema, overwrite):
             return Records(self.options, self.options["topic"])
 
     return StandIn
 
 
+@pytest.fixture
+def kafka_topic(spark, tmp_path, monkeypatch):
+    connector = stand_in_connector()
+    spark.dataSource.register(connector)
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", connector.name())
+    return open_topic(spark, f"kafka://broker/records?folder={tmp_path}")
+
+
 def prices(spark, price):
     symbol = "nullif(string(id % 3), '0') AS symbol"
     return spark.range(30).selectExpr(symbol, "-id AS minute", f"{price}D AS price")
@@ -74,11 +105,18 @@ def test_folder_topic_gives_the_last_version_of_each_record(spark, tmp_path):
     assert_last_version_wins(spark, FolderTopic(spark, str(tmp_path)))
 
 
-def test_kafka_topic_gives_the_last_version_of_each_record(spark, tmp_path, monkeypatch):
-    connector = stand_in_connector()
-    spark.dataSource.register(connector)
-    monkeypatch.setattr(topics, "KAFKA_FORMAT", connector.name())
-    assert_last_version_wins(spark, open_topic(spark, f"kafka://broker/bars?folder={tmp_path}"))
+def test_kafka_topic_gives_the_last_version_of_each_record(spark, kafka_topic):
+    assert_last_version_wins(spark, kafka_topic)
+
+
+@pytest.mark.parametrize(("start", "bars"), [("earliest", [("aaa", 2.0)]), ("latest", [])])
+def test_stream_follows_a_kafka_topic_from_its_start(spark, tmp_path, kafka_topic, start, bars):
+    topic_sink(kafka_topic)(table(spark, "trades", [trade(price=1.0), trade(price=3.0)]))
+    stream = StreamSettings(kafka_topic, f"{tmp_path}/checkpoint", start)
+    stored = BarTable(spark, f"{tmp_path}/bars")
+    with start_revised_bars(stream, [stored.deliver]) as job:
+        job.catch_up()
+    assert tuples(stored.read(), "symbol", "price") == bars
 
 
 def test_each_symbols_messages_are_sent_by_one_task_in_order(spark, tmp_path):
