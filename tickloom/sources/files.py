@@ -22,6 +22,10 @@ class Folder:
     def _at(self, name: str) -> Any:
         return self._hadoop_path(self / name)
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._at(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._at(name))
