@@ -67,6 +67,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts keys that aren't negative, with ties in their given order.
+
+    Sorting values is far faster than sorting indices, so the index rides in the low bits if it fits.
+    """
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.int64) << index_bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed & (1 << index_bits) - 1
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
     """The value of each wanted key, where `keys` is sorted."""
     if not len(keys):

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tickloom.llm.arrays import offsets_of, run_offsets
+from tickloom.llm.arrays import offsets_of, run_offsets, stable_order
 
 SAMPLE_STEP = 16
 
@@ -112,7 +112,7 @@ class FMIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text that ends in its only 0, doubling the prefix of the tied ones."""
     size, bits = len(text), max(int(text.max()).bit_length(), 1)
-    compared = min(63 // bits, size)
+    compared = min((63 - size.bit_length()) // bits, size)
     keys = np.zeros(size, np.int64)
     for ahead in range(compared):
         keys <<= bits
@@ -120,7 +120,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     suffixes, ranks, tied = np.arange(size), np.zeros(size, np.int64), np.arange(size)
     while len(tied):
-        order = np.argsort(keys)
+        order = stable_order(keys)
         suffixes[tied] = ordered = suffixes[tied][order]
         runs = run_offsets(keys[order])
         sizes = np.diff(runs)

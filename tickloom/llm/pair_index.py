@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tickloom.llm.arrays import look_up, run_offsets
+from tickloom.llm.arrays import look_up, run_offsets, stable_order
 
 _NONE = -1
 
@@ -50,7 +50,7 @@ class _PairIndex:
 
     def add(self, positions: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         ranks = look_up(self._merges.pairs, self._merges.ranks, _pair_codes(left, right), _NONE)
-        order = np.argsort(ranks)
+        order = stable_order(ranks - _NONE)
         ranks, positions = ranks[order], positions[order]
         runs = run_offsets(ranks)
         for rank, (start, end) in zip(ranks[runs[:-1]].tolist(), pairwise(runs.tolist())):
