@@ -1,28 +1,30 @@
 """Encoding and decoding with a byte-level BPE vocabulary in the `tokenizers` JSON format.
 
-That library only normalises and pre-splits, so that its Unicode tables apply. The merges are made
-here, for all distinct pieces of a chunk of a partition at once (see `pair_index`). Nothing is
-shuffled.
+Texts are cut into segments at white space, each distinct segment of a chunk is split into pieces
+once, and all distinct pieces are merged at once (see `pair_index`). Nothing is shuffled. Segments
+beyond plain Latin text are normalised and split by that library, so that its Unicode tables apply.
 """
 
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from tickloom.llm.arrays import as_lists, list_offsets, offsets_of, ranges
+from tickloom.llm.arrays import as_lists, flat_bytes, list_offsets, offsets_of, ranges
 from tickloom.llm.chunks import MEGABYTE, with_computed
 from tickloom.llm.pair_index import Merges, apply_merges
-from tickloom.llm.words import Words, code_points, split_words
+from tickloom.llm.words import Words, split_words
 
 _CHUNK_BYTES = 6 * MEGABYTE
 # The bytes that byte-level vocabularies write as themselves; the others count up from U+0100.
@@ -30,20 +32,34 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
+# No UTF-8 text holds this byte, so it can mark a piece as a special token.
+_SPECIAL = b"\xff"
 # The last but one byte of every non-ASCII white-space character in UTF-8.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# The split pattern that is built into the format's byte-level step.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The supported normalisers. Only the first changes a plain segment, in any version of Unicode.
+_LOWERCASE = {"type": "Lowercase"}
+_NORMALIZERS = (
+    _LOWERCASE,
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_PLAIN_SEGMENT = r"^ ?[\x21-\x7E\xA1-\x{24F}]*$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file, in the form that travels to the tasks.
 
-    `alphabet` gives a byte character's token inside a piece (row 0) and at its end (row 1).
+    `alphabet` gives a byte's token inside a piece (row 0) and at its end (row 1).
     Decoding joins the tokens' `spellings` with `separator`.
     """
 
     normalizer: Normalizer | None
     splitter: PreTokenizer
+    lowercase: bool
+    pattern: str
     special: dict[str, int]
     alphabet: np.ndarray
     merges: Merges
@@ -54,13 +70,11 @@ class Vocabulary:
         """The token ids of each text; none for a null text."""
         segments = _segments(texts)
         distinct_segments, segment_codes = segments.vocabulary()
-        pieces, piece_codes, by_segment = self._pieces(distinct_segments)
-        tokens, by_piece = apply_merges(*self._symbols(pieces), self.merges)
-
-        # Special tokens come first among the pieces, with one token each.
-        tokens = np.append(np.array(list(self.special.values()), np.int32), tokens)
-        by_piece = np.append(np.arange(len(self.special)), by_piece + len(self.special))
-        tokens, by_segment = _spell_out(tokens, by_piece, piece_codes, by_segment)
+        pieces = self._pieces(distinct_segments)
+        coded = pieces.flatten().dictionary_encode()
+        tokens, by_piece = apply_merges(*self._symbols(coded.dictionary), self.merges)
+        piece_codes = coded.indices.to_numpy()
+        tokens, by_segment = _spell_out(tokens, by_piece, piece_codes, list_offsets(pieces))
         tokens, by_text = _spell_out(tokens, by_segment, segment_codes, segments.offsets)
         return as_lists(by_text, tokens)
 
@@ -73,32 +87,40 @@ class Vocabulary:
         joined = pc.binary_join(as_lists(offsets, self.spellings.take(ids[known])), self.separator)
         return pa.array([data.as_py().decode(errors="replace") for data in joined], pa.string())
 
-    def _pieces(self, segments: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-        """The distinct ordinary pieces, and each segment's pieces as ragged codes."""
-        special = {token: code for code, token in enumerate(self.special)}
-        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-        around_special = re.compile(f"({longest_first or '(?!)'})").split
-        normalize = self.normalizer.normalize_str if self.normalizer is not None else str
-        split = self.splitter.pre_tokenize_str
-
-        ordinary: dict[str, int] = {}
-        codes, offsets = [], [0]
-        for segment in segments.to_numpy(zero_copy_only=False):
-            for part in around_special(segment):
-                if part in special:
-                    codes.append(special[part])
-                    continue
-                for piece, _ in split(normalize(part)):
-                    codes.append(ordinary.setdefault(piece, len(special) + len(ordinary)))
-            offsets.append(len(codes))
-        return pa.array(list(ordinary), pa.string()), np.array(codes, np.int64), np.array(offsets)
-
-    def _symbols(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The single-byte tokens that each piece starts from."""
-        points, offsets = code_points(pieces)
-        is_space = points == ord(" ")
-        symbols = self.alphabet[np.roll(is_space, -1).view(np.uint8), points]
-        return symbols[~is_space], offsets - np.arange(len(offsets))
+    def _pieces(self, segments: pa.StringArray) -> pa.ListArray:
+        """Each segment's pieces in UTF-8."""
+        special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"[^\s\S]"
+        is_plain = pc.and_not(
+            pc.match_substring_regex(segments, _PLAIN_SEGMENT),
+            pc.match_substring_regex(segments, special),
+        )
+        find_pieces, around_special = regex.compile(self.pattern).findall, re.compile(f"({special})")
+        fold = str.lower if self.lowercase else str
+        texts, flags = (cells.to_numpy(zero_copy_only=False) for cells in (segments, is_plain))
+        pieces, offsets = [], [0]
+        for text, plain in zip(texts.tolist(), flags.tolist()):
+            pieces += find_pieces(fold(text)) if plain else self._split(around_special.split(text))
+            offsets.append(len(pieces))
+        return as_lists(offsets, pa.array(pieces, pa.binary()))
+
+    def _split(self, parts: list[str]) -> Iterator[bytes]:
+        for part in parts:
+            if part in self.special:
+                yield _SPECIAL + part.encode()
+                continue
+            normalized = part if self.normalizer is None else self.normalizer.normalize_str(part)
+            for piece, _ in self.splitter.pre_tokenize_str(normalized):
+                yield bytes(map(_BYTE_OF.get, piece))
+
+    def _symbols(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that each piece starts from: one per byte, or its special token."""
+        marked = pa.array([_SPECIAL + token.encode() for token in self.special], pa.binary())
+        which = pc.index_in(pieces, marked)
+        data, offsets = flat_bytes(pc.if_else(which.is_valid(), _SPECIAL, pieces))
+        symbols, last = self.alphabet[0].take(data), offsets[1:] - 1
+        special_ids = pa.array(self.special.values(), pa.int32()).take(which)
+        symbols[last] = pc.coalesce(special_ids, self.alphabet[1].take(data[last])).to_numpy()
+        return symbols, offsets
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -114,9 +136,9 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
     special = {token["content"]: token["id"] for token in settings["added_tokens"]}
 
-    alphabet = np.zeros((2, ord(max(_BYTE_OF)) + 1), np.int32)
-    for character in _BYTE_OF:
-        alphabet[:, ord(character)] = ids[character], ids[character + suffix]
+    alphabet = np.zeros((2, 256), np.int32)
+    for character, byte in _BYTE_OF.items():
+        alphabet[:, byte] = ids[character], ids[character + suffix]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     rules = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
 
@@ -128,6 +150,8 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     return Vocabulary(
         parts.normalizer,
         parts.pre_tokenizer,
+        _LOWERCASE in _normalizers(settings),
+        _pattern(settings),
         special,
         alphabet,
         Merges.from_rules(rules),
@@ -158,16 +182,34 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _normalizers(settings: dict) -> list[dict]:
+    normalizer = settings["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
+def _pattern(settings: dict) -> str | None:
+    """The regular expression whose matches are the pieces, if the split is that simple."""
+    splitter = settings["pre_tokenizer"] or {}
+    match splitter.get("pretokenizers", [splitter]):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return _BYTE_LEVEL_PATTERN
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    return None
+
+
 def _check_supported(settings: dict) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    last_split = splitter.get("pretokenizers", [splitter])[-1]
+    model = settings["model"]
     problems = {
         "a model other than BPE": model["type"] != "BPE",
         "dropout": model.get("dropout"),
         "a prefix for continuing pieces": model.get("continuing_subword_prefix"),
         "whole words that skip the merges": model.get("ignore_merges"),
-        "pieces that aren't bytes": last_split.get("type") != "ByteLevel",
-        "a space put before the text": last_split.get("add_prefix_space"),
+        "its normalizer": any(step not in _NORMALIZERS for step in _normalizers(settings)),
+        "its pre-tokenizer": _pattern(settings) is None,
         "its decoder": (settings["decoder"] or {}).get("type", "ByteLevel") != "ByteLevel",
         "added tokens that depend on spacing or case": any(
             any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
