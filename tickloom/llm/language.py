@@ -22,7 +22,7 @@ from tickloom.llm.words import classify, code_points
 UNDETERMINED = "und"
 _OTHER, _MARK, _LETTER = range(3)
 # Together these bound the dense matrices of texts by trigrams and of trigrams by dimensions.
-_CHUNK = {"max_bytes": MEGABYTE // 4, "max_rows": 96}
+_CHUNK = {"max_bytes": MEGABYTE // 2, "max_rows": 96}
 _TRIGRAMS_AT_ONCE = 512
 
 
@@ -35,7 +35,7 @@ class Prototypes:
 
 
 def learn_prototypes(
-    docs: DataFrame, dimensions: int = 2048, max_languages: int = 1000
+    docs: DataFrame, dimensions: int = 1024, max_languages: int = 1000
 ) -> Prototypes:
     """Bundle every `text` into the prototype of its `lang`, skipping rows that lack either.
 
