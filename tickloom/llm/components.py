@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.tables import splittable
 from tickloom.session import materialize
 
 
@@ -24,8 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _step(edges: DataFrame) -> DataFrame:
-    # Stored, so that both sides of each join come straight from a shuffle and can be split.
-    smallest = materialize(edges.groupBy("node").agg(F.min("parent").alias("smallest")), "parents")
+    smallest = splittable(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
     above = smallest.toDF("parent", "grandparent")
     stays = F.col("parent") == F.col("smallest")
     rewired = (

@@ -21,6 +21,7 @@ from tickloom.llm.arrays import as_binary, as_lists, offsets_of
 from tickloom.llm.bag_minhash import band_keys, shingle_bags, signatures, weighted_jaccard
 from tickloom.llm.chunks import MEGABYTE, chunks, unused_name, with_computed
 from tickloom.llm.components import connected_components
+from tickloom.llm.tables import splittable
 from tickloom.session import materialize
 
 # Keeps a product such as 0.8 * 35, which should be whole, from being rounded up.
@@ -110,13 +111,9 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared(entries: DataFrame, key: str) -> DataFrame:
-    """`members` and `first_id` of each key that comes more than once.
-
-    They are stored, because adaptive execution splits a hot key only where both sides of a join
-    come straight from a shuffle.
-    """
+    """`members` and `first_id` of each key that comes more than once."""
     totals = [F.count("*").alias("members"), F.min("doc_id").alias("first_id")]
-    return materialize(entries.groupBy(key).agg(*totals).where("members > 1"), "shared")
+    return splittable(entries.groupBy(key).agg(*totals).where("members > 1"))
 
 
 def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -145,7 +142,7 @@ def _open_groups(
     """Groups in which any link that is still missing joins a member to an `indexed` member."""
     placed = _with_classes(members, roots)
     mixed = placed.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
-    mixed = materialize(mixed.where("mixed"), "mixed")
+    mixed = splittable(mixed.where("mixed"))
     unsettled = materialize(placed.join(mixed, "bucket", "left_semi"), "unsettled")
 
     is_small = F.col("members") <= similarity.crowd

@@ -24,6 +24,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined back to its rows even if one key holds most of them.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a
+    shuffle, and an aggregate is already partitioned by its key.
+    """
+    return totals.hint("rebalance")
+
+
 def label_sample(labels: DataFrame, label: Column, max_labels: int) -> DataFrame:
     """`doc_id` and `label` of at most `max_labels` documents, chosen by hash, to be broadcast.
 
