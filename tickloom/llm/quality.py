@@ -8,6 +8,7 @@ the counts per bucket are shuffled; everything about a document is computed with
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +16,26 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import named_sql
 from tickloom.llm.tables import MAX_LABELS, label_sample
 
-MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 10, 20, 5
+MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 # The default threshold: on average, an n-gram may be a third less likely in trusted text.
 MIN_LOG_RATIO = -0.4
 
-_SPACE = r"\x20\x09-\x0D"
-_WORDS = f"array_remove(split(text, r'[{_SPACE}]'), '')"
-# Log ratios are whole millionths of a nat, so that sums are exact.
-_UNIT = 1_000_000
+# Replacing and then splitting at one plain character is much faster than a regular expression.
+_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
+_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
+# The hash of the `word` at place `i` of `words`, together with the next one.
+_PAIR = "xxhash64(word, get(words, i + 1))"
+# The hash of each run of five words, from the three pairs that cover it.
+_WINDOWS = """transform(slice(pairs, 1, greatest(size(pairs) - 4, 0)),
+    (pair, i) -> xxhash64(pair, get(pairs, i + 2), get(pairs, i + 3)))"""
+# Log ratios are whole thousandths of a nat, so that sums are exact.
+_UNIT = 1000
 # Pulls the ratio of a bucket with few n-grams towards 1.
 _PRIOR_COUNT = 5
 
 
 def learn_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, max_trusted: int = MAX_LABELS
+    docs: DataFrame, trusted: DataFrame, bucket_bits: int = 15, max_trusted: int = MAX_LABELS
 ) -> list[int]:
     """For each bucket, the log of its probability in trusted text over that in all of `docs`.
 
@@ -37,10 +44,11 @@ def learn_log_ratios(
     """
     sample = label_sample(trusted, F.lit(True), max_trusted)
     flagged = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    words = _step(flagged, ["label"], words=_WORDS)
-    hashed = _step(words, ["label", "words"], hashes="transform(words, word -> xxhash64(word))")
+    buckets = 1 << bucket_bits
     counts = (
-        hashed.selectExpr("label", f"explode({_ngram_buckets(buckets)}) AS bucket")
+        _step(flagged, ["label"], words=_WORDS)
+        .selectExpr("*", "posexplode(words) AS (i, word)")
+        .selectExpr("label", f"explode(array({', '.join(_buckets(_PAIR, buckets))})) AS bucket")
         .groupBy("bucket")
         .agg(F.count("label").alias("in_trusted"), F.count("*").alias("in_raw"))
         .collect()
@@ -71,26 +79,27 @@ def judge_quality(
         texts,
         ["doc_id"],
         words=_WORDS,
-        lines=rf"filter(split(text, r'\n'), line -> line RLIKE r'[^{_SPACE}]')",
+        lines=r"filter(split(text, chr(10)), line -> line RLIKE r'[^\x20\x09-\x0D]')",
         n_symbols="octet_length(text) - octet_length(regexp_replace(text, '[#*$%&|<>]+', ''))",
     )
     rows = _step(
         rows,
         ["doc_id", "n_symbols", "words"],
         n_dup_lines="size(lines) - size(array_distinct(lines))",
-        hashes="transform(words, word -> xxhash64(word))",
+        pairs=f"transform(words, (word, i) -> {_PAIR})",
     )
     # The optimizer folds this into one constant array.
     table = f"CAST(split('{','.join(map(str, log_ratios))}', ',') AS array<int>)"
-    total = f"aggregate({_ngram_buckets(len(log_ratios))}, 0L, (sum, b) -> sum + get({table}, b))"
+    of_word = " + ".join(f"get({table}, {bucket})" for bucket in _buckets("pair", len(log_ratios)))
+    total = f"aggregate(zip_with(words, pairs, (word, pair) -> {of_word}), 0L, (sum, n) -> sum + n)"
     measures = ["doc_id", "n_symbols", "n_dup_lines"]
     rows = _step(
         rows,
         measures,
         n_words="size(words)",
         word_chars="length(array_join(words, ''))",
-        log_ratio=f"{total} / {_UNIT}D / greatest(3L * size(words) - 1, 1)",
-        windows=_runs_of(REPEAT_WINDOW, "{}"),
+        log_ratio=f"{total} / {_UNIT}D / greatest(3L * size(words), 1)",
+        windows=_WINDOWS,
     )
     rows = _with_repeat_words(rows, [*measures, "n_words", "word_chars", "log_ratio"])
 
@@ -112,22 +121,13 @@ def _step(rows: DataFrame, carried: Sequence[str], **computed: str) -> DataFrame
     return rows.selectExpr(*carried, f"inline(array(struct({', '.join(named_sql(computed))})))")
 
 
-def _runs_of(size: int, use: str) -> str:
-    """SQL for the hash of each run of `size` words, put into the template `use`."""
-    rest = "".join(f", get(hashes, i + {ahead})" for ahead in range(1, size))
-    firsts = f"slice(hashes, 1, greatest(size(hashes) - {size - 1}, 0))"
-    return f"transform({firsts}, (first, i) -> {use.format(f'xxhash64(first{rest})')})"
-
-
-def _ngram_buckets(buckets: int) -> str:
-    """SQL for the buckets of all words, word pairs and last two characters of words.
+def _buckets(pair: str, buckets: int) -> list[str]:
+    """SQL for the buckets of a `word`, of its `pair` with the next, and of its last two characters.
 
     Endings show clutter stuck to words that are too rare to have counts of their own.
     """
-    bucket = f"CAST(pmod({{}}, {buckets}L) AS int)"
-    unigrams = f"transform(hashes, word -> {bucket.format('word')})"
-    endings = f"transform(words, word -> {bucket.format('xxhash64(1, substring(word, -2))')})"
-    return f"concat({unigrams}, {_runs_of(2, bucket)}, {endings})"
+    hashes = ("hash(word)", pair, "hash(1, substring(word, -2))")
+    return [f"CAST({hashed} & {buckets - 1} AS int)" for hashed in hashes]
 
 
 def _with_repeat_words(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -137,5 +137,5 @@ def _with_repeat_words(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
     rows = _step(rows, carried, sorted=f"if({has_repeats}, sort_array({numbered}), array())")
     is_repeated = "run.hash = get(sorted, i - 1).hash OR run.hash = get(sorted, i + 1).hash"
     rows = _step(rows, carried, starts=f"sort_array(filter(sorted, (run, i) -> {is_repeated}).start)")
-    covered = f"transform(starts, (start, i) -> least(get(starts, i + 1) - start, {REPEAT_WINDOW}))"
+    covered = "transform(starts, (start, i) -> least(get(starts, i + 1) - start, 5))"
     return _step(rows, carried, n_repeat_words=f"aggregate({covered}, 0L, (sum, n) -> sum + n)")
