@@ -16,16 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.arrays import as_binary, as_lists, offsets_of
+from tickloom.llm.arrays import as_binary, as_lists, offsets_of, owners, ranges, run_offsets
 from tickloom.llm.bag_minhash import band_keys, shingle_bags, signatures, weighted_jaccard
 from tickloom.llm.chunks import MEGABYTE, chunks, unused_name, with_computed
 from tickloom.llm.components import connected_components
+from tickloom.llm.parcels import PARCEL, pack, unpack
 from tickloom.llm.tables import splittable
 from tickloom.session import materialize
 
 # Keeps a product such as 0.8 * 35, which should be whole, from being rounded up.
 _ROUNDING = 1e-9
+# The table of shingle counts takes 16 MB, whatever the size of the corpus.
+_COUNT_SHARDS, _COUNTS_PER_SHARD = 16, 1 << 18
+_GROUP_MEMBER = pa.schema(
+    dict.fromkeys(["bucket", "doc_id", "class_id", "weight"], pa.int64()) | {"indexed": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -147,7 +154,7 @@ def _open_groups(
 
     is_small = F.col("members") <= similarity.crowd
     crowded = unsettled.where(~is_small).select("doc_id", "class_id").distinct()
-    regrouped = _by_rare_shingles(crowded.join(texts, "doc_id"), similarity)
+    regrouped = _by_rare_shingles(materialize(crowded.join(texts, "doc_id"), "crowded"), similarity)
     small = unsettled.where(is_small).withColumn("indexed", F.lit(True))
     return materialize(regrouped.union(small.select(*regrouped.columns)), "groups")
 
@@ -156,27 +163,52 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document in one bucket per shingle of its prefix, rarest first (Xiao et al., 2008).
 
     Bags that overlap in n shingles share one before their last n - 1. At the threshold t, the
-    overlap is at least t times the larger weight and 2t / (1 + t) times the smaller.
+    overlap is at least t times the larger weight and 2t / (1 + t) times the smaller. That holds for
+    any order that all bags share, so rough counts are enough to tell what is rare.
     """
-
-    def list_shingles(chunk: pa.Array) -> list:
-        bags = shingle_bags(chunk, similarity.shingle_words)
-        shingles = as_lists(offsets_of(bags.weights), bags.occurrences().view(np.int64))
-        return [bags.fingerprints()[:, 0].astype(np.int64), bags.weights, shingles]
-
-    added = "bag long, weight long, shingles array<long>"
-    listed = with_computed(texts, added, list_shingles, drops=["text"])
-    entries = listed.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    commonest_first = W.partitionBy("doc_id", "bag").orderBy(F.desc("members"), "bucket")
-    share = (F.row_number().over(commonest_first) + _ROUNDING) / F.col("weight")
-    threshold = similarity.threshold
-    return (
-        entries.join(_shared(entries, "bucket"), "bucket")
-        .withColumn("share", share)
-        .where(F.col("share") >= threshold)
-        .withColumn("indexed", F.col("share") >= 2 * threshold / (1 + threshold))
-        .select("bucket", "doc_id", "class_id", "weight", "indexed")
-    )
+    counts, threshold = _shingle_counts(texts, similarity.shingle_words), similarity.threshold
+
+    def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            bags = shingle_bags(chunk["text"], similarity.shingle_words)
+            shingles, rows = bags.occurrences(), owners(offsets_of(bags.weights))
+            shingles = shingles[np.lexsort((shingles, counts[shingles % len(counts)], rows))]
+            weight = bags.weights[rows]
+            share_left = (weight - ranges(0, bags.weights) + _ROUNDING) / weight
+            listed = np.flatnonzero((share_left >= threshold) & (counts[shingles % len(counts)] > 1))
+            owner = chunk.select(["doc_id", "class_id"]).take(rows[listed]).columns
+            indexed = share_left[listed] >= 2 * threshold / (1 + threshold)
+            columns = [shingles[listed].view(np.int64), *owner, weight[listed], indexed]
+            yield pa.record_batch(columns, schema=_GROUP_MEMBER)
+
+    return texts.mapInArrow(list_prefixes, from_arrow_schema(_GROUP_MEMBER))
+
+
+def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """A table of fixed size in which `shingle % size` has at least that shingle's count of texts."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(_COUNT_SHARDS * _COUNTS_PER_SHARD, np.uint32)
+        for chunk in chunks(batches):
+            shingles = shingle_bags(chunk["text"], shingle_words).occurrences()
+            np.add.at(sums, shingles % len(sums), np.uint32(1))
+        cells = np.flatnonzero(sums > 0).astype(np.uint32)
+        yield pack(*np.divmod(cells, _COUNTS_PER_SHARD), sums[cells])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, shard = np.zeros(_COUNTS_PER_SHARD), None
+        for parcels in map(pa.table, batches):
+            shard = parcels["shard"][0].as_py()
+            cells, counts = (unpack(parcels[name], np.uint32) for name in ("keys", "values"))
+            sums += np.bincount(cells, counts, len(sums))
+        if shard is not None:
+            yield pa.record_batch({"shard": [shard], "sums": [sums.astype(np.float32).tobytes()]})
+
+    parcels = texts.mapInArrow(tally, PARCEL).repartitionById(_COUNT_SHARDS, "shard")
+    counts = np.zeros((_COUNT_SHARDS, _COUNTS_PER_SHARD), np.float32)
+    for shard, sums in parcels.mapInArrow(add_up, "shard long, sums binary").collect():
+        counts[shard] = np.frombuffer(sums, np.float32)
+    return counts.ravel()
 
 
 def _pairs_across_classes(groups: DataFrame) -> DataFrame:
