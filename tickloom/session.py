@@ -34,6 +34,7 @@ LIVE_SETTINGS = {
 }
 
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Streams cache their batches from several threads.
 _CACHING = Lock()
 
@@ -71,10 +72,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into the shared folder, where losing an executor can't harm them."""
+    """Compute `rows` once into the shared folder, where losing an executor can't harm them.
+
+    Nothing will need the shuffle files that led to them, so those are released at once.
+    """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    rows.write.parquet(path)
+    with overridden(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
