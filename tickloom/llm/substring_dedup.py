@@ -6,7 +6,7 @@ collected or broadcast. It is cut into shards by hash, each of which fits one ta
 1. Each chunk of a partition sends its sketch in sparse form: a 32-bit code per window, from which
    the window's counters follow. A shard adds up all of them and tells the documents which of
    their windows it estimates to be repeated. It can overestimate, but never underestimate.
-2. Only those windows are grouped exactly, by 128-bit fingerprint, to find their first document.
+2. Only those windows are grouped exactly, by 96-bit fingerprint, to find their first document.
 3. Every later document loses the words that such windows cover.
 """
 
@@ -19,20 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import (
-    as_binary,
-    flat_bytes,
-    list_offsets,
-    mix,
-    owners,
-    run_offsets,
-    run_starts,
-)
+from tickloom.llm.arrays import as_binary, flat_bytes, mix, owners, run_offsets, stable_order
 from tickloom.llm.chunks import MEGABYTE, chunks, numbered, unused_name, with_computed
+from tickloom.llm.parcels import PARCEL, pack, per_shard, shard_of, unpack
 from tickloom.llm.words import Words, sequence_hashes, split_words
 
-_PARCEL = "shard long, doc_ids binary, keys binary"
-_REPLY = "doc_id long, keys binary"
+_FINGERPRINT = np.dtype([("hash", "<u8"), ("check", "<u4")])
 _CHUNK_BYTES = 4 * MEGABYTE
 
 
@@ -80,23 +72,28 @@ def remove_repeated_passages(
     shards = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     keys = unused_name(docs, "keys")
 
-    def ask(parcels: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def ask(parcels: DataFrame, answer: Callable[[pa.Table], tuple]) -> DataFrame:
+        def reply(shard: pa.Table) -> pa.Table:
+            named, doc_ids = answer(shard)
+            return pa.table(pack(shard_of(mix(doc_ids), shards), named, doc_ids))
+
+        replies = per_shard(parcels, shards, reply, PARCEL)
+        by_doc = replies.groupBy("shard").applyInArrow(_by_document, "doc_id long, keys binary")
         # Both uses of this join pass on every column, so that they share one shuffle of `docs`.
-        replies = parcels.groupBy("shard").applyInArrow(answer, _REPLY)
-        by_doc = replies.groupBy("doc_id").agg(F.collect_list("keys").alias(keys))
-        return docs.join(by_doc, "doc_id", "left")
+        return docs.join(by_doc.toDF("doc_id", keys), "doc_id", "left")
 
     sketches = _sparse_sketches(texts, window, shards)
     suspects = ask(sketches, lambda shard: _estimated_repeats(shard, sketch_width))
     condemned = ask(_fingerprints(suspects, window, shards), _later_occurrences)
 
-    def cut(chunk: pa.Array, replies: pa.ListArray) -> list:
-        words = split_words(chunk)
+    def cut(chunk: pa.Array, replies: pa.BinaryArray) -> list:
+        all_words = split_words(chunk)
+        words = all_words.only_in(replies.is_valid().to_numpy(zero_copy_only=False))
         firsts, rows, hashes = _windows(words, window)
         firsts = firsts[_named_in(replies, rows, hashes)]
         firsts, ends = words.merged(firsts, firsts + window)
         removed = np.bincount(words.rows_of(firsts), ends - firsts, len(chunk))
-        return [words.cut(chunk, firsts, ends), words.counts, removed.astype(np.int64)]
+        return [words.cut(chunk, firsts, ends), all_words.counts, removed.astype(np.int64)]
 
     added = "text string, n_words long, n_removed long"
     return with_computed(condemned, added, cut, reads=["text", keys], drops=[keys])
@@ -116,7 +113,7 @@ def _sparse_sketches(texts: DataFrame, window: int, shards: int) -> DataFrame:
             doc_ids = chunk["doc_id"].cast(pa.int64()).to_numpy()[rows]
             yield _parcels(doc_ids, hashes, hashes.astype(np.uint32), shards)
 
-    return texts.mapInArrow(sketch, _PARCEL)
+    return texts.mapInArrow(sketch, PARCEL)
 
 
 def _fingerprints(suspects: DataFrame, window: int, shards: int) -> DataFrame:
@@ -132,11 +129,11 @@ def _fingerprints(suspects: DataFrame, window: int, shards: int) -> DataFrame:
             firsts, rows, hashes = _windows(words, window)
             chosen = np.flatnonzero(_named_in(chunk["codes"], rows, hashes.astype(np.uint32)))
             second = sequence_hashes(words.hashes(seed=1), window)[firsts[chosen]]
-            keys = np.column_stack([hashes[chosen], second])
+            keys = np.column_stack([hashes[chosen], hashes[chosen] >> 32, second]).astype(np.uint32)
             doc_ids = chunk["doc_id"].cast(pa.int64()).to_numpy()[rows[chosen]]
             yield _parcels(doc_ids, hashes[chosen], keys, shards)
 
-    return numbered(suspects).mapInArrow(fingerprint, _PARCEL)
+    return numbered(suspects).mapInArrow(fingerprint, PARCEL)
 
 
 def _parcels(
@@ -148,60 +145,50 @@ def _parcels(
     several, that alone settles the later ones, so they go with the first to a shard salted by
     the chunk. A passage that is everywhere thus spreads over all shards.
     """
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
+    # Windows that this coarse order leaves apart are merely sent home more than once.
+    order = stable_order(hashes >> 26)
+    runs = run_offsets(hashes[order], *np.atleast_2d(keys[order].T))
+    first, last = order[runs[:-1]], order[runs[1:] - 1]
     home = np.zeros(len(order), bool)
     salted = home.copy()
-    if len(order):
-        first, last = (pick.reduceat(order, runs[:-1]) for pick in (np.minimum, np.maximum))
-        home[first] = True
-        salted[order[np.repeat(doc_ids[first] != doc_ids[last], np.diff(runs))]] = True
+    home[first] = True
+    salted[order[np.repeat(doc_ids[first] != doc_ids[last], np.diff(runs))]] = True
 
     sent = np.concatenate([np.flatnonzero(home), np.flatnonzero(salted)])
     route = np.concatenate([hashes[home], mix(hashes[salted] ^ mix(doc_ids[:1]))])
-    shard = ((route >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-    by_shard = np.argsort(shard, kind="stable")
-    sent, shard = sent[by_shard], shard[by_shard]
-    offsets = run_offsets(shard)
-    columns = [as_binary(offsets, values[sent]) for values in (doc_ids, keys)]
-    return pa.record_batch(
-        [shard[offsets[:-1]].astype(np.int64), *columns], names=["shard", "doc_ids", "keys"]
-    )
-
-
-def _estimated_repeats(shard: pa.Table, sketch_width: float) -> pa.Table:
-    codes = _unpack(shard["keys"], np.uint32)
+    return pack(shard_of(route, shards), keys[sent], doc_ids[sent])
+
+
+def _estimated_repeats(shard: pa.Table, sketch_width: float) -> tuple[np.ndarray, np.ndarray]:
+    codes = unpack(shard["keys"], np.uint32)
     sketch = CountMin(math.ceil(sketch_width * len(codes)))
     sketch.add(codes)
     repeated = sketch.estimate(codes) > 1
-    return _replies(_unpack(shard["doc_ids"], np.int64)[repeated], codes[repeated])
+    return codes[repeated], unpack(shard["values"], np.int64)[repeated]
 
 
-def _later_occurrences(shard: pa.Table) -> pa.Table:
-    doc_ids = _unpack(shard["doc_ids"], np.int64)
-    high, low = _unpack(shard["keys"], np.uint64).reshape(-1, 2).T
-    order = np.lexsort((low, high))
-    doc_ids, high, low = doc_ids[order], high[order], low[order]
-    runs = run_offsets(high, low)
+def _later_occurrences(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys = unpack(shard["keys"], _FINGERPRINT)
+    order = np.lexsort((keys["check"], keys["hash"]))
+    keys, doc_ids = keys[order], unpack(shard["values"], np.int64)[order]
+    runs = run_offsets(keys["hash"], keys["check"])
     later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
-    return _replies(doc_ids[later], high[later])
+    return keys["hash"][later], doc_ids[later]
 
 
-def _replies(doc_ids: np.ndarray, keys: np.ndarray) -> pa.Table:
-    order = np.argsort(doc_ids)
+def _by_document(shard: pa.Table) -> pa.Table:
+    """The keys that all shards name for each document, in one cell."""
+    doc_ids = unpack(shard["values"], np.int64)
+    keys = unpack(shard["keys"], np.uint32).reshape(len(doc_ids), -1)
+    order = np.argsort(doc_ids, kind="stable")
     doc_ids = doc_ids[order]
     offsets = run_offsets(doc_ids)
     return pa.table({"doc_id": doc_ids[offsets[:-1]], "keys": as_binary(offsets, keys[order])})
 
 
-def _unpack(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([flat_bytes(part)[0] for part in cells.chunks]).view(dtype)
-
-
-def _named_in(replies: pa.ListArray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key is among those that the replies to its row hold."""
-    data, offsets = flat_bytes(replies.flatten())
+def _named_in(replies: pa.BinaryArray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key is among those in the reply to its row."""
+    data, offsets = flat_bytes(replies.fill_null(b""))
     row_salts = mix(np.arange(len(replies)))
-    counts = np.diff(offsets[list_offsets(replies)]) // keys.itemsize
-    named = data.view(keys.dtype) ^ np.repeat(row_salts, counts)
+    named = data.view(keys.dtype) ^ np.repeat(row_salts, np.diff(offsets) // keys.itemsize)
     return pc.is_in(keys ^ row_salts[rows], pa.array(named)).to_numpy(zero_copy_only=False)

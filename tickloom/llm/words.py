@@ -1,7 +1,7 @@
 """The words and characters of a chunk of texts, as flat arrays."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,12 @@ class Words:
         """The text that each of these words lies in."""
         return np.searchsorted(self.offsets, words, "right") - 1
 
+    def only_in(self, texts: np.ndarray) -> "Words":
+        """The same texts, of which only the marked ones have words."""
+        counts = self.counts * texts
+        kept, offsets = ranges(self.offsets[:-1], counts), offsets_of(counts)
+        return replace(self, starts=self.starts[kept], ends=self.ends[kept], offsets=offsets)
+
     def vocabulary(self) -> tuple[pa.StringArray, np.ndarray]:
         """The distinct words, and every word's place among them."""
         edges = np.zeros(2 * len(self.starts) + 1, np.int64)
