@@ -70,7 +70,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The order that sorts keys that aren't negative, with ties in their given order.
 
-    Sorting values is far faster than sorting indices, so the index rides in the low bits if it fits.
+    Sorting values is far faster than sorting indices, so the index rides along if it fits.
     """
     index_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + index_bits > 63:

@@ -26,7 +26,7 @@ from tickloom.llm.chunks import MEGABYTE, with_computed
 from tickloom.llm.pair_index import Merges, apply_merges
 from tickloom.llm.words import Words, split_words
 
-_CHUNK_BYTES = 6 * MEGABYTE
+_CHUNK_BYTES = 4 * MEGABYTE
 # The bytes that byte-level vocabularies write as themselves; the others count up from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
@@ -89,12 +89,14 @@ class Vocabulary:
 
     def _pieces(self, segments: pa.StringArray) -> pa.ListArray:
         """Each segment's pieces in UTF-8."""
-        special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"[^\s\S]"
+        longest_first = sorted(self.special, key=len, reverse=True)
+        special = "|".join(map(re.escape, longest_first)) or r"[^\s\S]"
         is_plain = pc.and_not(
             pc.match_substring_regex(segments, _PLAIN_SEGMENT),
             pc.match_substring_regex(segments, special),
         )
-        find_pieces, around_special = regex.compile(self.pattern).findall, re.compile(f"({special})")
+        find_pieces = regex.compile(self.pattern).findall
+        around_special = re.compile(f"({special})")
         fold = str.lower if self.lowercase else str
         texts, flags = (cells.to_numpy(zero_copy_only=False) for cells in (segments, is_plain))
         pieces, offsets = [], [0]

@@ -133,13 +133,13 @@ def _search_shard(
     firsts, ends = words.merged(np.append(earlier_firsts, firsts), np.append(earlier_ends, ends))
     by_text = np.searchsorted(firsts, words.offsets)
     before = words.offsets[owners(by_text)]
-    merged = pa.StructArray.from_arrays([firsts - before, ends - before], ["first_word", "end_word"])
+    spans = pc.make_struct(firsts - before, ends - before, field_names=["first_word", "end_word"])
 
     phrase, rows = np.divmod(distinct(phrase * len(texts) + rows), len(texts))
     sources = pa.table({"phrase": same_as, "item_id": phrases.item_ids.take(phrases.items[found])})
     hits = pa.table({"phrase": phrase, "row": rows}).join(sources, "phrase", use_threads=False)
     n_hit = row_sums(ends - firsts, by_text)
-    return [words.counts, n_hit, as_lists(by_text, merged), _with_items(item_ids, hits)]
+    return [words.counts, n_hit, as_lists(by_text, spans), _with_items(item_ids, hits)]
 
 
 def _occurring(index: FMIndex, symbols: np.ndarray, phrases: _Phrases) -> np.ndarray:

@@ -35,7 +35,7 @@ LOOK_ALIKES = {
     "9": "g", "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i",
 }
-CHUNK_BYTES = 6 * MEGABYTE
+CHUNK_BYTES = 4 * MEGABYTE
 
 # What the channel charges for each kind of reading.
 _LOOK_ALIKE, _FALSE_ACCENT = 200, 600
@@ -48,7 +48,8 @@ _WORD_END, _NOTHING = 0, -1
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _TRUST_IN_LONGER_CONTEXT = 0.9
 
-_PLAIN, _DOUBLED, _STRETCHED, _LAST = range(4)
+# A character's setting, unless it is 0: second of a pair, later in a longer run, or the last.
+_DOUBLED, _STRETCHED, _LAST = 1, 2, 3
 _SPACE = ord(" ")
 _MAX_STEPS, _LATTICES_AT_ONCE = 64, 1 << 14
 

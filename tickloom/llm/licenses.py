@@ -113,7 +113,8 @@ def _matches(text: np.ndarray, template: _Template) -> Iterator[_Match]:
     shared = np.zeros(len(starts), np.int64)
     for word, count in uses.items():
         places = np.flatnonzero(text == word)
-        shared += np.minimum(places.searchsorted(starts + reach) - places.searchsorted(starts), count)
+        within = places.searchsorted(starts + reach) - places.searchsorted(starts)
+        shared += np.minimum(within, count)
 
     done = 0
     for start in starts[shared >= template.needed].tolist():

@@ -36,6 +36,6 @@ def unpack(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def per_shard(
     parcels: DataFrame, shards: int, handle: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Hand each shard's parcels to `handle`. Shards are dealt out, as hashing would pile them up."""
+    """Hand each shard's parcels to `handle`. Dealt out in turn, shards don't pile up."""
     dealt = parcels.repartitionById(min(shards, _MAX_TASKS), "shard")
     return dealt.groupBy("shard").applyInArrow(handle, schema)

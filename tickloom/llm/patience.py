@@ -19,8 +19,8 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
     while gaps:
         start, end, other_start, other_end = gap = gaps.pop()
         here, there = _unique(left, start, end), _unique(right, other_start, other_end)
-        anchors = longest_increasing([(at, there[word]) for word, at in here.items() if word in there])
-        anchors = anchors or _equal_edges(left, right, *gap)
+        common = [(at, there[word]) for word, at in here.items() if word in there]
+        anchors = longest_increasing(common) or _equal_edges(left, right, *gap)
         pairs += anchors
         if anchors:
             for at, other_at in [*anchors, (end, other_end)]:

@@ -136,6 +136,7 @@ def _with_repeat_words(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
     has_repeats = "size(array_distinct(windows)) < size(windows)"
     rows = _step(rows, carried, sorted=f"if({has_repeats}, sort_array({numbered}), array())")
     is_repeated = "run.hash = get(sorted, i - 1).hash OR run.hash = get(sorted, i + 1).hash"
-    rows = _step(rows, carried, starts=f"sort_array(filter(sorted, (run, i) -> {is_repeated}).start)")
+    starts = f"sort_array(filter(sorted, (run, i) -> {is_repeated}).start)"
+    rows = _step(rows, carried, starts=starts)
     covered = "transform(starts, (start, i) -> least(get(starts, i + 1) - start, 5))"
     return _step(rows, carried, n_repeat_words=f"aggregate({covered}, 0L, (sum, n) -> sum + n)")

@@ -53,8 +53,8 @@ class SeekableReader:
 
     def __init__(self, source: pa.NativeFile):
         footer_size = struct.calcsize(_FOOTER)
-        footer_start = source.size() - footer_size
-        footer = source.read_at(footer_size, footer_start) if footer_start > 0 else bytes(footer_size)
+        footer_start = max(source.size() - footer_size, 0)
+        footer = source.read_at(footer_size, footer_start).ljust(footer_size)
         frames, flags, magic = struct.unpack(_FOOTER, footer)
         if magic != _SEEKABLE_MAGIC:
             raise ValueError("the file does not end in a seek table")

@@ -112,16 +112,16 @@ def read_warc(spark: SparkSession, folder: str, wanted: DataFrame | None = None)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Per record, the size and digest of its full payload, and the page that a revisit refers to."""
+    """Per record, the size and digest of its full payload, and the page that it revisits."""
     sizes = records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     sizes = materialize(sizes.drop("payload", "url"), "records")
     is_revisit = F.col("record_type") == "revisit"
     responses = sizes.where(~is_revisit)
-    originals = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes").distinct()
+    originals = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes")
     revisits = (
         sizes.where(is_revisit)
         .selectExpr("page_id", "payload_digest", "record_type", "refers_to AS record_id")
-        .join(originals, "record_id", "left")
+        .join(originals.distinct(), "record_id", "left")
     )
     both = responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
