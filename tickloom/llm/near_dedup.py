@@ -3,9 +3,10 @@
 1. Equal bags are linked outright, and one document stands for them from there on.
 2. Each member of a band's bucket is compared with the bucket's first document only. That is
    linear, and settles a group of near copies of any size.
-3. Buckets that still hold several classes may hide more links. In a small one, the members of
-   different classes are compared. The members of crowded ones, which shared boilerplate causes,
-   are regrouped by their rarest shingles first: a prefix filter that loses no similar pair.
+3. Buckets that still hold several classes may hide more links. The members of crowded ones, which
+   shared boilerplate causes, are regrouped by their rarest shingles: a prefix filter that loses no
+   similar pair. In a group that is still crowded, each is compared with the most central one.
+4. What can be similar across the classes that remain in a group is compared, and nothing else.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.arrays import as_binary, as_lists, offsets_of, owners, ranges, run_offsets
+from tickloom.llm.arrays import as_binary, as_lists, offsets_of, owners, ranges
 from tickloom.llm.bag_minhash import band_keys, shingle_bags, signatures, weighted_jaccard
 from tickloom.llm.chunks import MEGABYTE, chunks, unused_name, with_computed
 from tickloom.llm.components import connected_components
@@ -26,12 +27,13 @@ from tickloom.llm.parcels import PARCEL, pack, unpack
 from tickloom.llm.tables import splittable
 from tickloom.session import materialize
 
-# Keeps a product such as 0.8 * 35, which should be whole, from being rounded up.
-_ROUNDING = 1e-9
+# Keeps a quotient such as 28 / 0.8, which should be whole, from being rounded down.
+_ROUNDING = 1e-6
 # The table of shingle counts takes 16 MB, whatever the size of the corpus.
 _COUNT_SHARDS, _COUNTS_PER_SHARD = 16, 1 << 18
+# Within a group, a member can be similar only to documents whose weight is at most its `reach`.
 _GROUP_MEMBER = pa.schema(
-    dict.fromkeys(["bucket", "doc_id", "class_id", "weight"], pa.int64()) | {"indexed": pa.bool_()}
+    dict.fromkeys(["bucket", "doc_id", "class_id", "weight", "reach", "previous"], pa.int64())
 )
 
 
@@ -89,17 +91,22 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = materialize(_sign(texts, similarity), "signatures")
     first = F.min("doc_id").alias("doc_id")
     bags = signed.groupBy("bag", "weight").agg(first, F.any_value("buckets").alias("buckets"))
-    copies = signed.join(_shared(signed, "bag"), "bag").select("doc_id", "first_id")
+    copies = signed.join(_hubs(signed, "bag"), "bag").select("doc_id", "hub")
 
     entries = bags.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    members = materialize(entries.join(_shared(entries, "bucket"), "bucket"), "buckets")
+    members = materialize(entries.join(_hubs(entries, "bucket"), "bucket"), "buckets")
     suspects = materialize(texts.join(members, "doc_id", "left_semi").distinct(), "suspects")
-    spokes = members.select("doc_id", "first_id").where("doc_id != first_id")
+    spokes = members.select("doc_id", "hub").where("doc_id != hub")
     roots = connected_components(copies.union(_verified(spokes, suspects, similarity)))
 
-    pairs = _pairs_across_classes(_open_groups(members, roots, suspects, similarity))
-    bridges = materialize(_verified(pairs, suspects, similarity), "bridges")
-    return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
+    def bridged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        bridges = materialize(_verified(pairs, suspects, similarity), "bridges")
+        return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
+
+    groups = _open_groups(members, roots, suspects, similarity)
+    roots = bridged(roots, _pairs_with_centres(groups, similarity.crowd))
+    groups = _with_classes(groups.drop("class_id"), roots).select(*groups.columns)
+    return bridged(roots, _pairs_across_classes(groups))
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,9 +124,9 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.where("weight > 0")
 
 
-def _shared(entries: DataFrame, key: str) -> DataFrame:
-    """`members` and `first_id` of each key that comes more than once."""
-    totals = [F.count("*").alias("members"), F.min("doc_id").alias("first_id")]
+def _hubs(entries: DataFrame, key: str) -> DataFrame:
+    """Each key that comes more than once, with its number of `members` and the first as `hub`."""
+    totals = [F.count("*").alias("members"), F.min("doc_id").alias("hub")]
     return splittable(entries.groupBy(key).agg(*totals).where("members > 1"))
 
 
@@ -146,7 +153,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _open_groups(
     members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Groups in which any link that is still missing joins a member to an `indexed` member."""
+    """Groups in which any link that is still missing joins two members."""
     placed = _with_classes(members, roots)
     mixed = placed.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
     mixed = splittable(mixed.where("mixed"))
@@ -155,16 +162,17 @@ def _open_groups(
     is_small = F.col("members") <= similarity.crowd
     crowded = unsettled.where(~is_small).select("doc_id", "class_id").distinct()
     regrouped = _by_rare_shingles(materialize(crowded.join(texts, "doc_id"), "crowded"), similarity)
-    small = unsettled.where(is_small).withColumn("indexed", F.lit(True))
+    reach = F.floor(F.col("weight") / similarity.threshold + _ROUNDING)
+    small = unsettled.where(is_small).withColumns({"reach": reach, "previous": F.col("doc_id")})
     return materialize(regrouped.union(small.select(*regrouped.columns)), "groups")
 
 
 def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document in one bucket per shingle of its prefix, rarest first (Xiao et al., 2008).
 
-    Bags that overlap in n shingles share one before their last n - 1. At the threshold t, the
-    overlap is at least t times the larger weight and 2t / (1 + t) times the smaller. That holds for
-    any order that all bags share, so rough counts are enough to tell what is rare.
+    Bags can't overlap in more shingles than each has left at the first one that they share. At the
+    threshold t, they need t / (1 + t) of their summed weights. That holds for any order that all
+    bags share, so rough counts are enough to tell what is rare.
     """
     counts, threshold = _shingle_counts(texts, similarity.shingle_words), similarity.threshold
 
@@ -174,18 +182,22 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, rows = bags.occurrences(), owners(offsets_of(bags.weights))
             shingles = shingles[np.lexsort((shingles, counts[shingles % len(counts)], rows))]
             weight = bags.weights[rows]
-            share_left = (weight - ranges(0, bags.weights) + _ROUNDING) / weight
-            listed = np.flatnonzero((share_left >= threshold) & (counts[shingles % len(counts)] > 1))
-            owner = chunk.select(["doc_id", "class_id"]).take(rows[listed]).columns
-            indexed = share_left[listed] >= 2 * threshold / (1 + threshold)
-            columns = [shingles[listed].view(np.int64), *owner, weight[listed], indexed]
+            left = weight - ranges(0, bags.weights)
+            reach = (left + left / threshold + _ROUNDING).astype(np.int64) - weight
+            may_be_shared = counts[shingles % len(counts)] > 1
+            listed = np.flatnonzero(may_be_shared & (reach + _ROUNDING >= threshold * weight))
+
+            doc_id, class_id = chunk.select(["doc_id", "class_id"]).take(rows[listed]).columns
+            bucket, previous = (shingles[listed - back].view(np.int64) for back in (0, 1))
+            previous = np.where(left[listed] < weight[listed], previous, doc_id.to_numpy())
+            columns = [bucket, doc_id, class_id, weight[listed], reach[listed], previous]
             yield pa.record_batch(columns, schema=_GROUP_MEMBER)
 
     return texts.mapInArrow(list_prefixes, from_arrow_schema(_GROUP_MEMBER))
 
 
 def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """A table of fixed size in which `shingle % size` has at least that shingle's count of texts."""
+    """A table of fixed size in which `shingle % size` holds at least the shingle's count."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(_COUNT_SHARDS * _COUNTS_PER_SHARD, np.uint32)
@@ -211,16 +223,35 @@ def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
     return counts.ravel()
 
 
+def _pairs_with_centres(groups: DataFrame, crowd: int) -> DataFrame:
+    """The members of each crowded group with the one of them that has the least text of its own."""
+    member = F.struct(F.col("reach") / F.col("weight"), "doc_id", "class_id", "weight", "reach")
+    totals = [F.count("*").alias("members"), F.max(member).alias("centre")]
+    centres = groups.groupBy("bucket").agg(*totals).where(F.col("members") > crowd)
+    return (
+        groups.join(splittable(centres), "bucket")
+        .where("class_id != centre.class_id AND centre.weight <= reach AND weight <= centre.reach")
+        .select("doc_id", "centre.doc_id")
+    )
+
+
 def _pairs_across_classes(groups: DataFrame) -> DataFrame:
-    """Members meet a group's other classes first, so no pair inside a class is ever formed."""
-    indexed = groups.where("indexed").selectExpr(
-        "bucket", "doc_id AS other_id", "class_id AS other_class", "weight AS other_weight"
+    """Each member with the lighter members of other classes that it can be similar to.
+
+    Members meet a group's classes first, so no pair inside a class is ever formed. Two members
+    with the same `previous` shingle have met in that shingle's group already.
+    """
+    others = groups.where("reach >= weight")
+    others = others.toDF("bucket", *(f"other_{name}" for name in groups.columns[1:]))
+    classes = others.groupBy("bucket", "other_class_id").agg(
+        F.min("other_weight").alias("lightest"), F.max("other_reach").alias("farthest")
     )
-    classes = indexed.groupBy("bucket", "other_class").agg(F.min("other_weight").alias("lightest"))
     return (
-        groups.join(classes, "bucket")
-        .where("class_id != other_class AND lightest <= weight")
-        .join(indexed, ["bucket", "other_class"])
-        .where("other_weight < weight OR other_weight = weight AND other_id < doc_id")
-        .select("doc_id", "other_id")
+        groups.join(splittable(classes), "bucket")
+        .where("class_id != other_class_id")
+        .where("lightest <= least(weight, reach) AND weight <= farthest")
+        .join(others, ["bucket", "other_class_id"])
+        .where("other_weight <= reach AND weight <= other_reach AND previous != other_previous")
+        .where("other_weight < weight OR other_weight = weight AND other_doc_id < doc_id")
+        .select("doc_id", "other_doc_id")
     )
