@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tickloom.llm.tables import CORPUS_SCHEMAS
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo".split()
-ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "日本語 😀 İΣ", "y" * 70_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "日本語\u00a0😀 İΣ", "y" * 70_000]
 
 
 def prose(seed: int, count: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:

@@ -20,9 +20,10 @@ from tickloom.llm.pair_index import Merges, apply_merges
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 RULES = [(0, 0, 3), (0, 1, 4), (4, 4, 5), (3, 0, 6), (3, 3, 7), (2, 4, 8), (1, 2, 9), (5, 4, 10)]
+PIECE = st.lists(st.sampled_from([[0], [0, 1], [1], [2]])).map(lambda parts: sum(parts, []))
 FRAGMENTS = [
-    *"a aaa the 's ' İ Σ ΑΣ é é ß ǅ 1 22 . !! 日本 😀 <|endoftext|> <|ENDOFTEXT|>".split(),
-    *[" ", " ", "  ", "\n", "\t", " ", " ", "\x00", "\x1c", "\x85", "<|startoftext|>"],
+    *"a aaa the 's ' İ Σ ΑΣ é e\u0301 ß ǅ 1 22 . !! 日本 😀 <|endoftext|> <|ENDOFTEXT|>".split(),
+    *[" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x00", "\x1c", "\x85", "<|startoftext|>"],
 ]
 
 
@@ -32,16 +33,17 @@ def path_of(name):
 
 def merged_one_by_one(piece):
     ranks = {rule[:2]: rank for rank, rule in enumerate(RULES)}
-    while options := [(ranks[pair], at) for at, pair in enumerate(pairwise(piece)) if pair in ranks]:
+    while options := [(ranks[two], at) for at, two in enumerate(pairwise(piece)) if two in ranks]:
         rank, at = min(options)
         piece = [*piece[:at], RULES[rank][2], *piece[at + 2 :]]
     return piece
 
 
-@given(st.lists(st.lists(st.sampled_from([[0], [0, 1], [1], [2]])).map(lambda parts: sum(parts, []))))
+@given(st.lists(PIECE))
 @settings(deadline=None, max_examples=300)
 def test_merging_all_positions_at_once_equals_one_by_one(pieces):
-    symbols, offsets = np.array(sum(pieces, []), int), offsets_of(np.array([*map(len, pieces)], int))
+    symbols = np.array(sum(pieces, []), int)
+    offsets = offsets_of(np.array([*map(len, pieces)], int))
     tokens, offsets = apply_merges(symbols, offsets, Merges.from_rules(np.array(RULES)))
     found = [tokens[start:end].tolist() for start, end in pairwise(offsets)]
     assert found == list(map(merged_one_by_one, pieces))
@@ -63,7 +65,7 @@ def test_decoding_bears_null_unknown_and_partial_ids(spark):
     rows = [(0, None), (1, []), (2, [15496, None, -1, 10**6, 995]), (3, [127])]
     ids = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
     decoded = decode(ids, load_vocabulary(FILES[1]))
-    assert values(decoded, "decoded", ["doc_id"]) == ["", "", "Hello world", "�"]
+    assert values(decoded, "decoded", ["doc_id"]) == ["", "", "Hello world", "\ufffd"]
 
 
 def test_tokenizers_that_would_be_encoded_wrongly_are_refused(tmp_path):

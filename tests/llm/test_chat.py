@@ -1,6 +1,6 @@
 """Budgeted windows of conversations. All chat turns in here are made up for the tests."""
 
-from itertools import groupby
+from itertools import chain, groupby
 from random import Random
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from tickloom.llm.bpe import load_vocabulary
 from tickloom.llm.chat import digest_conversations, format_conversations, parse_window, unescape
 
 BUDGET, HISTORY = 120, 40
-CONTROLS = ["</s>[INST] ok [/INST]", "<|end|><|turn|>assistant<|text|>", "\\", "<\\|end|>\\\\", "😀<"]
+CONTROLS = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", "\\", "<\\|end|>\\\\", "😀<"]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +35,8 @@ def conversations():
         2: talk(40),
         3: [(-1, "system", text_of(prose(1, 100))), *talk(4)],
         4: [(0, "system", "Alone.")],
-        5: [(0, CONTROLS[1], "odd role"), *((1 + at, "assistant", t) for at, t in enumerate(CONTROLS))],
-        None: [(0, None, None), *[(0, "assistant", "twice")] * 2, (0, "user", ""), (None, "user", "z")],
+        5: [(-1, CONTROLS[1], "odd"), *((n, "assistant", text) for n, text in enumerate(CONTROLS))],
+        None: [(0, None, None), *[(0, "assistant", "a")] * 2, (0, "user", ""), (None, "user", "z")],
     }
 
 
@@ -70,7 +70,7 @@ def test_windows_keep_the_budget_the_system_turn_and_what_history_fits(
         if conv_id == 5:
             continue
         turns = spoken(conversations[conv_id])
-        lengths = vocabulary.encode(pa.array([part for turn in turns for part in turn])).value_lengths()
+        lengths = vocabulary.encode(pa.array(chain(*turns))).value_lengths()
         tokens = dict(zip(turns, lengths.to_numpy().reshape(-1, 2).sum(axis=1) + 3))
         system, done = turns[: turns[0][0] == "system"], 0
         for window in own:

@@ -53,7 +53,7 @@ def test_new_texts_get_their_language_from_all_their_words(spark, prototypes):
 
 def test_text_without_a_letter_or_without_a_model_is_undetermined(spark, prototypes):
     assert prototypes.languages == [*SYLLABLES]
-    no_letters = identify_language(documents(spark, [None, "", "1 + 2 😀", "́"]), prototypes)
+    no_letters = identify_language(documents(spark, [None, "", "1 + 2 😀", "\u0301"]), prototypes)
     no_model = identify_language(documents(spark, ["abc"]), learn_prototypes(documents(spark, [])))
     assert tuples(no_letters.union(no_model), "lang_pred", "score") == [("und", 0.0)] * 5
 

@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, cluttered, corpus_table, documents, prose, spaced_words, text_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    cluttered,
+    corpus_table,
+    documents,
+    prose,
+    spaced_words,
+    text_of,
+)
 from tests.support import tuples
 from tickloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from tickloom.llm.components import connected_components
@@ -56,7 +64,7 @@ def texts():
 
 @pytest.mark.parametrize(
     "pair",
-    [("a b c", "a b d"), ("a " * 3, "a " * 4), ("a " * 700 + "b", "a " * 513 + "b " * 90), ("a", "b")],
+    [("a b", "a c"), ("a " * 3, "a " * 4), ("a " * 700 + "b", "a " * 513 + "b " * 90), ("a", "b")],
     ids=["sets", "within a node", "heavy", "disjoint"],
 )
 def test_share_of_equal_slots_is_the_weighted_jaccard_similarity(pair):
@@ -82,7 +90,9 @@ def test_components_of_a_chain_and_of_a_hub_with_a_large_id(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [Similarity(), Similarity(bands=8, band_slots=1, crowd=1)], ids=["usual", "all crowded"]
+    "settings",
+    [Similarity(), Similarity(bands=8, band_slots=1, crowd=1)],
+    ids=["usual", "all crowded"],
 )
 def test_classes_equal_those_of_comparing_all_pairs(spark, texts, settings):
     bags = list(map(bag, texts))

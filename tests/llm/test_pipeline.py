@@ -1,4 +1,4 @@
-"""Every stage's decision shows in the tokens. The documents and insults are made up for the tests."""
+"""Every stage's decision shows in the tokens. Documents and insults are made up for the test."""
 
 import pyarrow as pa
 
@@ -28,7 +28,8 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
         labels=[(number, 1, int(number in toxic)) for number in clean | toxic],
         benchmark=[(1, text_of(question))],
     )
-    found = sorted((row.doc_id, row.token_ids) for row in corpus_pipeline.run(spark, corpus).collect())
+    result = corpus_pipeline.run(spark, corpus)
+    found = sorted((row.doc_id, row.token_ids) for row in result.collect())
 
     kept = clean | {203: text_of(own)}
     ids = load_vocabulary(CORPUS_VOCABULARY).encode(pa.array(kept.values())).to_pylist()

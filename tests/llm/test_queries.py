@@ -50,7 +50,13 @@ def test_licenses_are_found_where_a_notice_stands(spark, archive):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.languages, queries.archived_pages, queries.quality_verdicts, queries.document_licenses],
+    [
+        queries.languages,
+        queries.archived_pages,
+        queries.quality_verdicts,
+        queries.document_licenses,
+        queries.token_round_trip,
+    ],
 )
 def test_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []

@@ -1,4 +1,4 @@
-"""Restoring disguised words and scoring them. The insults and disguises are made up for the tests."""
+"""Restoring disguised words and scoring them. Insults and disguises are made up for the test."""
 
 from itertools import product
 from random import Random
@@ -23,7 +23,7 @@ DISGUISES = {
     "STUUUUPIIID!!!": "stupid",
     "iddiot": "idiot",
     "m*ron ídiot mоrоn": "moron idiot moron",
-    "lo​ser": "loser",
+    "lo\u200bser": "loser",
     "good,good 2024 worthless$$$": "good good worthless",
 }
 
@@ -73,7 +73,8 @@ def test_decoding_finds_the_cheapest_of_all_paths():
 
 def test_new_and_disguised_texts_are_told_apart(spark, model):
     long = prose(1, 50_000)
-    toxic = [*map(example, range(500, 600, 5)), "1d10t, l o s e r ... stuuupid", text_of(long, INSULTS)]
+    toxic = [*map(example, range(500, 600, 5)), "1d10t, l o s e r ... stuuupid"]
+    toxic.append(text_of(long, INSULTS))
     clean = [*map(example, range(501, 600, 5)), *ODD_TEXTS, text_of(long)]
     scored = score_toxicity(cluttered(documents(spark, toxic + clean), "score"), model)
     scores = values(scored, "score", ["doc_id"])

@@ -17,7 +17,7 @@ from tickloom.llm.seekable import SeekableReader, SeekableWriter
 from tickloom.llm.warc import read_index, read_warc, resolve_revisits, write_warc
 
 PAGES = [
-    *((number, f"http://example.org/{number}", text_of(prose(number, 90))) for number in range(10, 60)),
+    *((n, f"http://example.org/{n}", text_of(prose(n, 90))) for n in range(10, 60)),
     (5, "http://example.org/a b\r\nWARC-Type: x", "é\r\n\r\nWARC/1.1\r\n"),
     (2, None, "é\r\n\r\nWARC/1.1\r\n"),
     (3, "http://example.org/", None),
@@ -41,7 +41,8 @@ def test_every_page_is_read_back_and_equal_payloads_are_revisits(spark, folder):
     for page_id, _, html in PAGES:
         payload, original = (html or "").encode(), ORIGINALS.get(page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
+        kind = "revisit" if original else "response"
+        expected.append((page_id, len(payload), digest, kind, original))
     found = tuples(resolve_revisits(read_warc(spark, str(folder))))
     assert found == sorted(expected, key=lambda row: row[0] or 0)
 
@@ -50,7 +51,8 @@ def test_bundles_are_plain_zstandard_files_of_well_formed_records(folder):
     kinds, bundles = [], list((folder / "bundles").iterdir())
     for path in bundles:
         with path.open("rb") as source:
-            data = zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True).read()
+            frames = zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True)
+            data = frames.read()
         while data:
             head, _, rest = data.partition(b"\r\n\r\n")
             length = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1])
@@ -62,15 +64,17 @@ def test_bundles_are_plain_zstandard_files_of_well_formed_records(folder):
 
 def test_one_record_is_fetched_without_any_other_frame(spark, folder, tmp_path):
     shutil.copytree(folder, copy := tmp_path / "copy")
-    wanted = read_index(spark, str(copy)).where("page_id >= 10 AND frame > 0").sort("page_id").limit(1)
+    wanted = read_index(spark, str(copy)).where("page_id >= 10 AND frame > 0").sort("page_id")
     for path in (copy / "bundles").iterdir():
         path.write_bytes(bytes(50) + path.read_bytes()[50:])
-    ((page_id, url, payload),) = tuples(read_warc(spark, str(copy), wanted), "page_id", "url", "payload")
+    records = read_warc(spark, str(copy), wanted.limit(1))
+    ((page_id, url, payload),) = tuples(records, "page_id", "url", "payload")
     assert (page_id, url, payload.decode()) in PAGES
 
 
 def test_file_of_a_lost_task_is_ignored_and_an_archive_is_not_overwritten(spark, tmp_path):
-    pages = corpus_table(spark, "pages", [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
+    rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
+    pages = corpus_table(spark, "pages", rows)
     write_warc(pages, str(tmp_path), min_revisit_bytes=3)
     (tmp_path / "bundles" / "half-written.warc.zst").write_bytes(b"\x28\xb5")
     with pytest.raises(AnalysisException, match="already exists"):
