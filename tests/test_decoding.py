@@ -24,6 +24,16 @@ from tickloom.sources.feed import classify_frames
 from tickloom.sources.messages import decode_trades
 from tickloom.sources.pages import page_candles, page_elements, rejected_parts
 
+# Texts that try to close whatever the decoder puts around them. "@" stands for a valid value.
+BREAKOUTS = (
+    '@],"x":[1',
+    '@],"complete":true} junk',
+    "@]}",
+    "@,@]}",
+    '1],"found":[@',
+    '1],"found":[@,@',
+    '1],"found":[@,@,@]}',
+)
 FRAME_VERDICTS = {
     event(): ("accepted", None),
     event(p=" 1e2 ", q=3, T=None, t=None, m=None): ("accepted", None),
@@ -105,6 +115,38 @@ def test_bad_element_is_set_aside_without_harming_its_neighbours(spark):
     assert rejected[-1] == (1, None, "unreadable", "<p>")
 
 
+def test_text_that_only_holds_a_valid_value_is_no_message_frame_or_page(spark):
+    def around(value):
+        return [text.replace("@", value) for text in BREAKOUTS]
+
+    messages = [raw_message(text.encode()) for text in around(message()["value"].decode())]
+    decoded = decode_trades(table(spark, "trade_messages", messages))
+    frames = classify_frames(table(spark, "feed_frames", map(frame, around(event()))))
+    pages = table(spark, "candle_pages", map(page, around(json.dumps([element(NOON)]))))
+
+    assert set(tuples(decoded, *TRADE.names)) == {(None,) * 6}
+    assert set(tuples(frames, "kind")) == {("malformed",)}
+    assert set(tuples(page_elements(pages), "outcome")) == {("unreadable",)}
+
+
+def test_repeated_key_in_one_element_hides_no_candle(spark):
+    good, repeated = json.dumps(element(NOON)), '{"a":1,"a":2}'
+    parts = [good, repeated, json.dumps(good), "null", f"{good[:-1]},{repeated}]"]
+    elements = page_elements(table(spark, "candle_pages", [page(f"[{','.join(parts)}]")]))
+
+    assert tuples(page_candles(elements), "position", "close") == [(0, 10.0), (4, 10.0)]
+    assert tuples(rejected_parts(elements), "position") == [(1,), (2,), (3,)]
+
+
+def test_whole_numbers_are_judged_alike_bare_and_quoted(spark):
+    rest = json.dumps(element(NOON)[1:])[1:]
+    times = ["1712059200000.0", "1.7120592e12", "1712059200000.5", "1e19"]
+    parts = [f"[{quote}{time}{quote},{rest}" for time in times for quote in ("", '"')]
+    elements = page_elements(table(spark, "candle_pages", [page(f"[{','.join(parts)}]")]))
+    expected = [(position, 1712059200000) for position in range(4)]
+    assert tuples(page_candles(elements), "position", "open_time") == expected
+
+
 def test_encoding_trades_loses_nothing(spark, tmp_path):
     trades = [
         trade('ñ "\\\n😀 ', price=0.1 + 0.2, quantity=5e-324, trade_id=2**63 - 1),

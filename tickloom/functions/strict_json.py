@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tickloom.functions.columns import once
+from tickloom.functions.columns import once, quoted, with_sql
 from tickloom.functions.formulas import finite
-from tickloom.schemas import BOOLEAN, record
+from tickloom.schemas import STRING, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL = r"\A\s*+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\s*+\z"
+# A decimal number whose exponent is too small to make an exact cast costly.
+_MODEST = r"\A\s*+[+-]?+[\d.]++([eE][+-]?+\d{1,3})?+\s*+\z"
 
 
 def with_document(rows: DataFrame, name: str, text: str, schema: DataType) -> DataFrame:
@@ -17,16 +19,36 @@ def with_document(rows: DataFrame, name: str, text: str, schema: DataType) -> Da
 
     A field of another type than declared is null and leaves the other fields alone.
 
-    `from_json` stops after the first value and ignores what follows. Parsing the text inside an
-    envelope makes it read to the end.
+    `from_json` stops after the first value and ignores what follows. So the text is parsed as the
+    middle of an array, between two seals of the same shape. They hold a hash of the text, which
+    can therefore neither forge one nor close the array early without being noticed.
     """
+    if isinstance(schema, ArrayType):
+        first, opening, closing, inside = schema.elementType, "[", "]", "get({}, 0)"
+    else:
+        first, key = schema[0].dataType, schema[0].name
+        opening, closing, inside = f'{{"{key}":', "}", "{}." + quoted(key)
+    quote = '"' if first == STRING else ""
+    seal = f"'{opening}{quote}', _seal, '{quote}{closing}'"
     envelope = F.from_json(
-        F.expr(f"""concat('{{"found":[', {text}, '],"complete":true}}')"""),
-        record(found=ArrayType(schema), complete=BOOLEAN),
+        F.expr(f"""concat('{{"found":[', {seal}, ',', {name}, ',', {seal}, ']}}')"""),
+        record(found=ArrayType(schema)),
         _STANDARD_JSON,
     )
-    only_value = f"if({name}.complete AND size({name}.found) = 1, get({name}.found, 0), NULL)"
-    return rows.withColumn(name, once(envelope)).withColumn(name, F.expr(only_value))
+    found = f"{name}.found"
+    sealed = (f"string({inside.format(f'get({found}, {place})')}) = _seal" for place in (0, 2))
+    only_value = f"if(size({found}) = 3 AND {' AND '.join(sealed)}, get({found}, 1), NULL)"
+    rows = with_sql(with_sql(rows, {name: text}), {"_seal": f"string(xxhash64({name}))"})
+    parsed = rows.withColumn(name, once(envelope))
+    return parsed.withColumn(name, F.expr(only_value)).drop("_seal")
+
+
+def whole_number(text: str, sql_type: str) -> str:
+    """SQL for decimal text as an integer type; null if it has a fraction or doesn't fit."""
+    exact = f"try_cast({text} AS decimal(38, 18))"
+    if_whole = f"if({exact} % 1 = 0, try_cast({exact} AS {sql_type}), NULL)"
+    otherwise = f"if({text} RLIKE r'{_MODEST}', {if_whole}, NULL)"
+    return f"coalesce(try_cast({text} AS {sql_type}), {otherwise})"
 
 
 def finite_decimal(text: str) -> str:

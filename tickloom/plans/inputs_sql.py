@@ -71,7 +71,9 @@ def decimal(text: str) -> str:
 
 def integer(text: str, sql_type: str) -> str:
     """The text of a whole number as `sql_type`, else null."""
-    return rf"if(regexp_full_match({text}, '\s*[+-]?\d+\s*'), try_cast({text} AS {sql_type}), NULL)"
+    exact = f"try_cast({text} AS DECIMAL(38, 18))"
+    is_whole = f"{decimal(text)} IS NOT NULL AND {exact} = trunc({exact})"
+    return f"if({is_whole}, try_cast({exact} AS {sql_type}), NULL)"
 
 
 DECODED_MESSAGES = f"""

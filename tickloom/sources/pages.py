@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from tickloom.functions.columns import with_sql, with_sql_once
-from tickloom.functions.strict_json import finite_decimal, with_document
+from tickloom.functions.strict_json import finite_decimal, whole_number, with_document
 from tickloom.schemas import CANDLE, CANDLE_NUMBERS, DOUBLE, INT, LONG, STRING, record
 
 CANDLE_INTERVAL = "4h"
@@ -13,6 +13,7 @@ CANDLE_INTERVAL = "4h"
 PAGE_SIZE = 1000
 REJECTED_PAGE_PART = record(page_id=LONG, position=INT, reason=STRING, content=STRING)
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PAGE_FACTS = {
     "outcome": """CASE
         WHEN _error IS NOT NULL THEN 'error'
@@ -31,7 +32,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     `error_code`) or `unreadable`. `is_candle` marks elements that begin with eleven usable numbers,
     which are unpacked into columns. `content` keeps the text of whatever isn't a candle.
     """
-    parsed = with_document(pages, "_elements", "body", ArrayType(VariantType()))
+    parsed = _with_elements(pages)
     parsed = with_document(parsed, "_error", _PAGE_FACTS["_unread_body"], record(code=LONG))
     elements = with_sql(parsed, _PAGE_FACTS).select(
         *("page_id", "symbol", "start_time", "fetched_at", *_PAGE_FACTS),
@@ -64,11 +65,30 @@ def rejected_parts(elements: DataFrame) -> DataFrame:
     return with_sql(rejected, reason).select(*REJECTED_PAGE_PART.names)
 
 
+def _with_elements(pages: DataFrame) -> DataFrame:
+    """Add the body's `_elements` as variants; null unless it is one well-formed array.
+
+    Variants are the fast way, but one object with a repeated key fails them all. Such a page is
+    read as texts instead, each decoded alone. Reading it again with its strings emptied tells an
+    array from a string that only looks like one.
+    """
+    emptied = f"""regexp_replace(nvl2(_parts, body, NULL), r'{_JSON_STRING}', '""')"""
+    parsed = with_document(pages, "_elements", "body", ArrayType(VariantType()))
+    parsed = with_document(parsed, "_parts", _PAGE_FACTS["_unread_body"], ArrayType(STRING))
+    parsed = with_document(parsed, "_shapes", emptied, ArrayType(STRING))
+    as_array = "to_variant_object(from_json(part, 'array<string>'))"
+    alone = f"(part, shape) -> if(startswith(shape, '['), {as_array}, CAST(part AS variant))"
+    elements = F.expr(f"coalesce(_elements, zip_with(_parts, _shapes, {alone}))")
+    return parsed.withColumn("_elements", elements).drop("_parts", "_shapes")
+
+
 def _candle_numbers(texts: str) -> dict[str, str]:
     """SQL for `CANDLE_NUMBERS` from an array of texts; null where one is missing or unusable."""
     numbers = {}
     for place, field in enumerate(CANDLE_NUMBERS):
-        text = f"get({texts}, {place})"
-        whole_number = f"try_cast({text} AS {field.dataType.simpleString()})"
-        numbers[field.name] = finite_decimal(text) if field.dataType == DOUBLE else whole_number
+        text, kind = f"get({texts}, {place})", field.dataType
+        is_decimal = kind == DOUBLE
+        numbers[field.name] = (
+            finite_decimal(text) if is_decimal else whole_number(text, kind.simpleString())
+        )
     return numbers
