@@ -164,6 +164,17 @@ def test_elapsed_means_stay_precise_after_huge_prices(spark, any_segments):
     assert means[-200:] == pytest.approx([1e-6] * 200, rel=1e-12, abs=0)
 
 
+def test_wild_price_outside_a_span_changes_no_mean(spark, any_segments):
+    points = [point("aaa", NOON + step * 7 * MINUTE, step % 5 + 0.1) for step in range(600)]
+    points[300]["price"] = 1e18
+    spans = {"short": HOUR, "long": 3 * HOUR}
+    result = add_elapsed_means(table(spark, "price_points", points), spans, series=POINTS)
+    for name, rows in {"short": 9, "long": 26}.items():
+        frames = (points[max(end - rows, 0) : end] for end in range(1, 601))
+        expected = [np.mean([each["price"] for each in frame]) for frame in frames]
+        assert values(result, name) == pytest.approx(expected, rel=1e-12)
+
+
 @given(st.lists(st.tuples(st.none() | st.floats(-1e6, 1e6), st.floats(0.01, 1), st.booleans())))
 def test_vectorised_scan_equals_the_recurrence(steps):
     level, place, expected, positions = 7.0, 1, [], []

@@ -1,22 +1,21 @@
 """Moving averages over spans of time, for series with gaps or uneven steps.
 
-A sliding range frame is summed anew for every row, which is quadratic in a dense series. Here the
-sum over a span is the difference of two running totals, each of which costs one addition per row.
+A sliding range frame is summed anew for every row, which is quadratic in a dense series, and a
+difference of running totals lets one wild price spoil all later rows. Here time is divided into
+*cycles*, whose length divides every span. A span is the end of one cycle, some whole cycles and the
+start of the row's own. Totals restart in each cycle, so no price outside a span enters its sum.
 
 A long series can't be cut by time, because a span may reach over any number of such segments. It is
-cut by *phase*: the offset of a row within a *cycle*, a length of time that divides every span. A
-span starts and ends at the same phase, so both its edges lie in the row's own segment, and of the
-other segments it needs only totals per cycle.
+cut by *phase*: the offset of a row within its cycle. A span starts and ends at the same phase, so
+both its edges lie in the row's own segment, and of the others it needs only totals per cycle.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, micros, period_number
@@ -34,8 +33,7 @@ STANDARD_SPANS = {
     "sma_12d": 12 * DAY,
 }
 
-_PRICE_PARTS = ("_whole", "_fraction", "_rest")
-_ADDENDS = (*_PRICE_PARTS, "_prices")
+_ADDENDS = ("_total", "_prices")
 
 
 def add_elapsed_means(
@@ -50,47 +48,68 @@ def add_elapsed_means(
     """
     cycle = timedelta(microseconds=math.gcd(*map(micros, spans.values())))
     tick = F.unix_micros(series.time)
-    timed = rows.withColumns(
+    cycle_of_tick = period_number(F.timestamp_micros("_tick"), cycle)
+    counted = F.when(tick.isNotNull(), F.expr(finite(quoted(price))))
+    timed = rows.withColumn("_tick", tick).withColumns(
         {
-            "_tick": tick,
-            "_cycle": period_number(series.time, cycle),
+            "_cycle": cycle_of_tick,
             "_phase": F.pmod(tick, F.lit(micros(cycle))),
-            **_addends(F.when(tick.isNotNull(), F.expr(finite(quoted(price))))),
+            "_total": counted,
+            "_prices": F.when(counted.isNotNull(), F.lit(1).cast("long")),
+            BORROWED: F.lit(False),
         }
     )
+    lengths = {name: span // cycle for name, span in spans.items()}
     segments = replace(series, order=("_phase", *series.order)).segments(timed)
     if segments.is_split:
-        timed = _with_other_segments(timed, segments, cycle, reach=max(spans.values()) // cycle)
-
-    window = Window.partitionBy(*segments.partition).orderBy("_tick")
-
-    def within(span: timedelta, addend: str) -> Column:
-        now, then = (
-            F.sum(addend).over(window.rangeBetween(Window.unboundedPreceding, end))
-            for end in (0, -micros(span))
-        )
-        return now - F.coalesce(then, F.lit(0))
-
-    def mean(span: timedelta) -> Column:
-        total = reduce(add, (within(span, part) for part in _PRICE_PARTS))
-        return F.try_divide(total, within(span, "_prices"))
-
-    result = segments.spread(timed).withColumns({name: mean(span) for name, span in spans.items()})
-    if segments.is_split:
-        result = result.where(~F.col(BORROWED))
+        timed = _with_other_segments(timed, segments, cycle, reach=max(lengths.values()))
+        timed = timed.withColumn("_cycle", cycle_of_tick)
+    whole_cycles = _whole_cycles(timed, segments, cycle, set(lengths.values()))
+    timed = segments.spread(timed.unionByName(whole_cycles, allowMissingColumns=True))
+
+    in_cycle = Window.partitionBy(*segments.partition, "_cycle")
+    edges = {
+        "_start": _sums(in_cycle.orderBy("_tick")),
+        "_whole": F.first("_whole", ignorenulls=True).over(in_cycle.orderBy("_tick")),
+        "_end": _sums(in_cycle.orderBy(F.desc("_tick"))),
+    }
+    backwards = Window.partitionBy(*segments.partition).orderBy(F.desc("_tick"))
+
+    def mean(length: int) -> Column:
+        in_span = backwards.rangeBetween(Window.unboundedPreceding, length * micros(cycle) - 1)
+        earliest = F.last(F.struct("_cycle", "_end")).over(in_span)
+        end = F.when(earliest["_cycle"] == F.col("_cycle") - length, earliest["_end"])
+        parts = (end, F.col("_whole")[str(length)], F.col("_start"))
+        sums = (sum(F.coalesce(part[name], F.lit(0)) for part in parts) for name in _ADDENDS)
+        return F.try_divide(*sums)
+
+    means = {name: mean(length) for name, length in lengths.items()}
+    result = timed.withColumns(edges).withColumns(means).where(~F.col(BORROWED))
     return result.select(*rows.columns, *spans)
 
 
-def _addends(price: Column) -> dict[str, Column]:
-    """A price in three parts, and a count of 1.
+def _sums(window: WindowSpec) -> Column:
+    return F.struct(*named({name: F.sum(name).over(window) for name in _ADDENDS}))
 
-    The first two parts have so few binary digits that their running totals are exact. A small price
-    therefore keeps its precision however large the total before it has grown.
-    """
-    whole = F.rint(price)
-    fraction = F.rint((price - whole) * 2**26) / 2**26
-    count = F.when(price.isNotNull(), F.lit(1).cast("long"))
-    return dict(zip(_ADDENDS, (whole, fraction, price - whole - fraction, count)))
+
+def _whole_cycles(
+    timed: DataFrame, segments: Segments, cycle: timedelta, lengths: Collection[int]
+) -> DataFrame:
+    """A `BORROWED` row at the start of each cycle, with each span's sums of the cycles before."""
+    totals = timed.groupBy(*segments.key, "_cycle").agg(*named({n: F.sum(n) for n in _ADDENDS}))
+    by_cycle = Window.partitionBy(*segments.key).orderBy("_cycle")
+    nothing = F.struct(*named(dict.fromkeys(_ADDENDS, F.lit(0))))
+    whole = {
+        str(length): _sums(by_cycle.rangeBetween(1 - length, -1)) if length > 1 else nothing
+        for length in lengths
+    }
+    return totals.select(
+        *segments.key,
+        "_cycle",
+        (F.col("_cycle") * micros(cycle)).alias("_tick"),
+        F.struct(*named(whole)).alias("_whole"),
+        F.lit(True).alias(BORROWED),
+    )
 
 
 def _with_other_segments(
@@ -105,9 +124,7 @@ def _with_other_segments(
     instant = F.struct(*series.order[:2], *named(dict(zip(series.order[2:], no_ties))))
     homed = segments.assign(timed, place=instant).withColumnRenamed(SEGMENT, "_home")
     is_away = F.col("_home") != F.col(SEGMENT)
-    own = segments.assign(homed).withColumns(
-        {name: F.when(~is_away, F.col(name)) for name in _ADDENDS} | {BORROWED: F.lit(False)}
-    )
+    own = segments.assign(homed).withColumns({n: F.when(~is_away, F.col(n)) for n in _ADDENDS})
 
     cells = materialize(
         segments.assign(homed, cut_series_only=True)
