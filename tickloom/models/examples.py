@@ -14,8 +14,9 @@ from tickloom.operators.indicators import Shifted
 # SQL for whether a row can be trained on or scored.
 HAS_ALL_INPUTS = " AND ".join(f"{name} IS NOT NULL" for name in MODEL_INPUTS)
 
-# Percentages are held within this size, so that one freak candle can't steer a linear model.
-_LARGEST_PERCENT = 50
+# Percentages beyond this size grow only as their logarithm, so that one freak candle can't steer a
+# linear model. Unlike a clip, this keeps different values apart.
+_USUAL_PERCENT = 10
 
 
 class Term(NamedTuple):
@@ -63,8 +64,8 @@ def _terms_of(name: str) -> list[str]:
     percentages of the price they mean the same for every symbol and at every price level.
     """
 
-    def held(percent: str) -> list[str]:
-        return [f"greatest(least({percent}, {_LARGEST_PERCENT}), -{_LARGEST_PERCENT})"]
+    def compressed(percent: str) -> list[str]:
+        return [f"{_USUAL_PERCENT} * asinh(({percent}) / {_USUAL_PERCENT})"]
 
     def on_circle(length: int) -> list[str]:
         return [f"{wave}(2 * pi() * {name} / {length})" for wave in ("sin", "cos")]
@@ -72,9 +73,9 @@ def _terms_of(name: str) -> list[str]:
     if name in ("price", "volume"):
         return [f"asinh({name})"]
     if name.startswith(("sma_", "ema_", "bb_")):
-        return held(f"try_divide({name}, price) * 100 - 100")
+        return compressed(f"try_divide({name}, price) * 100 - 100")
     if name.startswith("macd") or name == "volatility_6":
-        return held(f"try_divide({name}, price) * 100")
+        return compressed(f"try_divide({name}, price) * 100")
     if name == "hour_of_day":
         return on_circle(24)
     if name == "day_of_week":
@@ -83,7 +84,7 @@ def _terms_of(name: str) -> list[str]:
         return [f"{name} / 50 - 1"]
     if name in ("momentum_1", "is_weekend"):
         return [f"double({name})"]
-    return held(name)
+    return compressed(name)
 
 
 TERMS = tuple(Term(name, sql) for name in MODEL_INPUTS for sql in _terms_of(name))

@@ -135,6 +135,7 @@ class Model(ABC):
         folder = Folder(spark, path)
         card = {
             "inputs": MODEL_INPUTS,
+            "terms": [term.sql for term in TERMS],
             "target": MODEL_TARGET,
             "recipe": asdict(self.recipe),
             "train_rows": self.train_rows,
@@ -186,6 +187,11 @@ class TreeModel(Model):
         return {"trees": name}
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved to that folder."""
+    return Versions(Folder(spark, path)).count > 0
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """The newest model in a model folder. Refuses one that was trained on other inputs."""
     folder = Folder(spark, path)
@@ -194,6 +200,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
         raise FileNotFoundError(f"no model has been saved to {path}")
     if tuple(card["inputs"]) != MODEL_INPUTS:
         raise ValueError(f"the model in {path} expects other inputs: {card['inputs']}")
+    if card.get("terms") != [term.sql for term in TERMS]:
+        raise ValueError(f"the model in {path} was fitted on other terms; train it again")
     if "weights" in card:
         return LinearModel(LinearRecipe(**card["recipe"]), card["train_rows"], card["weights"])
     trees = card["trees"] and PipelineModel.read().session(spark).load(folder / card["trees"])
