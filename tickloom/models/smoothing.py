@@ -1,10 +1,14 @@
 """Per series, the smoothing factor with which an exponential average best forecasts the next price.
 
-All candidate factors are tried in one pass. A segment's squared error is a quadratic function of
-the level it starts from, so segments are summed up independently and then chained.
+All candidate factors are tried in one pass. The squared error of a stretch of prices is a quadratic
+function of the level it starts from, so stretches are summed up independently and then chained:
+first the Arrow batches of a segment that Spark has sorted, then the segments of a series.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.columns import quoted
+from tickloom.functions.columns import quoted, with_sql
 from tickloom.functions.formulas import finite
 from tickloom.operators.exponential import smoothing_factor
 from tickloom.operators.series import PRICE, SEGMENT, Series
@@ -45,10 +49,20 @@ def fit_smoothing(
     powers = (1 - alphas) ** np.arange(math.log(_VANISHING_WEIGHT, 1 - least))[:, None]
     key = list(series.key)
 
-    def summarize(segment: pa.Table) -> pa.Table:
-        order = [(name, "ascending") for name in series.order]
-        prices = segment.sort_by(order, null_placement="at_start")[PRICE].to_numpy()
-        return _one_row(segment.select([*key, SEGMENT]), _segment_summary(prices, alphas, powers))
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = summary = None
+        for batch in batches:
+            prices, opens = batch[PRICE].to_numpy(), batch["_row"].to_numpy() == 1
+            for start, end in pairwise(sorted({0, *np.flatnonzero(opens), len(prices)})):
+                stretch = _stretch_summary(prices[start:end], alphas, powers)
+                if not opens[start]:
+                    summary = _chained(summary, stretch, alphas)
+                    continue
+                if summary:
+                    yield from _one_row(segment, summary).to_batches()
+                segment, summary = pa.table(batch.select([*key, SEGMENT]).slice(start)), stretch
+        if summary:
+            yield from _one_row(segment, summary).to_batches()
 
     def choose(summaries: pa.Table) -> pa.Table:
         return _one_row(summaries.select(key), _best_factor(summaries.sort_by(SEGMENT), alphas))
@@ -58,8 +72,8 @@ def fit_smoothing(
     segments = series.segments(priced)
     assigned = segments.spread(segments.assign(priced))
     return (
-        assigned.groupBy(*segments.partition)
-        .applyInArrow(summarize, record(assigned.select(*key, SEGMENT).schema, _SUMMARY))
+        with_sql(assigned, {"_row": f"row_number() OVER ({segments.window})"})
+        .mapInArrow(summarize, record(assigned.select(*key, SEGMENT).schema, _SUMMARY))
         .groupBy(*key)
         .applyInArrow(choose, record(assigned.select(*key).schema, _FIT))
         .where(F.col("points") >= max(min_points, 2))
@@ -73,8 +87,8 @@ def _one_row(group_key: pa.Table, values: dict) -> pa.Table:
     return row
 
 
-def _segment_summary(prices: np.ndarray, alphas: np.ndarray, powers: np.ndarray) -> dict:
-    """The errors of a level that starts at the segment's first price, for each factor.
+def _stretch_summary(prices: np.ndarray, alphas: np.ndarray, powers: np.ndarray) -> dict:
+    """The errors of a level that starts at the stretch's first price, for each factor.
 
     A row's error is its price step plus `1 - alpha` times the error before. The sum of their
     squares is therefore a polynomial in `1 - alpha` whose coefficients are the autocovariances of
@@ -102,16 +116,27 @@ def _segment_summary(prices: np.ndarray, alphas: np.ndarray, powers: np.ndarray)
     }
 
 
-def _best_factor(summaries: pa.Table, alphas: np.ndarray) -> dict:
+def _chained(earlier: dict, later: dict, alphas: np.ndarray) -> dict:
+    """The summary of two consecutive stretches."""
     decay = 1 - alphas
-    level, squares, points = summaries["first_price"][0].as_py(), 0.0, 0
+    gap, left = later["first_price"] - earlier["last_level"], decay ** later["points"]
+    gap_weight = (1 - left**2) / (1 - decay**2)
+    later_squares = later["squares"] + 2 * gap * later["cross"] + gap**2 * gap_weight
+    later_cross = later["cross"] + gap * gap_weight
+    return {
+        "points": earlier["points"] + later["points"],
+        "first_price": earlier["first_price"],
+        "squares": earlier["squares"] + later_squares,
+        "cross": earlier["cross"] + decay ** earlier["points"] * later_cross,
+        "last_level": later["last_level"] - gap * left,
+    }
+
+
+def _best_factor(summaries: pa.Table, alphas: np.ndarray) -> dict:
     per_segment = zip(*(summaries[name].to_numpy() for name in _SUMMARY.names))
-    for count, first_price, own_squares, cross, last_level in per_segment:
-        gap, left = first_price - level, decay**count
-        gap_weight = (1 - left**2) / (1 - decay**2)
-        squares += own_squares + 2 * gap * cross + gap**2 * gap_weight
-        level = last_level - gap * left
-        points += count
+    segments = (dict(zip(_SUMMARY.names, values)) for values in per_segment)
+    whole = reduce(partial(_chained, alphas=alphas), segments)
+    squares, points = whole["squares"], whole["points"]
     losses = np.sqrt(np.maximum(squares, 0) / max(points - 1, 1))
     best = losses.argmin()
     return {"points": points, "alpha": alphas[best], "rmse": losses[best], "naive_rmse": losses[-1]}
