@@ -1,4 +1,4 @@
-"""The as-of join gives the same answer by lookup and by merging, and broadcasts only few rows."""
+"""The as-of join and the join with tracked symbols: their answers, and their plans at any size."""
 
 from random import Random
 
@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, tuples
-from tickloom.operators.asof import LOOKUP_ROWS_SETTING, as_of_join
+from tickloom.operators.asof import as_of_join
+from tickloom.plans.features import trades_with_known_features
+from tickloom.plans.research import watchlist_return_correlation
+
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def joined(spark, events, states):
@@ -15,26 +19,21 @@ def joined(spark, events, states):
         spark.createDataFrame(numbered, "id long, symbol string, at long"),
         spark.createDataFrame(states, "symbol string, since long, state string"),
         event_time=F.col("at"),
-        event_id=F.col("id"),
         known_from=F.col("since"),
         period=10,
     )
 
 
-def is_looked_up(result):
-    return "Union" not in physical_plan(result)
-
-
-@pytest.mark.parametrize("lookup_rows", [0, 1000], ids=["merged", "looked up"])
-def test_each_event_gets_the_last_state_known_by_then(spark, setting, short_segments, lookup_rows):
-    setting(LOOKUP_ROWS_SETTING, str(lookup_rows))
+@pytest.mark.parametrize("limit", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_each_event_gets_the_last_state_known_by_then(spark, setting, limit):
+    setting(BROADCAST_LIMIT, limit)
     random, symbols = Random(1), ("aaa", "", "stateless", None)
     states = [
         (symbol, since, random.choice(["up", "down", None]))
         for symbol in ("aaa", "", None)
-        for since in {0, 10, *random.sample(range(-50, 200), 12)}
+        for since in {0, 10, 5000, 10**12, *random.sample(range(-50, 200), 12)}
     ]
-    times = [None, 10**15, *range(-60, 230)]
+    times = [None, 4999, 5000, 10**9, 10**15, *range(-60, 230)]
     events = [(symbol, at) for symbol in symbols for at in times] + [("aaa", 10)] * 600
 
     def last_known(symbol, at):
@@ -43,13 +42,27 @@ def test_each_event_gets_the_last_state_known_by_then(spark, setting, short_segm
         return max(known, default=(None, None))
 
     result = joined(spark, events, states)
-    assert is_looked_up(result) == bool(lookup_rows)
+    assert ("Broadcast" in physical_plan(result)) == (limit != "-1")
     assert [row[1:] for row in tuples(result)] == [(*each, *last_known(*each)) for each in events]
 
 
 @pytest.mark.parametrize(
-    "times", [[0, 10**12], range(-9, 10), []], ids=["far apart", "crowded", "no states"]
+    ("times", "known"),
+    [([0, 10**12], 0), (range(-9, 10), 5), ([], None)],
+    ids=["far apart", "crowded", "no states"],
 )
-def test_states_that_would_make_a_bad_lookup_table_are_merged(spark, times):
+def test_spacing_of_states_changes_no_answer(spark, times, known):
     result = joined(spark, [("aaa", 5)], [("aaa", since, "up") for since in times])
-    assert not is_looked_up(result) and result.count() == 1
+    assert tuples(result, "since") == [(known,)]
+
+
+def test_trades_are_read_once_even_if_nothing_is_broadcast(spark, setting, odd_archive):
+    setting(BROADCAST_LIMIT, "-1")
+    scans = physical_plan(trades_with_known_features(spark, odd_archive)).split("FileScan")[1:]
+    assert sum("trade_id" in scan.split("]")[0] for scan in scans) == 1
+
+
+def test_returns_are_not_shuffled_by_time(spark, odd_archive):
+    plan = physical_plan(watchlist_return_correlation(spark, odd_archive))
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+    assert "hashpartitioning(timestamp" not in plan

@@ -4,7 +4,6 @@ import pytest
 
 from tests.records import write_archive
 from tests.support import assert_same_rows, run_sql, statement_of
-from tickloom.operators.asof import LOOKUP_ROWS_SETTING
 from tickloom.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -32,8 +31,12 @@ CUTTING = (
     "trade_id_gaps",
     "rsi_zone_outcomes",
 )
-# One row for all dates together, and one for each pair of 29 columns.
-ROWS_WITHOUT_DATA = {"distinct_trades_estimate": 1, "feature_correlations": 406}
+# One row for all dates together, one for each pair of 29 columns, and one for each setting tried.
+ROWS_WITHOUT_DATA = {
+    "distinct_trades_estimate": 1,
+    "feature_correlations": 406,
+    "indicator_period_search": 62,
+}
 
 
 def assert_as_stated(spark, archive, name):
@@ -52,8 +55,7 @@ def test_odd_rows_are_treated_as_the_statement_says(spark, odd_archive, name):
 
 
 @pytest.mark.parametrize("name", CUTTING)
-def test_cutting_series_changes_no_result(spark, archive, short_segments, setting, name):
-    setting(LOOKUP_ROWS_SETTING, "0")
+def test_cutting_series_changes_no_result(spark, archive, short_segments, name):
     assert_as_stated(spark, archive, name)
 
 

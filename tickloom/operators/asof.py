@@ -1,8 +1,9 @@
 """The as-of join: each event meets the latest state that was known at its time.
 
-Events usually outnumber states by far. If the states are measured to be few, they are broadcast as
-a lookup table by key and period of time, and the events aren't shuffled at all. Otherwise both
-sides are merged into one ordered series per key. Either way the work is linear.
+Events usually outnumber states by far, so they are read once and only ever equi-joined. A state is
+listed under each period of time in which it holds. The few that hold for very long, such as each
+key's last one, are listed by key alone instead. Both lists are stored first, so that Spark knows
+their sizes: it broadcasts a small one, and otherwise shuffles and splits the busy keys.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import Running, Series
+from tickloom.session import materialize
 
-# Session setting for the most rows that a broadcast lookup table may have.
-LOOKUP_ROWS_SETTING = "spark.tickloom.lookupRows"
-DEFAULT_LOOKUP_ROWS = 1_000_000
-# An event is compared with every state of its key and period, so those must be few.
-_MOST_STATES_PER_PERIOD = 16
+_MOST_PERIODS_LISTED = 256
 
 
 def as_of_join(
@@ -24,68 +21,36 @@ def as_of_join(
     states: DataFrame,
     *,
     event_time: Column,
-    event_id: Column,
     known_from: Column,
     period: int,
     key: Sequence[str] = ("symbol",),
 ) -> DataFrame:
     """Add to each event the columns of its key's last state with `known_from <= event_time`.
 
-    They are null if there is none, or if the event has no key or no time. Times are integers, and
-    `states` are read more than once.
+    They are null if there is none, or if the event has no key or no time. Times are integers.
 
     Args:
-        event_id: Never null. It lets a mass of events with one key and time be spread over tasks.
-        period: The usual time between two states of a key. It affects only the speed.
+        period: The usual time between two states of a key. It affects only the speed: an event is
+            compared with every state that holds in its period.
     """
     payload = F.struct(*(name for name in states.columns if name not in key))
-    timed = states.select(*key, known_from.alias("_time"), payload.alias("_state")).dropna()
-    timed_events = events.withColumns({"_time": event_time, "_id": event_id})
-    last_period = _last_period_of_lookup(timed, key, period)
-    if last_period is None:
-        joined = _merged(timed_events, timed, key)
-    else:
-        joined = _looked_up(timed_events, timed, key, period, last_period)
-    return joined.select(*events.columns, "_known.*")
-
-
-def _last_period_of_lookup(states: DataFrame, key: Sequence[str], period: int) -> int | None:
-    """The period after that of the last state, or None if a lookup table would be too large."""
-    per_period = states.groupBy(*key, F.expr(f"_time div {period}").alias("period")).count()
-    per_key = per_period.groupBy(*key).agg(
-        F.sum("count").alias("states"),
-        F.max("count").alias("densest"),
-        F.min("period").alias("first"),
-        F.max("period").alias("last"),
-    )
-    rows = "sum(states) + count(*) * (max(last) + 1 - avg(first))"
-    size, densest, last = per_key.selectExpr(rows, "max(densest)", "max(last) + 1").first()
-    limit = int(states.sparkSession.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_LOOKUP_ROWS)))
-    return last if size and size <= limit and densest <= _MOST_STATES_PER_PERIOD else None
-
-
-def _looked_up(
-    events: DataFrame, states: DataFrame, key: Sequence[str], period: int, last_period: int
-) -> DataFrame:
-    """Lists each state under all periods in which it holds. `last_period` stands for later ones."""
-    until = F.lead("_time").over(Window.partitionBy(*key).orderBy("_time"))
-    periods = f"sequence(_time div {period}, nvl((_until - 1) div {period}, {last_period}))"
-    lookup = states.withColumn("_until", until).selectExpr(
-        *key, f"explode({periods}) AS _period", "_time AS _from", "_until", "_state AS _known"
-    )
-    holds = [
-        *(f"event.{name} = state.{name}" for name in key),
-        f"least(_time div {period}, {last_period}) = _period",
-        "_time >= _from AND nvl(_time < _until, true)",
-    ]
-    condition = F.expr(" AND ".join(holds))
-    joined = events.alias("event").join(F.broadcast(lookup).alias("state"), condition, "left")
-    return joined.select("event.*", "_known")
-
-
-def _merged(events: DataFrame, states: DataFrame, key: Sequence[str]) -> DataFrame:
-    # States have no id, so they sort before the events of the same time.
-    timeline = events.unionByName(states, allowMissingColumns=True)
-    segments = Series(tuple(key), ("_time", "_id")).segments(timeline)
-    joined = segments.running(timeline, {"_known": Running.latest(F.col("_state"))})
-    return joined.dropna(subset="_id")
+    timed = states.select(*key, known_from.alias("_from"), payload.alias("_state")).dropna()
+    until = F.lead("_from").over(Window.partitionBy(*key).orderBy("_from"))
+    first, last = f"(_from div {period})", f"((_until - 1) div {period})"
+    periods = f"if({last} < {first} + {_MOST_PERIODS_LISTED}, sequence({first}, {last}), NULL)"
+    listed = timed.withColumn("_until", until).selectExpr("*", f"explode_outer({periods}) _period")
+    listed = materialize(listed, "states-by-period")
+    lasting = materialize(listed.where("_period IS NULL"), "lasting-states")
+
+    found = events.withColumn("_time", event_time).selectExpr("*", f"_time div {period} _period")
+    found = _with_state(found, listed, [*key, "_period"], "_brief")
+    found = _with_state(found, lasting, key, "_lasting")
+    known = found.withColumn("_known", F.coalesce("_brief", "_lasting"))
+    return known.select(*events.columns, "_known.*")
+
+
+def _with_state(events: DataFrame, states: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    same = " AND ".join(f"event.{column} = state.{column}" for column in on)
+    holds = F.expr(f"{same} AND _time >= _from AND nvl(_time < _until, true)")
+    joined = events.alias("event").join(states.alias("state"), holds, "left")
+    return joined.select("event.*", F.col("_state").alias(name))

@@ -63,6 +63,13 @@ def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def pearson(one: Column, other: Column) -> Column:
+    """The correlation of two columns without nulls, as an aggregate."""
+    both_vary = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
+    spread = F.stddev_pop(one) * F.stddev_pop(other)
+    return F.when(both_vary, _ratio(F.covar_pop(one, other), spread))
+
+
 def _ratio(covariance: Column, spread: Column) -> Column:
     """A correlation, which rounding must not push beyond 1."""
     ratio = F.try_divide(covariance, spread)
@@ -104,23 +111,22 @@ def correlations_with_tracked(returns: DataFrame, tracked: DataFrame, min_pairs:
     """Correlation and beta of every symbol's `change` with each tracked symbol's, time by time.
 
     A return meets at most one return per tracked symbol, so the work grows linearly with the data.
+    The tracked returns are stored apart, so that Spark sees how few they are and broadcasts them.
     """
     returns = materialize(returns.select("symbol", "timestamp", "change"), "returns")
     leaders = only_tracked(returns, tracked).withColumnsRenamed(
         {"symbol": "tracked_symbol", "change": "tracked_change"}
     )
     own, led = F.col("change"), F.col("tracked_change")
-    covariance = F.covar_pop(own, led)
-    own_varies, led_varies = F.min(own) < F.max(own), F.min(led) < F.max(led)
-    correlation = _ratio(covariance, F.stddev_pop(own) * F.stddev_pop(led))
+    beta = F.try_divide(F.covar_pop(own, led), F.var_pop(led))
     return (
-        returns.join(leaders, "timestamp")
+        returns.join(materialize(leaders, "tracked-returns"), "timestamp")
         .where(F.col("symbol") != F.col("tracked_symbol"))
         .groupBy("tracked_symbol", "symbol")
         .agg(
             F.count("*").alias("pairs"),
-            F.when(own_varies & led_varies, correlation).alias("correlation"),
-            F.when(led_varies, F.try_divide(covariance, F.var_pop(led))).alias("beta"),
+            pearson(own, led).alias("correlation"),
+            F.when(F.min(led) < F.max(led), beta).alias("beta"),
         )
         .where(F.col("pairs") >= min_pairs)
     )

@@ -23,8 +23,8 @@ from tickloom.operators.indicators import Indicators
 from tickloom.operators.series import BARS, POINTS
 from tickloom.plans.inputs import price_points, stored_candles
 from tickloom.schemas import TRADE
-from tickloom.session import materialize, work_folder
-from tickloom.sources.archive import read_archive, stored_row_id
+from tickloom.session import work_folder
+from tickloom.sources.archive import read_archive
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, latest_records
 from tickloom.streaming.features import FEATURE_ROW
@@ -85,7 +85,7 @@ def feed_replay_to_features(spark: SparkSession, archive: str, output: str = "")
     """Feature messages made in one batch from the recorded feed, as after an outage.
 
     One message per symbol and minute, equal to the last one that the live ingest and the live
-    feature stream would have sent. Running again on the same frames publishes nothing.
+    feature stream would have sent. Only what `output` lacks is published.
     """
     topic = FolderTopic(spark, output or work_folder(spark, "recovered-features"))
     publish_recorded_features(read_archive(spark, archive, "feed_frames"), topic)
@@ -141,10 +141,9 @@ def trades_with_known_features(spark: SparkSession, archive: str) -> DataFrame:
     )
     trades = read_archive(spark, archive, "trades")
     return as_of_join(
-        trades.select(*TRADE.names, stored_row_id().alias("row_id")),
-        materialize(known, "known-features"),
+        trades.select(*TRADE.names),
+        known,
         event_time=F.col("timestamp"),
-        event_id=F.col("row_id"),
         known_from=F.unix_millis("candle_time") + CANDLE_MS,
         period=CANDLE_MS,
-    ).drop("row_id")
+    )

@@ -1,11 +1,9 @@
 """The exchange's recorded data: a folder with one Parquet table per kind of record."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.sources.files import Folder
 from tickloom.sources.tables import Table
 
 ARCHIVE_SCHEMAS = {
@@ -18,20 +16,10 @@ ARCHIVE_SCHEMAS = {
     "watchlist": schemas.WATCHLIST_ENTRY,
 }
 
-# Decoding JSON costs far more than shuffling it. Below these bytes per core, a table of JSON may
-# have too few row groups to give every core one, and is then worth spreading unless it is tiny.
-_SPREAD_BELOW = {"trade_messages": 4 << 20, "feed_frames": 4 << 20, "candle_pages": 128 << 20}
-_TINY_BYTES = 512 << 10
-
 
 def read_archive(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet` with its declared schema."""
-    name, cores = f"{table}.parquet", spark.sparkContext.defaultParallelism
-    rows = read_records(spark, f"{folder}/{name}", ARCHIVE_SCHEMAS[table])
-    limit = _SPREAD_BELOW.get(table)
-    if limit and _TINY_BYTES < Folder(spark, folder).size(name) < limit * cores:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    return read_records(spark, f"{folder}/{table}.parquet", ARCHIVE_SCHEMAS[table])
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,8 +28,3 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     if table.version:
         return table.read().select(*schema.names)
     return spark.read.schema(schema).parquet(path)
-
-
-def stored_row_id() -> Column:
-    """Tells identical rows of `read_archive` apart by where they lie, alike in every read."""
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
