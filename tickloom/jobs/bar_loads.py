@@ -1,30 +1,30 @@
-"""A stored bar table that takes trades load by load, however late they are."""
+"""A stored bar table that takes trades load by load, however late they are.
+
+A load is one UTC week of arrivals. The newest week may still grow, so its sums are kept apart, by
+day of arrival, where a later run can replace them. They are merged into the bars once a later week
+has begun, and from then on that week's trades are never read again.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, WEEK, utc, utc_date, utc_week
+from tickloom.functions.clock import DAY, MINUTE, WEEK, utc_date
 from tickloom.functions.columns import named
-from tickloom.operators.bars import added_sums, bar_sums, trade_time, with_mean_price
-from tickloom.schemas import BAR, DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from tickloom.operators.bars import BAR_KEY, added_sums, bar_sums, with_mean_price
+from tickloom.operators.keys import join_on
+from tickloom.schemas import BAR, BAR_SUMS, DATE, LONG, record
 from tickloom.sources.logs import Delivery
 from tickloom.sources.tables import Table
 
-_STORED_BAR = record(
-    symbol=STRING,
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
-    price_sum=DOUBLE,
-    prices=LONG,
-    volume=DOUBLE,
-    trades=LONG,
-    loads=LONG,
-    last_load=DATE,
-)
+# `arrived_on` is null in the bars, and set in the sums that wait to be merged into them.
+_STORED_BAR = record(BAR_SUMS, loads=LONG, last_load=DATE, arrived_on=DATE)
+_WAITING = "arrived-"
+_WRITER = "weeks"
+_BAR_COLUMNS = ("symbol", "window_start", "window_end")
 
 
 class LoadedBars:
@@ -34,37 +34,59 @@ class LoadedBars:
         if DAY % length:
             raise ValueError(f"bars of {length} don't fit into a day")
         self.length = length
-        self.table = Table(spark, path, partition=utc_date(F.col("window_start")))
+        waiting = F.concat(F.lit(_WAITING), F.col("arrived_on").cast("string"))
+        bar_day = utc_date(F.col("window_start")).cast("string")
+        self.table = Table(spark, path, partition=F.coalesce(waiting, bar_day))
         self.table.create(_STORED_BAR)
 
-    def apply(self, trades: DataFrame, load: date, days: Sequence[str] | None = None) -> None:
-        """Add one load of trades, unless it has been added. Only the days it touches are rewritten.
+    def apply_weekly(self, trades: DataFrame) -> None:
+        """Take what arrived after the last merged week, and merge all weeks but the newest.
 
-        Naming those `days` saves a pass over the load.
+        For each day of arrival that it has, `trades` must hold all of that day's trades so far.
         """
-        sums = bar_sums(trades, self.length).withColumns(
-            {"loads": F.lit(1).cast("long"), "last_load": F.lit(load)}
+        if (last_merged := self.table.last_applied(_WRITER)) > 0:
+            start = datetime.fromordinal(last_merged).replace(tzinfo=UTC) + WEEK
+            trades = trades.where(F.col("received_at") >= start)
+        arrived = trades.withColumn("arrived_on", utc_date(F.col("received_at")))
+        days = [f"{_WAITING}{day}" for (day,) in arrived.select("arrived_on").distinct().collect()]
+        sums = bar_sums(arrived, self.length, by=["arrived_on"]).withColumns(
+            {"loads": F.lit(1).cast(LONG), "last_load": F.trunc("arrived_on", "week")}
         )
-        self.table.merge(sums, self._add_up, Delivery(f"load-{load}"), days)
+        self.table.replace(sums.select(*_STORED_BAR.names), partitions=days)
 
-    def apply_weekly(self, trades: DataFrame) -> None:
-        """Add, oldest first, each UTC week of arrivals that is missing. Weeks must be complete."""
-        arrival = F.col("received_at")
-        bar_day = utc_date(trade_time(trades)).cast("string")
-        days_of_load = defaultdict(list)
-        for monday, day in trades.select(utc_week(arrival), bar_day).distinct().collect():
-            if day is not None:
-                days_of_load[monday].append(day)
-        for monday, days in sorted(days_of_load.items()):
-            start = utc(monday.year, monday.month, monday.day)
-            self.apply(trades.where((arrival >= start) & (arrival < start + WEEK)), monday, days)
+        for monday, waiting in list(self._waiting_weeks().items())[:-1]:
+            load = self._loads(waiting)
+            touched = self.table.partitions_of(load)
+            merged = self._add_up(self.table.read(touched), load)
+            self.table.replace(merged, Delivery(_WRITER, monday.toordinal()), touched + waiting)
 
     def read(self) -> DataFrame:
         """The bars, with their number of `trades` and `loads`, and the `last_load`."""
-        return with_mean_price(self.table.read()).select(*BAR.names, "trades", "loads", "last_load")
+        waiting = [name for names in self._waiting_weeks().values() for name in names]
+        stored = self.table.read({*self.table.partitions()} - {*waiting})
+        loads = self._loads(waiting)
+        touched, others = (
+            join_on(stored, loads.select(*BAR_KEY), BAR_KEY, how)
+            for how in ("left_semi", "left_anti")
+        )
+        bars = with_mean_price(others.unionByName(self._add_up(touched, loads)))
+        return bars.select(*BAR.names, "trades", "loads", "last_load")
+
+    def _waiting_weeks(self) -> dict[date, list[str]]:
+        """The partitions of sums that aren't merged yet, by their week's Monday, oldest first."""
+        weeks = defaultdict(list)
+        for name in self.table.partitions():
+            if name.startswith(_WAITING):
+                day = date.fromisoformat(name.removeprefix(_WAITING))
+                weeks[day - day.weekday() * DAY].append(name)
+        return weeks
+
+    def _loads(self, waiting: Sequence[str]) -> DataFrame:
+        """One row per bar and week in those partitions."""
+        weeks = self.table.read(waiting).groupBy(*_BAR_COLUMNS, "loads", "last_load")
+        return weeks.agg(*named(added_sums())).withColumn("arrived_on", F.lit(None).cast(DATE))
 
     @staticmethod
-    def _add_up(stored: DataFrame, sums: DataFrame) -> DataFrame:
+    def _add_up(stored: DataFrame, loads: DataFrame) -> DataFrame:
         totals = {**added_sums(), "loads": F.sum("loads"), "last_load": F.max("last_load")}
-        bars = stored.unionByName(sums).groupBy("symbol", "window_start", "window_end")
-        return bars.agg(*named(totals))
+        return stored.unionByName(loads).groupBy(*_BAR_COLUMNS, "arrived_on").agg(*named(totals))

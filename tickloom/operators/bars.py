@@ -6,6 +6,7 @@ busy symbol costs the shuffle no more than a quiet one.
 """
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from tickloom.operators.keys import newest_per_key
 from tickloom.schemas import BAR, CANDLE, TIMESTAMP
 
 BAR_KEY = ("symbol", "window_start")
+_SLOTS_PER_BLOCK = 4096
 
 
 def trade_time(trades: DataFrame) -> Column:
@@ -32,15 +34,22 @@ def trade_time(trades: DataFrame) -> Column:
     return time if trades.schema["timestamp"].dataType == TIMESTAMP else from_epoch_ms(time)
 
 
-def _per_window(rows: DataFrame, window: Column, **aggregates: Column) -> DataFrame:
+def _per_window(
+    rows: DataFrame, window: Column, by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     start, end = F.col("window.start"), F.col("window.end")
     return (
-        rows.groupBy("symbol", window)
+        rows.groupBy("symbol", window, *by)
         .agg(*named(aggregates))
-        .select("symbol", start.alias("window_start"), end.alias("window_end"), *aggregates)
+        .select("symbol", start.alias("window_start"), end.alias("window_end"), *aggregates, *by)
     )
 
 
+def bars_in(trades: DataFrame, windows: Column, **more: Column) -> DataFrame:
+    """The plain mean `price`, the summed `volume` and `more` aggregates per window."""
+    return _per_window(trades, windows, price=F.avg("price"), volume=F.sum("quantity"), **more)
+
+
 def trade_bars(
     trades: DataFrame, length: timedelta = MINUTE, slide: timedelta | None = None
 ) -> DataFrame:
@@ -51,8 +60,7 @@ def trade_bars(
     slide = slide or length
     window = (interval_text(length), interval_text(slide))
     if slide == length or trades.isStreaming:
-        windows = F.window(trade_time(trades), *window)
-        return _per_window(trades, windows, price=F.avg("price"), volume=F.sum("quantity"))
+        return bars_in(trades, F.window(trade_time(trades), *window))
 
     # Overlapping windows share the sums of short panes instead of each getting a copy of a trade.
     pane = timedelta(milliseconds=math.gcd(millis(length), millis(slide)))
@@ -60,11 +68,12 @@ def trade_bars(
     return with_mean_price(sums).select(*BAR.names)
 
 
-def bar_sums(trades: DataFrame, length: timedelta = MINUTE) -> DataFrame:
-    """Bars in a form that can be added up: `price_sum`, `prices`, `volume` and `trades`."""
+def bar_sums(trades: DataFrame, length: timedelta = MINUTE, by: Sequence[str] = ()) -> DataFrame:
+    """Bars as `BAR_SUMS`, kept apart `by` any further columns."""
     return _per_window(
         trades,
         F.window(trade_time(trades), interval_text(length)),
+        by,
         price_sum=F.sum("price"),
         prices=F.count("price"),
         volume=F.sum("quantity"),
@@ -117,7 +126,7 @@ def fill_gaps(bars: DataFrame, length: timedelta) -> DataFrame:
     """Add a bar, marked `is_filled`, for each empty window between two of a symbol's bars.
 
     It has no volume and the last price known before it. Periods counted in rows then stand for
-    fixed spans of time.
+    fixed spans of time. A long gap is filled in blocks, which are spread over the tasks.
     """
     step = millis(length)
     window = Window.partitionBy("symbol").orderBy("window_start")
@@ -129,9 +138,17 @@ def fill_gaps(bars: DataFrame, length: timedelta) -> DataFrame:
             "_known_price": F.last("price", ignorenulls=True).over(so_far),
         }
     )
+    block, last = _SLOTS_PER_BLOCK * step, F.col("_last_slot")
+    later_blocks = (
+        spans.where(last >= start + block)
+        .withColumn("_block", F.explode(F.sequence(start + block, last, F.lit(block))))
+        .repartition(bars.sparkSession.sparkContext.defaultParallelism, "symbol", "_block")
+    )
+    blocks = spans.withColumn("_block", start).union(later_blocks)
+
     is_filled = slot > start
-    slots = F.sequence(start, "_last_slot", F.lit(step))
-    return spans.withColumn("_slot", F.explode(slots)).select(
+    slots = F.sequence("_block", F.least(F.col("_block") + block - step, last), F.lit(step))
+    return blocks.withColumn("_slot", F.explode(slots)).select(
         "symbol",
         F.timestamp_millis(slot).alias("window_start"),
         F.timestamp_millis(slot + step).alias("window_end"),

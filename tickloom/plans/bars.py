@@ -55,7 +55,7 @@ def bars_late_trade_merge(spark: SparkSession, archive: str, output: str = "") -
     """A stored table of one-minute bars, built from one load per week in which trades arrived.
 
     Late trades correct old bars without the earlier loads being read again, so prices and volumes
-    end up as in `bars_1m`. Loads that `output` already holds are skipped.
+    end up as in `bars_1m`. Weeks that `output` holds complete are skipped; the newest may grow.
     """
     bars = LoadedBars(spark, output or work_folder(spark, "loaded-bars"))
     bars.apply_weekly(read_archive(spark, archive, "trades"))

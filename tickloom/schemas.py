@@ -83,6 +83,16 @@ ARCHIVED_MESSAGE = record(record(log_offset=LONG, log_partition=INT), MESSAGE)
 BAR = record(
     symbol=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, price=DOUBLE, volume=DOUBLE
 )
+# A bar in a form that can be added up.
+BAR_SUMS = record(
+    symbol=STRING,
+    window_start=TIMESTAMP,
+    window_end=TIMESTAMP,
+    price_sum=DOUBLE,
+    prices=LONG,
+    volume=DOUBLE,
+    trades=LONG,
+)
 PRICE_POINT = record(
     point_id=LONG,
     symbol=STRING,
