@@ -3,23 +3,47 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tickloom.functions.clock import MINUTE, millis
-from tickloom.operators.bars import trade_bars
+from tickloom.functions.clock import MINUTE
+from tickloom.operators.bars import BAR_KEY, trade_bars
 from tickloom.operators.features import BAR_FEATURES
 from tickloom.operators.indicators import add_indicators
+from tickloom.operators.keys import join_on
 from tickloom.operators.series import BARS
+from tickloom.schemas import DOUBLE
 from tickloom.sources.feed import accepted_trades, classify_frames
-from tickloom.sources.logs import Delivery
-from tickloom.sources.topics import Topic, topic_sink
+from tickloom.sources.topics import Topic, latest_records, topic_sink
+
+# The last digits of a sum depend on the order in which trades were added.
+_ROUNDING_NOISE = 1e-10
 
 
 def publish_recorded_features(frames: DataFrame, topic: Topic, length: timedelta = MINUTE) -> None:
     """Publish the feature rows that the live jobs would finally have given for `frames`.
 
-    The delivery is named after the frames, so running again on the same ones adds nothing.
+    Only rows that the topic lacks, or holds with other values, are sent. So the same frames add
+    nothing, and a recording that extends an earlier one adds what it changes.
     """
     bars = trade_bars(accepted_trades(classify_frames(frames)), length)
-    delivery = Delivery.of_input(f"recovery-{millis(length)}", frames.select("frame_id"))
-    publish = topic_sink(topic, in_order_of="window_start")
-    publish(add_indicators(bars, BAR_FEATURES, series=BARS), delivery)
+    rows = add_indicators(bars, BAR_FEATURES, series=BARS)
+    values = [field for field in rows.schema if field.name not in BAR_KEY]
+    published = latest_records(topic, rows.schema, BAR_KEY).select(
+        *BAR_KEY, F.struct(*(field.name for field in values)).alias("_published")
+    )
+    is_known = " AND ".join(map(_is_as_published, values))
+    news = join_on(rows, published, BAR_KEY, "left").where(f"NOT ({is_known})")
+    topic_sink(topic, in_order_of="window_start")(news.drop("_published"))
+
+
+def _is_as_published(field: StructField) -> str:
+    """SQL for whether a value equals the published one but for rounding. Never null."""
+    name, published = field.name, f"_published.{field.name}"
+    if field.dataType != DOUBLE:
+        return f"{name} <=> {published}"
+    # Differences of prices are only as exact as the price, and percentages as 100.
+    is_percentage = name.startswith(("rsi_", "momentum_")) or "_pct_" in name
+    scale = "0" if name == "volume" else "100" if is_percentage else "abs(price)"
+    noise = f"{_ROUNDING_NOISE} * greatest(abs({name}), {scale})"
+    return f"nvl(abs({name} - {published}) <= {noise}, {name} <=> {published})"
