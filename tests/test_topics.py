@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -34,7 +35,10 @@ def stand_in_connector():
 
         def write(self, rows):
             self.folder.mkdir(parents=True, exist_ok=True)
-            records = [(row.key, row.value, row.partition, datetime.now(UTC)) for row in rows]
+            records = [
+                (row["key"], row["value"], row["partition"], row.get("headers"), datetime.now(UTC))
+                for row in (row.asDict(recursive=True) for row in rows)
+            ]
             (self.folder / uuid.uuid4().hex).write_bytes(pickle.dumps(records))
             return WriterCommitMessage()
 
@@ -61,7 +65,9 @@ def stand_in_connector():
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, partition int, timestamp timestamp, offset long"
+            return """key binary, value binary, partition int,
+                headers array<struct<key: string, value: binary>>,
+                timestamp timestamp, offset long"""
 
         def reader(self, schema):
             return Records(self.options, self.options["subscribe"])
@@ -109,6 +115,14 @@ def test_kafka_topic_gives_the_last_version_of_each_record(spark, kafka_topic):
     assert_last_version_wins(spark, kafka_topic)
 
 
+def test_headers_travel_beside_the_value(spark, tmp_path, kafka_topic):
+    row, headers = prices(spark, 1).where("minute = -7"), topics.headers_of(minute=F.col("minute"))
+    for topic in (kafka_topic, FolderTopic(spark, f"{tmp_path}/folder")):
+        topic.publish(topics.encode(row, ["price"], headers=headers))
+        read = topic.read().select("value", topics.header("minute"), topics.header("other"))
+        assert tuples(read.toDF("value", "minute", "other")) == [(b'{"price":1.0}', -7, None)]
+
+
 @pytest.mark.parametrize(("start", "bars"), [("earliest", [("aaa", 2.0)]), ("latest", [])])
 def test_stream_follows_a_kafka_topic_from_its_start(spark, tmp_path, kafka_topic, start, bars):
     topic_sink(kafka_topic)(table(spark, "trades", [trade(price=1.0), trade(price=3.0)]))

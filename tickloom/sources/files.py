@@ -1,6 +1,7 @@
 """The few file operations that commits need, on any file system that Spark can reach."""
 
 import json
+import time
 import uuid
 from typing import Any
 
@@ -38,10 +39,6 @@ class Folder:
         """How many entries a folder has; 0 if it is missing."""
         return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._files.getContentSummary(self._at(name)).getLength()
-
     def names(self, name: str) -> list[str]:
         """The entries of a folder; none if it is missing."""
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
@@ -53,6 +50,13 @@ class Folder:
         self._reserved.add(name)
         return name
 
+    def date_by_name(self, staged: str) -> None:
+        """Date the files of a reserved folder in name order. Streams take the oldest first."""
+        names = sorted(self.names(staged))
+        first = time.time_ns() // 1_000_000 - len(names)
+        for place, name in enumerate(names):
+            self._files.setTimes(self._at(f"{staged}/{name}"), first + place, -1)
+
     def discard(self, name: str) -> None:
         """Remove what was written under a name that this very object reserved."""
         if name not in self._reserved:

@@ -7,6 +7,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import quoted
@@ -17,6 +18,9 @@ from tickloom.sources.files import Folder
 OFFSET = "offset"
 StartPosition = Literal["earliest", "latest"]
 
+# Session setting for about how many bytes of files a micro-batch takes. The rest waits its turn.
+BATCH_BYTES_SETTING = "spark.tickloom.maxBatchBytes"
+_DEFAULT_BYTES_PER_CORE = 32 << 20
 # Readers divide files only between row groups, and decoding messages is much work per byte.
 _ROW_GROUP_BYTES = 4 << 20
 
@@ -27,13 +31,6 @@ class Delivery(NamedTuple):
     writer: str
     sequence: int = 0
 
-    @classmethod
-    def of_input(cls, job: str, rows: DataFrame) -> "Delivery":
-        """The same delivery whenever `job` runs on the same `rows`, in whatever order."""
-        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
-        count, checksum = rows.agg(F.count("*"), digest).first()
-        return cls(f"{job}-{count}-{int(checksum or 0) % 2**64:016x}")
-
 
 Sink = Callable[[DataFrame, Delivery], None]
 
@@ -58,16 +55,26 @@ class Log:
         """The offset that the next append will get."""
         return self._folder.count(self._ENTRIES)
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add the log's columns of `rows`, unless this delivery has been added before."""
+    def append(
+        self, rows: DataFrame, delivery: Delivery | None = None, arrival: str | None = None
+    ) -> None:
+        """Add the log's columns of `rows`, unless this delivery has been added before.
+
+        Args:
+            arrival: For recorded rows, the column of their arrival. A stream that takes a few files
+                at a time then gets them in that order.
+        """
         delivery = delivery or Delivery(uuid.uuid4().hex)
         entry = f"{self._ENTRIES}/{delivery.writer}-{delivery.sequence:09d}"
         if self._folder.exists(entry):
             return
+        if arrival:
+            rows = rows.repartitionByRange(arrival)
         staged = self._folder.reserve("_staging")
         offset = f"bigint({self.end_offset}) AS {OFFSET}"
         writer = rows.selectExpr(*map(quoted, self.schema.names), offset).write
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder / staged)
+        self._folder.date_by_name(staged)
         self._folder.commit(staged, entry)
 
     def read(self) -> DataFrame:
@@ -87,7 +94,7 @@ class Log:
         first_offset = memory.read_json("start.json")[OFFSET]
 
         self._folder.make(self._ENTRIES)
-        reader = self.spark.readStream.schema(self._stored_schema)
+        reader = _paced_reader(self.spark, self._stored_schema)
         rows = reader.option("recursiveFileLookup", True).parquet(self._folder / self._ENTRIES)
         return rows.where(F.col(OFFSET) >= first_offset)
 
@@ -102,4 +109,12 @@ class DropFolder:
 
     def stream(self, checkpoint: str, start: StartPosition = "earliest") -> DataFrame:
         """Follow the folder. Files have no position, so a first start reads all that are there."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        if start != "earliest":
+            raise ValueError("a folder of files can only be followed from its earliest file")
+        return _paced_reader(self.spark, self.schema).parquet(self.path)
+
+
+def _paced_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    usual = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)

@@ -1,33 +1,39 @@
 """Topics of JSON messages keyed by symbol, on Kafka or in a folder that stands in for it.
 
-Both kinds give rows of `key`, `value`, `appended_at` and `offset`, so no job knows which it has.
+Both kinds give rows of `key`, `value`, `appended_at`, `headers` and `offset`, so no job knows which
+it has.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from tickloom.functions.columns import named
 from tickloom.operators.keys import newest_per_key
-from tickloom.schemas import MESSAGE
+from tickloom.schemas import BINARY, MESSAGE, STRING, record
 from tickloom.sources.logs import OFFSET, Delivery, Log, Sink, StartPosition
 
 KAFKA_FORMAT = "kafka"
 _JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
+_HEADERS = ArrayType(record(key=STRING, value=BINARY))
 
 
 class FolderTopic(Log):
     """A topic kept as a key/value folder. A repeated delivery is published only once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MESSAGE)
+        super().__init__(spark, path, record(MESSAGE, headers=_HEADERS))
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        """Append rows of `key` and `value`, stamped with the current time."""
-        self.append(messages.withColumn("appended_at", F.current_timestamp()), delivery)
+        """Append encoded rows, stamped with the current time unless they bring an `appended_at`."""
+        arrival = "appended_at" if "appended_at" in messages.columns else None
+        usual = {"appended_at": F.current_timestamp(), "headers": F.lit(None).cast(_HEADERS)}
+        missing = {name: value for name, value in usual.items() if name not in messages.columns}
+        self.append(messages.withColumns(missing), delivery, arrival)
 
 
 @dataclass(frozen=True)
@@ -47,22 +53,23 @@ class KafkaTopic:
 
     @staticmethod
     def _messages(records: DataFrame) -> DataFrame:
-        return records.select("key", "value", F.col("timestamp").alias("appended_at"), OFFSET)
+        renamed = ("timestamp AS appended_at", "headers", "partition AS log_partition")
+        return records.selectExpr("key", "value", *renamed, OFFSET)
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        """Send rows of `key` and `value`. Keyless ones share a partition, to stay ordered."""
+        """Send encoded rows. Keyless ones share a partition, to stay ordered."""
         routed = messages.withColumn("partition", F.when(F.col("key").isNull(), 0))
         writer = routed.write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self._options(topic=self.name)).save()
 
     def read(self) -> DataFrame:
         """Everything that the topic retains."""
-        reader = self.spark.read.format(KAFKA_FORMAT).options(**self._options(subscribe=self.name))
-        return self._messages(reader.load())
+        options = self._options(subscribe=self.name, includeHeaders="true")
+        return self._messages(self.spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def stream(self, checkpoint: str, start: StartPosition = "latest") -> DataFrame:
         """Follow the topic. Spark itself lets the offsets in a checkpoint override `start`."""
-        options = self._options(subscribe=self.name, startingOffsets=start)
+        options = self._options(subscribe=self.name, includeHeaders="true", startingOffsets=start)
         return self._messages(self.spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
 
@@ -77,14 +84,32 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
 
 
-def encode(rows: DataFrame) -> DataFrame:
-    """One UTF-8 JSON message per row, keyed by symbol. Null fields are left out."""
+def encode(rows: DataFrame, fields: Sequence[str] | None = None, **beside: Column) -> DataFrame:
+    """One UTF-8 JSON message per row, keyed by symbol. Null fields are left out.
+
+    Args:
+        fields: The columns that go into the value; by default all.
+        beside: Further columns of the message, such as its `headers`.
+    """
     return rows.select(
         F.col("symbol").cast("binary").alias("key"),
-        F.to_json(F.struct(*rows.columns), _JSON_OPTIONS).cast("binary").alias("value"),
+        F.to_json(F.struct(*(fields or rows.columns)), _JSON_OPTIONS).cast("binary").alias("value"),
+        *named(beside),
     )
 
 
+def headers_of(**numbers: Column) -> Column:
+    """Message headers that hold whole numbers as text."""
+    pairs = (F.struct(F.lit(key), number.cast(STRING)) for key, number in numbers.items())
+    return F.array(*(pair.cast(_HEADERS.elementType) for pair in pairs))
+
+
+def header(key: str) -> Column:
+    """The whole number in a message's header; null if it has none."""
+    last = F.try_element_at(F.filter("headers", lambda each: each["key"] == key), F.lit(-1))
+    return last["value"].cast(STRING).try_cast("long")
+
+
 def decode(messages: DataFrame, schema: StructType, *kept: str) -> DataFrame:
     """Undo `encode`: `message_key`, `message_value`, `OFFSET`, `kept` and the `schema`'s fields."""
     text = F.col("value").cast("string")

@@ -14,6 +14,13 @@ from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.runtime import Job, StreamSettings
 
 
+def time_range(rows: DataFrame, column: str) -> tuple[datetime, datetime]:
+    """The first and the last instant in a column; the epoch if it has none."""
+    ticks = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    first, last = (EPOCH + timedelta(microseconds=tick or 0) for tick in ticks)
+    return first, last
+
+
 class Replay:
     """A recording, and a fresh work folder in which a job can follow it as if it were live.
 
@@ -27,9 +34,8 @@ class Replay:
     def __init__(self, recording: DataFrame, arrival: str):
         self._spark = recording.sparkSession
         self._recording = recording
-        self._arrival = F.col(arrival)
-        ticks = recording.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-        self._first, self._last = (EPOCH + timedelta(microseconds=tick or 0) for tick in ticks)
+        self._arrival = arrival
+        self._first, self._last = time_range(recording, arrival)
         self.folder = work_folder(self._spark, "replay")
         self.stream = StreamSettings(
             source=self.log("source", recording.schema),
@@ -51,8 +57,8 @@ class Replay:
         """The whole recording, divided at the rising `cuts` by when its rows arrived."""
         slices, rest = [], self._recording
         for cut in cuts:
-            slices.append(rest.where(self._arrival < cut))
-            rest = rest.where(self._arrival >= cut)
+            slices.append(rest.where(F.col(self._arrival) < cut))
+            rest = rest.where(F.col(self._arrival) >= cut)
         return [*slices, rest]
 
     def slices(self, count: int) -> list[DataFrame]:
@@ -60,11 +66,15 @@ class Replay:
         length = (self._last - self._first) / count
         return self.slices_at([self._first + part * length for part in range(1, count)])
 
+    def send(self, rows: DataFrame) -> None:
+        """Let a slice arrive. A large one reaches the job in several batches, in order."""
+        self.stream.source.append(rows, arrival=self._arrival)
+
     def play(self, slices: Sequence[DataFrame], start_job: Callable[[], Job]) -> None:
         """Start the job, give it one slice at a time, and stop it when it has caught up."""
         with start_job() as job:
             for rows in slices:
-                self.stream.source.append(rows)
+                self.send(rows)
                 job.catch_up()
             job.catch_up()
 
