@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, epoch_ms, from_epoch_ms, utc_month
-from tickloom.operators.candles import CANDLE_KEY, stitch_pages
+from tickloom.functions.columns import named
+from tickloom.operators.candles import CANDLE_KEY, PAGE_VERSION, stitch_pages
 from tickloom.operators.keys import join_on
 from tickloom.operators.trades import only_tracked
-from tickloom.schemas import CANDLE, CANDLE_NUMBERS
+from tickloom.schemas import CANDLE, CANDLE_NUMBERS, STORED_CANDLE
 from tickloom.session import materialize
-from tickloom.sources.logs import Log
+from tickloom.sources.logs import OFFSET, Log
 from tickloom.sources.pages import page_candles, page_elements, rejected_parts
 from tickloom.sources.tables import Table
-from tickloom.sources.topics import Topic, encode, latest_records
+from tickloom.sources.topics import Topic, decode, encode, header, headers_of
 
 BACKFILL_MONTH = 30 * DAY
 
@@ -29,8 +30,9 @@ def backfill_candles(
 ) -> None:
     """Publish the newest version of each candle that opened within `months` up to `end`.
 
-    Unreadable pages and skipped elements go to `quarantine`. Only what the topic or the quarantine
-    lacks is written, so a restart that fetches everything again doubles nothing.
+    Headers say when, and on which page, a candle was fetched. Only versions that are newer than the
+    topic's are published, so the same pages double nothing and older ones replace nothing.
+    Unreadable pages and skipped elements go to `quarantine`, each once.
     """
     elements = materialize(page_elements(pages), "page-elements")
     part = ["page_id", "position"]
@@ -39,9 +41,28 @@ def backfill_candles(
 
     in_range = F.col("open_time").between(epoch_ms(end - months * BACKFILL_MONTH), epoch_ms(end))
     candles = stitch_pages(only_tracked(page_candles(elements).where(in_range), tracked))
-    published = latest_records(topic, CANDLE, CANDLE_KEY).select(*CANDLE.names)
-    news = join_on(candles.select(*CANDLE.names), published, CANDLE.names, "left_anti")
-    topic.publish(encode(news))
+    version = {name: F.col(name) for name in PAGE_VERSION}
+    version["fetched_at"] = F.unix_micros("fetched_at")
+    on_topic = F.struct(*named({name: header(name) for name in PAGE_VERSION}))
+    messages = decode(topic.read(), CANDLE, "headers")
+    published = messages.groupBy(*CANDLE_KEY).agg(F.max(on_topic).alias("_published"))
+    is_newer = F.col("_published").isNull() | (F.struct(*named(version)) > F.col("_published"))
+    news = candles.join(published, list(CANDLE_KEY), "left").where(is_newer)
+    topic.publish(encode(news, CANDLE.names, headers=headers_of(**version)))
+
+
+def published_candles(messages: DataFrame) -> DataFrame:
+    """The history topic's messages as stored candles. Works on batches and streams.
+
+    A message that doesn't say when it was fetched counts as fetched when its candle opened, and so
+    never as finished.
+    """
+    fetched_at = F.timestamp_micros(header("fetched_at"))
+    known = {
+        "record_id": F.col(OFFSET),
+        "fetched_at": F.coalesce(fetched_at, from_epoch_ms(F.col("open_time"))),
+    }
+    return decode(messages, CANDLE, "headers").withColumns(known).select(*STORED_CANDLE.names)
 
 
 def candle_table(spark: SparkSession, path: str) -> Table:

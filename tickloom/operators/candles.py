@@ -7,11 +7,11 @@ from tickloom.functions.clock import FOUR_HOURS, from_epoch_ms, millis
 from tickloom.operators.indicators import Indicators, Shifted, add_indicators
 from tickloom.operators.keys import newest_per_key
 from tickloom.operators.series import Series
-from tickloom.schemas import CANDLE
 
 CANDLE_MS = millis(FOUR_HOURS)
 CANDLE_KEY = ("symbol", "open_time")
 CANDLE_VERSION = ("fetched_at", "record_id")
+PAGE_VERSION = ("fetched_at", "page_id", "position")
 
 
 def is_closed() -> Column:
@@ -56,6 +56,5 @@ def candle_indicators(candles: DataFrame, indicators: Indicators, **shifted: Shi
 
 
 def stitch_pages(page_candles: DataFrame) -> DataFrame:
-    """One candle per key from overlapping pages: the last fetched, with its `fetched_at`."""
-    newest = newest_per_key(page_candles, CANDLE_KEY, ("fetched_at", "page_id", "position"))
-    return newest.select(*CANDLE.names, "fetched_at")
+    """One candle per key from overlapping pages: the last fetched, with its `PAGE_VERSION`."""
+    return newest_per_key(page_candles, CANDLE_KEY, PAGE_VERSION)

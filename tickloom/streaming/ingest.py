@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.jobs.backfill import backfill_candles
+from tickloom.jobs.backfill import backfill_candles, published_candles
 from tickloom.operators.candles import CANDLE_KEY, CANDLE_VERSION
 from tickloom.operators.keys import newest_per_key
 from tickloom.operators.trades import only_tracked
 from tickloom.schemas import CANDLE, STORED_CANDLE, TRADE
 from tickloom.sources.feed import REJECTED_FRAME, accepted_trades, classify_frames, rejected_frames
-from tickloom.sources.logs import OFFSET, Delivery, Log
+from tickloom.sources.logs import Delivery, Log
 from tickloom.sources.pages import REJECTED_PAGE_PART
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic, decode, encode
@@ -22,10 +22,15 @@ from tickloom.streaming.runtime import Job, StreamSettings
 def start_feed(
     frames: StreamSettings, topic: Topic, quarantine: Log, tracked: DataFrame | None = None
 ) -> Job:
-    """Publish a typed trade for each accepted frame, and set rejected trade frames aside."""
+    """Publish a typed trade for each accepted frame, and set rejected trade frames aside.
+
+    From a finished recording, a folder topic takes each trade at its frame's time of arrival.
+    """
+    arrival = {"appended_at": F.col("received_at")} if frames.ends_at else {}
 
     def route(classified: DataFrame, delivery: Delivery) -> None:
-        topic.publish(encode(only_tracked(accepted_trades(classified), tracked)), delivery)
+        trades = only_tracked(accepted_trades(classified, "received_at"), tracked)
+        topic.publish(encode(trades, TRADE.names, **arrival), delivery)
         quarantine.append(rejected_frames(classified), delivery)
 
     # Only the quarantine needs a frame's text, so the rest isn't held with the batch.
@@ -40,24 +45,27 @@ class Ingest:
 
     Attributes:
         quarantine: The folder for unusable pages and frames.
-        tracked: The symbols to publish, as `tracked_symbols` gives them.
+        tracked: The symbols to publish, as `tracked_symbols` gives them; by default all.
     """
 
     frames: StreamSettings
     trade_topic: Topic
     history_topic: Topic
     quarantine: str
-    tracked: DataFrame
+    tracked: DataFrame | None = None
+
+    def backfill(self, pages: DataFrame, end: datetime, months: int = 3) -> None:
+        """Bring the history topic up to date from `pages`."""
+        bad_pages = Log(self.frames.spark, f"{self.quarantine}/pages", REJECTED_PAGE_PART)
+        backfill_candles(pages, self.history_topic, bad_pages, end, months, self.tracked)
 
     def start(
         self, pages: DataFrame | None, end: datetime, months: int = 3, backfill: bool = True
     ) -> Job:
         """Finish the history topic from `pages`, unless `backfill` is off, and start the feed."""
-        spark = self.frames.spark
         if backfill:
-            bad_pages = Log(spark, f"{self.quarantine}/pages", REJECTED_PAGE_PART)
-            backfill_candles(pages, self.history_topic, bad_pages, end, months, self.tracked)
-        bad_frames = Log(spark, f"{self.quarantine}/frames", REJECTED_FRAME)
+            self.backfill(pages, end, months)
+        bad_frames = Log(self.frames.spark, f"{self.quarantine}/frames", REJECTED_FRAME)
         return start_feed(self.frames, self.trade_topic, bad_frames, self.tracked)
 
     def report(self) -> DataFrame:
@@ -69,8 +77,9 @@ class Ingest:
                 F.min(time).alias("first_time"),
                 F.max(time).alias("last_time"),
             )
-            listed = self.tracked.join(counts, "symbol", "left").fillna({"messages": 0})
-            return listed.select(F.lit(name).alias("topic"), "*")
+            if self.tracked is not None:
+                counts = self.tracked.join(counts, "symbol", "left").fillna({"messages": 0})
+            return counts.select(F.lit(name).alias("topic"), "*")
 
         history = received("history", decode(self.history_topic.read(), CANDLE), "open_time")
         trades = received("trades", decode(self.trade_topic.read(), TRADE), "timestamp")
@@ -86,13 +95,8 @@ def start_candle_upsert(candles: StreamSettings, table: Table) -> Job:
 
 
 def start_history_consumer(history: StreamSettings, table: Table) -> Job:
-    """Like `start_candle_upsert`, from the messages of the history topic.
-
-    Those don't say when a candle was fetched, so the time of its publication stands in.
-    """
-    records = decode(history.read(), CANDLE, "appended_at")
-    versions = records.withColumnsRenamed({OFFSET: "record_id", "appended_at": "fetched_at"})
-    return _start_upsert(history, versions, table)
+    """Like `start_candle_upsert`, from the messages of the history topic."""
+    return _start_upsert(history, published_candles(history.read()), table)
 
 
 def _start_upsert(stream: StreamSettings, versions: DataFrame, table: Table) -> Job:
