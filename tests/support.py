@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tickloom.plans.catalog import Query
@@ -92,6 +93,11 @@ def frame_of(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return as_arrow(rows).to_pandas()
 
 
+def rows_written(folder: Path | str) -> int:
+    """The rows in all Parquet files under a folder, replaced ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark starts from."""
     return rows._jdf.queryExecution().executedPlan().toString()

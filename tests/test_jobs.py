@@ -7,19 +7,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.records import NOON, point, table, trade
-from tests.support import assert_same_rows, run_sql, statement_of, tuples
-from tickloom.functions.clock import DAY, HOUR, WEEK, utc
+from tests.records import NOON, element, event, frame, page, point, table, trade
+from tests.support import assert_same_rows, rows_written, run_sql, statement_of, tuples
+from tickloom.functions.clock import DAY, HOUR, MINUTE, WEEK, utc
+from tickloom.jobs.backfill import backfill_candles, published_candles
 from tickloom.jobs.bar_loads import LoadedBars
 from tickloom.jobs.feature_table import FeatureTable
+from tickloom.jobs.recovery import publish_recorded_features
 from tickloom.jobs.symbol_store import SymbolStore
+from tickloom.operators.bars import trade_bars
+from tickloom.operators.candles import closing_prices
 from tickloom.operators.features import add_all_features
 from tickloom.operators.series import POINTS
 from tickloom.plans import bars, features, ingest
+from tickloom.schemas import BAR
 from tickloom.sources.archive import read_archive
 from tickloom.sources.logs import Log
 from tickloom.sources.pages import REJECTED_PAGE_PART
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, decode
 
 START = utc(2024, 3, 1)
 
@@ -74,16 +79,53 @@ def test_merging_the_same_pages_again_changes_no_candle(spark, odd_archive, tmp_
     assert_same_rows(again, first.withColumn("outcome", F.lit("kept")))
 
 
-def test_loads_resume_without_the_earlier_trades(spark, tmp_path):
+def test_recovery_publishes_what_a_new_or_longer_recording_changes(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    events = [event(NOON + minute * MINUTE) for minute in range(3)]
+    for recording in (events[:2], [event(NOON + DAY, s="BBB")] * 2, events):
+        publish_recorded_features(table(spark, "feed_frames", map(frame, recording)), topic)
+
+    # The second bar comes again, because the third gives it its label.
+    assert tuples(decode(topic.read(), BAR), "offset", "symbol", "window_start") == [
+        (0, "aaa", NOON),
+        (0, "aaa", NOON + MINUTE),
+        (1, "bbb", NOON + DAY),
+        (2, "aaa", NOON + MINUTE),
+        (2, "aaa", NOON + 2 * MINUTE),
+    ]
+
+
+def test_history_topic_goes_by_the_time_of_the_fetch(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/history")
+    quarantine = Log(spark, f"{tmp_path}/quarantine", REJECTED_PAGE_PART)
+    unfinished = page([element(NOON, 10.0)], fetched_at=NOON + MINUTE)
+    finished = page([element(NOON, 20.0)], fetched_at=NOON + DAY)
+    for fetched, closes in ((unfinished, []), (finished, [(20.0,)]), (unfinished, [(20.0,)])):
+        backfill_candles(table(spark, "candle_pages", [fetched]), topic, quarantine, NOON + WEEK)
+        assert tuples(closing_prices(published_candles(topic.read())), "price") == closes
+    assert topic.read().count() == 2
+
+
+def test_loads_resume_without_the_trades_of_completed_weeks(spark, tmp_path):
     early = trade(price=1.0)
     late = trade(price=4.0, received_at=NOON + WEEK)
-    LoadedBars(spark, str(tmp_path)).apply_weekly(table(spark, "trades", [early, early]))
+    LoadedBars(spark, str(tmp_path)).apply_weekly(table(spark, "trades", [early, early, late]))
 
     resumed = LoadedBars(spark, str(tmp_path))
     resumed.apply_weekly(table(spark, "trades", [trade(price=1e6), late]))
     assert tuples(resumed.read(), "price", "volume", "trades", "loads") == [(2.0, 3.0, 3, 2)]
 
 
+def test_week_loaded_in_several_runs_equals_the_bars_of_all_its_trades(spark, tmp_path):
+    trades = [trade(price=1.0), trade(price=2.0), trade(price=6.0, received_at=NOON + DAY)]
+    trades += [trade(time=NOON + DAY), trade(time=NOON + WEEK)]
+    stored = LoadedBars(spark, str(tmp_path))
+    for start, end in ((0, 1), (0, 4), (4, 5)):
+        stored.apply_weekly(table(spark, "trades", trades[start:end]))
+        loaded = stored.read().where("loads = 1").select(*BAR.names)
+        assert_same_rows(loaded, trade_bars(table(spark, "trades", trades[:end])))
+
+
 def test_symbol_store_holds_exactly_the_trades_in_order(spark, odd_archive, tmp_path):
     store, trades = SymbolStore(spark, str(tmp_path)), read_archive(spark, odd_archive, "trades")
     store.replace(table(spark, "trades", [trade("replaced")]))
@@ -110,11 +152,33 @@ def test_updates_equal_a_fresh_build_and_spare_other_days(spark, tmp_path, point
     for changes in (points.where(is_new | is_late), points.where(is_new), corrected.where(is_late)):
         stored.update(changes)
 
+    assert_same_rows(stored.read(), add_all_features(corrected, series=POINTS))
+    assert stored.table.partitions(written_after=1) == []
+    stored.table.settle()
     assert_same_rows(stored.read(), add_all_features(corrected, series=POINTS))
     rewritten = stored.table.partitions(written_after=1)
     assert rewritten == ["2024-03-02", *(f"2024-03-{day}" for day in range(18, 22))]
 
 
+def test_update_writes_only_the_rows_that_it_changes(spark, tmp_path, points):
+    stored, is_new = FeatureTable(spark, str(tmp_path)), F.col("point_id") >= 2016
+    stored.build(points.where(~is_new))
+    stored.update(points.where(is_new))
+    assert rows_written(tmp_path / "rows") == 2016 + 3 + 1
+
+
+def test_point_sent_again_with_another_time_or_symbol_is_stored_once(spark, tmp_path, points):
+    moves = {100: ("busy", START + 19 * DAY), 2000: ("busy", START + HOUR), 1: ("other", START)}
+    corrections = [point(*place, 7.0, point_id=number) for number, place in moves.items()]
+    corrections = table(spark, "price_points", corrections).drop("received_at")
+    stored = FeatureTable(spark, str(tmp_path))
+    stored.build(points)
+    stored.update(corrections)
+
+    corrected = points.where(~F.col("point_id").isin(*moves)).union(corrections)
+    assert_same_rows(stored.read(), add_all_features(corrected, series=POINTS))
+
+
 def test_rebuild_repairs_its_days_and_leaves_the_others(spark, tmp_path, points):
     stored, start, end = FeatureTable(spark, str(tmp_path)), START + DAY, START + 3 * DAY
     in_range = (F.col("timestamp") >= start) & (F.col("timestamp") < end)

@@ -10,7 +10,8 @@ from tests.support import tuples
 from tickloom.session import materialize
 from tickloom.sources.files import Folder, Versions
 from tickloom.sources.logs import Delivery, Log
-from tickloom.sources.tables import Table
+from tickloom.sources.revised import RevisedTable
+from tickloom.sources.tables import KEEP_REPLACED_SETTING, Table
 
 
 def rows_of(spark, *rows):
@@ -28,14 +29,23 @@ def stored(spark, tmp_path):
     return table
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, stored):
+def test_merge_rewrites_only_the_partitions_it_touches(spark, stored):
     untouched = stored.read(["1", Table.UNKNOWN]).inputFiles()
-    stored.upsert(rows_of(spark, (2, None, 20), (3, "d", 5)), ["day", "name"])
+    stored.merge(rows_of(spark, (2, None, 20), (3, "d", 5)), lambda old, new: old.union(new))
 
-    assert tuples(stored.read(), "amount") == [(1,), (3,), (4,), (5,), (20,)]
+    assert tuples(stored.read(), "amount") == [(1,), (2,), (3,), (4,), (5,), (20,)]
     assert set(untouched) < set(stored.read().inputFiles())
 
 
+def test_upserts_are_appended_and_settle_into_the_partitions_they_touch(spark, tmp_path):
+    revised = RevisedTable(spark, str(tmp_path), ["day", "name"], F.col("day"), settle_every=2)
+    revised.replace(rows_of(spark, (1, "a", 1), (2, None, 2), (2, "b", 3), (None, "c", 4)))
+    for amount, rewritten in ((10, []), (20, ["2", "3"])):
+        revised.upsert(rows_of(spark, (2, None, amount), (3, "d", 5)))
+        assert tuples(revised.read(), "amount") == [(1,), (3,), (4,), (5,), (amount,)]
+        assert revised.partitions(written_after=1) == rewritten
+
+
 def test_failed_write_leaves_the_old_table(spark, stored):
     before = tuples(stored.read())
     with pytest.raises(SparkRuntimeException, match="lost"):
@@ -55,14 +65,17 @@ def test_repeated_delivery_is_applied_once(spark, stored, tmp_path):
     assert stored.read().count() == 5
 
 
-def test_writer_removes_only_its_own_replaced_folders(spark, stored, tmp_path):
+def test_writer_removes_only_its_own_long_replaced_folders(spark, stored, tmp_path, setting):
     (of_earlier_run,) = (tmp_path / "data").iterdir()
     table = Table(spark, str(tmp_path))
-    for _ in range(14):
+    for _ in range(13):
         table.replace(spark.range(1, numPartitions=1))
+    assert len(table.unused_folders()) == 13
 
+    setting(KEEP_REPLACED_SETTING, "0")
+    table.replace(spark.range(1, numPartitions=1))
     unused = set(map(Path, table.unused_folders()))
-    assert of_earlier_run in unused and len(unused) < 14
+    assert of_earlier_run in unused and len(unused) == 2
     assert table.read().count() == 1
     with pytest.raises(ValueError, match="not made by this run"):
         Folder(spark, str(tmp_path)).discard(f"data/{of_earlier_run.name}")

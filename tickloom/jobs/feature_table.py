@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, EPOCH, utc_date
-from tickloom.functions.columns import named
 from tickloom.operators.features import ALL_FEATURES
 from tickloom.operators.indicators import Indicators, add_indicators, warm_up
 from tickloom.operators.keys import join_on
@@ -16,6 +16,7 @@ from tickloom.operators.revisions import FIRST_CHANGE, STATUS, first_changes, re
 from tickloom.operators.series import POINTS, Series
 from tickloom.session import cached, materialize
 from tickloom.sources.logs import Delivery, Sink
+from tickloom.sources.revised import RevisedTable
 from tickloom.sources.tables import Table
 
 # Up to this many partitions, reading a few columns of all is cheaper than finding the needed ones.
@@ -25,6 +26,8 @@ _FEW_PARTITIONS = 16
 class FeatureTable:
     """Rows of `series` with the columns of `indicators`, partitioned by `period` of their time.
 
+    An update writes only the rows that it recomputes, and those settle into their partitions later.
+
     Args:
         state_only: Store no indicators but the exponential averages, which is all that later
             updates need. For a stream whose sinks get the whole rows.
@@ -41,7 +44,7 @@ class FeatureTable:
     ):
         self.indicators = indicators
         self.series = series
-        self.table = Table(spark, f"{path}/rows", partition=period(series.time))
+        self.table = RevisedTable(spark, f"{path}/rows", series.identity, period(series.time))
         self._is_daily = period is utc_date
         self._left_out = set(indicators.columns) - set(indicators.ema_columns) if state_only else ()
         self._extents = Table(spark, f"{path}/extents")
@@ -73,12 +76,13 @@ class FeatureTable:
                 return caches.enter_context(cached(rows))
 
             if self.table.version:
-                revised, kept, partitions = self._revision(changes, held)
+                revised, vacated = self._revision(changes, held)
+                store = partial(self.table.upsert, vacated=vacated)
             else:
-                revised, kept, partitions = self._from_scratch(changes), None, None
+                revised, store = self._from_scratch(changes), self.table.replace
             if sink:
                 sink(held(revised).drop(STATUS), delivery)
-            self.table.replace(self._stamped(revised), delivery, partitions, kept)
+            store(self._stamped(revised), delivery)
 
     def rebuild_days(self, rows: DataFrame, start: datetime, end: datetime) -> None:
         """Recompute the days in `[start, end)` from all `rows`, and leave other days alone.
@@ -99,6 +103,7 @@ class FeatureTable:
         )
         rebuilt = add_indicators(needed, indicators, series=series, resume=True).where(in_range)
         days = range((start - EPOCH) // DAY, (end - EPOCH) // DAY)
+        self.table.settle()
         self.table.replace(
             self._stamped(rebuilt.withColumn(STATUS, F.lit("new"))),
             partitions=[(EPOCH + day * DAY).date().isoformat() for day in days],
@@ -110,24 +115,33 @@ class FeatureTable:
 
     def _revision(
         self, changes: DataFrame, held: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame, list[str]]:
-        """The recomputed rows, the other rows of the partitions they lie in, and those partitions.
+    ) -> tuple[DataFrame, list[str]]:
+        """The recomputed rows, and the partitions that corrected rows move out of.
 
-        The stored rows are only ever joined with one row per series. Those are cached first, so
-        that Spark knows whether they are few enough to broadcast.
+        The stored rows are joined with one row per series. Those are cached first, so that Spark
+        knows whether they are few enough to broadcast.
+        """
+        series, vacated = self.series, []
+        places = changes.select(*dict.fromkeys([*series.key, *series.order, *series.identity]))
+        if series.row_id:
+            left = held(self._places_left(places))
+            if vacated := self.table.partitions_of(left):
+                places = places.unionByName(left)
+        starts = held(first_changes(places, series))
+        stored = self.table.read(self._partitions_needed(starts))
+        inputs = rows_to_revise(stored, changes, starts, self.indicators, series)
+        return revise(inputs if series.bounded else held(inputs), self.indicators, series), vacated
+
+    def _places_left(self, places: DataFrame) -> DataFrame:
+        """Where the rows are stored whose ids now come with another series or time.
+
+        New ids are usually beyond all stored ones, and then the files' statistics answer this.
         """
-        series, table = self.series, self.table
-        starts = held(first_changes(changes, series))
-        stored = table.read(self._partitions_needed(starts))
-        inputs = held(rows_to_revise(stored, changes, starts, self.indicators, series))
-
-        # A series is revised from one row to its end, so that row says which stored rows give way.
-        span = {"_from": F.min(series.place), "_parts": F.collect_set(table.partition)}
-        spans = held(inputs.dropna(subset=STATUS).groupBy(*series.key).agg(*named(span)))
-        partitions = [name for (name,) in spans.select(F.explode("_parts")).distinct().collect()]
-        beside = join_on(table.read(partitions), spans, series.key, "left")
-        kept = beside.where(F.col("_from").isNull() | (series.place < F.col("_from")))
-        return revise(inputs, self.indicators, series), kept.drop("_from", "_parts"), partitions
+        row_id = self.series.row_id
+        least, greatest = places.agg(F.min(row_id), F.max(row_id)).first()
+        stored = self.table.read().where(F.col(row_id).between(least, greatest))
+        resent = stored.select(*places.columns).join(places, row_id, "left_semi")
+        return join_on(resent, places, places.columns, "left_anti")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.drop(*self._left_out).withColumn("written_in", F.lit(self.table.version + 1))
@@ -149,12 +163,12 @@ class FeatureTable:
         return [name for (name,) in needed.select("partition").distinct().collect()]
 
     def _current_extents(self) -> DataFrame:
-        """Per series and partition, its row count and its last place. Recounts what changed."""
+        """Per series and settled partition, its row count and last place. Recounts what changed."""
         counted_version = self._extents.last_applied("rows")
         if counted_version < self.table.version:
             changed = self.table.partitions(written_after=counted_version)
             extents = (
-                self.table.read(changed)
+                self.table.settled(changed)
                 .groupBy(*self.series.key, self.table.partition.alias("partition"))
                 .agg(F.count("*").alias("rows"), F.max(self.series.place).alias("last_place"))
             )

@@ -21,15 +21,15 @@ def rows_to_revise(
 ) -> DataFrame:
     """The input rows that `changes` add or can affect, and the few earlier ones that those need.
 
-    A change takes the place of the stored row at the same place in its series, if there is one, and
+    A change takes the place of the stored row with the same identity, if there is one, and
     gets `STATUS` "new". "revisited" are the stored rows after a series' first change, and those
     just before it, whose labels look at it. The rows before those have no status, and keep their
     stored exponential averages for the others to continue from.
 
     Args:
-        starts: The `first_changes` of `changes`.
+        starts: The `first_changes` of `changes` and of the stored rows that they move.
     """
-    identity = [*series.key, *series.order]
+    identity = series.identity
     affected = join_on(stored, starts, series.key)
     is_earlier = series.place < F.col(FIRST_CHANGE)
 

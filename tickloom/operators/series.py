@@ -59,11 +59,13 @@ class Series:
             series. Nulls sort first.
         bounded: No series can be too long for one task, as with one bar per period, so there is
             no need to measure or cut them.
+        row_id: A column that identifies a row even if its key or its time is corrected.
     """
 
     key: tuple[str, ...] = ("symbol",)
     order: tuple[str, ...] = ("timestamp",)
     bounded: bool = False
+    row_id: str | None = None
 
     @property
     def time(self) -> Column:
@@ -75,6 +77,11 @@ class Series:
         """A value that compares as the rows of a series are ordered."""
         return F.struct(*self.order)
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that two versions of a row have in common."""
+        return [self.row_id] if self.row_id else [*self.key, *self.order]
+
     def last_rows(self, rows: DataFrame, count: int) -> DataFrame:
         """Each series' last `count` rows, with `ROWS_LEFT` telling how many follow each."""
         return self._leading_rows(rows, count, F.desc).withColumnRenamed(_ROW, ROWS_LEFT)
@@ -314,5 +321,5 @@ class Segments:
         return assigned.groupBy(*self.key).agg(*named(summaries)).select(*self.key, *named(beyond))
 
 
-POINTS = Series(order=("timestamp", "point_id"))
+POINTS = Series(order=("timestamp", "point_id"), row_id="point_id")
 BARS = Series(order=("window_start",), bounded=True)

@@ -5,6 +5,7 @@ replace what it reads. So a change goes to a new folder under `data/`, and then
 `versions/` says which folder holds each partition. Until it appears, readers see the old table.
 """
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -12,15 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.keys import join_on
 from tickloom.session import no_rows
 from tickloom.sources.files import Folder, Versions
 from tickloom.sources.logs import Delivery
 
 # The one partition of a table that isn't partitioned.
 _WHOLE = "all"
-# How many commits a replaced folder outlives, so that running readers can finish.
-_GRACE_VERSIONS = 10
+# Session setting for how long a writer keeps a folder that it replaced, so that readers can finish.
+KEEP_REPLACED_SETTING = "spark.tickloom.keepReplacedSeconds"
+DEFAULT_KEEP_REPLACED = 24 * 60 * 60
 
 
 @dataclass
@@ -79,7 +80,8 @@ class Table:
         self._sorted_by = sorted_by
         self._folder = Folder(spark, path)
         self._versions = Versions(self._folder)
-        self._last_use_of_own_folders: dict[str, int] = {}
+        self._own_folders: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -134,25 +136,20 @@ class Table:
         rows: DataFrame,
         delivery: Delivery | None = None,
         partitions: Iterable[str] | None = None,
-        kept: DataFrame | None = None,
     ) -> None:
-        """Make `rows` the content of the table, or of just the given `partitions`.
-
-        Args:
-            kept: Further rows, read from those partitions. They are rewritten without a shuffle.
-        """
+        """Make `rows` the content of the table, or of just the given `partitions`."""
         if self.has_applied(delivery):
             return
         version = self._current()
         folder = self._folder.reserve("data")
-        written = self._write(rows, kept, folder)
+        written = self._write(rows, folder)
         replaced = set(version.folders) | written if partitions is None else set(partitions)
         if strays := written - replaced:
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
 
         version.advance(rows.schema, replaced, dict.fromkeys(written, folder), delivery)
         self._versions.add(version.number, asdict(version))
-        self._last_use_of_own_folders[folder] = version.number
+        self._own_folders.add(folder)
         self._discard_own_leftovers(version)
 
     def merge(
@@ -160,34 +157,23 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         delivery: Delivery | None = None,
-        partitions: Sequence[str] | None = None,
     ) -> None:
         """Replace the partitions that `changes` touch with `combine(their rows, changes)`.
 
-        `changes` are read twice unless the caller knows their `partitions`.
+        `changes` are read twice.
         """
         if self.has_applied(delivery):
             return
-        touched = self.partitions_of(changes) if partitions is None else partitions
+        touched = self.partitions_of(changes)
         stored = self.read(touched) if self.version else no_rows(self.spark, changes.schema)
         self.replace(combine(stored, changes), delivery, touched)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], delivery: Delivery | None = None) -> None:
-        """Add `rows` in place of the stored rows with the same key and partition."""
-
-        def supersede(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return join_on(stored, changes.select(*key), key, "left_anti").unionByName(changes)
-
-        self.merge(rows, supersede, delivery)
-
     def _current(self) -> _Version:
         return _Version(**(self._versions.latest() or {}))
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None, folder: str) -> set[str]:
+    def _write(self, rows: DataFrame, folder: str) -> set[str]:
         """Write the rows under `folder`, and name the partitions that got any."""
         rows = self._arranged(rows.withColumn("part", self.partition))
-        if kept is not None:
-            rows = rows.unionByName(kept.withColumn("part", self.partition))
         rows.write.partitionBy("part").parquet(self._folder / folder)
         entries = self._folder.names(folder)
         return {name.removeprefix("part=") for name in entries if name.startswith("part=")}
@@ -204,10 +190,12 @@ class Table:
 
     def _discard_own_leftovers(self, version: _Version) -> None:
         """Keep a long-running writer from piling up its own replaced folders."""
-        in_use = set(version.folders.values())
-        for folder, last_use in list(self._last_use_of_own_folders.items()):
-            if folder in in_use:
-                self._last_use_of_own_folders[folder] = version.number
-            elif version.number - last_use > _GRACE_VERSIONS:
+        now = time.monotonic()
+        replaced = self._own_folders - set(version.folders.values())
+        self._own_folders -= replaced
+        self._replaced_at.update(dict.fromkeys(replaced, now))
+        keep = float(self.spark.conf.get(KEEP_REPLACED_SETTING, str(DEFAULT_KEEP_REPLACED)))
+        for folder, replaced_at in list(self._replaced_at.items()):
+            if now - replaced_at > keep:
                 self._folder.discard(folder)
-                del self._last_use_of_own_folders[folder]
+                del self._replaced_at[folder]
