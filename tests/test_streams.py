@@ -1,35 +1,47 @@
 """What streams send batch by batch, and how they bear late trades, restarts and crashes."""
 
+import time
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.records import NOON, event, frame, message, point, table, write_archive
-from tests.support import as_arrow, assert_same_rows, run_sql, statement_of, tuples
+from tests.records import NOON, candle, event, frame, message, point, table, write_archive
+from tests.support import as_arrow, assert_same_rows, rows_written, run_sql, statement_of, tuples
 from tickloom.functions.clock import DAY, HOUR, MILLISECOND, MINUTE
+from tickloom.jobs.backfill import candle_table
+from tickloom.models.examples import TERMS
+from tickloom.models.forecast import RETURN_RECIPE, LinearModel
 from tickloom.operators.bars import BAR_KEY, trade_bars
 from tickloom.operators.features import BAR_FEATURES
 from tickloom.operators.indicators import add_indicators
-from tickloom.operators.keys import newest_per_key
+from tickloom.operators.keys import join_on, newest_per_key
 from tickloom.operators.series import BARS
 from tickloom.plans import ingest, streams, streams_sql
-from tickloom.schemas import ARCHIVED_MESSAGE, FEED_FRAME
+from tickloom.schemas import ARCHIVED_MESSAGE, BAR, FEED_FRAME, FORECAST, STORED_CANDLE
+from tickloom.sources.archive import read_archive
 from tickloom.sources.feed import REJECTED_FRAME
-from tickloom.sources.logs import OFFSET, Log
-from tickloom.sources.messages import decode_trades
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.logs import BATCH_BYTES_SETTING, OFFSET, Log
+from tickloom.sources.messages import decode_trades, is_on_time
+from tickloom.sources.topics import FolderTopic, decode
 from tickloom.streaming.bars import BarTable, start_closed_bars, start_revised_bars
 from tickloom.streaming.features import (
     BAR_LABELS,
     FEATURE_ROW,
+    FINAL_FEATURES,
     INDICATOR_ROW,
     start_final_features,
     start_live_features,
     start_model_inputs,
 )
-from tickloom.streaming.ingest import start_feed
+from tickloom.streaming.forecasts import start_forecasts
+from tickloom.streaming.ingest import start_candle_upsert, start_feed
+from tickloom.streaming.replay import Replay
 from tickloom.streaming.runtime import StreamSettings
 from tickloom.streaming.trades import start_trade_dedup
 
@@ -229,12 +241,98 @@ def test_backfill_can_be_skipped(spark, odd_archive):
 
 
 def test_provisional_rows_show_each_version_of_an_open_bar(spark, tmp_path):
-    messages = [at(0, 2.0), at(29, 4.0), at(29, 8.0, late=2 * MINUTE), at(60, 1.0)]
-    archive = write_archive(tmp_path, trade_messages=messages)
+    messages = [at(0, 2.0), at(29, 4.0), at(29, 8.0, late=2 * MINUTE), at(60, 1.0), at(60, None)]
+    archive = write_archive(tmp_path, trade_messages=[*messages, at(0, 99.0, late=11 * MINUTE)])
     log = streams.stream_provisional_features(spark, archive, batches=4)
-    assert tuples(log, "batch", "window_start", "price", "sma_3") == [
-        (0, NOON, 2.0, 2.0),
-        (1, NOON + 29 * MINUTE, 4.0, 3.0),
-        (2, NOON + 29 * MINUTE, 6.0, 4.0),
-        (3, NOON + HOUR, 1.0, 3.0),
+    assert tuples(log, "window_start", "version", "price", "sma_3") == [
+        (NOON, 1, 2.0, 2.0),
+        (NOON + 29 * MINUTE, 1, 4.0, 3.0),
+        (NOON + 29 * MINUTE, 2, 6.0, 4.0),
+        (NOON + HOUR, 1, 1.0, 3.0),
+        (NOON + HOUR, 2, 1.0, 3.0),
     ]
+
+
+def test_each_on_time_trade_gives_a_reading_and_a_bars_last_is_final(spark, any_archive):
+    log = streams.stream_provisional_features(spark, any_archive)
+    trades = decode_trades(read_archive(spark, any_archive, "trade_messages"))
+    assert log.count() == trades.where(is_on_time()).count()
+
+    # A last reading is final unless one of the earlier bars got a trade after it.
+    all_arrived = F.max("appended_at").over(Window.partitionBy("symbol").orderBy("window_start"))
+    last = newest_per_key(log, BAR_KEY, ["version"]).withColumn("all_arrived", all_arrived)
+    settled = last.where("appended_at = all_arrived").select(*INDICATOR_ROW.names)
+    bars = trade_bars(trades.where(is_on_time()))
+    final = add_indicators(bars, FINAL_FEATURES, series=BARS)
+    assert_same_rows(last.select(*BAR.names), bars)
+    assert_same_rows(settled, join_on(final, settled, BAR_KEY, "left_semi"))
+
+
+@pytest.mark.parametrize("stop_after", [1, 2])
+def test_restart_remembers_a_trade_stamped_in_the_future(trades, stop_after):
+    messages, sent = [at(60, late=-HOUR), at(1), at(2)], Recorder("window_start")
+    trades = replace(trades, ends_at=NOON + 2 * MINUTE)
+    for part in (messages[:stop_after], messages[stop_after:]):
+        with start_final_features(trades, [sent]) as job:
+            send(trades, job, *part)
+    assert sent.batches == [[(NOON + MINUTE,), (NOON + 2 * MINUTE,)]]
+
+
+def test_paced_stream_gives_the_rows_of_an_unpaced_one(spark, odd_archive, setting):
+    setting(BATCH_BYTES_SETTING, "1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    replay = Replay(read_archive(spark, odd_archive, "trade_messages"), "appended_at")
+    bars = replay.log("bars", BAR)
+    replay.play(replay.slices(1), lambda: start_closed_bars(replay.stream, [bars.append]))
+
+    assert bars.end_offset >= 4
+    assert_same_rows(bars.read().drop(OFFSET), run_sql(odd_archive, streams_sql.STREAM_BARS_CLOSED))
+
+
+def test_ordinary_batch_writes_only_the_rows_that_it_changes(trades):
+    others = [message(f"idle {number}") for number in range(50)]
+    with start_live_features(trades, []) as job:
+        send(trades, job, *others, *(at(minute) for minute in range(100)))
+        send(trades, job, at(100))
+    assert rows_written(f"{trades.checkpoint}/features") == 150 + 2
+
+
+def test_older_candle_that_arrives_later_overwrites_nothing(spark, tmp_path):
+    source = Log(spark, f"{tmp_path}/versions", STORED_CANDLE)
+    stored = candle_table(spark, f"{tmp_path}/candles")
+    with start_candle_upsert(StreamSettings(source, f"{tmp_path}/checkpoint"), stored) as job:
+        for price, fetched_at in ((20.0, NOON + DAY), (10.0, NOON + HOUR)):
+            version = candle("aaa", NOON, price, fetched_at=fetched_at)
+            source.append(table(spark, "candles", [version]))
+            job.catch_up()
+    assert tuples(stored.read(), "close") == [(20.0,)]
+
+
+def test_forecasts_and_late_trades_are_sent_once_across_a_restart(spark, tmp_path, trades):
+    LinearModel(RETURN_RECIPE, 1, [0.5] + [0.0] * len(TERMS)).save(spark, f"{tmp_path}/model")
+    past = [point("aaa", NOON - step * DAY, float(step)) for step in range(1, 20)]
+    history = table(spark, "price_points", past)
+    topic = FolderTopic(spark, f"{tmp_path}/forecasts")
+    late = Recorder("log_partition", "log_offset")
+    for messages in ([at(0), at(300), at(0, late=5 * HOUR)], [at(600)]):
+        with start_forecasts(trades, topic, f"{tmp_path}/model", history, NOON, late) as job:
+            send(trades, job, *messages)
+
+    published = tuples(decode(topic.read(), FORECAST), "timestamp", "predicted_pct_change")
+    assert published == [(NOON, 0.5), (NOON + 4 * HOUR, 0.5)]
+    assert late.batches == [[(1, 2)]]
+
+
+def test_stop_waits_for_its_batch_unless_it_is_forced(trades):
+    def slow_sink(rows, delivery):
+        begun.set()
+        time.sleep(2)
+
+    for forced, commits in ((True, 0), (False, 1)):
+        begun = Event()
+        job = start_revised_bars(trades, [slow_sink])
+        if forced:
+            trades.source.append(table(trades.spark, "trade_messages", [at(0)]))
+        assert begun.wait(60)
+        job.stop(lambda: forced)
+        assert len(list(Path(trades.checkpoint).glob("revised-bars/commits/0"))) == commits

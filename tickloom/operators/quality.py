@@ -1,13 +1,16 @@
 """Checks on the feed, the topics and the candle history, before anything is built on them."""
 
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import from_epoch_ms, utc_date
+from tickloom.functions.clock import from_epoch_ms, interval_text, micros, utc_date
+from tickloom.operators.bars import BAR_KEY, bars_in
 from tickloom.operators.candles import CANDLE_MS, finished_candles
+from tickloom.operators.keys import join_on
 from tickloom.operators.series import Running, Series
 from tickloom.schemas import STORED_CANDLE
 from tickloom.session import materialize
@@ -131,3 +134,33 @@ def reconcile(bars: DataFrame, candles: DataFrame, tolerance: float = 1e-9) -> D
         candle["close"].alias("candle_close"),
         F.try_divide("volume", candle["volume"]).alias("volume_share"),
     )
+
+
+def late_trade_effects(
+    late: DataFrame, on_time: DataFrame, published: DataFrame, length: timedelta, delay: timedelta
+) -> DataFrame:
+    """Per bar with a late trade: what was `published`, and what all its trades add up to.
+
+    A bar that wasn't published is `missed` once an on-time trade is `delay` past its end.
+    """
+    columns = ["symbol", "timestamp", "price", "quantity"]
+    trades = late.select(*columns, F.lit(True).alias("is_late"))
+    trades = trades.union(on_time.select(*columns, F.lit(False)))
+    latest_on_time = F.max(F.when(~F.col("is_late"), F.col("timestamp")))
+    windows = F.window("timestamp", interval_text(length))
+    full = bars_in(trades, windows, late_trades=F.count_if("is_late"), latest=latest_on_time)
+    full = materialize(full, "full-bars")
+    (clock,) = full.agg(F.unix_micros(F.max("latest"))).first()
+
+    sent = published.select(*BAR_KEY, F.struct("price", "volume").alias("sent"))
+    is_past = F.unix_micros("window_end") + micros(delay) <= F.lit(clock).cast("long")
+    status = F.when(F.col("sent").isNotNull(), "published").when(is_past, "missed")
+    return join_on(full.where("late_trades > 0"), sent, BAR_KEY, "left").select(
+        *BAR_KEY,
+        status.otherwise("open").alias("status"),
+        "late_trades",
+        F.col("sent.price").alias("published_price"),
+        F.col("sent.volume").alias("published_volume"),
+        F.col("price").alias("full_price"),
+        F.col("volume").alias("full_volume"),
+    )

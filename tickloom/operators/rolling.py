@@ -62,6 +62,11 @@ def deviation(period: int) -> str:
     return f"if({count} > 1, sqrt({squares} / ({count} - 1)), NULL)"
 
 
+def moments(period: int) -> tuple[str, ...]:
+    """SQL for their count of values, their mean, and their squared distances from it."""
+    return tuple(map(_Stretch(period).statistic, ("count", "mean", "squares")))
+
+
 def add_moments(rows: DataFrame, window: str, periods: Collection[int]) -> DataFrame:
     """Add the helper columns behind `mean` and `deviation` of `PRICE`. Nulls are skipped.
 

@@ -3,40 +3,48 @@
 Each query runs its job to the end of the recording, and returns what the job's sink then holds.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FOUR_HOURS, HOUR, utc
+from tickloom.functions.clock import FOUR_HOURS, HOUR, MINUTE, utc
 from tickloom.jobs.backfill import candle_table
 from tickloom.models.examples import complete_examples, is_due_before
 from tickloom.models.forecast import RETURN_RECIPE
+from tickloom.models.outcomes import daily_accuracy, judge_forecasts
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.candles import closing_prices
 from tickloom.operators.keys import newest_per_key
+from tickloom.operators.quality import late_trade_effects
 from tickloom.plans.forecasts import TEST_START
+from tickloom.plans.ingest import BACKFILL_END
 from tickloom.plans.inputs import stored_candles
 from tickloom.schemas import BAR, FORECAST, TIMED_TRADE, record
+from tickloom.session import materialize, work_folder
 from tickloom.sources.archive import read_archive
+from tickloom.sources.feed import accepted_trades, classify_frames
 from tickloom.sources.logs import OFFSET
+from tickloom.sources.messages import ALLOWED_DELAY, decode_trades, is_on_time
+from tickloom.sources.tables import Table
 from tickloom.sources.topics import decode, latest_records, topic_sink
 from tickloom.streaming.bars import BarTable, start_closed_bars, start_revised_bars
 from tickloom.streaming.features import (
     BAR_LABELS,
     FEATURE_ROW,
-    FINAL_FEATURES,
     INDICATOR_ROW,
     MODEL_INPUT_ROW,
-    provisional_only,
     start_final_features,
     start_live_features,
     start_model_inputs,
 )
-from tickloom.streaming.forecasts import start_forecasts
-from tickloom.streaming.ingest import start_candle_upsert
-from tickloom.streaming.replay import Replay
-from tickloom.streaming.trades import LATE_TRADE, start_trade_dedup
+from tickloom.streaming.forecasts import EXPLAINED_FORECAST, start_forecasts
+from tickloom.streaming.ingest import Ingest, start_candle_upsert
+from tickloom.streaming.provisional import PROVISIONAL_ROW, start_provisional_features
+from tickloom.streaming.replay import Replay, time_range
+from tickloom.streaming.system import ForecastSystem
+from tickloom.streaming.trades import DELIVERED_TRADE, start_trade_dedup
 
 # Where the candle history ends and live bars take over.
 HANDOVER = utc(2024, 4, 1)
@@ -73,17 +81,20 @@ def stream_bars_sliding(spark: SparkSession, archive: str, batches: int = 2) ->
     return bars.read()
 
 
-def stream_bars_closed(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
+def stream_bars_closed(
+    spark: SparkSession, archive: str, batches: int = 2, minutes: int = 1, delay_minutes: int = 10
+) -> DataFrame:
     """One-minute bars appended once, when final; trades over ten minutes late are set aside.
 
-    A bar is final once any symbol has an on-time trade ten minutes past its end. That suits readers
-    who can't take revisions, and keeps the state small.
+    A bar is final once the broker's clock and some symbol's on-time trade are both ten minutes past
+    its end. That suits readers who can't take revisions, and keeps the state small.
     """
     replay = _trade_topic_replay(spark, archive)
-    bars, late = replay.log("bars", BAR), replay.log("late", LATE_TRADE)
+    bars, late = replay.log("bars", BAR), replay.log("late", DELIVERED_TRADE)
+    length, delay = minutes * MINUTE, delay_minutes * MINUTE
     replay.play(
         replay.slices(batches),
-        lambda: start_closed_bars(replay.stream, [bars.append], late=late.append),
+        lambda: start_closed_bars(replay.stream, [bars.append], length, delay, late.append),
     )
     return bars.read().drop(OFFSET)
 
@@ -120,7 +131,7 @@ def stream_from_latest(
     bars = BarTable(spark, f"{replay.folder}/bars")
     past, while_running, while_down = replay.slices_at([started, stopped])
     for waiting, arriving in ((past, [while_running]), (while_down, [])):
-        replay.stream.source.append(waiting)
+        replay.send(waiting)
         replay.play(arriving, lambda: start_revised_bars(replay.stream, [bars.deliver]))
     return bars.read()
 
@@ -167,20 +178,18 @@ def live_feature_stream(spark: SparkSession, archive: str, batches: int = 2) ->
     return latest_records(topic, FEATURE_ROW, BAR_KEY).drop("message_key")
 
 
-def stream_provisional_features(spark: SparkSession, archive: str, batches: int = 3) -> DataFrame:
-    """Every indicator row that was sent while its bar was still open, with its batch's number.
+def stream_provisional_features(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
+    """What the indicators of each open one-minute bar read after every trade that reached it.
 
-    This shows how far early readings are from the final ones. Unlike the other streams' results, it
-    depends on `batches`: each batch gives one version of the bars that it leaves open.
+    One row per on-time trade, numbered by `version` within its bar. This shows how far early
+    readings are from the final ones of `live_feature_restart`.
     """
     replay = _trade_topic_replay(spark, archive)
-    log = replay.log("provisional", INDICATOR_ROW)
-    sinks = [provisional_only(log.append)]
+    log = replay.log("provisional", PROVISIONAL_ROW)
     replay.play(
-        replay.slices(batches),
-        lambda: start_live_features(replay.stream, sinks, indicators=FINAL_FEATURES),
+        replay.slices(batches), lambda: start_provisional_features(replay.stream, [log.append])
     )
-    return log.read().select(F.col(OFFSET).alias("batch"), *INDICATOR_ROW.names)
+    return log.read().drop(OFFSET)
 
 
 def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
@@ -198,6 +207,23 @@ def live_feature_restart(spark: SparkSession, archive: str, batches: int = 2) ->
     return decode(topic.read(), INDICATOR_ROW).select(*INDICATOR_ROW.names)
 
 
+def late_trade_audit(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
+    """What the trades that the final-feature stream set aside as late would have changed.
+
+    One row per symbol and minute with a late trade. Its bar was `published` without them, `missed`
+    for want of an on-time trade, or is still `open`. The `full_` values count all its trades.
+    """
+    replay = _trade_topic_replay(spark, archive)
+    topic, late = replay.topic("features"), replay.log("late", DELIVERED_TRADE)
+    sinks = [topic_sink(topic, in_order_of="window_start")]
+    replay.play(
+        replay.slices(batches), lambda: start_final_features(replay.stream, sinks, late=late.append)
+    )
+    on_time = decode_trades(replay.stream.source.read()).where(is_on_time())
+    published = decode(topic.read(), BAR)
+    return late_trade_effects(late.read(), on_time, published, MINUTE, ALLOWED_DELAY)
+
+
 def stream_targets(spark: SparkSession, archive: str, batches: int = 2) -> DataFrame:
     """Each live four-hour bar's label, sent as soon as the symbol's next bar has closed.
 
@@ -256,3 +282,48 @@ def stream_forecasts(
         lambda: start_forecasts(replay.stream, topic, model_path, history, handover),
     )
     return decode(topic.read(), FORECAST).select(*FORECAST.names)
+
+
+def live_forecast_accuracy(
+    spark: SparkSession, archive: str, output: str = "", batches: int = 2
+) -> DataFrame:
+    """Each published forecast beside its outcome, with its day's errors and hit rate.
+
+    The forecasts are read from the topic that `stream_forecasts` fills. The daily figures are also
+    stored in `output`, one row per date.
+    """
+    judged = materialize(judge_forecasts(stream_forecasts(spark, archive, batches)), "judged")
+    report = Table(spark, output or work_folder(spark, "daily-accuracy"))
+    report.replace(daily_accuracy(judged))
+    days = report.read()
+    return judged.join(days, "forecast_date").select(*judged.columns, *days.columns[1:])
+
+
+def exchange_to_forecasts(
+    spark: SparkSession,
+    archive: str,
+    batches: int = 2,
+    end: datetime = BACKFILL_END,
+    months: int = 3,
+) -> DataFrame:
+    """The predictions topic of a system started from raw pages and frames alone, with one restart.
+
+    The pages fill the history topic up to `end`, and a model is trained on its finished candles.
+    The frames fill the trade topic, and each closed four-hour bar from `end` on is published with
+    its 28 inputs and its forecast.
+    """
+    frames = read_archive(spark, archive, "feed_frames")
+    replay = Replay(frames, "received_at")
+    # The trade topic ends with the last accepted frame, which may not be the last frame.
+    accepted = accepted_trades(classify_frames(frames), "received_at")
+    _, last_trade = time_range(accepted, "received_at")
+    ingest = Ingest(
+        frames=replace(replay.stream, ends_at=last_trade),
+        trade_topic=replay.topic("trades"),
+        history_topic=replay.topic("history"),
+        quarantine=f"{replay.folder}/quarantine",
+    )
+    system = ForecastSystem(ingest, replay.topic("predictions"), f"{replay.folder}/model")
+    pages = read_archive(spark, archive, "candle_pages")
+    replay.play_with_restart(replay.slices(batches), lambda: system.start(pages, end, months))
+    return decode(system.predictions.read(), EXPLAINED_FORECAST).select(*EXPLAINED_FORECAST.names)

@@ -36,6 +36,25 @@ SELECT * EXCLUDE (target_price_1, target_pct_change_1, target_direction_1)
 FROM ({sql.bar_features_of(STREAM_BARS_CLOSED)})
 """
 
+_LATE_MINUTES = f"""
+SELECT symbol, date_trunc('minute', epoch_ms(timestamp)) AS window_start, count(*) AS late_trades
+FROM ({DECODED_MESSAGES}) WHERE appended_us > (timestamp + {10 * MINUTE_MS}) * 1000 GROUP BY ALL
+"""
+LATE_TRADE_AUDIT = f"""
+SELECT late.symbol, late.window_start,
+    CASE WHEN sent.window_start IS NOT NULL THEN 'published'
+        WHEN whole.window_end + INTERVAL 10 MINUTE
+            <= (SELECT epoch_ms(max(timestamp)) FROM ({_ON_TIME})) THEN 'missed'
+        ELSE 'open' END AS status,
+    late_trades, sent.price AS published_price, sent.volume AS published_volume,
+    whole.price AS full_price, whole.volume AS full_volume
+FROM ({_LATE_MINUTES}) late
+JOIN ({STREAM_BARS_UPDATE}) whole
+    ON whole.symbol IS NOT DISTINCT FROM late.symbol AND whole.window_start = late.window_start
+LEFT JOIN ({STREAM_BARS_CLOSED}) sent
+    ON sent.symbol IS NOT DISTINCT FROM late.symbol AND sent.window_start = late.window_start
+"""
+
 STREAM_TARGETS = f"""
 SELECT symbol, window_start, price, {sql.label_columns(1e-12)}
 FROM {sql.numbered(_closed_bars(FOUR_HOURS_MS), "window_start")}

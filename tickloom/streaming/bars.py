@@ -6,51 +6,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, utc_date
-from tickloom.operators.bars import BAR_KEY, trade_bars
-from tickloom.operators.keys import join_on, newest_per_key
-from tickloom.schemas import BAR, INT, record
-from tickloom.session import no_rows
+from tickloom.functions.clock import MINUTE, interval_text, utc_date
+from tickloom.operators.bars import BAR_KEY, bars_in, trade_bars
+from tickloom.schemas import BAR
 from tickloom.sources.logs import Delivery, Sink
 from tickloom.sources.messages import ALLOWED_DELAY, decode_trades
-from tickloom.sources.tables import Table
+from tickloom.sources.revised import RevisedTable
 from tickloom.streaming.runtime import Job, StreamSettings, fan_out
 from tickloom.streaming.trades import late_trades, on_time_trades
 
-_RECENT_BAR = record(BAR, batch=INT)
+_CLOSED_BARS = "closed-bars"
 
 
-class BarTable:
-    """The latest version of every bar, stored by day. `deliver` is its sink.
-
-    Late trades touch many days, and rewriting those for every batch would soon be most of the work.
-    So a batch is only added to a side table, and every `settle_every` batches those are merged in.
-    """
+class BarTable(RevisedTable):
+    """The latest version of every bar, stored by day. `deliver` is its sink."""
 
     def __init__(self, spark: SparkSession, path: str, settle_every: int = 30):
-        self._settle_every = settle_every
-        self._settled = Table(spark, f"{path}/settled", partition=utc_date(F.col("window_start")))
-        self._recent = Table(spark, f"{path}/recent", partition=F.col("batch"))
-        self._settled.create(BAR)
-        self._recent.create(_RECENT_BAR)
+        super().__init__(spark, path, BAR_KEY, utc_date(F.col("window_start")), settle_every)
+        self.create(BAR)
 
     def deliver(self, bars: DataFrame, delivery: Delivery) -> None:
         """Let `bars` supersede their stored versions."""
-        batch = self._recent.version + 1
-        self._recent.replace(bars.withColumn("batch", F.lit(batch)), delivery, [str(batch)])
-        if len(self._recent.partitions()) >= self._settle_every:
-            # A stop between these steps leaves the same bars in both tables, which does no harm.
-            self._settled.upsert(self._recent_bars(), BAR_KEY)
-            self._recent.replace(no_rows(bars.sparkSession, _RECENT_BAR))
-
-    def read(self) -> DataFrame:
-        """Every bar once, as of the last batch."""
-        recent = self._recent_bars()
-        unchanged = join_on(self._settled.read(), recent.select(*BAR_KEY), BAR_KEY, "left_anti")
-        return unchanged.unionByName(recent)
-
-    def _recent_bars(self) -> DataFrame:
-        return newest_per_key(self._recent.read(), BAR_KEY, ["batch"]).drop("batch")
+        self.upsert(bars, delivery)
 
 
 def start_revised_bars(
@@ -79,8 +56,24 @@ def start_closed_bars(
 
     Trades that took longer than `delay` to reach the broker count for no bar. They go to `late`.
     """
-    bars = trade_bars(on_time_trades(trades, delay), length)
-    queries = [trades.run("closed-bars", bars, "append", fan_out(sinks))]
+
+    def deliver(closed: DataFrame, delivery: Delivery) -> None:
+        fan_out(sinks)(closed.drop("latest_trade"), delivery)
+
+    on_time = on_time_trades(trades, delay, seen_until=_latest_trade_so_far(trades))
+    windows = F.window("timestamp", interval_text(length))
+    bars = bars_in(on_time, windows, latest_trade=F.max(F.unix_micros("timestamp")))
+    queries = [trades.run(_CLOSED_BARS, bars, "append", deliver)]
     if late:
         queries.append(trades.run("late-trades", late_trades(trades, delay), "append", late))
     return Job(*queries)
+
+
+def _latest_trade_so_far(trades: StreamSettings) -> int | None:
+    """The greatest on-time timestamp of earlier runs, in microseconds.
+
+    A checkpoint holds only the slower of the two watermarks. But the bar of the latest trade is
+    still open, and so that time is in the state.
+    """
+    state = trades.state_of(_CLOSED_BARS)
+    return None if state is None else state.agg(F.max("value.max")).first()[0]

@@ -7,7 +7,7 @@ bars goes through the batch indicators together with the stored rows that preced
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FOUR_HOURS, MINUTE, later_by
@@ -20,7 +20,7 @@ from tickloom.schemas import BAR, STRING, TIMESTAMP, record
 from tickloom.session import cached
 from tickloom.sources.logs import Delivery, Sink
 from tickloom.sources.messages import ALLOWED_DELAY
-from tickloom.sources.tables import Table
+from tickloom.sources.revised import RevisedTable
 from tickloom.streaming.bars import start_closed_bars, start_revised_bars
 from tickloom.streaming.runtime import Job, StreamSettings, fan_out
 
@@ -52,21 +52,6 @@ def start_live_features(
     return start_revised_bars(trades, [advance], length)
 
 
-def provisional_only(sink: Sink, delay: timedelta = ALLOWED_DELAY) -> Sink:
-    """Passes on the rows of `start_live_features` whose bars are still open.
-
-    A bar is open until its symbol has a bar that starts at least `delay` after its end.
-    """
-
-    def deliver(rows: DataFrame, delivery: Delivery) -> None:
-        # A symbol's revised rows always run up to its newest bar.
-        newest = F.max("window_start").over(Window.partitionBy("symbol"))
-        is_open = later_by(F.col("window_end"), delay) > F.col("_newest")
-        sink(rows.withColumn("_newest", newest).where(is_open).drop("_newest"), delivery)
-
-    return deliver
-
-
 class RollingFeatures:
     """Adds indicators to closed bars, remembering only each symbol's last few bars.
 
@@ -75,7 +60,7 @@ class RollingFeatures:
     """
 
     def __init__(self, stream: StreamSettings, indicators: Indicators, sink: Sink):
-        self._tails = Table(stream.spark, f"{stream.checkpoint}/tails")
+        self._tails = RevisedTable(stream.spark, f"{stream.checkpoint}/tails", ["symbol"])
         self._indicators = indicators
         self._sink = sink
 
@@ -96,10 +81,7 @@ class RollingFeatures:
         indicators, has_past = self._indicators, bool(self._tails.version)
         rows = bars.withColumns({"_is_live": F.lit(True), "_is_new": F.lit(True)})
         if has_past:
-            active, idle = (
-                join_on(self._tails.read(), bars.select("symbol"), ["symbol"], how)
-                for how in ("left_semi", "left_anti")
-            )
+            active = join_on(self._tails.read(), bars.select("symbol"), ["symbol"], "left_semi")
             rows = rows.unionByName(active, allowMissingColumns=True)
 
         flags = {"_is_due": Shifted(indicators.lookahead, "_is_new"), "_is_old": indicators.is_old}
@@ -107,8 +89,7 @@ class RollingFeatures:
         with cached(featured):
             due = featured.where("_is_due AND _is_live")
             self._sink(due.select(*BAR.names, *indicators.columns), delivery)
-            kept = self._remembered(featured.where("NOT _is_old"))
-            self._tails.replace(kept.unionByName(idle) if has_past else kept, delivery)
+            self._tails.upsert(self._remembered(featured.where("NOT _is_old")), delivery)
 
     def _remembered(self, rows: DataFrame) -> DataFrame:
         return rows.select(*BAR.names, "_is_live", *self._indicators.ema_columns)
@@ -120,13 +101,15 @@ def start_final_features(
     length: timedelta = MINUTE,
     delay: timedelta = ALLOWED_DELAY,
     indicators: Indicators = FINAL_FEATURES,
+    late: Sink | None = None,
 ) -> Job:
     """Send each closed bar with its indicators to all `sinks`, once and never revised.
 
-    With `BAR_LABELS` or other labels, a bar waits until the symbol's next bar has closed.
+    With `BAR_LABELS` or other labels, a bar waits until the symbol's next bar has closed. Trades
+    that come too late for their bar go to `late`.
     """
     rolling = RollingFeatures(trades, indicators, fan_out(sinks))
-    return start_closed_bars(trades, [rolling.deliver], length, delay)
+    return start_closed_bars(trades, [rolling.deliver], length, delay, late)
 
 
 def start_model_inputs(
@@ -136,11 +119,12 @@ def start_model_inputs(
     handover: datetime,
     length: timedelta = FOUR_HOURS,
     delay: timedelta = ALLOWED_DELAY,
+    late: Sink | None = None,
 ) -> Job:
     """Send the model's inputs for each closed bar from `handover` on to all `sinks`.
 
     Each symbol's series begins with its `history` before the handover, so that even the longest
-    averages are right from the first live bar.
+    averages are right from the first live bar. Late trades go to `late`.
     """
 
     def as_inputs(rows: DataFrame, delivery: Delivery) -> None:
@@ -152,4 +136,4 @@ def start_model_inputs(
 
     rolling = RollingFeatures(trades, FINAL_FEATURES, as_inputs)
     rolling.start_from(history.where(F.col("timestamp") < handover), length)
-    return start_closed_bars(trades, [from_handover], length, delay)
+    return start_closed_bars(trades, [from_handover], length, delay, late)

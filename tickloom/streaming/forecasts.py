@@ -4,16 +4,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import FOUR_HOURS, later_by
 from tickloom.models.examples import HAS_ALL_INPUTS
 from tickloom.models.forecast import PREDICTION, Model, load_model
-from tickloom.schemas import FORECAST
-from tickloom.sources.logs import Delivery
+from tickloom.operators.features import MODEL_INPUT_SCHEMA
+from tickloom.schemas import DOUBLE, FORECAST, LONG, STRING, TIMESTAMP, record
+from tickloom.sources.logs import Delivery, Sink
 from tickloom.sources.topics import Topic, topic_sink
 from tickloom.streaming.features import start_model_inputs
 from tickloom.streaming.runtime import Job, StreamSettings
 
+# A forecast along with all that it was made from.
+EXPLAINED_FORECAST = record(
+    record(symbol=STRING, timestamp=TIMESTAMP, forecast_for=TIMESTAMP),
+    MODEL_INPUT_SCHEMA,
+    train_rows=LONG,
+    predicted_pct_change=DOUBLE,
+)
+
 
 def forecast_rows(inputs: DataFrame, model: Model) -> DataFrame:
     """The forecast for the bar after each row of inputs. Rows with a null input aren't scored."""
@@ -21,20 +31,30 @@ def forecast_rows(inputs: DataFrame, model: Model) -> DataFrame:
         "forecast_for": later_by(F.col("timestamp"), FOUR_HOURS),
         "is_scored": F.expr(HAS_ALL_INPUTS),
         "predicted_price": F.col("price") * (1 + F.col(PREDICTION) / 100),
+        "train_rows": F.lit(model.train_rows).cast(LONG),
     }
-    return model.predict(inputs).withColumns(derived).select(*FORECAST.names)
+    return model.predict(inputs).withColumns(derived)
 
 
 def start_forecasts(
-    trades: StreamSettings, topic: Topic, model_path: str, history: DataFrame, handover: datetime
+    trades: StreamSettings,
+    topic: Topic,
+    model_path: str,
+    history: DataFrame,
+    handover: datetime,
+    late: Sink | None = None,
+    fields: StructType = FORECAST,
 ) -> Job:
-    """Publish one forecast per closed bar. The model is loaded once, before the stream starts."""
+    """Publish the `fields` of one forecast per closed bar, and send late trades to `late`.
+
+    The model is loaded once, before the stream starts.
+    """
     model = load_model(trades.spark, model_path)
     if model.recipe.is_classifier:
         raise ValueError(f"the model in {model_path} predicts directions, not percent changes")
     publish = topic_sink(topic, in_order_of="timestamp")
 
     def score(inputs: DataFrame, delivery: Delivery) -> None:
-        publish(forecast_rows(inputs, model), delivery)
+        publish(forecast_rows(inputs, model).select(*fields.names), delivery)
 
-    return start_model_inputs(trades, [score], history, handover)
+    return start_model_inputs(trades, [score], history, handover, late=late)

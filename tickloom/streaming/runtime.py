@@ -8,11 +8,10 @@ it skip it. Several sinks fed by one stream therefore end up in agreement.
 import logging
 import signal
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from threading import Event
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +61,13 @@ class StreamSettings:
         """The source as a stream."""
         return self.source.stream(self.checkpoint, self.start)
 
+    def state_of(self, name: str) -> DataFrame | None:
+        """The state of the query of that name after its last finished batch, if it had one."""
+        batches = Folder(self.spark, self.checkpoint).names(f"{name}/commits")
+        if not any(batch.isdigit() for batch in batches):
+            return None
+        return self.spark.read.format("statestore").load(f"{self.checkpoint}/{name}")
+
     def run(
         self, name: str, rows: DataFrame, mode: Literal["append", "update"], sink: Sink
     ) -> StreamingQuery:
@@ -125,37 +131,42 @@ class Job:
     def run_until_interrupted(self) -> None:
         """Keep running until SIGINT, SIGTERM or a failure, which is raised. Then stop all queries.
 
-        Only the main thread can wait for signals.
+        A second signal abandons the running batch. Only the main thread can wait for signals.
         """
-        with _interruption() as interrupted, self:
-            while not interrupted.is_set():
-                if any(query.awaitTermination(1) for query in self.queries):
-                    return
-            logger.info("Interrupted; delivering what has been read")
-
-    def stop(self, patience: timedelta = timedelta(minutes=5)) -> None:
-        """Let each query deliver what it has read, then stop it.
-
-        A batch that outlasts `patience` is abandoned, and repeated after the next start.
+        with _signals() as received:
+            try:
+                while not received:
+                    if any(query.awaitTermination(1) for query in self.queries):
+                        return
+                logger.info("Interrupted; delivering what has been read. Signal again to force it.")
+            finally:
+                self.stop(forced=lambda: len(received) > 1)
+
+    def stop(self, forced: Callable[[], bool] = lambda: False) -> None:
+        """Let each query deliver what it has read, however long that takes, and then stop it.
+
+        Once `forced` holds, a running batch is abandoned, to be repeated after the next start.
         """
-        deadline = time.monotonic() + patience.total_seconds()
         for query in self.queries:
             finished = _last_progress(query)
-            while _is_busy(query, since=finished) and time.monotonic() < deadline:
+            while _is_busy(query, since=finished):
+                if forced():
+                    logger.warning("Abandoning a batch; the next start will deliver it")
+                    break
                 time.sleep(_POLL_SECONDS)
             query.stop()
 
 
 @contextmanager
-def _interruption() -> Iterator[Event]:
-    """An event that a signal sets. PySpark's own handler would cancel the running batch instead."""
-    interrupted = Event()
+def _signals() -> Iterator[list[int]]:
+    """The signals received so far. PySpark's own handler would cancel the running batch instead."""
+    received: list[int] = []
     handlers = {
-        number: signal.signal(number, lambda *_: interrupted.set())
+        number: signal.signal(number, lambda number, _: received.append(number))
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        yield interrupted
+        yield received
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

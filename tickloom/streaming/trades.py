@@ -2,21 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MILLISECOND, interval_text, utc
-from tickloom.schemas import TIMED_TRADE, TIMESTAMP, record
-from tickloom.sources.logs import Sink
+from tickloom.schemas import INT, LONG, TIMED_TRADE, TIMESTAMP, record
+from tickloom.sources.logs import OFFSET, Sink
 from tickloom.sources.messages import ALLOWED_DELAY, decode_trades, is_on_time
 from tickloom.streaming.runtime import Job, StreamSettings
 
-LATE_TRADE = record(TIMED_TRADE, appended_at=TIMESTAMP)
+DELIVERED_TRADE = record(TIMED_TRADE, appended_at=TIMESTAMP, log_partition=INT, log_offset=LONG)
 
 _END_OF_TIME = utc(9999, 1, 1)
 
 
-def on_time_trades(trades: StreamSettings, delay: timedelta, identified: bool = False) -> DataFrame:
+def on_time_trades(
+    trades: StreamSettings,
+    delay: timedelta,
+    identified: bool = False,
+    seen_until: int | None = None,
+) -> DataFrame:
     """The trades that reached the broker within `delay`, with a watermark that never passes one.
 
     One trade stamped in the future would drag a plain watermark past all trades still to come. So
@@ -25,12 +30,14 @@ def on_time_trades(trades: StreamSettings, delay: timedelta, identified: bool =
     Args:
         identified: Leave out trades without a symbol or an id, and keep the watermark strictly
             before any trade to come, as operators that track single trades need it.
+        seen_until: The greatest trade time of earlier runs, in microseconds.
     """
     messages = trades.read()
-    on_time = decode_trades(messages).where(is_on_time(delay)).select(*TIMED_TRADE.names)
-    lag = delay
+    counts, lag = is_on_time(delay), delay
     if identified:
-        on_time, lag = on_time.dropna(subset=["symbol", "trade_id"]), delay + MILLISECOND
+        counts &= F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()
+        lag += MILLISECOND
+    on_time = _watermarked(decode_trades(messages), counts, lag, seen_until)
 
     broker_time = F.col("appended_at")
     if trades.ends_at:
@@ -42,13 +49,39 @@ def on_time_trades(trades: StreamSettings, delay: timedelta, identified: bool =
         .where("timestamp < appended_at")
         .select("timestamp")
     )
-    watermarked = on_time.withWatermark("timestamp", interval_text(lag))
-    return watermarked.unionByName(broker_clock, allowMissingColumns=True)
+    return on_time.select(*TIMED_TRADE.names).unionByName(broker_clock, allowMissingColumns=True)
+
+
+def _watermarked(
+    decoded: DataFrame, counts: Column, lag: timedelta, seen_until: int | None
+) -> DataFrame:
+    """The trades that count, with a watermark that follows their times and `seen_until`."""
+    if seen_until is None:
+        return decoded.where(counts).withWatermark("timestamp", interval_text(lag))
+    # Every message also yields a reminder of that time. Its filter names the watermark's column,
+    # which keeps the optimizer from dropping the reminders before the watermark has seen them.
+    reminder = F.col("_reminder")
+    both = F.array(F.lit(None), F.timestamp_micros(F.lit(seen_until)))
+    return (
+        decoded.withColumn("_reminder", F.explode(both))
+        .where(counts | reminder.isNotNull())
+        .withColumn("timestamp", F.coalesce(reminder, "timestamp"))
+        .withWatermark("timestamp", interval_text(lag))
+        .where(~F.col("timestamp").eqNullSafe(reminder))
+    )
+
+
+def delivered_trades(trades: StreamSettings) -> DataFrame:
+    """Every message as a `DELIVERED_TRADE`. A recording's partitions and offsets are kept."""
+    decoded = decode_trades(trades.read())
+    place = {"log_partition": F.lit(0), "log_offset": F.col(OFFSET)}
+    missing = {name: value for name, value in place.items() if name not in decoded.columns}
+    return decoded.withColumns(missing).select(*DELIVERED_TRADE.names)
 
 
 def late_trades(trades: StreamSettings, delay: timedelta) -> DataFrame:
     """The trades that took longer than `delay` to reach the broker."""
-    return decode_trades(trades.read()).where(~is_on_time(delay)).select(*LATE_TRADE.names)
+    return delivered_trades(trades).where(~is_on_time(delay))
 
 
 def start_trade_dedup(trades: StreamSettings, sink: Sink, delay: timedelta = ALLOWED_DELAY) -> Job:
