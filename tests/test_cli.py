@@ -63,6 +63,25 @@ def test_parameters_take_their_declared_types():
     assert parameters == {"end": utc(2024, 4, 1), "months": 1, "output": "a=b"}
 
 
+def test_periods_are_parameters(spark, odd_archive):
+    for name, assignment, column in (("rsi", "period=7", "rsi_7"), ("sma", "periods=2,5", "sma_5")):
+        query = all_queries()[name]
+        parameters = cli.query_parameters(query, [assignment])
+        assert query(spark, odd_archive, **parameters).columns[-1] == column
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest --frames f --symbols s --history-topic h --quarantine q --pages p --start latest",
+        "features --feature-topic f --late l",
+    ],
+)
+def test_option_that_would_have_no_effect_is_refused(command):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(f"{command} --trade-topic t --checkpoint c".split())
+
+
 @pytest.mark.parametrize("assignment", ["colour=red", "batches=many", "backfill=maybe"])
 def test_wrong_parameter_is_a_usage_error(assignment):
     with pytest.raises(SystemExit, match="2"):

@@ -14,9 +14,10 @@ from tickloom.jobs.backfill import candle_table
 from tickloom.operators.candles import closing_prices
 from tickloom.operators.trades import tracked_symbols
 from tickloom.plans.catalog import Query, all_queries
+from tickloom.plans.inputs import Periods
 from tickloom.session import LIVE_SETTINGS, build_session, small_table
 from tickloom.sources.archive import read_records
-from tickloom.sources.logs import DropFolder, Log
+from tickloom.sources.logs import DropFolder, Log, Sink
 from tickloom.sources.topics import open_topic, topic_sink
 from tickloom.streaming.features import (
     FEATURE_ROW,
@@ -27,6 +28,7 @@ from tickloom.streaming.features import (
 from tickloom.streaming.forecasts import start_forecasts
 from tickloom.streaming.ingest import Ingest, start_history_consumer
 from tickloom.streaming.runtime import Job, Source, StreamSettings, console_sink
+from tickloom.streaming.trades import DELIVERED_TRADE
 
 _TOPIC = "kafka://host:port/name, or a folder"
 
@@ -35,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command. Live jobs run until SIGINT or SIGTERM."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    if options.command == "features" and options.late and not options.final:
+        parser.error("--late needs --final; without it, no trade is too late")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
 
@@ -74,9 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--checkpoint", required=True, help="shared folder for position and state")
-    live.add_argument("--start", choices=("latest", "earliest"), default="latest")
     live.add_argument("--every", type=float, default=0, help="seconds between micro-batches")
     live.add_argument("--state-partitions", type=int, help="fixed at the first start")
+    following = argparse.ArgumentParser(add_help=False, parents=[live])
+    following.add_argument("--start", choices=("latest", "earliest"), default="latest")
 
     ingest = commands.add_parser("ingest", parents=[live], help="backfill, then follow the feed")
     ingest.add_argument("--frames", required=True, help="folder in which feed frames arrive")
@@ -89,27 +94,30 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--no-backfill", dest="backfill", action="store_false")
     ingest.add_argument("--end", type=instant, help="end of the backfill; by default now")
     ingest.add_argument("--months", type=int, default=3, help="its length, in months of 30 days")
-    ingest.set_defaults(start_job=_start_ingest)
+    # Files have no position to start from, so a first start takes all frames that are there.
+    ingest.set_defaults(start_job=_start_ingest, start="earliest")
 
-    history = commands.add_parser("history", parents=[live], help="keep the candle table current")
+    history = commands.add_parser("history", parents=[following], help="keep the candles current")
     history.add_argument("--history-topic", required=True, help=_TOPIC)
     history.add_argument("--candles", required=True, help="folder of the candle table")
     history.set_defaults(start_job=_start_history)
 
-    features = commands.add_parser("features", parents=[live], help="publish live indicators")
+    features = commands.add_parser("features", parents=[following], help="publish live indicators")
     features.add_argument("--trade-topic", required=True, help=_TOPIC)
     features.add_argument("--feature-topic", required=True, help=_TOPIC)
     features.add_argument("--debug", help="also send the rows to 'console' or to this folder")
     features.add_argument("--minutes", type=int, default=1, help="length of a bar")
     features.add_argument("--final", action="store_true", help="send closed bars only, each once")
+    features.add_argument("--late", help="with --final: folder for the trades that came too late")
     features.set_defaults(start_job=_start_features)
 
-    forecast = commands.add_parser("forecast", parents=[live], help="publish live forecasts")
+    forecast = commands.add_parser("forecast", parents=[following], help="publish live forecasts")
     forecast.add_argument("--trade-topic", required=True, help=_TOPIC)
     forecast.add_argument("--forecast-topic", required=True, help=_TOPIC)
     forecast.add_argument("--model", required=True, help="folder of a saved model")
     forecast.add_argument("--candles", required=True, help="Parquet table of the candle history")
     forecast.add_argument("--handover", required=True, type=instant, help="first live bar's start")
+    forecast.add_argument("--late", help="folder for the trades that came too late")
     forecast.set_defaults(start_job=_start_forecasts)
     return parser
 
@@ -122,8 +130,9 @@ def instant(text: str) -> datetime:
 
 def query_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """`NAME=VALUE` texts as keyword arguments, of the types that the query declares."""
-    readers = {str: str, int: int, bool: _switch, datetime: instant}
-    known = {each.name: readers[each.annotation] for each in _parameters_of(query)}
+    readers = {bool: _switch, datetime: instant, Periods: _periods}
+    kinds = {each.name: each.annotation for each in _parameters_of(query)}
+    known = {name: readers.get(kind, kind) for name, kind in kinds.items()}
     parameters = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -143,9 +152,15 @@ def _summary(query: Query) -> str:
 
 
 def _as_text(value: object) -> str:
+    if isinstance(value, tuple):
+        return ",".join(map(str, value))
     return value.isoformat() if isinstance(value, datetime) else str(value).lower()
 
 
+def _periods(text: str) -> Periods:
+    return tuple(map(int, text.split(",")))
+
+
 def _switch(text: str) -> bool:
     if text not in ("true", "false"):
         raise ValueError(f"expected true or false, not {text!r}")
@@ -164,6 +179,10 @@ def _stream(source: Source, options: argparse.Namespace) -> StreamSettings:
     return StreamSettings(source, options.checkpoint, options.start, every, partitions)
 
 
+def _late_sink(spark: SparkSession, options: argparse.Namespace) -> Sink | None:
+    return Log(spark, options.late, DELIVERED_TRADE).append if options.late else None
+
+
 def _start_ingest(spark: SparkSession, options: argparse.Namespace) -> Job:
     listed = [{"symbol": symbol} for symbol in options.symbols]
     ingest = Ingest(
@@ -190,12 +209,15 @@ def _start_features(spark: SparkSession, options: argparse.Namespace) -> Job:
         row = INDICATOR_ROW if options.final else FEATURE_ROW
         sinks.append(Log(spark, options.debug, row).append)
     trades = _stream(open_topic(spark, options.trade_topic), options)
-    start = start_final_features if options.final else start_live_features
-    return start(trades, sinks, options.minutes * MINUTE)
+    length = options.minutes * MINUTE
+    if options.final:
+        return start_final_features(trades, sinks, length, late=_late_sink(spark, options))
+    return start_live_features(trades, sinks, length)
 
 
 def _start_forecasts(spark: SparkSession, options: argparse.Namespace) -> Job:
     trades = _stream(open_topic(spark, options.trade_topic), options)
     topic = open_topic(spark, options.forecast_topic)
     history = closing_prices(read_records(spark, options.candles, schemas.STORED_CANDLE))
-    return start_forecasts(trades, topic, options.model, history, options.handover)
+    late = _late_sink(spark, options)
+    return start_forecasts(trades, topic, options.model, history, options.handover, late)

@@ -16,6 +16,7 @@ from tickloom.models.forecast import (
     WENT_UP,
     load_model,
 )
+from tickloom.models.outcomes import backtest
 from tickloom.models.per_symbol import fit_per_symbol, predict_per_symbol
 from tickloom.models.regimes import find_regimes
 from tickloom.models.smoothing import fit_smoothing
@@ -96,6 +97,16 @@ def walk_forward_forecasts(
     return walk_forward(_examples(spark, archive), first_fold, folds)
 
 
+def forecast_backtest(spark: SparkSession, archive: str, fee: float = 0.001) -> DataFrame:
+    """What trading each symbol on the out-of-sample forecasts would have made, after fees.
+
+    One row per `walk_forward_forecasts` row. An account holds its symbol whenever a rise is
+    forecast; `hold_equity` shows what simply holding it would have made.
+    """
+    forecasts = walk_forward_forecasts(spark, archive)
+    return backtest(forecasts.drop("train_rows"), fee)
+
+
 def forecast_model_selection(
     spark: SparkSession, archive: str, output: str = "", test_start: datetime = TEST_START
 ) -> DataFrame:

@@ -1,74 +1,83 @@
 """Single indicators, and the signals read from them, over the sampled price series.
 
 Indicators add columns to every point, repeated ones included. A series is one symbol, spelled
-exactly so, in order of time and then `point_id`; points without a time come first.
+exactly so, in order of time and then `point_id`; points without a time come first. The periods
+named here are defaults.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import features, signals
 from tickloom.operators.elapsed import add_elapsed_means
+from tickloom.operators.exponential import Macd
+from tickloom.operators.features import AVERAGE_PERIODS
+from tickloom.operators.indicators import Bands
 from tickloom.operators.series import POINTS
-from tickloom.plans.inputs import price_points
+from tickloom.plans.inputs import Periods, price_points
 
 
-def sma(spark: SparkSession, archive: str) -> DataFrame:
+def sma(spark: SparkSession, archive: str, periods: Periods = AVERAGE_PERIODS) -> DataFrame:
     """Simple moving averages over each symbol's last 3, 6, 12, 24 and 72 points."""
-    return features.add_sma(price_points(spark, archive), series=POINTS)
+    return features.add_sma(price_points(spark, archive), periods, series=POINTS)
 
 
-def ema(spark: SparkSession, archive: str) -> DataFrame:
+def ema(spark: SparkSession, archive: str, periods: Periods = AVERAGE_PERIODS) -> DataFrame:
     """Exponential moving averages of 3, 6, 12, 24 and 72 points, started from the simple ones.
 
     A point without a price keeps the average where it was.
     """
-    return features.add_ema(price_points(spark, archive), series=POINTS)
+    return features.add_ema(price_points(spark, archive), periods, series=POINTS)
 
 
-def bollinger_bands(spark: SparkSession, archive: str) -> DataFrame:
+def bollinger_bands(
+    spark: SparkSession, archive: str, period: int = 20, deviations: float = 2.0
+) -> DataFrame:
     """The mean of the last 20 points, plus and minus two standard deviations.
 
     The deviation is a sample's, so the outer bands are null until there are two prices.
     """
-    return features.add_bollinger_bands(price_points(spark, archive), series=POINTS)
+    bands = Bands(period, deviations)
+    return features.add_bollinger_bands(price_points(spark, archive), bands, series=POINTS)
 
 
-def rsi(spark: SparkSession, archive: str) -> DataFrame:
+def rsi(spark: SparkSession, archive: str, period: int = 14) -> DataFrame:
     """The relative strength index over 14 points.
 
     It is the gains' share of all price moves, from 0 to 100, and 100 wherever nothing was lost.
     """
-    return features.add_rsi(price_points(spark, archive), series=POINTS)
+    return features.add_rsi(price_points(spark, archive), period, series=POINTS)
 
 
-def macd(spark: SparkSession, archive: str) -> DataFrame:
+def macd(
+    spark: SparkSession, archive: str, fast: int = 12, slow: int = 26, signal: int = 9
+) -> DataFrame:
     """The gap between the 12- and 26-point exponential averages, as a measure of trend.
 
     `macd_signal` is the plain mean of that line over 9 points, and `macd_histogram` the line's lead
     over it.
     """
-    return features.add_macd(price_points(spark, archive), series=POINTS)
+    return features.add_macd(price_points(spark, archive), Macd(fast, slow, signal), series=POINTS)
 
 
-def volatility(spark: SparkSession, archive: str) -> DataFrame:
+def volatility(spark: SparkSession, archive: str, period: int = 5) -> DataFrame:
     """The standard deviation of the last five points, also as a percentage of the price."""
-    return features.add_volatility(price_points(spark, archive), series=POINTS)
+    return features.add_volatility(price_points(spark, archive), period, series=POINTS)
 
 
-def momentum(spark: SparkSession, archive: str) -> DataFrame:
+def momentum(spark: SparkSession, archive: str, periods: Periods = (1, 3, 6)) -> DataFrame:
     """Percent changes against 1, 3 and 6 points earlier.
 
     A change is null if either price is missing or the earlier one is 0.
     """
-    return features.add_momentum(price_points(spark, archive), series=POINTS)
+    return features.add_momentum(price_points(spark, archive), periods, series=POINTS)
 
 
-def prediction_targets(spark: SparkSession, archive: str) -> DataFrame:
+def prediction_targets(spark: SparkSession, archive: str, horizon: int = 1) -> DataFrame:
     """Each point's label: the next price, the percent change to it and its direction.
 
     The direction is 1 for a rise and otherwise 0, also at the end of a series.
     """
-    return features.add_targets(price_points(spark, archive), series=POINTS)
+    return features.add_targets(price_points(spark, archive), horizon, series=POINTS)
 
 
 def time_features(spark: SparkSession, archive: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.trades import tracked_symbols
 from tickloom.sources.archive import read_archive
 
+Periods = tuple[int, ...]
+
 
 def price_points(spark: SparkSession, archive: str, *more_columns: str) -> DataFrame:
     """The sampled price series: `point_id`, `symbol`, `timestamp` and `price`."""

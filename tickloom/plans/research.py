@@ -7,9 +7,11 @@ from tickloom.models.examples import training_rows
 from tickloom.operators import research
 from tickloom.operators.bars import trade_bars
 from tickloom.operators.correlation import column_correlations, correlations_with_tracked
+from tickloom.operators.exponential import Macd
 from tickloom.operators.features import MODEL_INPUTS, MODEL_TARGET
 from tickloom.operators.profiles import monthly_distributions
-from tickloom.plans.inputs import stored_candles, watched_symbols
+from tickloom.operators.tuning import search_periods
+from tickloom.plans.inputs import Periods, stored_candles, watched_symbols
 from tickloom.sources.archive import read_archive
 
 
@@ -72,6 +74,25 @@ def watchlist_return_correlation(spark: SparkSession, archive: str) -> DataFrame
     return correlations_with_tracked(returns, watched_symbols(spark, archive), min_pairs=30)
 
 
+def indicator_period_search(
+    spark: SparkSession,
+    archive: str,
+    periods: Periods = (3, 5, 6, 9, 12, 14, 20, 24, 26, 72),
+    macd: Periods = (3, 9, 4, 12, 26, 9),
+    deviations: float = 2.0,
+    horizon: int = 1,
+) -> DataFrame:
+    """Which period makes each indicator track the coming percent change best.
+
+    One row per indicator and setting, with its correlation over all symbols' candles after their
+    first 72. `macd` lists the MACD's settings one after the other, each as fast, slow and signal.
+    """
+    if len(macd) % 3:
+        raise ValueError("each MACD setting needs three periods")
+    macds = [Macd(*macd[start : start + 3]) for start in range(0, len(macd), 3)]
+    return search_periods(stored_candles(spark, archive), periods, macds, deviations, horizon)
+
+
 def live_input_skew(spark: SparkSession, archive: str) -> DataFrame:
     """How far inputs from mean-price bars lie from the inputs from closes that models learn on.
 

@@ -96,3 +96,35 @@ FROM {_unit_free_inputs("c")} candle
 JOIN {_unit_free_inputs("b")} bar USING (symbol, timestamp, feature)
 GROUP BY feature
 """
+
+_TRIED_PERIODS = (3, 5, 6, 9, 12, 14, 20, 24, 26, 72)
+_SIGNALS = [
+    (indicator, str(n), columns, signal)
+    for n in _TRIED_PERIODS
+    for indicator, columns, signal in (
+        ("sma", sql.sma_columns((n,)), f"sma_{n} / nullif(price, 0)"),
+        ("ema", f"ema_{n}", f"ema_{n} / nullif(price, 0)"),
+        ("bollinger_bands", sql.band_columns(n), f"bb_upper_{n} / nullif(price, 0)"),
+        ("volatility", sql.volatility_columns(n), f"volatility_pct_{n}"),
+        ("rsi", sql.rsi_column(n), f"rsi_{n}"),
+        ("momentum", sql.momentum_columns((n,)), f"momentum_{n}"),
+    )
+] + [
+    ("macd", "3,9,4", sql.macd_columns(3, 9, 4), "macd_histogram / nullif(price, 0)"),
+    ("macd", "12,26,9", sql.macd_columns(12, 26, 9), "macd_histogram / nullif(price, 0)"),
+]
+_TRIALS = " UNION ALL ".join(
+    f"""SELECT {listed} AS listed, '{indicator}' AS indicator, '{setting}' AS setting,
+        count(*) AS pairs, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
+    FROM (SELECT {signal} AS x, (after - price) / nullif(price, 0) * 100 AS y
+          FROM (SELECT place, price, after, {columns} FROM averaged) WHERE place > 72)
+    WHERE x IS NOT NULL AND y IS NOT NULL"""
+    for listed, (indicator, setting, columns, signal) in enumerate(_SIGNALS)
+)
+INDICATOR_PERIOD_SEARCH = f"""
+WITH averaged AS MATERIALIZED
+    {sql.with_exponential_averages(sql.numbered(sql.CANDLE_PRICES, "timestamp"), _TRIED_PERIODS)}
+SELECT * EXCLUDE (listed), correlation IS NOT NULL AND 1 = row_number() OVER (
+    PARTITION BY indicator ORDER BY round(abs(correlation), 6) DESC NULLS LAST, listed) AS is_best
+FROM ({_TRIALS})
+"""
