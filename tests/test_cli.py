@@ -113,7 +113,7 @@ def test_raw_input_becomes_candles_features_and_forecasts(spark, tmp_path):
     timely = FolderTopic(spark, f"{tmp_path}/timely")
     trade_time = "timestamp_millis(bigint(get_json_object(string(value), '$.timestamp')))"
     published = FolderTopic(spark, f"{tmp_path}/trades").read()
-    timely.append(published.selectExpr("key", "value", f"{trade_time} AS appended_at"))
+    timely.publish(published.selectExpr("key", "value", f"{trade_time} AS appended_at"))
     source = f"--trade-topic {tmp_path}/timely --start earliest"
 
     run_until_caught_up(
