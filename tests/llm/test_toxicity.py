@@ -82,6 +82,14 @@ def test_new_and_disguised_texts_are_told_apart(spark, model):
     assert 0 <= min(scores) and max(scores) <= 1
 
 
+def test_ordinary_words_of_a_much_copied_toxic_text_are_not_held_against_others(spark):
+    copies = [f"{example(0)} {word}" for word in prose(1, 100)]
+    labels = [(number, 1, int(number % 5 == 0 or number >= 200)) for number in range(300)]
+    docs = documents(spark, [*map(example, range(200)), *copies])
+    model = learn_toxicity(docs, corpus_table(spark, "labels", labels))
+    assert model.lexicon.evidence(pa.array([text_of(prose(0, 40))])).tolist() == [0]
+
+
 def test_labels_of_one_class_reject_nothing(spark):
     docs = documents(spark, ["idiot"] * 9)
     model = learn_toxicity(docs, corpus_table(spark, "labels", [(n, 1, 1) for n in range(9)]))

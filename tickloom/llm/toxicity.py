@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import distinct, look_up, offsets_of, owners
-from tickloom.llm.chunks import chunks, with_computed
-from tickloom.llm.deobfuscation import CHUNK_BYTES, learn_character_model, restore, restore_text
+from tickloom.llm.arrays import as_lists, distinct, look_up, offsets_of, owners
+from tickloom.llm.bag_minhash import band_keys, shingle_bags, signatures
+from tickloom.llm.chunks import MEGABYTE, chunks, with_computed
+from tickloom.llm.deobfuscation import CHUNK_BYTES, learn_character_model, restore
 from tickloom.llm.tables import MAX_LABELS, label_sample
 from tickloom.llm.words import split_words
 from tickloom.session import materialize
@@ -27,9 +28,11 @@ PASSAGE_WORDS = 64
 # A word is known by itself and by its first bytes, which its inflections share.
 _STEM_BYTES = (4, 5, 6, 7)
 # A term must reach this G statistic, and be this many times as common in toxic documents.
-_MIN_SIGNIFICANCE, _MIN_RATIO = 16.0, 5.0
+_MIN_SIGNIFICANCE, _MIN_RATIO = 20.0, 5.0
 # Weights are tenths of a nat of that ratio. Beyond this ratio, terms are equally telling.
 _SURE_RATIO = 100.0
+# Examples that agree in one of this many short MinHash bands count as copies.
+_COPY_BANDS = 6
 
 
 @dataclass(frozen=True)
@@ -69,13 +72,14 @@ def learn_toxicity(
     """Learn characters from every text, and toxicity from `labels` (`doc_id`, `toxic` 0 or 1).
 
     The classifier is fitted on at most `max_labels` labelled documents, chosen by hash, and keeps
-    its `max_terms` most significant terms. Null labels are skipped, and a document with both
-    labels is toxic. Without examples of both classes the lexicon is empty and no score is over 0.5.
+    its `max_terms` most significant terms. Of copies it uses one, or else every word of a much
+    copied text would look telling. Null labels are skipped, and a document with both labels is
+    toxic. Without examples of both classes the lexicon is empty and no score is over 0.5.
     """
     characters = learn_character_model(docs)
     sample = label_sample(labels, F.col("toxic").cast("int") == 1, max_labels)
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
-    examples = materialize(restore_text(labelled, characters).select("restored", "label"), "toxic")
+    examples = _without_copies(materialize(_examples(labelled, characters), "examples"))
     lexicon = _learn_lexicon(examples, max_terms)
 
     def weigh(restored: pa.Array) -> list:
@@ -102,6 +106,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, "score double", score, max_bytes=CHUNK_BYTES)
 
 
+def _examples(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
+    """In place of each text: `restored`, its number of distinct words, and its MinHash bands."""
+
+    def prepare(texts: pa.Array) -> list:
+        restored, sizes, bands = restore(texts, characters), [], []
+        for part in chunks([pa.record_batch({"text": restored})], max_bytes=MEGABYTE // 4):
+            sizes.append(np.diff(shingle_bags(part["text"], 1).offsets))
+            slots = signatures(shingle_bags(part["text"], 5), 2 * _COPY_BANDS)
+            bands.append(band_keys(slots, _COPY_BANDS).ravel())
+        by_text = np.arange(len(texts) + 1) * _COPY_BANDS
+        return [restored, np.concatenate(sizes), as_lists(by_text, np.concatenate(bands))]
+
+    added = "restored string, n_distinct long, bands array<long>"
+    return with_computed(labelled, added, prepare, drops=["text"], max_bytes=CHUNK_BYTES)
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that are the first of their label in all their bands."""
+    entries = examples.select("doc_id", "label", F.explode("bands").alias("band"))
+    firsts = entries.groupBy("label", "band").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _COPY_BANDS)
+    # They are among the sampled labels, so their number is bounded.
+    return examples.join(F.broadcast(materialize(originals, "originals")), "doc_id", "left_semi")
+
+
 def _terms(vocabulary: pa.StringArray) -> np.ndarray:
     """One row of hashes for the whole words, and one for each length of stem."""
     words = split_words(vocabulary)
@@ -110,7 +139,7 @@ def _terms(vocabulary: pa.StringArray) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each chunk each term occurs."""
+    """Each term's uses in a chunk's toxic and clean documents. A word counts once per document."""
     for chunk in chunks(batches, "restored", CHUNK_BYTES):
         words = split_words(chunk["restored"])
         vocabulary, codes = words.vocabulary()
@@ -118,14 +147,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = distinct(owners(words.offsets) << 32 | codes)
         for hashes in _terms(vocabulary):
             terms, term_of_word = np.unique(hashes, return_inverse=True)
-            found = distinct(uses >> 32 << 32 | term_of_word[uses & 0xFFFFFFFF])
-            cells = 2 * (found & 0xFFFFFFFF) + is_toxic[found >> 32]
+            cells = 2 * term_of_word[uses & 0xFFFFFFFF] + is_toxic[uses >> 32]
             clean, toxic = np.bincount(cells, minlength=2 * len(terms)).reshape(-1, 2).T
             yield pa.record_batch([terms, toxic, clean], names=["term", "toxic", "clean"])
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    n_toxic, n_clean = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    uses = dict(examples.groupBy("label").agg(F.sum("n_distinct")).collect())
+    n_toxic, n_clean = uses.get(True), uses.get(False)
     if not n_toxic or not n_clean:
         return Lexicon(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
