@@ -1,46 +1,19 @@
 """BagMinHash estimates the weighted Jaccard similarity, and classes equal those of all pairs."""
 
-from collections import Counter
-from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    cluttered,
-    corpus_table,
-    documents,
-    prose,
-    spaced_words,
-    text_of,
-)
+from tests.llm.corpus import ODD_TEXTS, cluttered, corpus_table, documents, prose, text_of
+from tests.llm.overlap import bag, exact_classes, roots_of, similarity
 from tests.support import tuples
 from tickloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from tickloom.llm.components import connected_components
 from tickloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 
 
-def bag(text, size=5):
-    words = spaced_words((text or "").lower())
-    starts = range(max(len(words) - size + 1, 1) if words else 0)
-    return Counter(tuple(words[start : start + size]) for start in starts)
-
-
-def similarity(one, other):
-    return (one & other).total() / max((one | other).total(), 1)
-
-
-def roots_of(nodes, links):
-    roots = {node: node for node in nodes}
-    for one, other in links:
-        kept, gone = sorted((roots[one], roots[other]))
-        roots = {node: kept if root == gone else root for node, root in roots.items()}
-    return sorted(roots.items())
-
-
 def edited(words, random, edits):
     words = list(words)
     for place in random.sample(range(len(words)), edits):
@@ -95,11 +68,8 @@ def test_components_of_a_chain_and_of_a_hub_with_a_large_id(spark):
     ids=["usual", "all crowded"],
 )
 def test_classes_equal_those_of_comparing_all_pairs(spark, texts, settings):
-    bags = list(map(bag, texts))
-    pairs = combinations(range(len(texts)), 2)
-    links = [(one, other) for one, other in pairs if similarity(bags[one], bags[other]) >= 0.8]
     classes = near_duplicate_classes(cluttered(documents(spark, texts), "class_id"), settings)
-    assert tuples(classes) == roots_of(range(len(texts)), links)
+    assert tuples(classes) == exact_classes(dict(enumerate(texts)))
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):

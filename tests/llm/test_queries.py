@@ -1,10 +1,14 @@
-"""The corpus queries on the sample tables: against their SQL, or on held-out labels."""
+"""The corpus queries on the sample tables: against SQL, plain loops or held-out labels."""
+
+import os
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
-from tests.llm.corpus import write_corpus
-from tests.support import assert_same_rows, frame_of
+from tests.llm.corpus import sha256, write_corpus
+from tests.llm.overlap import exact_classes
+from tests.support import assert_same_rows, frame_of, tuples
 from tickloom.llm import queries, queries_sql
 from tickloom.llm.tables import CORPUS_SCHEMAS, read_corpus
 
@@ -24,6 +28,20 @@ def test_query_returns_what_its_statement_says(spark, archive, query):
     assert_same_rows(query(spark, archive), expected)
 
 
+def test_near_duplicates_are_those_of_an_exact_search(spark, archive):
+    texts = dict(tuples(read_corpus(spark, archive, "documents"), "doc_id", "text"))
+    found = tuples(queries.near_duplicates(spark, archive))
+    assert found == [(doc_id, root, doc_id == root) for doc_id, root in exact_classes(texts)]
+
+
+def test_token_digests_are_those_of_the_library(spark, archive):
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.CORPUS_VOCABULARY}")
+    for row in beside(queries.token_round_trip(spark, archive), archive, "documents").itertuples():
+        ids = library.encode(row.text, add_special_tokens=False).ids
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), sha256(" ".join(map(str, ids))))
+        assert row.decoded_sha256 == sha256(library.decode(ids, skip_special_tokens=False))
+
+
 def test_languages_of_held_out_documents(spark, archive):
     rows = beside(queries.languages(spark, archive), archive, "documents").query("held_out")
     assert (rows.lang_pred == rows.lang).mean() >= 0.97 and rows.score.between(0, 1).all()
