@@ -1,5 +1,6 @@
 """Restoring disguised words and scoring them. Insults and disguises are made up for the test."""
 
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -71,6 +72,15 @@ def test_decoding_finds_the_cheapest_of_all_paths():
         assert restore(pa.array([word]), costs).to_pylist() == [expected]
 
 
+def test_long_run_of_digits_and_signs_is_decoded_in_bounded_memory(model):
+    noise = "".join(Random(1).choices("0123456789*$", k=40_000))
+    tracemalloc.start()
+    (restored,) = restore(pa.array([f"{noise} 1d10t"]), model.characters).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert restored.endswith("idiot") and peak < 100e6
+
+
 def test_new_and_disguised_texts_are_told_apart(spark, model):
     long = prose(1, 50_000)
     toxic = [*map(example, range(500, 600, 5)), "1d10t, l o s e r ... stuuupid"]

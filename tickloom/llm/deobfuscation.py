@@ -10,6 +10,7 @@ character 4-gram model of the corpus. Costs are hundredths of a nat.
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, offsets_of, ranges
+from tickloom.llm.arrays import as_lists, offsets_of, ranges, run_offsets, stable_order
 from tickloom.llm.chunks import MEGABYTE, chunks, with_computed
 from tickloom.llm.words import (
     ALPHANUMERIC,
@@ -51,7 +52,9 @@ _TRUST_IN_LONGER_CONTEXT = 0.9
 # A character's setting, unless it is 0: second of a pair, later in a longer run, or the last.
 _DOUBLED, _STRETCHED, _LAST = 1, 2, 3
 _SPACE = ord(" ")
-_MAX_STEPS, _LATTICES_AT_ONCE = 64, 1 << 14
+_MAX_STEPS, _CHARACTERS_AT_ONCE = 64, 1 << 16
+# A word has a few states per character, but a long number would have thousands of hopeless ones.
+_BEAM_WIDTH = 32
 
 
 def learn_character_model(docs: DataFrame) -> np.ndarray:
@@ -158,6 +161,18 @@ def _readings(character: str, setting: int) -> list[tuple[str, int]]:
     return readings
 
 
+def _within_beam(lattice: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Marks the `_BEAM_WIDTH` cheapest states of each lattice. States are sorted by lattice."""
+    runs = run_offsets(lattice)
+    crowded = np.flatnonzero(np.diff(runs) > _BEAM_WIDTH)
+    sizes = np.diff(runs)[crowded]
+    states = ranges(runs[crowded], sizes)
+    ranked = states[stable_order(lattice[states] << 24 | cost[states])]
+    kept = np.ones(len(lattice), bool)
+    kept[ranked[ranges(0, sizes) >= _BEAM_WIDTH]] = False
+    return kept
+
+
 class _Lattices:
     """The arcs at every character of some stretches, each of which ends in a space."""
 
@@ -187,9 +202,8 @@ class _Lattices:
         starts = np.repeat(self._offsets[:-1], pieces) + _MAX_STEPS * ranges(0, pieces)
         lengths = np.diff(starts, append=self._offsets[-1])
         meant = np.zeros(len(self._kinds), np.uint32)
-        for first in range(0, len(starts), _LATTICES_AT_ONCE):
-            some = slice(first, first + _LATTICES_AT_ONCE)
-            for places, arcs in self._best_paths(starts[some], lengths[some], model):
+        for first, end in pairwise(run_offsets(starts // _CHARACTERS_AT_ONCE)):
+            for places, arcs in self._best_paths(starts[first:end], lengths[first:end], model):
                 meant[places] = self._points[arcs]
         return meant
 
@@ -215,6 +229,7 @@ class _Lattices:
             state = lattice * _CONTEXTS + context
             order = np.argsort(state << 24 | cost, kind="stable")
             best = order[np.diff(state[order], prepend=-1) != 0]
+            best = best[_within_beam(lattice[best], cost[best])]
             lattice, context, cost = lattice[best], context[best], cost[best]
             going, ended = np.flatnonzero(unfinished[best]), np.flatnonzero(~unfinished[best])
             trail.append((lattice, parent[best], arc[best], ended))
