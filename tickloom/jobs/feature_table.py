@@ -164,16 +164,15 @@ class FeatureTable:
 
     def _current_extents(self) -> DataFrame:
         """Per series and settled partition, its row count and last place. Recounts what changed."""
-        counted_version = self._extents.last_applied("rows")
-        if counted_version < self.table.version:
-            changed = self.table.partitions(written_after=counted_version)
+        partitions = self.table.partitions()
+        if changed := self.table.partitions(written_after=self._extents.last_applied("rows")):
             extents = (
                 self.table.settled(changed)
                 .groupBy(*self.series.key, self.table.partition.alias("partition"))
                 .agg(F.count("*").alias("rows"), F.max(self.series.place).alias("last_place"))
             )
-            if unchanged := sorted(set(self.table.partitions()) - set(changed)):
+            if unchanged := sorted(set(partitions) - set(changed)):
                 still_valid = self._extents.read().where(F.col("partition").isin(unchanged))
                 extents = extents.unionByName(still_valid)
             self._extents.replace(extents, Delivery("rows", self.table.version))
-        return self._extents.read()
+        return self._extents.read().where(F.col("partition").isin(partitions))
