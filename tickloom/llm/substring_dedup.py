@@ -23,6 +23,7 @@ from tickloom.llm.arrays import as_binary, flat_bytes, mix, owners, run_offsets,
 from tickloom.llm.chunks import MEGABYTE, chunks, numbered, unused_name, with_computed
 from tickloom.llm.parcels import PARCEL, pack, per_shard, shard_of, unpack
 from tickloom.llm.words import Words, sequence_hashes, split_words
+from tickloom.session import materialize
 
 _FINGERPRINT = np.dtype([("hash", "<u8"), ("check", "<u4")])
 _CHUNK_BYTES = 4 * MEGABYTE
@@ -78,13 +79,16 @@ def remove_repeated_passages(
             return pa.table(pack(shard_of(mix(doc_ids), shards), named, doc_ids))
 
         replies = per_shard(parcels, shards, reply, PARCEL)
-        by_doc = replies.groupBy("shard").applyInArrow(_by_document, "doc_id long, keys binary")
+        return replies.groupBy("shard").applyInArrow(_by_document, "doc_id long, keys binary")
+
+    def beside_docs(replies: DataFrame) -> DataFrame:
         # Both uses of this join pass on every column, so that they share one shuffle of `docs`.
-        return docs.join(by_doc.toDF("doc_id", keys), "doc_id", "left")
+        return docs.join(replies.toDF("doc_id", keys), "doc_id", "left")
 
     sketches = _sparse_sketches(texts, window, shards)
     suspects = ask(sketches, lambda shard: _estimated_repeats(shard, sketch_width))
-    condemned = ask(_fingerprints(suspects, window, shards), _later_occurrences)
+    suspects = beside_docs(materialize(suspects, "suspect-windows"))
+    condemned = beside_docs(ask(_fingerprints(suspects, window, shards), _later_occurrences))
 
     def cut(chunk: pa.Array, replies: pa.BinaryArray) -> list:
         all_words = split_words(chunk)
