@@ -11,7 +11,7 @@ from tickloom.operators.candles import CANDLE_KEY, newest_candles, stitch_pages
 from tickloom.operators.trades import first_deliveries, watched_trades
 from tickloom.plans.inputs import watched_symbols
 from tickloom.schemas import CANDLE, TRADE
-from tickloom.session import work_folder
+from tickloom.session import on_all_cores, work_folder
 from tickloom.sources.archive import read_archive
 from tickloom.sources.feed import REJECTED_FRAME, accepted_trades, classify_frames
 from tickloom.sources.logs import Log
@@ -109,7 +109,8 @@ def trade_messages_parse(spark: SparkSession, archive: str) -> DataFrame:
     Nothing is dropped, so each row can be traced to its partition and offset. This is the decoding
     that all streams start from.
     """
-    decoded = decode_trades(read_archive(spark, archive, "trade_messages"))
+    messages = read_archive(spark, archive, "trade_messages")
+    decoded = decode_trades(on_all_cores(messages, "log_offset"))
     return decoded.select("log_partition", "log_offset", "message_key", *TRADE.names)
 
 
@@ -119,7 +120,8 @@ def candle_pages_decode(spark: SparkSession, archive: str) -> DataFrame:
     One row per page and `position`, so a candle that several runs fetched appears once for each.
     Only the body counts: a cut-off answer gives no rows, whatever its HTTP status.
     """
-    return page_candles(page_elements(read_archive(spark, archive, "candle_pages")))
+    pages = read_archive(spark, archive, "candle_pages")
+    return page_candles(page_elements(on_all_cores(pages, "page_id")))
 
 
 def candles_dedup(spark: SparkSession, archive: str) -> DataFrame:

@@ -83,6 +83,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """A scan, spread by `key` if it has fewer parts than there are cores. For costly decoding."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Handed over through Arrow, they need no Python worker to read."""
     columns = {name: [row[name] for row in rows] for name in schema.names}
