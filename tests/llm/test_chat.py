@@ -12,6 +12,8 @@ from tickloom.llm.bpe import load_vocabulary
 from tickloom.llm.chat import digest_conversations, format_conversations, parse_window, unescape
 
 BUDGET, HISTORY = 120, 40
+# A segment of this many turns holds any of the conversations whole.
+WHOLE = 16_384
 CONTROLS = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", "\\", "<\\|end|>\\\\", "😀<"]
 
 
@@ -36,16 +38,23 @@ def conversations():
         3: [(-1, "system", text_of(prose(1, 100))), *talk(4)],
         4: [(0, "system", "Alone.")],
         5: [(-1, CONTROLS[1], "odd"), *((n, "assistant", text) for n, text in enumerate(CONTROLS))],
+        6: [(place // 50, "system", f"{place:03}") for place in range(170)],
+        7: [(place, "", "") for place in range(96)],
         None: [(0, None, None), *[(0, "assistant", "a")] * 2, (0, "user", ""), (None, "user", "z")],
     }
 
 
+@pytest.fixture(scope="module", params=[WHOLE, 48, 14])
+def segment_turns(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def windows(spark, vocabulary, conversations):
+def windows(spark, vocabulary, conversations, segment_turns):
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     Random(1).shuffle(rows)
     turns = cluttered(corpus_table(spark, "conversations", rows), "tokens", "start", "position")
-    formatted = format_conversations(turns, vocabulary, BUDGET, HISTORY)
+    formatted = format_conversations(turns, vocabulary, BUDGET, HISTORY, segment_turns)
     return spark.createDataFrame(formatted.toArrow())
 
 
@@ -59,11 +68,14 @@ def test_reading_back_gives_every_turn_and_every_target_once(windows, conversati
         whole = "".join(f"{role}\n{text}\n" for role, text in spoken(turns))
         loss = "".join(text for role, text in spoken(turns) if role == "assistant")
         expected[conv_id] = (len(turns), sha256(whole), len(loss), sha256(loss))
-    assert {row[0]: row[1:5] for row in tuples(digest_conversations(windows))} == expected
+    for arranged in (windows, windows.repartition(3), windows.orderBy(windows.position.desc())):
+        digests = tuples(digest_conversations(arranged))
+        assert {row[0]: row[1:5] for row in digests} == expected
+        assert len(digests) == len(expected)
 
 
 def test_windows_keep_the_budget_the_system_turn_and_what_history_fits(
-    windows, conversations, vocabulary
+    windows, conversations, vocabulary, segment_turns
 ):
     ordered = sorted(windows.collect(), key=lambda row: (row.conv_id or 0, row.position))
     for conv_id, own in groupby(ordered, key=lambda row: row.conv_id):
@@ -88,7 +100,11 @@ def test_windows_keep_the_budget_the_system_turn_and_what_history_fits(
             assert room >= 0 and (not left_out or tokens[left_out[-1]] > room)
             targets = [unescape(window.text[start:end]) for start, end in window.loss_spans]
             assert targets == [text for role, text in new if role == "assistant"]
+            assert (window.position, window.n_new_turns) == (done, len(new))
             done += len(new)
+            assert window.is_last == (done == len(turns))
+            if segment_turns == WHOLE and not window.is_last:
+                assert window.n_tokens + tokens[turns[done]] > BUDGET
         assert done == len(turns)
 
 
@@ -98,8 +114,27 @@ def test_no_control_string_of_a_text_survives(windows):
         assert text.count("<|") == 3 * len(parse_window(text))
 
 
+def test_later_system_turns_are_not_repeated_even_without_history(spark, vocabulary):
+    rows = [(1, turn, "system" if turn else "user", str(turn)) for turn in range(9)]
+    turns = corpus_table(spark, "conversations", rows)
+    windows = format_conversations(turns, vocabulary, history=0, segment_turns=3)
+    found = tuples(windows, "position", "n_repeated_turns", "n_new_turns")
+    assert sorted(found) == [(0, 0, 3), (3, 0, 3), (6, 0, 3)]
+
+
+def test_one_long_conversation_is_spread_over_the_tasks(spark, vocabulary, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = spark.range(8000).selectExpr("1L AS conv_id", "id AS turn", "'user' role", "'hi' text")
+    windows = format_conversations(turns, vocabulary, BUDGET, HISTORY, segment_turns=64)
+    loads = windows.selectExpr("spark_partition_id() AS task", "n_new_turns").groupBy("task")
+    loads = [load for _, load in loads.sum("n_new_turns").collect()]
+    assert sum(loads) == 8000 and max(loads) < 4000
+
+
 def test_no_turns_give_no_windows(spark, vocabulary):
     turns = corpus_table(spark, "conversations", [])
     assert digest_conversations(format_conversations(turns, vocabulary)).count() == 0
     with pytest.raises(ValueError, match="less than the budget"):
         format_conversations(turns, vocabulary, budget=10, history=10)
+    with pytest.raises(ValueError, match="a segment needs more"):
+        format_conversations(turns, vocabulary, history=30, segment_turns=10)

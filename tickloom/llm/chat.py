@@ -1,14 +1,18 @@
 """Formatting conversations as training windows that fit a token budget.
 
-Prefix sums of the turns' tokens lay each conversation out on a line, and a grid on that line cuts
-it between turns. No cut depends on the one before it, so even one endless conversation is spread
-over many tasks, and no group ever holds more than a window.
+Prefix sums of the turns' tokens choose each window: the history that fits, then as many new turns
+as fit. The turns are shuffled once, and a task holds one window of them at a time. A long
+conversation is first cut into segments, by counting rows alone, and each segment gets a copy of the
+system turn and of the turns just before it. So even one endless conversation uses many tasks.
 """
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import accumulate, chain, groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.bpe import Vocabulary
-from tickloom.llm.chunks import MEGABYTE, chunks, with_computed
+from tickloom.llm.chunks import MEGABYTE, chunks
 from tickloom.session import materialize
 
 # A turn is TURN, its role, TEXT, its text and END. Each marker counts as one token.
@@ -27,13 +31,34 @@ _MARKER_TOKENS = 3
 # A backslash, or the first character of <|...|>, <s>, </s>, [INST] or [/INST].
 _CONTROL = r"\\|<(?=\||/?s>)|\[(?=/?INST\])"
 _TURN_PATTERN = re.compile("(.*?)".join(map(re.escape, (TURN, TEXT, END))), re.DOTALL)
-_BLOCK_TURNS = 1024
+# Turns are counted in blocks of turn numbers, of which this many fill a segment.
+_BLOCKS_PER_SEGMENT = 16
+# What a turn is to a segment, in the order in which the segment reads them.
+_SYSTEM_COPY, _HISTORY_COPY, _OWN = range(3)
+_BATCH_ROWS = 4096
+_WINDOW = (
+    "position long, text string, n_tokens long, n_repeated_turns long, n_new_turns long,"
+    " loss_spans array<struct<start: int, end: int>>, over_budget boolean, is_last boolean"
+)
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
     " formatted_chars long, n_windows long"
 )
 
 
+class _Turn(NamedTuple):
+    """An escaped turn in one segment. `block_start` counts the turns before its block."""
+
+    conv_id: object
+    segment: int
+    kind: int
+    block_start: int
+    more_blocks: bool
+    role: str
+    text: str
+    tokens: int
+
+
 def escape(text: Column) -> Column:
     """Put a backslash into each control string, after its first character, and double any other."""
     return F.regexp_replace(text, _CONTROL, r"$0\\")
@@ -50,16 +75,23 @@ def parse_window(text: str) -> list[tuple[str, str]]:
 
 
 def format_conversations(
-    turns: DataFrame, vocabulary: Vocabulary, budget: int = 2048, history: int = 512
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    budget: int = 2048,
+    history: int = 512,
+    segment_turns: int = 16_384,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into windows of at most `budget` tokens.
 
     Every turn is new in exactly one window. Before its new turns, a window repeats the system
     turn that opens the conversation, if there is one, and the whole turns that fit into `history`
-    tokens. A window has `conv_id`; `position`, the tokens before its first new turn; `text`;
-    `n_tokens`; `n_repeated_turns`; and `loss_spans`, the half-open ranges of code points that hold
-    the texts of its new assistant turns. Turns are never cut: one that doesn't fit beside the
-    system turn gets a window of its own, marked `over_budget`.
+    tokens. It ends where the next turn doesn't fit, or where a segment of about `segment_turns`
+    turns ends. Turns are never cut: one that doesn't fit beside the system turn gets a window of
+    its own, marked `over_budget`.
+
+    A window has `conv_id`; `position`, the number of turns before its first new one; `text`;
+    `n_tokens`; `n_repeated_turns`; `n_new_turns`; `loss_spans`, the half-open ranges of code points
+    that hold the texts of its new assistant turns; and `is_last`, if it ends its conversation.
 
     Rows are ordered by turn, nulls last, then by role and text. Repeated rows are repeated turns.
     A null role or text is empty, and rows without `conv_id` are one conversation. Other columns
@@ -67,61 +99,62 @@ def format_conversations(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    placed = materialize(_place_on_grid(_counted(turns, vocabulary), budget, history), "turns")
-    is_system = F.col("start") < F.col("system_tokens")
-    system = placed.where(is_system).select("conversation", _formatted().alias("system"))
-
-    members = (
-        _windows(placed, budget, history)
-        .join(placed, ["conversation", "cell"])
-        .where(F.col("start").between(F.col("reach"), F.col("last_start")))
-    )
-    is_new = F.col("start") >= F.col("position")
-    part = F.struct(
-        "start",
-        _formatted().alias("text"),
-        F.when(is_new & (F.col("role") == "assistant"), F.length("text")).alias("loss_chars"),
-    )
-    windows = members.groupBy("conversation", "position").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum("tokens").alias("tokens"),
-        F.max("system_tokens").alias("system_tokens"),
-        F.count_if(~is_new).alias("history_turns"),
-    )
+    history_turns = history // _MARKER_TOKENS
+    if segment_turns <= history_turns:
+        raise ValueError(f"a segment needs more than the {history_turns} turns of a history")
+    schema = StructType([turns.select("conv_id").schema[0], *StructType.fromDDL(_WINDOW)])
+    arrow_schema = to_arrow_schema(schema)
 
-    repeats_system = (F.col("position") > 0) & F.col("system").isNotNull()
-    opening = F.when(repeats_system, F.col("system")).otherwise("")
-    n_tokens = F.col("tokens") + F.when(repeats_system, F.col("system_tokens")).otherwise(0)
-    return windows.join(system, "conversation", "left").select(
-        "conversation.conv_id",
-        "position",
-        F.concat(opening, F.array_join("parts.text", "")).alias("text"),
-        n_tokens.alias("n_tokens"),
-        (F.col("history_turns") + repeats_system.cast("long")).alias("n_repeated_turns"),
-        _loss_spans(F.col("parts"), F.length(opening)).alias("loss_spans"),
-        (n_tokens > budget).alias("over_budget"),
-    )
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = groupby(_counted(batches, vocabulary), attrgetter("conv_id", "segment"))
+        windows = (window for _, own in segments for window in _windows(own, budget, history))
+        return _batched(windows, arrow_schema)
+
+    placed = _in_segments(turns, segment_turns, history_turns).repartition("conv_id", "segment")
+    order = ["conv_id", "segment", "kind", F.asc_nulls_last("turn"), "role", "text"]
+    return placed.sortWithinPartitions(*order).mapInArrow(cut, schema)
 
 
 def digest_conversations(windows: DataFrame) -> DataFrame:
     """Read formatted windows back, and digest each conversation to show that nothing is lost.
 
     `turns_sha256` covers role, newline, text and newline of each of its `n_turns`. `loss_sha256`
-    and `loss_chars` cover the unescaped text under the loss masks. SHA-256 can't be split, so a
-    conversation's windows stream through one task, in constant memory.
+    and `loss_chars` cover the unescaped text under the loss masks. Windows may come in any order.
+    A conversation whose windows all lie side by side is digested there. The others are shuffled,
+    and as SHA-256 can't be split, each streams through one task, in constant memory.
     """
-    schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    digests = StructType.fromDDL(_DIGESTS)
+    mixed = StructType()
+    for field in windows.schema:
+        mixed.add(field.name, field.dataType)
+    mixed.add("digests", digests)
+    schema = StructType([windows.schema["conv_id"], *digests])
+    arrow_mixed, arrow_schema = to_arrow_schema(mixed), to_arrow_schema(schema)
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for chunk in chunks(batches, max_bytes=4 * MEGABYTE):
+            for conv_id, run in groupby(chunk.to_pylist(), itemgetter("conv_id")):
+                own = list(run)
+                yield from [{"conv_id": conv_id, "digests": _digest(own)}] if _whole(own) else own
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
-        conversations = groupby(rows, key=lambda row: row["conv_id"])
-        digests = ({"conv_id": conv_id, **_digest(own)} for conv_id, own in conversations)
-        while some := list(islice(digests, 4096)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            first = next(own)
+            yield {"conv_id": conv_id, **(first["digests"] or _digest(chain([first], own)))}
+
+    return (
+        windows.mapInArrow(lambda batches: _batched(digest_whole(batches), arrow_mixed), mixed)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "position")
+        .mapInArrow(lambda batches: _batched(digest_rest(batches), arrow_schema), schema)
+    )
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInArrow(read_back, schema)
+
+def _whole(windows: list[dict]) -> bool:
+    """Whether these are all windows of a conversation, in order."""
+    positions = accumulate((window["n_new_turns"] for window in windows[:-1]), initial=0)
+    return windows[-1]["is_last"] and [window["position"] for window in windows] == [*positions]
 
 
 def _digest(windows: Iterable[dict]) -> dict:
@@ -140,93 +173,143 @@ def _digest(windows: Iterable[dict]) -> dict:
     return {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _formatted() -> Column:
-    return F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END))
-
+def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that are bounded in rows and in the length of `text`."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row.get("text", ""))
+        if len(some) == _BATCH_ROWS or size >= MEGABYTE:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, size = [], 0
+    if some:
+        yield pa.RecordBatch.from_pylist(some, schema)
 
-def _counted(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The escaped turns with their `tokens`. As a struct, `conversation` joins even if null."""
 
-    def count(texts: pa.Array, roles: pa.Array) -> list:
-        lengths = vocabulary.encode(pa.concat_arrays([texts, roles])).value_lengths().to_numpy()
-        return [lengths.reshape(2, -1).sum(axis=0, dtype="int64") + _MARKER_TOKENS]
+def _in_segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
+    """Each escaped turn in its own `segment`, and copies of it in those that may repeat it.
 
-    escaped = turns.select(
+    As a struct, `conversation` joins even if its id is null.
+    """
+    block = F.floor(F.col("turn") / max(segment_turns // _BLOCKS_PER_SEGMENT, 1))
+    turns = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / _BLOCK_TURNS), F.lit(2**63 - 1)).alias("block"),
+        F.coalesce(block, F.lit(2**63 - 1)).alias("block"),
         "turn",
         *(escape(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    counted = with_computed(escaped, "tokens long", count, ["text", "role"], max_bytes=4 * MEGABYTE)
-    return materialize(counted, "turn-tokens")
-
-
-def _place_on_grid(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Add each turn's `start` in tokens, the grid's `stride`, and the `cell` in which it starts.
-
-    The prefix sum has two levels: over the totals of blocks of turns, and within each block.
-    """
-    blocks = turns.groupBy("conversation", "block").agg(
-        F.sum("tokens").alias("tokens"),
-        F.min_by(F.struct("role", "tokens"), F.struct("turn", "role", "text")).alias("opening"),
-    )
-    so_far = (W.unboundedPreceding, W.currentRow)
-    by_block = W.partitionBy("conversation").orderBy("block").rowsBetween(*so_far)
-    system_tokens = F.when(F.col("opening.role") == "system", F.col("opening.tokens")).otherwise(0)
-    blocks = blocks.select(
-        "conversation",
-        "block",
-        (F.sum("tokens").over(by_block) - F.col("tokens")).alias("block_start"),
-        F.first(system_tokens).over(by_block).alias("system_tokens"),
+    # Once they are stored, Spark knows whether these are few enough to broadcast.
+    blocks = materialize(_late_blocks(turns, segment_turns, history_turns), "chat-blocks")
+    is_copy = F.col("segment") != F.col("home")
+    placed = (
+        turns.join(blocks, ["conversation", "block"], "left")
+        .withColumn("segment", F.explode_outer("segments"))
+        .withColumn("kind", F.when(is_copy, _HISTORY_COPY).otherwise(_OWN))
     )
-    in_block = W.partitionBy("conversation", "block").orderBy("turn", "role", "text")
-    before = F.sum("tokens").over(in_block.rowsBetween(*so_far)) - F.col("tokens")
     return (
-        turns.join(blocks, ["conversation", "block"])
-        .withColumn("start", F.col("block_start") + before)
-        .withColumn("stride", F.greatest(budget - history - F.col("system_tokens"), F.lit(1)))
-        .withColumn("cell", F.expr("start DIV stride"))
-        .drop("block", "block_start", "turn")
+        placed.unionByName(_system_copies(turns, blocks), allowMissingColumns=True)
+        .fillna({"segment": 0, "block_start": 0, "more_blocks": False})
+        .select("conversation.conv_id", "turn", *_Turn._fields[1:-1])
     )
 
 
-def _windows(placed: DataFrame, budget: int, history: int) -> DataFrame:
-    """Each window once per cell that it draws from. It holds the turns that start from `reach` on.
-
-    The turns that end in one cell are new together. The first of them may have begun in an earlier
-    cell; if so early that they might not all fit, it is a window of its own.
-    """
-    end = F.col("start") + F.col("tokens")
-    last_cell = F.expr("(start + tokens - 1) DIV stride")
-    room = budget - F.col("system_tokens")
-    alone = (last_cell + 1) * F.col("stride") - F.col("start") > room
-    spans = placed.groupBy("conversation", "stride", "system_tokens", last_cell, alone).agg(
-        F.min("start").alias("position"),
-        F.max("start").alias("last_start"),
-        F.max(end).alias("end"),
+def _late_blocks(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
+    """The blocks that a later segment than the first reads: their `home`, and all `segments`."""
+    in_order = W.partitionBy("conversation").orderBy("block")
+    counted = turns.groupBy("conversation", "block").count()
+    blocks = counted.select(
+        "*",
+        F.sum("count").over(in_order).alias("end"),
+        F.first("block").over(in_order).alias("first_block"),
+        F.lead("block").over(in_order).isNotNull().alias("more_blocks"),
     )
-    earliest = F.greatest(F.col("position") - history, F.col("end") - room, "system_tokens")
-    return spans.withColumn("reach", F.least("position", earliest)).selectExpr(
-        "conversation",
-        "position",
-        "reach",
-        "last_start",
-        "explode(sequence(reach DIV stride, last_start DIV stride)) AS cell",
+    readers = f"sequence(end DIV {segment_turns}, (end + {history_turns}) DIV {segment_turns})"
+    return (
+        blocks.where(F.col("end") + history_turns >= segment_turns)
+        .withColumn("block_start", F.col("end") - F.col("count"))
+        .withColumn("home", F.expr(f"block_start DIV {segment_turns}"))
+        .withColumn("segments", F.array_union(F.array("home"), F.expr(readers)))
+        .drop("count", "end")
     )
 
 
-def _loss_spans(parts: Column, opening_chars: Column) -> Column:
-    """Where the text of each part with `loss_chars` lies in the window."""
+def _system_copies(turns: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The system turn that opens a conversation, once for each of its later segments."""
+    later = blocks.where("home > 0").selectExpr(
+        "conversation", "first_block AS block", "home AS segment"
+    )
+    return (
+        turns.join(later.drop("segment").distinct(), ["conversation", "block"], "left_semi")
+        .groupBy("conversation")
+        .agg(F.min(F.struct("turn", "role", "text")).alias("opening"))
+        .where("opening.role = 'system'")
+        .join(later.distinct(), "conversation")
+        .select("conversation", "segment", F.lit(_SYSTEM_COPY).alias("kind"), "opening.*")
+    )
 
-    def advance(state: Column, part: Column) -> Column:
-        chars = state["chars"] + F.length(part["text"])
-        end = chars - len(END)
-        span = F.struct((end - part["loss_chars"]).alias("start"), end.alias("end"))
-        spans = F.when(part["loss_chars"].isNull(), state["spans"])
-        spans = spans.otherwise(F.array_append(state["spans"], span))
-        return F.struct(chars.alias("chars"), spans.alias("spans"))
 
-    nothing = F.struct(opening_chars, F.array()).cast(
-        "struct<chars: int, spans: array<struct<start: int, end: int>>>"
-    )
-    return F.aggregate(parts, nothing, advance)["spans"]
+def _counted(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[_Turn]:
+    """The rows as turns, with the number of their tokens."""
+    for chunk in chunks(batches, max_bytes=4 * MEGABYTE):
+        encoded = vocabulary.encode(pa.concat_arrays([chunk["text"], chunk["role"]]))
+        tokens = encoded.value_lengths().to_numpy().reshape(2, -1).sum(axis=0) + _MARKER_TOKENS
+        columns = (chunk[name].to_numpy(zero_copy_only=False) for name in _Turn._fields[1:-1])
+        values = (column.tolist() for column in (*columns, tokens))
+        yield from map(_Turn, chunk["conv_id"].to_pylist(), *values)
+
+
+def _windows(segment: Iterator[_Turn], budget: int, history: int) -> Iterator[dict]:
+    """The windows of one segment, whose turns come in order."""
+    first = next(segment)
+    system = [first] if first.role == "system" and first.kind != _HISTORY_COPY else []
+    room = budget - sum(turn.tokens for turn in system)
+    # The system turn's tokens are already taken off the room, also in the window where it is new.
+    turns = chain([first._replace(tokens=0) if system else first], segment)
+    position = None
+    for repeated, new, is_last in _spans(turns, room, history):
+        position = new[0].block_start if position is None else position
+        n_tokens = budget - room + sum(turn.tokens for turn in (*repeated, *new))
+        repeated = system + repeated if position else []
+        text, loss_spans = _formatted(repeated, new)
+        yield {
+            "conv_id": first.conv_id,
+            "position": position,
+            "text": text,
+            "n_tokens": n_tokens,
+            "n_repeated_turns": len(repeated),
+            "n_new_turns": len(new),
+            "loss_spans": loss_spans,
+            "over_budget": n_tokens > budget,
+            "is_last": is_last and not new[-1].more_blocks,
+        }
+        position += len(new)
+
+
+def _spans(
+    turns: Iterable[_Turn], room: int, history: int
+) -> Iterator[tuple[list[_Turn], list[_Turn], bool]]:
+    """Each window's history and new turns, which share `room` tokens, and whether it is last."""
+    held, sums, n_repeated = [], [0], 0
+    for turn in turns:
+        if turn.kind == _SYSTEM_COPY:
+            continue
+        end = sums[-1] + turn.tokens
+        if n_repeated < len(held) and end - sums[0] > room:
+            yield held[:n_repeated], held[n_repeated:], False
+            n_repeated = len(held)
+        if n_repeated == len(held):
+            reach = bisect_left(sums, max(sums[-1] - history, end - room), hi=len(held))
+            del held[:reach], sums[:reach]
+            n_repeated = len(held) + (turn.kind == _HISTORY_COPY)
+        held.append(turn)
+        sums.append(end)
+    if n_repeated < len(held):
+        yield held[:n_repeated], held[n_repeated:], True
+
+
+def _formatted(repeated: list[_Turn], new: list[_Turn]) -> tuple[str, list[tuple[int, int]]]:
+    """A window's text, and where the texts of its new assistant turns lie in it."""
+    parts = [f"{TURN}{turn.role}{TEXT}{turn.text}{END}" for turn in (*repeated, *new)]
+    ends = [end - len(END) for end in accumulate(map(len, parts))][len(repeated) :]
+    targets = ((turn, end) for turn, end in zip(new, ends) if turn.role == "assistant")
+    return "".join(parts), [(end - len(turn.text), end) for turn, end in targets]
