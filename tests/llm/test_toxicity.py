@@ -17,6 +17,10 @@ from tickloom.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 INSULTS = ["idiot", "stupid", "loser", "worthless", "moron"]
 DISGUISES = {
     "1d10t": "idiot",
+    "1d107 1053r m0r0n 57up1d": "idiot loser moron stupid",
+    "1 0 5 3 r": "loser",
+    "m о r о n": "moron",
+    "good 1053 $5 10:45 good": "good good",
     "$tup!d": "stupid",
     "l.o.s.e.r": "loser",
     "Good m o r o n, good": "good moron good",
@@ -75,7 +79,7 @@ def test_decoding_finds_the_cheapest_of_all_paths():
 def test_long_run_of_digits_and_signs_is_decoded_in_bounded_memory(model):
     noise = "".join(Random(1).choices("0123456789*$", k=40_000))
     tracemalloc.start()
-    (restored,) = restore(pa.array([f"{noise} 1d10t"]), model.characters).to_pylist()
+    (restored,) = restore(pa.array([f"{noise} a{noise} 1d10t"]), model.characters).to_pylist()
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert restored.endswith("idiot") and peak < 100e6

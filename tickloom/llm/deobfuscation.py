@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, offsets_of, ranges, run_offsets, stable_order
+from tickloom.llm.arrays import as_lists, offsets_of, ranges, row_sums, run_offsets, stable_order
 from tickloom.llm.chunks import MEGABYTE, chunks, with_computed
 from tickloom.llm.words import (
     ALPHANUMERIC,
@@ -36,12 +36,17 @@ LOOK_ALIKES = {
     "9": "g", "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i",
 }
+# The look-alikes that are also everyday punctuation.
+_PUNCTUATION = "!(*+|"
 CHUNK_BYTES = 4 * MEGABYTE
 
 # What the channel charges for each kind of reading.
 _LOOK_ALIKE, _FALSE_ACCENT = 200, 600
 _DOUBLED_BY_MISTAKE, _STRETCHED_FOR_EFFECT = 500, 30
 _STRAY_SEPARATOR, _SEPARATOR_ENDS_WORD = 100, 150
+# Charged on top for taking any other look-alike among letters as a separator. A skipped character
+# costs nothing under the model, so "1d107" would otherwise be cheapest as "d".
+_UNLIKELY_SEPARATOR = 700
 
 # The model's symbols: the end of a word, a to z, and five that all other letters share.
 _SYMBOLS, _ORDER = 32, 4
@@ -49,9 +54,12 @@ _WORD_END, _NOTHING = 0, -1
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _TRUST_IN_LONGER_CONTEXT = 0.9
 
-# A character's setting, unless it is 0: second of a pair, later in a longer run, or the last.
-_DOUBLED, _STRETCHED, _LAST = 1, 2, 3
+# A character's setting, unless it is 0: second of a pair, later in a longer run, the last of its
+# stretch, or part of a stretch without any letter, such as a number.
+_DOUBLED, _STRETCHED, _LAST, _WITHOUT_LETTERS = 1, 2, 3, 4
 _SPACE = ord(" ")
+# How many bytes a character has, by its first one.
+_UTF8_WIDTH = (1 + np.digitize(np.arange(256), [0xC0, 0xE0, 0xF0])).astype(np.uint8)
 _MAX_STEPS, _CHARACTERS_AT_ONCE = 64, 1 << 16
 # A word has a few states per character, but a long number would have thousands of hopeless ones.
 _BEAM_WIDTH = 32
@@ -128,9 +136,10 @@ def _symbol(character: str) -> int:
 def _join_spaced_letters(words: Words) -> Words:
     """Make one stretch of three or more lone characters. Punctuation may follow the last."""
     is_alphanumeric = np.frombuffer(ALPHANUMERIC, bool)
+    seconds = words.starts + _UTF8_WIDTH[words.data[words.starts]]
     continues = np.zeros(len(words.starts) + 1, bool)
-    continues[1:-1] = (words.ends - words.starts == 1)[:-1]
-    continues[:-1] &= ~is_alphanumeric[words.data[words.starts + 1]]
+    continues[1:-1] = (words.ends == seconds)[:-1]
+    continues[:-1] &= ~is_alphanumeric[words.data[seconds]]
     continues[words.offsets] = False
     continues[1:-1] &= continues[:-2] | continues[2:]
     return replace(
@@ -146,7 +155,9 @@ def _readings(character: str, setting: int) -> list[tuple[str, int]]:
     if setting == _LAST:
         return [(" ", 0)]
     is_letter = _symbol(character) != _WORD_END
-    readings = [(character, 0) if is_letter else (" ", _SEPARATOR_ENDS_WORD)]
+    suggests_letter = character in LOOK_ALIKES and character not in _PUNCTUATION
+    surcharge = _UNLIKELY_SEPARATOR if suggests_letter and setting != _WITHOUT_LETTERS else 0
+    readings = [(character, 0) if is_letter else (" ", _SEPARATOR_ENDS_WORD + surcharge)]
     disguise = _FALSE_ACCENT if is_letter else _LOOK_ALIKE
     readings += [(letter, disguise) for letter in LOOK_ALIKES.get(character, "")]
     base = unicodedata.normalize("NFKD", character)[0].lower()
@@ -155,7 +166,7 @@ def _readings(character: str, setting: int) -> list[tuple[str, int]]:
     if setting == _STRETCHED:
         readings.append(("", _STRETCHED_FOR_EFFECT))
     elif not is_letter:
-        readings.append(("", _STRAY_SEPARATOR))
+        readings.append(("", _STRAY_SEPARATOR + surcharge))
     elif setting == _DOUBLED:
         readings.append(("", _DOUBLED_BY_MISTAKE))
     return readings
@@ -180,9 +191,11 @@ class _Lattices:
         repeats = np.zeros(len(points) + 2, bool)
         repeats[2:-1] = points[1:] == points[:-1]
         settings = repeats[1:-1] * np.where(repeats[:-2] | repeats[2:], _STRETCHED, _DOUBLED)
+        letters = row_sums(classify(points, _symbol) != _WORD_END, offsets)
+        settings[np.repeat(letters == 0, np.diff(offsets))] = _WITHOUT_LETTERS
         settings[offsets[1:] - 1] = _LAST
-        coded = pa.array(points * 4 + settings.astype(np.uint32)).dictionary_encode()
-        choices = [_readings(chr(kind // 4), kind % 4) for kind in coded.dictionary.to_pylist()]
+        coded = pa.array(points * 8 + settings.astype(np.uint32)).dictionary_encode()
+        choices = [_readings(chr(kind // 8), kind % 8) for kind in coded.dictionary.to_pylist()]
         arcs = [
             (ord(meant), _symbol(meant), cost) if meant else (0, _NOTHING, cost)
             for readings in choices
