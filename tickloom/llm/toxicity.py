@@ -29,8 +29,9 @@ PASSAGE_WORDS = 64
 _STEM_BYTES = (4, 5, 6, 7)
 # A term must reach this G statistic, and be this many times as common in toxic documents.
 _MIN_SIGNIFICANCE, _MIN_RATIO = 20.0, 5.0
-# Weights are tenths of a nat of that ratio. Beyond this ratio, terms are equally telling.
-_SURE_RATIO = 100.0
+# Weights are the tenths of a nat by which that ratio exceeds one that few labels give by chance.
+# Beyond the sure ratio, terms are equally telling.
+_CHANCE_RATIO, _SURE_RATIO = 3.0, 100.0
 # Examples that agree in one of this many short MinHash bands count as copies.
 _COPY_BANDS = 6
 
@@ -169,7 +170,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     toxic, clean = F.col("toxic"), F.col("clean")
     ratio = ((toxic + 0.5) / (n_toxic + 1)) / ((clean + 0.5) / (n_clean + 1))
     significance = surprise(toxic, clean) + surprise(n_toxic - toxic, n_clean - clean)
-    weight = F.round(10 * F.log(F.least(ratio, F.lit(_SURE_RATIO)))).cast("long")
+    weight = F.round(10 * F.log(F.least(ratio, F.lit(_SURE_RATIO)) / _CHANCE_RATIO)).cast("long")
     chosen = (
         examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
         .groupBy("term")
