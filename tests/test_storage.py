@@ -1,5 +1,6 @@
 """Tables and logs: writes are whole, happen once, and harm nothing that was there."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from tickloom.session import materialize
+from tickloom.session import materialize, scratch_space, work_folder
 from tickloom.sources.files import Folder, Versions
 from tickloom.sources.logs import Delivery, Log
 from tickloom.sources.revised import RevisedTable
@@ -112,3 +113,28 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(name.startswith(shared) for name in files)
+
+
+def scratch_folders(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tickloom/scratch/*"))
+
+
+def test_scratch_space_removes_only_its_own_intermediate_results(spark):
+    earlier, result = materialize(spark.range(1), "earlier"), work_folder(spark, "result")
+    before = scratch_folders(spark)
+    with scratch_space(), ThreadPoolExecutor(1) as thread:
+        foreign = thread.submit(materialize, spark.range(2), "foreign").result()
+        outer = materialize(spark.range(3), "outer")
+        with scratch_space():
+            materialize(outer, "inner")
+        outer.write.parquet(result)
+
+    assert [left.name.split("-")[0] for left in scratch_folders(spark) - before] == ["foreign"]
+    assert [rows.count() for rows in (earlier, foreign, spark.read.parquet(result))] == [1, 2, 3]
+
+
+def test_scratch_space_is_cleared_after_a_failure_too(spark):
+    before = scratch_folders(spark)
+    with pytest.raises(SparkRuntimeException, match="lost"), scratch_space():
+        failing(materialize(rows_of(spark, (1, "a", 1)), "doomed")).collect()
+    assert scratch_folders(spark) == before

@@ -15,7 +15,7 @@ from tickloom.operators.candles import closing_prices
 from tickloom.operators.trades import tracked_symbols
 from tickloom.plans.catalog import Query, all_queries
 from tickloom.plans.inputs import Periods
-from tickloom.session import LIVE_SETTINGS, build_session, small_table
+from tickloom.session import LIVE_SETTINGS, build_session, scratch_space, small_table
 from tickloom.sources.archive import read_records
 from tickloom.sources.logs import DropFolder, Log, Sink
 from tickloom.sources.topics import open_topic, topic_sink
@@ -54,8 +54,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parameters = query_parameters(query, options.set)
         except ValueError as error:
             parser.error(str(error))
-        result = query(build_session(master=options.master), options.archive, **parameters)
-        _present(result, options.result)
+        with scratch_space():
+            result = query(build_session(master=options.master), options.archive, **parameters)
+            _present(result, options.result)
     else:
         spark = build_session(f"tickloom-{options.command}", options.master, LIVE_SETTINGS)
         options.start_job(spark, options).run_until_interrupted()

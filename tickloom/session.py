@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.sources.files import Folder
+
 # No result depends on these settings; they only suit the library's workloads.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,6 +40,8 @@ _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Streams cache their batches from several threads.
 _CACHING = Lock()
+# What the innermost `scratch_space` of this thread will remove.
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def build_session(
@@ -71,16 +76,37 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tickloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into the shared folder, where losing an executor can't harm them.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like `work_folder`, for what is no longer needed when a surrounding `scratch_space` ends."""
+    scratch = Folder(spark, f"{shared_folder(spark)}/tickloom")
+    name = scratch.reserve("scratch", prefix=f"{purpose}-")
+    if removals := _REMOVALS.get():
+        removals.callback(scratch.discard, name)
+    return scratch / name
+
 
-    Nothing will need the shuffle files that led to them, so those are released at once.
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """On leaving the block, remove the intermediate results that this thread wrote inside it.
+
+    DataFrames are lazy, so write or collect whatever was built in the block before it ends.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    with overridden(spark, _SHUFFLE_CLEANUP, "true"):
+    with ExitStack() as removals:
+        removals.callback(_REMOVALS.reset, _REMOVALS.set(removals))
+        yield
+
+
+def store(rows: DataFrame, path: str) -> None:
+    """Write `rows` to a new Parquet folder, and release the shuffle files that led to them."""
+    with overridden(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into the shared folder, where losing an executor can't harm them."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    store(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:

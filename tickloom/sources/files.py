@@ -44,9 +44,9 @@ class Folder:
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def reserve(self, parent: str) -> str:
+    def reserve(self, parent: str, prefix: str = "") -> str:
         """A new name under `parent` that no other run can have used."""
-        name = f"{parent}/{uuid.uuid4().hex}"
+        name = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._reserved.add(name)
         return name
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import EPOCH
-from tickloom.session import work_folder
+from tickloom.session import scratch_folder
 from tickloom.sources.logs import Log
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.runtime import Job, StreamSettings
@@ -36,7 +36,7 @@ class Replay:
         self._recording = recording
         self._arrival = arrival
         self._first, self._last = time_range(recording, arrival)
-        self.folder = work_folder(self._spark, "replay")
+        self.folder = scratch_folder(self._spark, "replay")
         self.stream = StreamSettings(
             source=self.log("source", recording.schema),
             checkpoint=f"{self.folder}/state",
