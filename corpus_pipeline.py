@@ -5,6 +5,9 @@ which also holds the labels and the benchmark. All but the last return the colum
 and leave any others out. Null and empty texts pass every stage, and no rows in give no rows out.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,11 @@ from tickloom.llm.queries import CORPUS_VOCABULARY
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.tables import DOCUMENT_COLUMNS, read_corpus
 from tickloom.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
-from tickloom.session import materialize
+from tickloom.session import build_session, scratch_space, store, work_folder
+from tickloom.sources.files import Folder
+
+# Names the corpus that the stages in an output folder were made from.
+_ORIGIN = "origin.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,9 +82,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over `documents`, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages over `documents`, writing each result as Parquet to `<output>/<stage>`.
+
+    A stage's folder appears whole or not at all, and its intermediate results are then removed.
+    Run again on the same `output`, the pipeline goes on after the last finished stage, so a corpus
+    that has changed needs a new one. By default it is a new folder in the shared one.
+    """
+    results = Folder(spark, output or work_folder(spark, "corpus"))
+    if not results.exists(_ORIGIN):
+        results.create_json(_ORIGIN, sf_dir)
+    if (origin := results.read_json(_ORIGIN)) != sf_dir:
+        raise ValueError(f"{results.path} holds the stages of another corpus, {origin}")
+
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not results.exists(name):
+            staged = results.reserve("_staging")
+            with scratch_space():
+                store(stage(spark, docs, sf_dir), results / staged)
+            results.commit(staged, name)
+        docs = spark.read.parquet(results / name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a training corpus, or go on with one whose preparation was interrupted."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="shared folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus-pipeline"), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()
