@@ -1,9 +1,12 @@
 """Every stage's decision shows in the tokens. Documents and insults are made up for the test."""
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, text_of, write_corpus
+from tests.support import tuples
 from tickloom.llm.bpe import load_vocabulary
 from tickloom.llm.queries import CORPUS_VOCABULARY
 from tickloom.llm.tables import DOCUMENT_COLUMNS
@@ -43,3 +46,20 @@ def test_stages_take_no_rows_and_extra_columns(spark, tmp_path):
     results = [stage(spark, docs, corpus) for _, stage in corpus_pipeline.STAGES]
     assert [result.columns for result in results[:-1]] == [DOCUMENT_COLUMNS] * 4
     assert not any(result.collect() for result in results)
+
+
+def test_interrupted_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run_with(first_keeps, second_keeps):
+        stages = [
+            ("first", lambda spark, docs, corpus: docs.where(first_keeps)),
+            ("second", lambda spark, docs, corpus: docs.where(second_keeps)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus, output)
+
+    corpus, output = write_corpus(tmp_path, documents=enumerate("abc")), f"{tmp_path}/prepared"
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        run_with("doc_id > 0", "if(doc_id = 2, raise_error('lost'), true)")
+    assert tuples(run_with("false", "doc_id < 2"), "text") == [("b",)]
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", output)
