@@ -49,6 +49,17 @@ def test_each_template_is_told_from_its_relatives(spark):
     assert [[match[:2] for match in matches] for matches in found] == [[(n, 1.0)] for n in names]
 
 
+def test_titles_tags_and_links_name_their_license(spark):
+    texts = {
+        "Apache License\n   Version 2.0, January 2004\n\nTERMS AND CONDITIONS": "Apache-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n(C) 2007": "LGPL-3.0",
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main() {}": "GPL-2.0",
+        '<a href="https://creativecommons.org/licenses/by-nc-sa/4.0/">': "CC-BY-NC-SA-4.0",
+    }
+    found = [[match.license for match in matches] for matches in scanned(spark, texts)]
+    assert found == [[name] for name in texts.values()]
+
+
 def test_repeated_notices_are_located_anywhere_in_a_long_text(spark):
     text = f"Größe 😀 {text_of(prose(1, 40_000))} “{MIT_NOTICE}”. {MIT_NOTICE}\nAll rights reserved."
     (matches,) = scanned(spark, [text])

@@ -42,6 +42,24 @@ _NAMES = {
     "MPL-2.0": ["the {Mozilla} Public License, version {2}.0"],
 }
 _LEAD_INS = ("Licensed {under}", "Released {under}", "Distributed {under}")
+# The headings of full license texts, which often come without a notice that applies them.
+_TITLES = {
+    "AGPL-3.0": "GNU {Affero} General Public License Version {3}, 19 November {2007}",
+    "Apache-2.0": "{Apache} License Version {2}.0, January {2004}",
+    "BSL-1.0": "{Boost} Software License - Version {1}.0 - August 17th, {2003}",
+    "CC0-1.0": "Creative {Commons} Legal Code {CC0} 1.0 Universal",
+    "EPL-1.0": "{Eclipse} Public {License} - v {1.0}",
+    "EPL-2.0": "{Eclipse} Public {License} - v {2.0}",
+    "GFDL-1.2": "GNU Free {Documentation} License Version 1.2, November {2002}",
+    "GFDL-1.3": "GNU Free {Documentation} License Version 1.3, 3 November {2008}",
+    "GPL-1.0": "{GNU General} Public License Version {1}, February {1989}",
+    "GPL-2.0": "{GNU General} Public License Version {2}, June {1991}",
+    "GPL-3.0": "{GNU General} Public License Version {3}, 29 June {2007}",
+    "LGPL-2.0": "GNU {Library} General Public License Version {2}, June {1991}",
+    "LGPL-2.1": "GNU {Lesser} General Public License Version {2.1}, February {1999}",
+    "LGPL-3.0": "GNU {Lesser} General Public License Version {3}, 29 June {2007}",
+    "MPL-1.1": "{Mozilla} Public {License} Version {1.1} {1. Definitions}",
+}
 
 _MIT = """
 {Permission} is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -61,6 +79,10 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 {fee} is hereby granted, provided that the above copyright notice and this permission notice
 {appear} in all copies.
 """
+_ZERO_CLAUSE_BSD = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+{fee} is hereby {granted}. THE SOFTWARE IS PROVIDED "{AS IS}"
+"""
 _APACHE = """
 Licensed under the {Apache} License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at
@@ -90,6 +112,7 @@ This Source Code Form is subject to the terms of the {Mozilla} Public License, v
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _WORDINGS = {
+    "0BSD": _ZERO_CLAUSE_BSD,
     "AGPL-3.0": _GNU % ("{Affero} General", "3"),
     "Apache-2.0": _APACHE,
     "BSD-2-Clause": _BSD,
@@ -97,6 +120,7 @@ _WORDINGS = {
     "GPL-2.0": _GNU % ("{General}", "2"),
     "GPL-3.0": _GNU % ("{General}", "3"),
     "ISC": _ISC,
+    "LGPL-2.0": _GNU % ("{Library} General", "2"),
     "LGPL-2.1": _GNU % ("{Lesser} General", "2.1"),
     "LGPL-3.0": _GNU % ("{Lesser} General", "3"),
     "LicenseRef-All-Rights-Reserved": "{All rights reserved}",
@@ -107,8 +131,13 @@ _WORDINGS = {
 
 
 def common_templates() -> Iterator[tuple[str, str]]:
-    """Pairs of a license and a text that grants it: its own wording, or a one-line notice."""
+    """Pairs of a license and a text that grants it: its wording, its title, a tag or a notice."""
     yield from _WORDINGS.items()
+    yield from _TITLES.items()
+    for license_id in _WORDINGS | _TITLES | _NAMES:
+        yield license_id, f"{{SPDX-License-Identifier: {license_id}}}"
+        if license_id.startswith("CC-"):
+            yield license_id, f"{{creativecommons.org/licenses/{license_id.removeprefix('CC-')}}}"
     for license_id, names in _NAMES.items():
         for name in names:
             for lead_in in _LEAD_INS:
