@@ -27,10 +27,14 @@ DISGUISES = {
     "w 0 r t h l 3 s s": "worthless",
     "STUUUUPIIID!!!": "stupid",
     "iddiot": "idiot",
+    "good id iot good": "good idiot good",
+    "wor thl ess stup id": "worthless stupid",
+    "w0r thl3ss": "worthless",
     "m*ron ídiot mоrоn": "moron idiot moron",
     "lo\u200bser": "loser",
     "good,good 2024 worthless$$$": "good good worthless",
 }
+RANDOM_MODEL = np.random.default_rng(1).integers(1, 900, 32**4).astype(np.int16)
 
 
 def example(seed):
@@ -57,23 +61,40 @@ def test_plain_words_stay_as_they_are(model):
     assert restore(pa.array(texts), model.characters).to_pylist() == texts
 
 
-def test_decoding_finds_the_cheapest_of_all_paths():
-    costs = np.random.default_rng(1).integers(1, 900, 32**4).astype(np.int16)
+def test_pieces_of_a_word_in_two_texts_stay_apart(model):
+    texts = ["good id", "iot good", "stup", None, "", "id"]
+    assert restore(pa.array(texts), model.characters).to_pylist() == texts
+
+
+def cost_of(path):
+    """What the channel and the random model charge for a sequence of readings."""
+    total, context = 0, 0
+    for meant, channel_cost in [*path, (" ", 0)]:
+        total += channel_cost
+        if meant:
+            cell = context * 32 + deobfuscation._symbol(meant)
+            total, context = total + int(RANDOM_MODEL[cell]), cell % 32**3 if meant != " " else 0
+    return total
 
-    def cost_of(path):
-        total, context = 0, 0
-        for meant, channel_cost in [*path, (" ", 0)]:
-            total += channel_cost
-            if meant:
-                cell = context * 32 + deobfuscation._symbol(meant)
-                total, context = total + int(costs[cell]), cell % 32**3 if meant != " " else 0
-        return total
 
+def test_decoding_finds_the_cheapest_of_all_paths():
     random = Random(1)
     for word in ("".join(random.sample("ab1$.*é", 5)) for _ in range(40)):
         best = min(product(*(deobfuscation._readings(each, 0) for each in word)), key=cost_of)
         expected = " ".join("".join(meant for meant, _ in best).split())
-        assert restore(pa.array([word]), costs).to_pylist() == [expected]
+        assert restore(pa.array([word]), RANDOM_MODEL).to_pylist() == [expected]
+
+
+def test_saving_from_a_dropped_space_is_that_of_the_whole_paths():
+    def charge(text):
+        return cost_of((character, 0) for character in text)
+
+    pieces = ["a", "bé", "cde", "fghij", "k lm"]
+    plain = pa.array([f"{piece} " for piece in pieces])
+    for pair in product(range(len(pieces)), repeat=2):
+        left, right = (pieces[code] for code in pair)
+        saved = deobfuscation._saved_by_joining(plain, np.array(pair), RANDOM_MODEL)
+        assert saved.tolist() == [charge(f"{left} {right}") - charge(left + right)]
 
 
 def test_long_run_of_digits_and_signs_is_decoded_in_bounded_memory(model):
@@ -88,7 +109,7 @@ def test_long_run_of_digits_and_signs_is_decoded_in_bounded_memory(model):
 def test_new_and_disguised_texts_are_told_apart(spark, model):
     long = prose(1, 50_000)
     toxic = [*map(example, range(500, 600, 5)), "1d10t, l o s e r ... stuuupid"]
-    toxic.append(text_of(long, INSULTS))
+    toxic += [text_of(long, INSULTS), "wor thless, stup id id iot"]
     clean = [*map(example, range(501, 600, 5)), *ODD_TEXTS, text_of(long)]
     scored = score_toxicity(cluttered(documents(spark, toxic + clean), "score"), model)
     scores = values(scored, "score", ["doc_id"])

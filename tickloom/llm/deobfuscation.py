@@ -5,10 +5,13 @@ The writer meant plain lower-case words, and a channel may have swapped letters
 seen opens a few arcs of a lattice: read it as a letter, as the end of a word, or as nothing. The
 Viterbi algorithm finds the path that is cheapest under the channel's costs plus those of a
 character 4-gram model of the corpus. Costs are hundredths of a nat.
+
+Nearly every space between longer pieces does end a word, so a first pass decodes the pieces alone.
+A second one decodes across the few spaces that the model then doubts ("id iot").
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import pairwise
 
@@ -18,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, offsets_of, ranges, row_sums, run_offsets, stable_order
+from tickloom.llm.arrays import (
+    as_lists,
+    merge_spans,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_offsets,
+    stable_order,
+)
 from tickloom.llm.chunks import MEGABYTE, chunks, with_computed
 from tickloom.llm.words import (
     ALPHANUMERIC,
@@ -44,6 +55,7 @@ CHUNK_BYTES = 4 * MEGABYTE
 _LOOK_ALIKE, _FALSE_ACCENT = 200, 600
 _DOUBLED_BY_MISTAKE, _STRETCHED_FOR_EFFECT = 500, 30
 _STRAY_SEPARATOR, _SEPARATOR_ENDS_WORD = 100, 150
+_SPACE_INSIDE_WORD = 600
 # Charged on top for taking any other look-alike among letters as a separator. A skipped character
 # costs nothing under the model, so "1d107" would otherwise be cheapest as "d".
 _UNLIKELY_SEPARATOR = 700
@@ -64,6 +76,9 @@ _MAX_STEPS, _CHARACTERS_AT_ONCE = 64, 1 << 16
 # A word has a few states per character, but a long number would have thousands of hopeless ones.
 _BEAM_WIDTH = 32
 
+# From a character and its setting to what it may stand for, each with its cost. "" is nothing.
+_Channel = Callable[[str, int], list[tuple[str, int]]]
+
 
 def learn_character_model(docs: DataFrame) -> np.ndarray:
     """The cost of each symbol after each context, from the words of every `text`.
@@ -116,15 +131,59 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.StringArray:
     """Restore one chunk. Each distinct stretch between spaces is decoded once."""
     stretches = _join_spaced_letters(split_words(pc.utf8_lower(texts)))
     vocabulary, codes = stretches.vocabulary()
-    points, offsets = code_points(vocabulary)
-    meant = _Lattices(points, offsets).decode(model)
-
+    plain = _decoded(vocabulary, _readings, model)
+
+    doubted = np.flatnonzero(_saved_by_joining(plain, codes, model) > _SPACE_INSIDE_WORD)
+    doubted = doubted[stretches.rows_of(doubted) == stretches.rows_of(doubted + 1)]
+    firsts, lasts = merge_spans(doubted, doubted + 1)
+    sizes = lasts + 1 - firsts
+    pieces = ranges(firsts, sizes)
+    runs = _decoded(_joined(offsets_of(sizes), plain.take(codes[pieces])), _spacings, model)
+
+    # Each decoded run takes the place of its first piece, and the other pieces become empty.
+    codes = codes.copy()
+    codes[pieces] = len(plain) + len(runs)
+    codes[firsts] = len(plain) + np.arange(len(runs))
+    meant = pa.concat_arrays([plain, runs, pa.array([""])]).take(codes)
+    return null_like(texts, _joined(stretches.offsets, meant))
+
+
+def _decoded(stretches: pa.Array, channel: _Channel, model: np.ndarray) -> pa.StringArray:
+    """The words that each stretch most likely means, each followed by one space."""
+    points, offsets = code_points(stretches)
+    meant = _Lattices(points, offsets, channel).decode(model)
     kept = np.flatnonzero(meant)
     is_space = meant[kept] == _SPACE
     kept = kept[~(is_space & np.append(True, is_space)[:-1])]
-    plain = from_code_points(meant[kept], np.searchsorted(kept, offsets))
-    joined = pc.binary_join(as_lists(stretches.offsets, plain.take(codes)), "")
-    return null_like(texts, pc.ascii_rtrim(joined, " "))
+    return from_code_points(meant[kept], np.searchsorted(kept, offsets))
+
+
+def _joined(offsets: np.ndarray, decoded: pa.StringArray) -> pa.StringArray:
+    return pc.ascii_rtrim(pc.binary_join(as_lists(offsets, decoded), ""), " ")
+
+
+def _saved_by_joining(plain: pa.StringArray, codes: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """How much less the model charges for each decoded stretch and the next without their space.
+
+    Only the symbols whose context reaches across the space change their cost.
+    """
+    points, offsets = code_points(pc.ascii_rtrim(plain, " "))
+    symbols = np.pad(classify(points, _symbol), (0, _ORDER))
+    endings, in_word = np.zeros(len(plain), np.int32), np.ones(len(plain), bool)
+    for back in range(_ORDER - 1):
+        symbol = symbols[offsets[1:] - 2 - back]
+        in_word &= symbol != _WORD_END
+        endings += symbol * in_word * np.int32(_SYMBOLS**back)
+
+    together = endings[codes[:-1]]
+    apart, in_word = np.zeros_like(together), np.ones(len(together), bool)
+    saved = model[together * _SYMBOLS].astype(np.int32)
+    for step in range(_ORDER - 1):
+        symbol = symbols[offsets[:-1] + step][codes[1:]]
+        together, apart = ((cell & _CONTEXTS - 1) * _SYMBOLS + symbol for cell in (together, apart))
+        saved += (model[apart] - model[together]) * in_word
+        in_word &= symbol != _WORD_END
+    return saved
 
 
 def _symbol(character: str) -> int:
@@ -151,7 +210,7 @@ def _join_spaced_letters(words: Words) -> Words:
 
 
 def _readings(character: str, setting: int) -> list[tuple[str, int]]:
-    """What the character may stand for, and what the channel charges. "" is nothing."""
+    """The channel within a stretch: look-alikes, accents, stray separators and repeats."""
     if setting == _LAST:
         return [(" ", 0)]
     is_letter = _symbol(character) != _WORD_END
@@ -172,6 +231,13 @@ def _readings(character: str, setting: int) -> list[tuple[str, int]]:
     return readings
 
 
+def _spacings(character: str, setting: int) -> list[tuple[str, int]]:
+    """The channel between decoded stretches: letters stand, and a space may split a word."""
+    if character == " " and setting != _LAST:
+        return [(" ", 0), ("", _SPACE_INSIDE_WORD)]
+    return [(character, 0)]
+
+
 def _within_beam(lattice: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Marks the `_BEAM_WIDTH` cheapest states of each lattice. States are sorted by lattice."""
     runs = run_offsets(lattice)
@@ -187,7 +253,7 @@ def _within_beam(lattice: np.ndarray, cost: np.ndarray) -> np.ndarray:
 class _Lattices:
     """The arcs at every character of some stretches, each of which ends in a space."""
 
-    def __init__(self, points: np.ndarray, offsets: np.ndarray):
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, channel: _Channel):
         repeats = np.zeros(len(points) + 2, bool)
         repeats[2:-1] = points[1:] == points[:-1]
         settings = repeats[1:-1] * np.where(repeats[:-2] | repeats[2:], _STRETCHED, _DOUBLED)
@@ -195,7 +261,7 @@ class _Lattices:
         settings[np.repeat(letters == 0, np.diff(offsets))] = _WITHOUT_LETTERS
         settings[offsets[1:] - 1] = _LAST
         coded = pa.array(points * 8 + settings.astype(np.uint32)).dictionary_encode()
-        choices = [_readings(chr(kind // 8), kind % 8) for kind in coded.dictionary.to_pylist()]
+        choices = [channel(chr(kind // 8), kind % 8) for kind in coded.dictionary.to_pylist()]
         arcs = [
             (ord(meant), _symbol(meant), cost) if meant else (0, _NOTHING, cost)
             for readings in choices
