@@ -5,10 +5,18 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.records import NOON, element, event, frame, page, point, table, trade
-from tests.support import assert_same_rows, rows_written, run_sql, statement_of, tuples
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    rows_written,
+    run_sql,
+    statement_of,
+    tuples,
+)
 from tickloom.functions.clock import DAY, HOUR, MINUTE, WEEK, utc
 from tickloom.jobs.backfill import backfill_candles, published_candles
 from tickloom.jobs.bar_loads import LoadedBars
@@ -167,6 +175,34 @@ def test_update_writes_only_the_rows_that_it_changes(spark, tmp_path, points):
     assert rows_written(tmp_path / "rows") == 2016 + 3 + 1
 
 
+def test_features_are_stored_and_read_without_being_shuffled(
+    spark, tmp_path, points, setting, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    writes, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        if "sma_3" in writer._df.columns:
+            writes.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    stored, is_new = FeatureTable(spark, str(tmp_path)), F.col("point_id") >= 2016
+    stored.build(points.where(~is_new))
+    stored.update(points.where(is_new))
+
+    read = physical_plan(stored.read())
+    assert "SortMergeJoin" not in read and "Window" not in read
+    assert ["REBALANCE" in plan for plan in writes] == [False, False]
+
+
+def test_features_of_many_days_are_gathered_into_one_file_a_day(spark, tmp_path):
+    daily = [point(symbol, START + day * DAY, 1.0) for symbol in "abcdef" for day in range(40)]
+    stored = FeatureTable(spark, str(tmp_path))
+    stored.build(table(spark, "price_points", daily))
+    assert len(stored.read().inputFiles()) == 40
+
+
 def test_point_sent_again_with_another_time_or_symbol_is_stored_once(spark, tmp_path, points):
     moves = {100: ("busy", START + 19 * DAY), 2000: ("busy", START + HOUR), 1: ("other", START)}
     corrections = [point(*place, 7.0, point_id=number) for number, place in moves.items()]

@@ -8,10 +8,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tickloom.operators.series import Series
 from tickloom.session import materialize, scratch_space, work_folder
 from tickloom.sources.files import Folder, Versions
 from tickloom.sources.logs import Delivery, Log
-from tickloom.sources.revised import RevisedTable
+from tickloom.sources.revised import RevisedSeries, RevisedTable
 from tickloom.sources.tables import KEEP_REPLACED_SETTING, Table
 
 
@@ -47,6 +48,22 @@ def test_upserts_are_appended_and_settle_into_the_partitions_they_touch(spark, t
         assert revised.partitions(written_after=1) == rewritten
 
 
+@pytest.mark.parametrize("most_starts", [0, 100])
+def test_revised_series_show_each_row_once_as_last_changed(
+    spark, tmp_path, monkeypatch, most_starts
+):
+    monkeypatch.setattr("tickloom.sources.revised.MAX_BROADCAST_STARTS", most_starts)
+    days, names = (None, 1, 2, 3), (None, "a", "b")
+    revised = RevisedSeries(spark, str(tmp_path), Series(("name",), ("day",)), F.col("day"))
+    revised.replace(rows_of(spark, *((day, name, 0) for name in names for day in days)))
+    revised.upsert(rows_of(spark, (2, None, 1), (3, None, 1), (3, "a", 1)))
+    revised.upsert(rows_of(spark, (3, None, 2), *((day, "a", 2) for day in days)))
+
+    amounts = {None: (0, 0, 1, 2), "a": (2, 2, 2, 2), "b": (0, 0, 0, 0)}
+    expected = [(day, name, amount) for name in names for day, amount in zip(days, amounts[name])]
+    assert tuples(revised.read()) == tuples(rows_of(spark, *expected))
+
+
 def test_failed_write_leaves_the_old_table(spark, stored):
     before = tuples(stored.read())
     with pytest.raises(SparkRuntimeException, match="lost"):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -16,11 +17,15 @@ from tickloom.operators.revisions import FIRST_CHANGE, STATUS, first_changes, re
 from tickloom.operators.series import POINTS, Series
 from tickloom.session import cached, materialize
 from tickloom.sources.logs import Delivery, Sink
-from tickloom.sources.revised import RevisedTable
+from tickloom.sources.revised import RevisedSeries
 from tickloom.sources.tables import Table
 
 # Up to this many partitions, reading a few columns of all is cheaper than finding the needed ones.
 _FEW_PARTITIONS = 16
+# A task sorts its rows by partition to write them, with all their features, so it gets fewer.
+_TASK_ROWS = 250_000
+# Divided among more partitions than this, even a full task's rows would make small files.
+MAX_FILES_PER_TASK = 32
 
 
 class FeatureTable:
@@ -43,8 +48,8 @@ class FeatureTable:
         state_only: bool = False,
     ):
         self.indicators = indicators
-        self.series = series
-        self.table = RevisedTable(spark, f"{path}/rows", series.identity, period(series.time))
+        self.series = replace(series, task_rows=min(series.task_rows, _TASK_ROWS))
+        self.table = RevisedSeries(spark, f"{path}/rows", series, period(series.time))
         self._is_daily = period is utc_date
         self._left_out = set(indicators.columns) - set(indicators.ema_columns) if state_only else ()
         self._extents = Table(spark, f"{path}/extents")
@@ -58,7 +63,8 @@ class FeatureTable:
 
     def build(self, rows: DataFrame) -> None:
         """Replace the table with the features of `rows`."""
-        self.table.replace(self._stamped(self._from_scratch(rows)))
+        featured = self._stamped(self._from_scratch(rows))
+        self.table.replace(featured, rebalance=self._needs_rebalance(rows))
 
     def update(
         self, changes: DataFrame, delivery: Delivery | None = None, sink: Sink | None = None
@@ -77,9 +83,10 @@ class FeatureTable:
 
             if self.table.version:
                 revised, vacated = self._revision(changes, held)
-                store = partial(self.table.upsert, vacated=vacated)
+                store = partial(self.table.upsert, vacated=vacated, rebalance=self.series.bounded)
             else:
-                revised, store = self._from_scratch(changes), self.table.replace
+                revised = self._from_scratch(changes)
+                store = partial(self.table.replace, rebalance=self._needs_rebalance(changes))
             if sink:
                 sink(held(revised).drop(STATUS), delivery)
             store(self._stamped(revised), delivery)
@@ -107,8 +114,17 @@ class FeatureTable:
         self.table.replace(
             self._stamped(rebuilt.withColumn(STATUS, F.lit("new"))),
             partitions=[(EPOCH + day * DAY).date().isoformat() for day in days],
+            rebalance=self._needs_rebalance(rows.where(in_range)),
         )
 
+    def _needs_rebalance(self, rows: DataFrame) -> bool:
+        """Whether the features of `rows`, several times their size, must be shuffled into files.
+
+        Unless the series are bounded, they are computed in tasks of measured size, which can write
+        them as they are.
+        """
+        return self.series.bounded or len(self.table.partitions_of(rows)) > MAX_FILES_PER_TASK
+
     def _from_scratch(self, rows: DataFrame) -> DataFrame:
         featured = add_indicators(rows, self.indicators, series=self.series)
         return featured.withColumn(STATUS, F.lit("new"))

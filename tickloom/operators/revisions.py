@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import once
 from tickloom.operators.indicators import Indicators, add_indicators
 from tickloom.operators.keys import join_on
 from tickloom.operators.series import ROWS_LEFT, Series
@@ -39,7 +40,12 @@ def rows_to_revise(
         .withColumn(STATUS, F.when(F.col(ROWS_LEFT) < indicators.lookahead, "revisited"))
         .drop(ROWS_LEFT)
     )
-    later = affected.where(~is_earlier).select(*changes.columns, F.lit("revisited").alias(STATUS))
+    # Without `once`, Spark moves the anti join ahead of the filter and shuffles every stored row.
+    later = (
+        affected.where(~is_earlier)
+        .select(once(F.struct(*changes.columns)).alias("_row"))
+        .select("_row.*", F.lit("revisited").alias(STATUS))
+    )
     not_superseded = join_on(later, changes.select(*identity), identity, "left_anti")
     recomputed = changes.withColumn(STATUS, F.lit("new")).unionByName(not_superseded)
     return recomputed.unionByName(context, allowMissingColumns=True)

@@ -60,12 +60,14 @@ class Series:
         bounded: No series can be too long for one task, as with one bar per period, so there is
             no need to measure or cut them.
         row_id: A column that identifies a row even if its key or its time is corrected.
+        task_rows: From this size on, more data makes more segments and tasks, not larger ones.
     """
 
     key: tuple[str, ...] = ("symbol",)
     order: tuple[str, ...] = ("timestamp",)
     bounded: bool = False
     row_id: str | None = None
+    task_rows: int = MAX_SEGMENT_ROWS
 
     @property
     def time(self) -> Column:
@@ -96,7 +98,7 @@ class Series:
         total, longest = lengths.selectExpr("nvl(sum(_length), 0)", "nvl(max(_length), 0)").first()
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        task_rows = min(max(math.ceil(total / (2 * cores)), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
+        task_rows = min(max(math.ceil(total / (2 * cores)), MIN_SEGMENT_ROWS), self.task_rows)
         wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(task_rows)))
         size = max(wanted, min_rows, _LEAST_SAMPLES, math.ceil(total / MAX_CUTS))
         tasks = max(cores, math.ceil(total / max(size, task_rows)))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.keys import join_on
+from tickloom.operators.series import Series
 from tickloom.schemas import INT, record
 from tickloom.sources.logs import Delivery
 from tickloom.sources.tables import Table
 
 _BATCH = "_batch"
 _RECENT = "recent-"
+# The most places, one per series and recent change, that a read broadcasts.
+MAX_BROADCAST_STARTS = 500_000
 
 
 class RevisedTable:
@@ -79,17 +82,24 @@ class RevisedTable:
         rows: DataFrame,
         delivery: Delivery | None = None,
         partitions: Iterable[str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make `rows` the content of the table or, once it has settled, of some `partitions`."""
-        self._table.replace(rows.withColumn(_BATCH, F.lit(None).cast(INT)), delivery, partitions)
+        settled = rows.withColumn(_BATCH, F.lit(None).cast(INT))
+        self._table.replace(settled, delivery, partitions, rebalance)
 
     def upsert(
-        self, rows: DataFrame, delivery: Delivery | None = None, vacated: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        vacated: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         """Let `rows` supersede the stored rows with their keys.
 
         Args:
             vacated: The partitions that keys move out of. With any, the change settles at once.
+            rebalance: Shuffle an appended change into evenly sized files. Settling always does.
         """
         if self.has_applied(delivery):
             return
@@ -98,7 +108,7 @@ class RevisedTable:
         if batch > 1 and (vacated or len(recent) + 1 >= self._settle_every):
             self._merge(self._table.read(recent).unionByName(rows), delivery, vacated)
         else:
-            self._table.replace(rows, delivery, [f"{_RECENT}{batch}"])
+            self._table.replace(rows, delivery, [f"{_RECENT}{batch}"], rebalance)
 
     def settle(self) -> None:
         """Merge the recent changes into their partitions now."""
@@ -118,3 +128,39 @@ class RevisedTable:
         newest = changes.withColumn("_is_newest", is_newest).where("_is_newest")
         unchanged = join_on(settled, changes.select(*self._key), self._key, "left_anti")
         return unchanged.unionByName(newest.drop(_BATCH, "_is_newest"))
+
+
+class RevisedSeries(RevisedTable):
+    """A `RevisedTable` of series, keyed by their rows' identity, that is read without a shuffle.
+
+    A change must hold each of its series from some place to the end, and name the partitions that
+    any of its rows vacate. The stored rows with its keys are then exactly those from that place on.
+    So a read can tell them by one place per series, where the keys would be too many to broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, series: Series, partition: Column):
+        super().__init__(spark, path, series.identity, partition)
+        self._series = series
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some or all partitions, and all recently changed rows.
+
+        Beyond `MAX_BROADCAST_STARTS`, they are shuffled by key, which spreads long series evenly.
+        """
+        recent = self._recent()
+        if not recent:
+            return self.settled(partitions)
+        changes, settled = self._table.read(recent), self.settled(partitions)
+        key, place = self._series.key, self._series.place
+        starts = changes.groupBy(*key, _BATCH).agg(F.min(place).alias("_place"))
+        if starts.count() > MAX_BROADCAST_STARTS:
+            return self._laid_over(changes, settled)
+
+        starts = starts.toDF(*(f"_start_{name}" for name in starts.columns))
+        is_superseded = [
+            *(F.col(name).eqNullSafe(F.col(f"_start_{name}")) for name in key),
+            F.col(_BATCH) < F.col(f"_start_{_BATCH}"),
+            place >= F.col("_start__place"),
+        ]
+        versions = settled.withColumn(_BATCH, F.lit(0)).unionByName(changes)
+        return versions.join(F.broadcast(starts), is_superseded, "left_anti").drop(_BATCH)

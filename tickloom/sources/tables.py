@@ -136,13 +136,19 @@ class Table:
         rows: DataFrame,
         delivery: Delivery | None = None,
         partitions: Iterable[str] | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make `rows` the content of the table, or of just the given `partitions`."""
+        """Make `rows` the content of the table, or of just the given `partitions`.
+
+        Args:
+            rebalance: Shuffle the rows into evenly sized files. Otherwise, unless the table is
+                sorted, each task writes a file to every partition that it has rows for.
+        """
         if self.has_applied(delivery):
             return
         version = self._current()
         folder = self._folder.reserve("data")
-        written = self._write(rows, folder)
+        written = self._write(rows, folder, rebalance)
         replaced = set(version.folders) | written if partitions is None else set(partitions)
         if strays := written - replaced:
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
@@ -171,9 +177,11 @@ class Table:
     def _current(self) -> _Version:
         return _Version(**(self._versions.latest() or {}))
 
-    def _write(self, rows: DataFrame, folder: str) -> set[str]:
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool) -> set[str]:
         """Write the rows under `folder`, and name the partitions that got any."""
-        rows = self._arranged(rows.withColumn("part", self.partition))
+        rows = rows.withColumn("part", self.partition)
+        if rebalance or self._sorted_by:
+            rows = self._arranged(rows)
         rows.write.partitionBy("part").parquet(self._folder / folder)
         entries = self._folder.names(folder)
         return {name.removeprefix("part=") for name in entries if name.startswith("part=")}
