@@ -175,6 +175,30 @@ def test_wild_price_outside_a_span_changes_no_mean(spark, any_segments):
         assert values(result, name) == pytest.approx(expected, rel=1e-12)
 
 
+def test_elapsed_means_of_more_rows_take_more_tasks_not_larger_ones(spark):
+    rows = spark.range(3_000_000).selectExpr(
+        "id AS point_id",
+        "if(id % 10 = 0, 'busy', string(id % 1999)) AS symbol",
+        "timestamp_millis(id * 100) AS timestamp",
+        "1D AS price",
+    )
+    tasks = add_elapsed_means(rows, series=POINTS).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 250_000
+
+
+def test_elapsed_means_are_exact_to_the_microsecond(spark):
+    hour = 3_600_000_000
+    ticks = [hours * hour + offset for hours in range(-2, 4) for offset in (-1, 0, 1)]
+    rows = spark.createDataFrame(enumerate(ticks), "point_id long, tick long").selectExpr(
+        "point_id", "'aaa' AS symbol", "timestamp_micros(tick) AS timestamp", "point_id AS price"
+    )
+    result = add_elapsed_means(rows, {"short": HOUR, "long": 3 * HOUR}, series=POINTS)
+    for name, span in {"short": hour, "long": 3 * hour}.items():
+        frames = ([n for n, tick in enumerate(ticks) if end - span < tick <= end] for end in ticks)
+        assert values(result, name) == [np.mean(frame) for frame in frames]
+
+
 @given(st.lists(st.tuples(st.none() | st.floats(-1e6, 1e6), st.floats(0.01, 1), st.booleans())))
 def test_vectorised_scan_equals_the_recurrence(steps):
     level, place, expected, positions = 7.0, 1, [], []

@@ -34,6 +34,8 @@ STANDARD_SPANS = {
 }
 
 _ADDENDS = ("_total", "_prices")
+# A task holds its rows in three sorts at once, so it gets far fewer than for other windows.
+_TASK_ROWS = 100_000
 
 
 def add_elapsed_means(
@@ -60,7 +62,8 @@ def add_elapsed_means(
         }
     )
     lengths = {name: span // cycle for name, span in spans.items()}
-    segments = replace(series, order=("_phase", *series.order)).segments(timed)
+    task_rows = min(series.task_rows, _TASK_ROWS)
+    segments = replace(series, order=("_phase", *series.order), task_rows=task_rows).segments(timed)
     if segments.is_split:
         timed = _with_other_segments(timed, segments, cycle, reach=max(lengths.values()))
         timed = timed.withColumn("_cycle", cycle_of_tick)
@@ -70,22 +73,26 @@ def add_elapsed_means(
     in_cycle = Window.partitionBy(*segments.partition, "_cycle")
     edges = {
         "_start": _sums(in_cycle.orderBy("_tick")),
-        "_whole": F.first("_whole", ignorenulls=True).over(in_cycle.orderBy("_tick")),
         "_end": _sums(in_cycle.orderBy(F.desc("_tick"))),
     }
     backwards = Window.partitionBy(*segments.partition).orderBy(F.desc("_tick"))
 
-    def mean(length: int) -> Column:
+    # These columns are the widest, so rows get them only after the last sort.
+    per_span = {"_whole": F.last("_whole", ignorenulls=True).over(backwards)}
+    for length in lengths.values():
         in_span = backwards.rangeBetween(Window.unboundedPreceding, length * micros(cycle) - 1)
-        earliest = F.last(F.struct("_cycle", "_end")).over(in_span)
+        per_span[f"_earliest_{length}"] = F.last(F.struct("_cycle", "_end")).over(in_span)
+
+    def mean(length: int) -> Column:
+        earliest = F.col(f"_earliest_{length}")
         end = F.when(earliest["_cycle"] == F.col("_cycle") - length, earliest["_end"])
         parts = (end, F.col("_whole")[str(length)], F.col("_start"))
         sums = (sum(F.coalesce(part[name], F.lit(0)) for part in parts) for name in _ADDENDS)
         return F.try_divide(*sums)
 
     means = {name: mean(length) for name, length in lengths.items()}
-    result = timed.withColumns(edges).withColumns(means).where(~F.col(BORROWED))
-    return result.select(*rows.columns, *spans)
+    result = timed.withColumns(edges).withColumns(per_span).withColumns(means)
+    return result.where(~F.col(BORROWED)).select(*rows.columns, *spans)
 
 
 def _sums(window: WindowSpec) -> Column:
@@ -95,7 +102,7 @@ def _sums(window: WindowSpec) -> Column:
 def _whole_cycles(
     timed: DataFrame, segments: Segments, cycle: timedelta, lengths: Collection[int]
 ) -> DataFrame:
-    """A `BORROWED` row at the start of each cycle, with each span's sums of the cycles before."""
+    """A `BORROWED` row at the end of each cycle, with each span's sums of the cycles before."""
     totals = timed.groupBy(*segments.key, "_cycle").agg(*named({n: F.sum(n) for n in _ADDENDS}))
     by_cycle = Window.partitionBy(*segments.key).orderBy("_cycle")
     nothing = F.struct(*named(dict.fromkeys(_ADDENDS, F.lit(0))))
@@ -106,7 +113,7 @@ def _whole_cycles(
     return totals.select(
         *segments.key,
         "_cycle",
-        (F.col("_cycle") * micros(cycle)).alias("_tick"),
+        ((F.col("_cycle") + 1) * micros(cycle) - 1).alias("_tick"),
         F.struct(*named(whole)).alias("_whole"),
         F.lit(True).alias(BORROWED),
     )
